@@ -3,6 +3,8 @@
 Whatever cannot be read becomes null; nothing here raises, with or without ANSI mode.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +35,11 @@ def trim(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def is_not_blank(line: Column) -> Column:
+    """True for a line with more than white space. Nearly always the first, cheaper test decides."""
+    return line.contains(",") | (trim(line) != "")
+
+
 def split_fields(line: Column) -> Column:
     """Split one CSV line into an array of unquoted fields.
 
@@ -62,28 +69,45 @@ def _has_shape(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{_PADDING}{pattern}{_PADDING}\z")
 
 
+def _out_of_line(text: Column, reader: Callable[[Column], Column]) -> Column:
+    """Apply the reader of a rare case without putting it into Spark's generated code.
+
+    Inlined, all readers of a line add up to one method that is too long for the JVM to compile,
+    which makes reading several times slower.
+    """
+    return F.transform(F.array(text), reader)[0]
+
+
+def parse_text(text: Column) -> Column:
+    """Text stands as it is, untrimmed; only an empty field is null."""
+    return F.when(text != "", text)
+
+
 def parse_number(text: Column) -> Column:
     """Read a finite decimal number, with an optional exponent, as a double."""
+    is_plain = _has_shape(text, r"[+-]?\d{1,300}(?:\.\d+)?")
+    return F.when(is_plain, text.try_cast("double")).otherwise(_out_of_line(text, _any_number))
+
+
+def _any_number(text: Column) -> Column:
     value = text.try_cast("double")
     return F.when(_has_shape(text, _NUMBER) & (F.abs(value) < float("inf")), value)
 
 
 def parse_whole_number(text: Column) -> Column:
-    """Read a number that is whole and fits 64 bits, such as ``1200``, ``1200.0`` or ``1.2E3``.
+    """Read a number that is whole and fits 64 bits, such as ``1200``, ``1200.0`` or ``1.2E3``."""
+    is_plain = _has_shape(text, r"[+-]?\d+")
+    return F.when(is_plain, text.try_cast("bigint")).otherwise(_out_of_line(text, _any_whole_number))
 
-    Wholeness is decided on the digits, because a double cannot hold every 64-bit integer.
-    """
+
+def _any_whole_number(text: Column) -> Column:
+    """Wholeness is decided on the digits, because a double cannot hold every 64-bit integer."""
     decimals = F.length(F.regexp_extract(text, r"\.(\d*[1-9])", 1))
     trailing_zeros = F.length(F.regexp_extract(text, r"[1-9](0*+)(?!\d)", 1))
-    exponent = F.zeroifnull(F.regexp_extract(text, r"[eE]([+-]?\d+)", 1).try_cast("double"))
+    exponent = F.zeroifnull(F.regexp_substr(text, F.lit(r"(?<=[eE])[+-]?\d+")).cast("double"))
     is_whole = exponent >= F.when(decimals > 0, decimals).otherwise(-trailing_zeros)
-    return (
-        F.when(_has_shape(text, r"[+-]?\d+"), text.try_cast("bigint"))
-        .when(_has_shape(text, _ZERO), 0)
-        .when(
-            _has_shape(text, _NUMBER) & is_whole,
-            text.try_cast("decimal(38,0)").try_cast("bigint"),
-        )
+    return F.when(_has_shape(text, _ZERO), 0).when(
+        _has_shape(text, _NUMBER) & is_whole, text.try_cast("decimal(38,0)").try_cast("bigint")
     )
 
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from closebook.functions.dates import is_weekday, month_of
 from closebook.functions.file_names import file_date
-from closebook.functions.logic import all_present, first_label
+from closebook.functions.logic import all_present, any_of, first_label
+from closebook.operators.bars import repeated_keys
+from closebook.operators.joins import lookup_join
 from closebook.runtime import materialize
 from closebook.schema import AMOUNT_COLUMNS, BAR_KEY, NUMBER_COLUMNS, TABLE_PREFIX
 
@@ -18,7 +20,7 @@ SKETCH_BITS = 14
 def table_counts(rows: DataFrame, prefix: str = TABLE_PREFIX) -> DataFrame:
     """Rows, symbols, files and date range of each numbered table, and of all together."""
     # One scan boils the rows down to each table's symbols and each table's files.
-    summary = (
+    summary = materialize(
         rows.where(F.col("table_name").startswith(prefix))
         .groupingSets(
             [["table_name", "symbol"], ["table_name", "file_name"]],
@@ -139,9 +141,10 @@ def rule_breaches(rows: DataFrame) -> DataFrame:
         "negative_amount": F.least(*AMOUNT_COLUMNS) < 0,
     }
     broken = F.array_compact(F.array(*[F.when(test, name) for name, test in rules.items()]))
-    own_faults = rows.select("row_id", F.explode(broken).alias("rule_name"), *BAR_KEY)
+    faulty = rows.where(any_of(rules.values()))
+    own_faults = faulty.select("row_id", F.explode(broken).alias("rule_name"), *BAR_KEY)
 
     keyed = rows.where(all_present(*BAR_KEY)).select("row_id", *BAR_KEY)
-    last_rows = keyed.groupBy(*BAR_KEY).agg(F.max("row_id").alias("row_id"))
-    superseded = keyed.join(last_rows, keyed.columns, "left_anti")
+    repeated = lookup_join(keyed, repeated_keys(keyed), BAR_KEY, "inner", spread_by="row_id")
+    superseded = repeated.where(F.col("row_id") < F.col("last_row_id")).select(keyed.columns)
     return own_faults.unionByName(superseded.withColumn("rule_name", F.lit("superseded")))

@@ -33,12 +33,26 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Column | str)
 
 def latest_bars(rows: DataFrame) -> DataFrame:
     """One bar per symbol and day: the usable row that was written last."""
-    return latest_per_key(rows.where(is_usable()), BAR_KEY, "row_id")
+    # Text columns make Spark aggregate by sorting, and rows are stored roughly in date order.
+    return latest_per_key(rows.where(is_usable()), ["trade_date", "symbol"], "row_id")
+
+
+def repeated_keys(rows: DataFrame) -> DataFrame:
+    """The symbols and days that have several rows, with ``copy_count`` and ``last_row_id``."""
+    keys = rows.groupBy(*BAR_KEY).agg(
+        F.count("*").alias("copy_count"), F.max("row_id").alias("last_row_id")
+    )
+    return keys.where(F.col("copy_count") > 1)
+
+
+def recency() -> Column:
+    """Orders rows by ``trade_date``, null first, and then by ``row_id``."""
+    return F.struct("trade_date", "row_id")
 
 
 def newest_bars(rows: DataFrame) -> DataFrame:
     """One bar per symbol: that of its latest day. Works on a stream too."""
-    return latest_per_key(rows.where(is_usable()), ["symbol"], F.struct("trade_date", "row_id"))
+    return latest_per_key(rows.where(is_usable()), ["symbol"], recency())
 
 
 def with_return(bars: DataFrame) -> DataFrame:

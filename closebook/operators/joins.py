@@ -2,40 +2,56 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.runtime import materialize
 
-BROADCAST_BYTES = 64 * 1024 * 1024
-SALTS = 32
-_BYTES_PER_FIELD = 16
+BROADCAST_BYTES_SETTING = "spark.closebook.broadcastBytes"
+ROWS_PER_SALT_SETTING = "spark.closebook.rowsPerSalt"
+
+_DEFAULTS = {BROADCAST_BYTES_SETTING: 64 * 1024 * 1024, ROWS_PER_SALT_SETTING: 500_000}
+_HOT_KEYS = 10_000
+_BYTES_PER_VALUE = 16
 
 
 def lookup_join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    spread_by: str,
-    broadcast_bytes: int = BROADCAST_BYTES,
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: str
 ) -> DataFrame:
-    """Join ``rows``, in which one key may dominate, to a smaller table of scalar columns.
+    """Join ``rows``, in which one key may dominate, to a ``table`` with one row per key.
 
-    The table is measured and broadcast if it fits. Otherwise each key's rows are spread over
-    ``SALTS`` buckets by the column ``spread_by``; adaptive execution splits what is still too large.
+    The table is measured, and broadcast if it fits. Otherwise the most frequent keys are salted:
+    their rows are spread over many tasks by the column ``spread_by``, and their table row is copied
+    to each. ``how`` is inner or any kind of left join.
     """
     table = materialize(table)
-    if _size_in_bytes(table) <= broadcast_bytes:
+    if _size_in_bytes(table) <= _setting(rows, BROADCAST_BYTES_SETTING):
         return rows.join(F.broadcast(table), list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+    key = F.struct(*keys)
+    salts = F.ceil(F.count("*") / _setting(rows, ROWS_PER_SALT_SETTING)).alias("_salts")
+    counted = rows.groupBy(*keys).agg(salts).select(key.alias("_hot"), "_salts")
+    hot = materialize(counted.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(_HOT_KEYS))
+    salt_count = F.nvl("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot), key == F.col("_hot"), "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
+
+    spread = salted(rows, F.pmod(F.xxhash64(spread_by), salt_count))
+    copies = salted(table, F.explode(F.sequence(F.lit(0), salt_count - 1)))
+    return spread.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _setting(rows: DataFrame, name: str) -> int:
+    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
 def _size_in_bytes(table: DataFrame) -> int:
-    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
-    row_size = sum(texts, F.lit(_BYTES_PER_FIELD * len(table.columns)))
+    """The size of a table of scalars, text and arrays of scalars."""
+    sizes = [F.octet_length(name) for name, kind in table.dtypes if kind == "string"]
+    sizes += [F.array_size(n) * _BYTES_PER_VALUE for n, kind in table.dtypes if "array" in kind]
+    row_size = sum(map(F.zeroifnull, sizes), F.lit(_BYTES_PER_VALUE * len(table.columns)))
     return table.agg(F.sum(row_size)).first()[0] or 0
 
 

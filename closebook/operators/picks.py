@@ -68,7 +68,7 @@ def recommendations(scores: DataFrame, rows: DataFrame) -> DataFrame:
         "volume": F.col("volume"),
         "return_pct": daily_return_pct(),
     }
-    priced = _join_bars(scores, bars, forward=False, **quote)
+    priced = materialize(_join_bars(scores, bars, forward=False, **quote))
     return number_rows(priced, ["score_date"], _best_first(), "pick_rank").select(
         "score_date", F.col("pick_rank").cast("int"), "stock", *quote, "score", "expected_return"
     )

@@ -23,7 +23,7 @@ from closebook.operators.ranking import by_volume, top_per_group
 from closebook.schema import BAR_KEY, COLUMN_TYPES, METRIC_COLUMNS, NUMBER_COLUMNS, PRICE_COLUMNS
 
 _READERS = {
-    "string": lambda text: text,
+    "string": fields.parse_text,
     "date": fields.parse_date,
     "double": fields.parse_number,
     "bigint": fields.parse_whole_number,
@@ -68,9 +68,8 @@ def with_layout(files: DataFrame) -> DataFrame:
 
 
 def cell(column: str) -> Column:
-    """The text that a line holds for a standard column; null if empty or absent."""
-    text = F.get("fields", F.col("layout")[column] - 1)
-    return F.when(text != "", text)
+    """The field that a line holds for a standard column; null if line or header is too short."""
+    return F.get("fields", F.col("layout")[column] - 1)
 
 
 def read_lines(lines: DataFrame, scale_lakhs: bool = True) -> DataFrame:
@@ -83,7 +82,7 @@ def read_lines(lines: DataFrame, scale_lakhs: bool = True) -> DataFrame:
     values = {name: _READERS[COLUMN_TYPES[name]](cell(name)) for name in HEADER_NAMES}
     values["company"] = F.nvl2(layout["company"], values["company"], values["symbol"])
     values["is_malformed"] = fields.has_open_quote(text) | (F.size("fields") > layout["width"])
-    rows = _bind(lines.where(fields.trim(text) != ""), "fields", fields.split_fields(text))
+    rows = _bind(lines.where(fields.is_not_blank(text)), "fields", fields.split_fields(text))
     rows = rows.withColumns(values)
     if not scale_lakhs:
         return rows
@@ -123,8 +122,12 @@ def most_traded(raw: PriceFiles, limit: int = 10) -> DataFrame:
     )
 
 
+def _is_empty(column: str) -> Column:
+    return F.nvl(cell(column), F.lit("")) == ""
+
+
 def _is_unreadable(column: str) -> Column:
-    return cell(column).isNotNull() & F.col(column).isNull()
+    return F.col(column).isNull() & ~_is_empty(column)
 
 
 def faulty_lines(raw: PriceFiles) -> DataFrame:
@@ -147,7 +150,7 @@ def column_audit(raw: PriceFiles) -> DataFrame:
     """Per file and standard column: the header that supplies it, and its empty and bad cells."""
     tallies = [
         F.struct(
-            F.count_if(cell(name).isNull()).alias("empty"),
+            F.count_if(_is_empty(name)).alias("empty"),
             F.count_if(_is_unreadable(name)).alias("unreadable"),
         ).alias(name)
         for name in HEADER_NAMES

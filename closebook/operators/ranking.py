@@ -23,6 +23,7 @@ def number_rows(
 ) -> DataFrame:
     """Number each group's rows from 1. End ``order`` with a unique key, so ties can be split.
 
+    Finding the ranges reads ``rows`` a second time, so materialize them first if they are costly.
     The result is materialized, and its partitions are in order.
     """
     in_order = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
@@ -68,7 +69,7 @@ def _with_offsets(slices: DataFrame, runs: DataFrame, group: Sequence[str]) -> D
         }
     ).drop("_slice", *group)
     # Slices are ranges, so there are fewer runs than slices and groups together.
-    return slices.join(F.broadcast(offsets), key == F.col("_run"))
+    return slices.join(F.broadcast(materialize(offsets)), key == F.col("_run"))
 
 
 def top_per_group(

@@ -96,8 +96,7 @@ def suggest_sectors(
     bars: DataFrame, master: DataFrame, min_days: int = MIN_COMMON_DAYS
 ) -> DataFrame:
     """For each symbol without a sector, the sector whose mean daily return it follows best."""
-    returns, members = _returns(bars), _members(master)
-    labelled = returns.join(members, "name", "left")
+    labelled = materialize(_returns(bars).join(_members(master), "name", "left"))
     profiles = labelled.where(all_present("pool")).groupBy("pool", "trade_date").agg(
         (F.sum("value") / F.count("*")).alias("value")
     )

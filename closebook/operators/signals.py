@@ -82,11 +82,32 @@ def uptrends_on_volume(bars: DataFrame, min_volume_ratio: float = 2) -> DataFram
 
 
 def trailing_extremes(bars: DataFrame, days: int = 364) -> DataFrame:
-    """Each bar's high and low over itself and the ``days`` before, and whether it sets them."""
-    before = Window.partitionBy("symbol").orderBy(F.unix_date("trade_date")).rangeBetween(-days, -1)
-    earlier = bars.withColumns(
-        {"old_high": F.max("high_price").over(before), "old_low": F.min("low_price").over(before)}
+    """Each bar's high and low over itself and the ``days`` before, and whether it sets them.
+
+    A sliding frame would rescan all those days for every bar. With the calendar cut into spans of
+    ``days``, they are the start of the bar's own span and the end of the previous one, and two
+    running extremes cover them (van Herk, 1992).
+    """
+    day = F.unix_date("trade_date")
+    own_span = F.floor(day / days)
+    in_span = Window.partitionBy("symbol", "span")
+    from_end = in_span.orderBy(F.desc("offset"), "is_own").rowsBetween(Window.unboundedPreceding, 0)
+    from_start = in_span.orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+
+    twice = (
+        bars.repartition("symbol")
+        .withColumn("span", F.explode(F.array(own_span, own_span + 1)))
+        .withColumns({"offset": F.pmod(day, F.lit(days)), "is_own": F.col("span") == own_span})
     )
+    in_previous_span = {
+        "old_high": F.max(F.when(~F.col("is_own"), F.col("high_price"))).over(from_end),
+        "old_low": F.min(F.when(~F.col("is_own"), F.col("low_price"))).over(from_end),
+    }
+    in_either_span = {
+        "old_high": F.greatest("old_high", F.max("high_price").over(from_start)),
+        "old_low": F.least("old_low", F.min("low_price").over(from_start)),
+    }
+    earlier = twice.withColumns(in_previous_span).where("is_own").withColumns(in_either_span)
     return earlier.select(
         *BAR_KEY,
         "close_price",

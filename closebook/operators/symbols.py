@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.functions.logic import all_present
+from closebook.operators.bars import recency
 from closebook.operators.indicators import by_date
 from closebook.operators.joins import lookup_join
 from closebook.runtime import materialize
@@ -46,22 +47,18 @@ def name_spells(bars: DataFrame) -> DataFrame:
 
 def lineages(rows: DataFrame) -> DataFrame:
     """Group the symbols of stored rows that are connected through shared company names."""
-    last_row = F.max(F.struct("trade_date", "row_id")).alias("last_row")
-    names = materialize(rows.where(all_present("symbol")).groupBy("symbol", "company").agg(last_row))
-    links = names.where(F.col("company") != "").select(
-        F.col("symbol").alias("node"), F.col("company").alias("link")
-    )
-    components = connected_components(links).withColumnRenamed("node", "symbol")
-    symbols = materialize(
-        names.groupBy("symbol")
-        .agg(F.max("last_row").alias("last_row"))
-        .join(components, "symbol", "left")
-    )
-    groups = symbols.where(all_present("component")).groupBy("component").agg(
+    rows = rows.where(all_present("symbol"))
+    names = materialize(rows.select("symbol", "company").distinct())
+    links = names.where(F.col("company") != "").toDF("node", "link")
+    members = materialize(connected_components(links).withColumnRenamed("node", "symbol"))
+    linked_rows = lookup_join(rows, members, ["symbol"], "inner", spread_by="row_id")
+    last_rows = linked_rows.groupBy("symbol", "component").agg(F.max(recency()).alias("last_row"))
+    groups = last_rows.groupBy("component").agg(
         F.min("symbol").alias("lineage_id"),
         F.count("*").alias("lineage_size"),
         F.max_by("symbol", "last_row").alias("current_symbol"),
     )
+    symbols = names.select("symbol").distinct().join(members, "symbol", "left")
     return lookup_join(symbols, groups, ["component"], "left", spread_by="symbol").select(
         "symbol",
         F.coalesce("lineage_id", "symbol").alias("lineage_id"),
@@ -93,10 +90,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         merged = lookup_join(live, merges[-1], ["node"], "inner", spread_by="link")
         links = materialize(merged.select(F.col("component").alias("node"), "link").distinct())
 
-    labels = live.select("node", F.col("leader").alias("component")).limit(0)
+    if not merges:
+        return live.select("node", F.col("leader").alias("component"))
+    labels = merges.pop()
     for merge in reversed(merges):
         later = labels.toDF("component", "final")
-        labels = merge.join(later, "component", "left").select(
+        labels = lookup_join(merge, later, ["component"], "left", spread_by="node").select(
             "node", F.coalesce("final", "component").alias("component")
         )
     return labels

@@ -16,7 +16,7 @@ from closebook.operators.price_files import (
     under_standard_names,
 )
 from closebook.runtime import materialize
-from closebook.sources.partitioned import distinct_values, publish
+from closebook.sources.partitioned import publish
 from closebook.sources.raw_folder import read_raw_folder
 from closebook.sources.warehouse import PROCESSED_COLUMNS, ProcessedFolder, set_aside
 
@@ -69,7 +69,7 @@ def clean_folder(
     name, unless another file has or would get that name.
     """
     processed = ProcessedFolder(spark, processed_location)
-    raw = read_raw_folder(spark, raw_location, distinct_values(processed.file_names(), "file_name"))
+    raw = read_raw_folder(spark, raw_location, skip=processed.stored_files())
     if standard_names:
         raw = under_standard_names(raw)
     return clean_pending(raw, processed, rejects_location, scale_lakhs)

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from closebook.functions.logic import all_present, first_label
 from closebook.operators.audits import rule_breaches, table_counts
 from closebook.operators.bars import with_clean_values
-from closebook.operators.history import deal_out_files, history_size, judge_copies, ordered_history
+from closebook.operators.history import (
+    deal_out_files,
+    history_size,
+    judge_copies,
+    numbered_history,
+    stacked_history,
+)
 from closebook.operators.joins import lookup_join
 from closebook.runtime import materialize
 from closebook.schema import BAR_COLUMNS, TABLE_PREFIX, TABLE_SCHEMAS
@@ -30,15 +36,16 @@ PREVIEW_ROWS = 5
 
 def assemble(spark: SparkSession, history_location: str, processed_location: str) -> DataFrame:
     """Stack all cleaned days, loaded or not, in order of symbol and date; log size and first rows."""
-    history = ordered_history(
+    stacked = stacked_history(
         read_if_present(spark, history_location, TABLE_SCHEMAS["stock_bars"]),
         read_if_present(spark, processed_location, TABLE_SCHEMAS["processed_rows"]),
     )
-    size = history_size(history).first()
+    size = history_size(stacked).first()
     if size.row_count == 0:
         raise NoInputError(f"There are no rows in {history_location} or {processed_location}")
     log.info("The history has %d rows of %d symbols", size.row_count, size.stock_count)
-    for row in history.where(F.col("history_no") <= PREVIEW_ROWS).take(PREVIEW_ROWS):
+    history = numbered_history(stacked)
+    for row in history.take(PREVIEW_ROWS):
         log.info("%s", row)
     return history
 

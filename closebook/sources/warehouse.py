@@ -50,9 +50,13 @@ class ProcessedFolder:
         schema = ddl(*PROCESSED_COLUMNS)
         self._table = PartitionedTable(spark, location, schema, "file_name", clean_base)
 
+    def stored_files(self) -> list[str]:
+        """The names of the files written here, from the folder listing."""
+        return self._table.stored_partitions()
+
     def file_names(self) -> DataFrame:
-        """The names of all processed files. Stored ones come from the listing, without a scan."""
-        names = file_name_table(self._table.spark, self._table.stored_partitions())
+        """The names of all processed files, the base's included."""
+        names = file_name_table(self._table.spark, self.stored_files())
         if self._table.base is None:
             return names
         return names.union(self._table.base.select("file_name")).distinct()

@@ -1,35 +1,23 @@
 """Helpers for building small inputs and comparing results."""
 
 import importlib
-import inspect
 import math
 from collections.abc import Callable
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from closebook.queries.catalog import all_queries
 from closebook.schema import TABLE_SCHEMAS
 
-QUERY_MODULES = (
-    "ingestion",
-    "loading",
-    "warehouse",
-    "indicators",
-    "market",
-    "reports",
-    "streams",
-    "models",
-)
-
 
 def queries_with_sql() -> list[tuple[Callable, str]]:
     """Each query beside which a constant of the same name states its result in SQL."""
     pairs = []
-    for name in QUERY_MODULES:
-        module = importlib.import_module(f"closebook.queries.{name}")
-        statements = vars(importlib.import_module(f"closebook.queries.{name}_sql"))
-        functions = inspect.getmembers(module, inspect.isfunction)
-        pairs += [(query, statements[n.upper()]) for n, query in functions if n.upper() in statements]
+    for name, query in all_queries().items():
+        statements = importlib.import_module(f"{query.__module__}_sql")
+        if hasattr(statements, name.upper()):
+            pairs.append((query, getattr(statements, name.upper())))
     return pairs
 
 
