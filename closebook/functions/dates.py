@@ -19,9 +19,9 @@ def month_of(column: str) -> Column:
 
 def freshness_status(data_date: date, run_time: datetime) -> Column:
     """The line published with a price list: the day it shows and when it was refreshed."""
-    wall_clock = run_time.astimezone(INDIA_STANDARD_TIME).replace(tzinfo=None)
+    local_time = run_time.astimezone(INDIA_STANDARD_TIME)
     return F.format_string(
-        "Data Date: %s | Last Update: %s (IST)",
+        f"Data Date: %s | Last Update: %s {local_time:%H:%M} (IST)",
         F.date_format(F.lit(data_date), "dd-MMM-yyyy"),
-        F.date_format(F.lit(wall_clock.isoformat()).cast("timestamp_ntz"), "dd-MMM HH:mm"),
+        F.date_format(F.lit(local_time.date()), "dd-MMM"),
     )

@@ -22,7 +22,7 @@ LINES_PER_PART = 1_000_000
 
 
 def read_raw_folder(spark: SparkSession, folder: str, skip: Collection[str] = ()) -> PriceFiles:
-    """Read the files of a raw folder. Those named in ``skip`` are not even opened."""
+    """Read the files of a raw folder. Those named in ``skip`` are listed, but as if empty."""
     if not filesystem.exists(spark, folder):
         raise FileNotFoundError(f"There is no raw folder at {folder}")
     in_parts = partition_folders(spark, folder, "file_name")
@@ -30,7 +30,8 @@ def read_raw_folder(spark: SparkSession, folder: str, skip: Collection[str] = ()
     entries = {name: name for name in plain} | in_parts
     names = sorted(entries.keys() - set(skip))
     raw = read_raw_paths(spark, [filesystem.literal_path(folder, entries[name]) for name in names])
-    return raw._replace(files=file_name_table(spark, names).join(raw.files, "file_name", "left"))
+    listed = file_name_table(spark, list(entries))
+    return PriceFiles(listed.join(raw.files, "file_name", "left"), raw.lines)
 
 
 def read_raw_paths(spark: SparkSession, paths: Sequence[str]) -> PriceFiles:

@@ -1,10 +1,15 @@
 """Helpers for building small inputs and comparing results."""
 
+import contextlib
 import importlib
+import io
 import math
 from collections.abc import Callable
+from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 from closebook.queries.catalog import all_queries
@@ -25,7 +30,9 @@ def run_sql(data_dir: str, sql: str):
     """Run DuckDB SQL over the tables of a data folder and return an Arrow table."""
     with duckdb.connect() as connection:
         for table in TABLE_SCHEMAS:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+            path = Path(data_dir, f"{table}.parquet")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {table} AS FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 
@@ -56,6 +63,30 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
+def column(rows: DataFrame, name: str) -> list:
+    """A column's values in ascending order, nulls first."""
+    return [row[0] for row in rows.select(name).orderBy(name).collect()]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark would run, as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextlib.contextmanager
+def stopped_at(owner: object, step: str):
+    """Expect the enclosed job to fail, because it is stopped when it reaches ``owner.step``."""
+    with mock.patch.object(owner, step, side_effect=Stopped("stopped on purpose")):
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     actual, expected = result.toArrow(), run_sql(data_dir, sql)
     assert actual.schema.names == expected.schema.names

@@ -2,11 +2,24 @@
 
 import pytest
 
+from closebook.schema import TABLE_SCHEMAS
+from tests.awkward import awkward_tables
+from tests.builders import add_rows, table_rows
 from tests.support import assert_matches_sql, queries_with_sql
 
 CASES = [pytest.param(query, sql, id=query.__name__) for query, sql in queries_with_sql()]
 
 
+@pytest.fixture(scope="module")
+def market(data_root, tmp_path_factory) -> str:
+    """The smallest generated tables, with awkward rows added."""
+    folder, awkward = tmp_path_factory.mktemp("market"), awkward_tables()
+    for name in TABLE_SCHEMAS:
+        add_rows(folder, name, table_rows(data_root / "sf0.001", name))
+        add_rows(folder, name, awkward.get(name, []))
+    return str(folder)
+
+
 @pytest.mark.parametrize(("query", "sql"), CASES)
-def test_on_generated_tables(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+def test_query_matches_its_sql(spark, market, query, sql):
+    assert_matches_sql(query(spark, market), market, sql)
