@@ -44,8 +44,8 @@ def bar_metrics() -> dict[str, Column]:
 
 
 def sum_money(column: str) -> Column:
-    """Aggregate: the sum of two-place amounts, the same whatever order the rows come in."""
-    return F.sum(F.col(column).cast("decimal(28,2)")).cast("double")
+    """Aggregate: the sum of two-place amounts, taken in cents so that no error builds up."""
+    return F.sum(F.rint(F.col(column) * 100)) / 100
 
 
 def percentage(part: Column, whole: Column) -> Column:

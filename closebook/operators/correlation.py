@@ -6,7 +6,8 @@ The arithmetic is quadratic in the size of a pool, as an exact answer must be, b
 evenly however large one pool is.
 """
 
-from functools import partial
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ TILE_SIZE = 2048
 
 # A variance this small against the sum of squares has lost digits and is computed afresh.
 _CANCELLATION = 1e-5
+_NO_MATCH = -np.inf
 _MATCHES = pa.schema(
     {
         "pool": pa.string(),
@@ -36,8 +38,8 @@ _MATCHES = pa.schema(
 
 def as_series(points: DataFrame, min_days: int) -> DataFrame:
     """Gather one ``value`` per ``name`` and ``trade_date`` into arrays; drop too short a series."""
-    point = F.struct(F.unix_date("trade_date").alias("day"), F.col("value").cast("double").alias("value"))
-    series = points.groupBy("name").agg(F.collect_list(point).alias("points"))
+    point = F.struct(F.unix_date("trade_date").alias("day"), "value")
+    series = points.repartition("name").groupBy("name").agg(F.collect_list(point).alias("points"))
     return series.where(F.size("points") >= min_days).select(
         "name", F.col("points.day").alias("days"), F.col("points.value").alias("values")
     )
@@ -56,27 +58,18 @@ def best_matches(
     matched with one another. A pair needs ``min_days`` common days on which neither is constant.
     Ties go to the lesser name.
     """
-    left, left_counts = _tiled(series, tile_size)
-    if candidates is None:
-        copies = left.withColumn("other", _each_tile("tiles"))
-        tasks = _addressed(
-            copies, F.least("tile", "other"), F.greatest("tile", "other"), F.col("tile") <= F.col("other")
-        )
+    mutual = candidates is None
+    if mutual:
+        tasks = _pair_own_tiles(series, tile_size)
     else:
-        right, right_counts = _tiled(candidates, tile_size)
-        left, right = (
-            lookup_join(own.drop("tiles"), counts, ["pool"], "inner", "name").withColumn(
-                "other", _each_tile("tiles")
-            )
-            for own, counts in ((left, right_counts), (right, left_counts))
-        )
-        tasks = _addressed(left, F.col("tile"), F.col("other"), F.lit(True)).unionByName(
-            _addressed(right, F.col("other"), F.col("tile"), F.lit(False))
-        )
-    match = partial(_match_tiles, limit=limit, min_days=min_days, mutual=candidates is None)
+        tasks = _pair_tiles(series, candidates, tile_size)
+
+    def match(tiles: pa.Table) -> pa.Table:
+        found = _match_tiles(tiles, mutual, limit, min_days)
+        return pa.concat_tables([_MATCHES.empty_table(), *found])
+
     best = tasks.groupBy("pool", "left_tile", "right_tile").applyInArrow(
-        lambda tiles: match(tiles),
-        "pool string, name string, match string, common_days bigint, correlation double",
+        match, "pool string, name string, match string, common_days bigint, correlation double"
     )
     return top_per_group(best, ["name"], [F.desc("correlation"), "match"], limit, "rank")
 
@@ -89,62 +82,95 @@ def _tiled(series: DataFrame, tile_size: int) -> tuple[DataFrame, DataFrame]:
     return counted.withColumn("tile", F.pmod(F.xxhash64("name"), "tiles")), counts
 
 
-def _each_tile(tiles: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(tiles) - 1))
-
-
-def _addressed(series: DataFrame, left: Column, right: Column, is_left: Column) -> DataFrame:
-    address = [left.alias("left_tile"), right.alias("right_tile"), is_left.alias("is_left")]
-    return series.select("pool", *address, "name", "days", "values")
-
-
-def _match_tiles(tiles: pa.Table, limit: int, min_days: int, mutual: bool) -> pa.Table:
-    tiles = tiles.sort_by("name").combine_chunks()
-    values, known = _as_matrix(tiles)
-    is_left = tiles["is_left"].to_numpy()
-    left = np.flatnonzero(is_left)
-    within_tile = mutual and is_left.all()
-    right = left if within_tile else np.flatnonzero(~is_left)
-    if not (left.size and right.size):
-        return _MATCHES.empty_table()
-
-    scores, days = _correlate(values[left], known[left], values[right], known[right], min_days)
-    if within_tile:
-        np.fill_diagonal(scores, -np.inf)
-    views = [(left, right, scores, days)]
-    if mutual and not within_tile:
-        views.append((right, left, scores.T.copy(), days.T))
-
-    found = []
-    for askers, answers, remaining, common in views:
-        for _ in range(limit):
-            best = remaining.argmax(axis=1)
-            rows = np.flatnonzero(remaining[np.arange(best.size), best] > -np.inf)
-            cells = rows, best[rows]
-            matched = tiles.select(["pool", "name"]).take(askers[rows]).columns
-            columns = [*matched, tiles["name"].take(answers[cells[1]]), common[cells], remaining[cells]]
-            found.append(pa.table(columns, _MATCHES.names).cast(_MATCHES))
-            remaining[cells] = -np.inf
-    return pa.concat_tables(found)
-
-
-def _as_matrix(series: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Lay series out by day: their values, zero where absent, and a mask of ones where present."""
-    days, columns = np.unique(pc.list_flatten(series["days"]).to_numpy(), return_inverse=True)
+def _per_other_tile(series: DataFrame) -> DataFrame:
+    return series.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+
+
+def _addressed(copies: DataFrame, is_left: Column) -> DataFrame:
+    """Address each copy of a series to the task that scores its ``tile`` against the ``other``."""
+    own, other = F.col("tile"), F.col("other")
+    return copies.select(
+        "pool",
+        F.when(is_left, own).otherwise(other).alias("left_tile"),
+        F.when(is_left, other).otherwise(own).alias("right_tile"),
+        is_left.alias("is_left"),
+        "name",
+        "days",
+        "values",
+    )
+
+
+def _pair_own_tiles(series: DataFrame, tile_size: int) -> DataFrame:
+    """One task for each two tiles of a pool, and one for each tile with itself."""
+    tiled, _ = _tiled(series, tile_size)
+    return _addressed(_per_other_tile(tiled), F.col("tile") <= F.col("other"))
+
+
+def _pair_tiles(series: DataFrame, candidates: DataFrame, tile_size: int) -> DataFrame:
+    """One task for each tile of series and each tile of candidates in the same pool."""
+
+    def side(tiled: DataFrame, other_counts: DataFrame, is_left: bool) -> DataFrame:
+        facing = lookup_join(tiled.drop("tiles"), other_counts, ["pool"], "inner", spread_by="name")
+        return _addressed(_per_other_tile(facing), F.lit(is_left))
+
+    left, left_counts = _tiled(series, tile_size)
+    right, right_counts = _tiled(candidates, tile_size)
+    return side(left, right_counts, True).unionByName(side(right, left_counts, False))
+
+
+class _Tile(NamedTuple):
+    """Series in order of name, laid out by day. Where ``known`` is zero, so is the value."""
+
+    labels: pa.Table
+    values: np.ndarray
+    known: np.ndarray
+
+
+def _as_tile(series: pa.Table, calendar: np.ndarray) -> _Tile:
+    series = series.sort_by("name").combine_chunks()
     rows = pc.list_parent_indices(series["days"]).to_numpy()
-    values, known = np.zeros((2, series.num_rows, days.size))
+    columns = np.searchsorted(calendar, pc.list_flatten(series["days"]).to_numpy())
+    values, known = np.zeros((2, series.num_rows, calendar.size))
     values[rows, columns] = pc.list_flatten(series["values"]).to_numpy()
     known[rows, columns] = 1
-    return values, known
-
-
-def _correlate(
-    x: np.ndarray, x_known: np.ndarray, y: np.ndarray, y_known: np.ndarray, min_days: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Correlations of all rows of ``x`` with all of ``y``, -inf if undefined, and common days."""
-    days = x_known @ y_known.T
-    x_sum, y_sum = x @ y_known.T, x_known @ y.T
-    x_squares, y_squares = days * ((x * x) @ y_known.T), days * (x_known @ (y * y).T)
+    return _Tile(series.select(["pool", "name"]), values, known)
+
+
+def _match_tiles(tiles: pa.Table, mutual: bool, limit: int, min_days: int) -> Iterator[pa.Table]:
+    calendar = np.sort(pc.unique(pc.list_flatten(tiles["days"])))
+    is_left = pc.field("is_left")
+    left, right = (_as_tile(tiles.filter(side), calendar) for side in (is_left, ~is_left))
+    if mutual and tiles["left_tile"][0] == tiles["right_tile"][0]:
+        scores, days = _correlate(left, left, min_days)
+        np.fill_diagonal(scores, _NO_MATCH)
+        yield from _best(left, left, scores, days, limit)
+    elif left.values.size and right.values.size:
+        scores, days = _correlate(left, right, min_days)
+        yield from _best(left, right, scores, days, limit)
+        if mutual:
+            yield from _best(right, left, scores.T, days.T, limit)
+
+
+def _best(
+    askers: _Tile, offered: _Tile, scores: np.ndarray, days: np.ndarray, limit: int
+) -> Iterator[pa.Table]:
+    """Every asker's best match, then its second best, and so on."""
+    remaining = scores.copy()
+    for _ in range(limit):
+        rows = np.flatnonzero(remaining.max(axis=1) > _NO_MATCH)
+        columns = remaining.argmax(axis=1)[rows]
+        names = [*askers.labels.take(rows).columns, offered.labels["name"].take(columns)]
+        figures = [days[rows, columns], remaining[rows, columns]]
+        yield pa.table([*names, *figures], _MATCHES.names).cast(_MATCHES)
+        remaining[rows, columns] = _NO_MATCH
+
+
+def _correlate(left: _Tile, right: _Tile, min_days: int) -> tuple[np.ndarray, np.ndarray]:
+    """The correlation and the number of common days of every left series with every right one."""
+    x, y = left.values, right.values
+    days = left.known @ right.known.T
+    x_sum, y_sum = x @ right.known.T, left.known @ y.T
+    x_squares, y_squares = days * ((x * x) @ right.known.T), days * (left.known @ (y * y).T)
     x_spread, y_spread = x_squares - x_sum * x_sum, y_squares - y_sum * y_sum
     with np.errstate(divide="ignore", invalid="ignore"):
         scores = (days * (x @ y.T) - x_sum * y_sum) / np.sqrt(x_spread * y_spread)
@@ -152,9 +178,9 @@ def _correlate(
 
     eligible = (days >= min_days) & (x_squares > 0) & (y_squares > 0)
     precise = (x_spread > _CANCELLATION * x_squares) & (y_spread > _CANCELLATION * y_squares)
-    scores[~(eligible & precise)] = -np.inf
+    scores[~(eligible & precise)] = _NO_MATCH
     for i, j in np.argwhere(eligible & ~precise):
-        common = (x_known[i] * y_known[j]) > 0
+        common = (left.known[i] * right.known[j]) > 0
         if np.ptp(x[i, common]) and np.ptp(y[j, common]):
             scores[i, j] = np.corrcoef(x[i, common], y[j, common])[0, 1]
     return scores, days

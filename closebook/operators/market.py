@@ -59,13 +59,11 @@ def breadth(bars: DataFrame) -> DataFrame:
 
 def roll_up(bars: DataFrame, kinds: Sequence[str] = ("week", "month")) -> DataFrame:
     """Bars per calendar period. ``kinds`` may hold week, month, quarter and year."""
-    periods = [
-        F.struct(F.lit(kind).alias("period_kind"), F.trunc("trade_date", kind).alias("period_start"))
-        for kind in kinds
-    ]
+    starts = F.array(*[F.trunc("trade_date", kind) for kind in kinds])
+    periods = F.explode(F.map_from_arrays(F.lit(list(kinds)), starts))
     opened_on = F.when(nonzero("open_price").isNotNull(), F.col("trade_date"))
     # Gathering each symbol first shuffles a bar once rather than once per kind of period.
-    per_period = bars.repartition("symbol").select("*", F.inline(F.array(*periods)))
+    per_period = bars.repartition("symbol").select("*", periods.alias("period_kind", "period_start"))
     return per_period.groupBy("symbol", "period_kind", "period_start").agg(
         F.min_by("open_price", opened_on).alias("open_price"),
         F.max("high_price").alias("high_price"),
@@ -97,7 +95,7 @@ def risk_profile(bars: DataFrame, min_returns: int = 60) -> DataFrame:
 
 
 def monthly_quantiles(
-    bars: DataFrame, levels: Sequence[int] = PERCENT_LEVELS, accuracy: int = 10_000
+    bars: DataFrame, levels: Sequence[int] = PERCENT_LEVELS, accuracy: int = 4000
 ) -> DataFrame:
     """Monthly percentiles of return and volume, off by at most one rank in ``accuracy``."""
     metrics = with_return(bars).select(

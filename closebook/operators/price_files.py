@@ -1,6 +1,7 @@
 """Turning the lines of price files into typed rows, and auditing what could not be read."""
 
 from collections.abc import Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +20,7 @@ from closebook.functions.headers import (
 from closebook.functions.logic import all_present, any_of, first_label
 from closebook.functions.universe import FUND_KEYWORDS, fund_keyword, is_equity_series, is_fund
 from closebook.operators.bars import latest_per_key, with_clean_values
+from closebook.operators.joins import lookup_join
 from closebook.operators.ranking import by_volume, top_per_group
 from closebook.schema import BAR_KEY, COLUMN_TYPES, METRIC_COLUMNS, NUMBER_COLUMNS, PRICE_COLUMNS
 
@@ -49,7 +51,8 @@ class PriceFiles(NamedTuple):
     def rows(self, scale_lakhs: bool = True) -> DataFrame:
         """Each non-blank line, read under its own file's header; see ``read_lines``."""
         layouts = with_layout(self.files).select("file_name", "layout")
-        return read_lines(self.lines.join(layouts, "file_name", "left"), scale_lakhs)
+        lines = lookup_join(self.lines, layouts, ["file_name"], "left", spread_by="line_id")
+        return read_lines(lines, scale_lakhs)
 
 
 def _bind(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -72,18 +75,27 @@ def cell(column: str) -> Column:
     return F.get("fields", F.col("layout")[column] - 1)
 
 
+@cache
+def _line_values() -> dict[str, Column]:
+    layout = F.col("layout")
+    values = {name: _READERS[COLUMN_TYPES[name]](cell(name)) for name in HEADER_NAMES}
+    is_too_long = F.size("fields") > layout["width"]
+    return values | {
+        "company": F.nvl2(layout["company"], values["company"], values["symbol"]),
+        "is_malformed": fields.has_open_quote(F.col("line_text")) | is_too_long,
+    }
+
+
 def read_lines(lines: DataFrame, scale_lakhs: bool = True) -> DataFrame:
     """Read ``line_text`` under ``layout``, dropping blank lines.
 
-    Adds ``fields``, ``is_malformed`` and the standard columns, typed and unrounded. Turnover stated
-    in lakhs is multiplied out unless ``scale_lakhs`` is false.
+    Adds ``fields``, ``is_malformed`` and the standard columns, typed and unrounded. In a file
+    without a company column the symbol stands in. Turnover stated in lakhs is multiplied out unless
+    ``scale_lakhs`` is false.
     """
     text, layout = F.col("line_text"), F.col("layout")
-    values = {name: _READERS[COLUMN_TYPES[name]](cell(name)) for name in HEADER_NAMES}
-    values["company"] = F.nvl2(layout["company"], values["company"], values["symbol"])
-    values["is_malformed"] = fields.has_open_quote(text) | (F.size("fields") > layout["width"])
     rows = _bind(lines.where(fields.is_not_blank(text)), "fields", fields.split_fields(text))
-    rows = rows.withColumns(values)
+    rows = rows.withColumns(_line_values())
     if not scale_lakhs:
         return rows
     turnover = F.col("traded_value") * F.when(layout["in_lakhs"], LAKH).otherwise(1)
@@ -110,6 +122,28 @@ def incomplete_files(files: DataFrame) -> DataFrame:
     return incomplete.select(*files.columns, missing)
 
 
+def unprocessed_files(raw: PriceFiles, processed_names: DataFrame) -> DataFrame:
+    """The ``.csv`` files that have no clean output yet."""
+    return raw.csv_only().files.join(processed_names, "file_name", "left_anti")
+
+
+def _with_line_count(files: DataFrame, lines: DataFrame) -> DataFrame:
+    counts = lines.groupBy("file_name").agg(F.count("*").alias("line_count"))
+    return files.join(counts, "file_name", "left").fillna(0, "line_count")
+
+
+def backlog(raw: PriceFiles, processed_names: DataFrame) -> DataFrame:
+    """The files waiting to be cleaned, with their size and what would get them rejected."""
+    waiting = _with_line_count(with_layout(unprocessed_files(raw, processed_names)), raw.lines)
+    missing = F.nullif(F.array_join(missing_columns(F.col("layout")), ","), F.lit(""))
+    return waiting.select(
+        "file_name",
+        file_date(F.col("file_name")).alias("file_date"),
+        "line_count",
+        missing.alias("missing_columns"),
+    )
+
+
 def most_traded(raw: PriceFiles, limit: int = 10) -> DataFrame:
     """Each day's most traded ordinary equities with their metrics; a later line corrects one."""
     readable = has_columns(F.col("layout")) & is_well_formed() & all_present(*BAR_KEY)
@@ -197,13 +231,12 @@ def _with_standard_names(files: DataFrame) -> DataFrame:
 
 def name_report(raw: PriceFiles) -> DataFrame:
     """Each file's standard name and date, whether another file claims it, and its line count."""
-    counts = raw.lines.groupBy("file_name").count()
-    return _with_standard_names(raw.files).join(counts, "file_name", "left").select(
+    return _with_line_count(_with_standard_names(raw.files), raw.lines).select(
         "file_name",
         "normal_name",
         file_date(F.col("normal_name")).alias("file_date"),
         "name_clash",
-        F.zeroifnull("count").alias("line_count"),
+        "line_count",
     )
 
 

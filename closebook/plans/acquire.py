@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.dates import freshness_status
+from closebook.functions.file_names import day_file_name
 from closebook.functions.universe import FUND_KEYWORDS
 from closebook.operators.archives import (
     LIST_COLUMNS,
@@ -17,12 +18,13 @@ from closebook.operators.archives import (
     inspect_archives,
     newest_trading_day,
     unusable_archives,
+    usable_archives,
 )
 from closebook.operators.day_files import under_day_header
 from closebook.operators.price_files import is_equity, is_well_formed
 from closebook.runtime import materialize
 from closebook.sources.landed import read_archives
-from closebook.sources.partitioned import publish, published_location
+from closebook.sources.partitioned import distinct_values, publish, published_location
 from closebook.sources.raw_folder import write_raw_days
 from closebook.sources.tables import read_if_present
 from closebook.sources.warehouse import set_aside
@@ -63,7 +65,8 @@ def acquire_days(
     set_aside(malformed, rejects_location, "archive_lines")
 
     kept = in_list_order(rows.where(is_well_formed()))
-    write_raw_days(kept, raw_location)
+    days = usable_archives(inspected).select(day_file_name(F.col("archive_date")).alias("name"))
+    write_raw_days(kept, distinct_values(days, "name"), raw_location)
     return kept.select("file_name", "line_no", *LIST_COLUMNS)
 
 

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from closebook.functions.headers import has_columns
 from closebook.operators.bars import with_clean_values
-from closebook.operators.joins import lookup_join
 from closebook.operators.price_files import (
     PriceFiles,
     faulty_lines,
     incomplete_files,
     is_well_formed,
     under_standard_names,
+    unprocessed_files,
 )
 from closebook.runtime import materialize
 from closebook.sources.partitioned import publish
@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 
 
 def clean_rows(raw: PriceFiles, scale_lakhs: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Parse the files with a complete header, once, into clean rows and malformed lines."""
+    """Parse the listed files that have a complete header into clean rows and malformed lines."""
     rows = with_clean_values(raw.rows(scale_lakhs).where(has_columns(F.col("layout"))))
     rows = rows.withColumns(
         {"row_id": F.col("line_id"), "line_text": F.when(~is_well_formed(), F.col("line_text"))}
@@ -45,9 +45,8 @@ def clean_pending(
     A file whose header lacks a required column is rejected, with all such columns named, and stays
     pending. Neither that nor a malformed line fails the run.
     """
-    pending = materialize(raw.csv_only().files.join(processed.file_names(), "file_name", "left_anti"))
-    lines = lookup_join(raw.lines, pending.select("file_name"), ["file_name"], "left_semi", "line_id")
-    rows, malformed = clean_rows(PriceFiles(pending, lines), scale_lakhs)
+    pending = materialize(unprocessed_files(raw, processed.file_names()))
+    rows, malformed = clean_rows(PriceFiles(pending, raw.lines), scale_lakhs)
     set_aside(incomplete_files(pending), rejects_location, "files")
     set_aside(malformed, rejects_location, "lines")
     processed.write(rows)

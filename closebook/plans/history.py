@@ -9,6 +9,7 @@ from closebook.functions.logic import all_present, first_label
 from closebook.operators.audits import rule_breaches, table_counts
 from closebook.operators.bars import with_clean_values
 from closebook.operators.history import (
+    PREVIEW_ROWS,
     deal_out_files,
     history_size,
     judge_copies,
@@ -31,7 +32,6 @@ from closebook.sources.tables import NoInputError, read_as, read_if_present
 log = logging.getLogger(__name__)
 
 ROWS_PER_TABLE = 10_000_000
-PREVIEW_ROWS = 5
 
 
 def assemble(spark: SparkSession, history_location: str, processed_location: str) -> DataFrame:

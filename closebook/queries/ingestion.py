@@ -34,6 +34,12 @@ def archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.audit_archives(read_table(spark, data_dir, "day_archives"))
 
 
+def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the raw files that the next cleaning run will take up, and those it will reject."""
+    done = read_table(spark, data_dir, "processed_rows").select("file_name").distinct()
+    return price_files.backlog(inputs.price_files(spark, data_dir), done)
+
+
 def clean_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every raw file not yet processed into clean bars with return, range and gap."""
     work = work_folder(spark, "clean")

@@ -74,6 +74,16 @@ price_lines AS (
     FROM cells
 )"""
 
+PENDING_FILES = f"""
+WITH {PRICE_LINES}
+SELECT file_name, {FILE_DATE} AS file_date,
+       (SELECT count(*) FROM raw_lines WHERE file_name = headers.file_name) AS line_count,
+       nullif(concat_ws(',', {_each("if(@_at IS NULL, '@', NULL)", REQUIRED_COLUMNS)}), '')
+           AS missing_columns
+FROM headers
+WHERE ends_with(file_name, '.csv') AND file_name NOT IN (SELECT file_name FROM processed_rows)
+"""
+
 CLEAN_DAILY_FILES = f"""
 WITH {PRICE_LINES}
 SELECT line_id, file_name, {CLEAN_COLUMNS}

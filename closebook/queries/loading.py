@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from closebook.plans import load, repair
 from closebook.queries import inputs
 from closebook.runtime import work_folder
-from closebook.sources.database import SqlWarehouse, embedded_database
+from closebook.sources.database import Database, SqlWarehouse
 from closebook.sources.tables import read_table
 from closebook.sources.warehouse import ProcessedFolder, Warehouse
 
@@ -37,18 +37,21 @@ def backfill_from_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.backfill(archives, inputs.warehouse(spark, data_dir, work), f"{work}/rejects")
 
 
-def append_sql_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_sql_table(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """Load the processed days into a SQL database, twice, and read its table back.
 
-    The second run finds every file in the ledger. The database is the one named by the setting
-    ``spark.closebook.database.url``; a single-machine session may do with an embedded one.
+    The second run finds every file in the ledger. Without a ``database`` it is the one at the URL
+    in ``spark.closebook.database.url``, or else, on a single machine, a new embedded one.
     """
-    work = work_folder(spark, "database")
-    url = spark.conf.get(DATABASE_URL_SETTING, None) or embedded_database(spark, work)
-    processed, target = inputs.processed_folder(spark, data_dir, work), SqlWarehouse(spark, url)
+    work, url = work_folder(spark, "database"), spark.conf.get(DATABASE_URL_SETTING, None)
+    if database is None:
+        database = Database(spark, url) if url else Database.embedded(spark, work)
+    processed, target = inputs.processed_folder(spark, data_dir, work), SqlWarehouse(database)
     for _ in range(2):
         load.load_processed(processed, target, f"{work}/rejects")
-    return target.rows()
+    return target.rows().drop("table_name")
 
 
 def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.operators import audits, sectors, symbols
+from closebook.operators.history import history_preview, history_size, stacked_history
 from closebook.plans import history
 from closebook.queries import inputs
 from closebook.runtime import work_folder
@@ -17,6 +18,21 @@ def assemble_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.assemble(spark, inputs.history_location(data_dir), processed)
 
 
+def _stacked(spark: SparkSession, data_dir: str) -> DataFrame:
+    processed = read_table(spark, data_dir, "processed_rows")
+    return stacked_history(inputs.stored_rows(spark, data_dir), processed)
+
+
+def history_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows and the distinct symbols of all cleaned days, loaded or not."""
+    return history_size(_stacked(spark, data_dir))
+
+
+def preview_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the first five rows of the assembled history, without assembling it."""
+    return history_preview(_stacked(spark, data_dir))
+
+
 def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the warehouse into one table with a single bar per symbol and day."""
     return history.compact(spark, inputs.history_location(data_dir), work_folder(spark, "compact"))

@@ -22,6 +22,12 @@ FROM (
 )
 """
 
+HISTORY_STATS = f"""
+SELECT count(*) AS row_count, count(DISTINCT symbol) AS stock_count FROM ({ASSEMBLE_HISTORY})
+"""
+
+PREVIEW_HISTORY = f"SELECT * EXCLUDE (history_no) FROM ({ASSEMBLE_HISTORY}) WHERE history_no <= 5"
+
 COMPACT_HISTORY = f"""
 WITH {BARS},
 copies AS (

@@ -6,6 +6,7 @@ folder counts. Large files are read in splits like any other text.
 """
 
 from collections.abc import Collection, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,10 @@ from closebook.sources.tables import empty_table, file_name_table
 
 LINES_PER_PART = 1_000_000
 
+# Line ids are counted from the time of reading, so that a corrected file's exceed the original's.
+_ID_EPOCH = datetime(2020, 1, 1, tzinfo=UTC)
+_IDS_PER_SECOND = 1 << 32
+
 
 def read_raw_folder(spark: SparkSession, folder: str, skip: Collection[str] = ()) -> PriceFiles:
     """Read the files of a raw folder. Those named in ``skip`` are listed, but as if empty."""
@@ -28,16 +33,18 @@ def read_raw_folder(spark: SparkSession, folder: str, skip: Collection[str] = ()
     in_parts = partition_folders(spark, folder, "file_name")
     plain = set(filesystem.list_names(spark, folder)) - set(in_parts.values())
     entries = {name: name for name in plain} | in_parts
-    names = sorted(entries.keys() - set(skip))
-    raw = read_raw_paths(spark, [filesystem.literal_path(folder, entries[name]) for name in names])
+    paths = [filesystem.literal_path(folder, entries[name]) for name in entries.keys() - set(skip)]
+    last_id = int((datetime.now(UTC) - _ID_EPOCH).total_seconds() * _IDS_PER_SECOND)
+    raw = read_raw_paths(spark, paths, last_id)
     listed = file_name_table(spark, list(entries))
     return PriceFiles(listed.join(raw.files, "file_name", "left"), raw.lines)
 
 
-def read_raw_paths(spark: SparkSession, paths: Sequence[str]) -> PriceFiles:
-    """Read the given non-empty price files. ``line_id`` rises within a file and with arrival."""
+def read_raw_paths(spark: SparkSession, paths: Sequence[str], last_id: int) -> PriceFiles:
+    """Read price files. Ids continue after ``last_id``, rising within a file and with arrival."""
     if not paths:
-        return PriceFiles(*(empty_table(spark, TABLE_SCHEMAS[n]) for n in ("raw_files", "raw_lines")))
+        files, lines = TABLE_SCHEMAS["raw_files"], TABLE_SCHEMAS["raw_lines"]
+        return PriceFiles(empty_table(spark, files), empty_table(spark, lines))
     text = materialize(
         spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).select(
             F.regexp_replace("value", r"\r\z", "").alias("line_text"),
@@ -47,6 +54,7 @@ def read_raw_paths(spark: SparkSession, paths: Sequence[str]) -> PriceFiles:
             F.monotonically_increasing_id().alias("place"),
         )
     )
+    # One row per split of a file: few enough to put in order, and all that is needed to number.
     splits = text.groupBy("path", "start", "written_at").agg(
         F.min("place").alias("first_place"), F.count("*").alias("lines")
     )
@@ -62,7 +70,7 @@ def read_raw_paths(spark: SparkSession, paths: Sequence[str]) -> PriceFiles:
     files = lines.where(is_header).groupBy("file_name").agg(
         F.min_by("line_text", "path").alias("header_line"), F.max("arrived_at").alias("arrived_at")
     )
-    line_id = (F.col("before") + place_in_split + 1).alias("line_id")
+    line_id = (last_id + F.col("before") + place_in_split + 1).alias("line_id")
     return PriceFiles(files, lines.where(~is_header).select(line_id, "file_name", "line_text"))
 
 
@@ -77,18 +85,21 @@ def logical_file_name(uri: Column) -> Column:
     return F.when(folder != "", decode(decode(folder))).otherwise(own_name)
 
 
-def write_raw_days(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
-    """Replace the given days in a raw folder and leave all others alone.
+def write_raw_days(
+    lines: DataFrame, file_names: Collection[str], folder: str, lines_per_part: int = LINES_PER_PART
+) -> None:
+    """Replace the named days of a raw folder with ``lines``, and leave all others alone.
 
     ``lines`` has ``file_name``, that file's ``header_line``, ``line_no`` from 1 and ``line_text``.
     A day's parts, taken by name, hold its lines in order.
     """
+    stored = partition_folders(lines.sparkSession, folder, "file_name")
+    old_copies = [stored[name] for name in file_names if name in stored]
     index = F.col("line_no") - 1
     header = F.when(index % lines_per_part == 0, F.col("header_line"))
     parts = lines.select(
         "file_name", "line_no", F.concat_ws("\n", header, "line_text").alias("text")
     ).repartitionByRange("file_name", F.floor(index / lines_per_part))
     in_order = parts.sortWithinPartitions("file_name", "line_no").drop("line_no")
-    overwrite_partitions(
-        in_order, folder, "file_name", format="text", maxRecordsPerFile=lines_per_part
-    )
+    options = {"format": "text", "maxRecordsPerFile": lines_per_part}
+    overwrite_partitions(in_order, folder, "file_name", clear=old_copies, **options)

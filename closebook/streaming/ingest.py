@@ -95,9 +95,8 @@ def ingest_folder(
 
     def handle(listing: DataFrame, batch_id: int) -> None:
         places = [unquote(uri).rsplit("/", 1) for uri in distinct_values(listing, "file_path")]
-        raw = read_raw_paths(spark, [filesystem.literal_path(*place) for place in places])
-        lines = raw.lines.withColumn("line_id", F.col("line_id") + batch_id * _LINES_PER_BATCH)
-        ingest.load(PriceFiles(raw.files, lines), batch_id)
+        paths = [filesystem.literal_path(*place) for place in places]
+        ingest.load(read_raw_paths(spark, paths, batch_id * _LINES_PER_BATCH), batch_id)
 
     # The stream only reports new paths. The text is read by ``handle``, in splits.
     reader = file_stream(spark, files_per_batch).option("recursiveFileLookup", True)

@@ -171,22 +171,25 @@ def saved_text(raw_folder, archive_date: date) -> list[str]:
 
 def test_a_day_keeps_all_source_columns_and_replaces_only_its_earlier_copy(spark, tmp_path):
     raw, rejects = tmp_path / "raw", tmp_path / "rejects"
-    first = [day_download(day(0), "OLD"), day_download(day(1), "KEPT")]
+    first = [day_download(day(n), symbol) for n, symbol in enumerate(["OLD", "KEPT", "EMPTIED"])]
     acquire_days(spark, add_rows(tmp_path / "first", "day_archives", first), str(raw), str(rejects))
     second = [
         download(day(0), zipped('SYMBOL,CLOSE,Volume,Note,Note\nA,1,5,"x,y",z\n"bad'), segment=1),
         download(day(0), zipped("Symbol,SERIES,ClsPric,Volume\nB,EQ,2,9\nC,BE,3,9"), segment=2),
         download(day(0), None, segment=2),
+        download(day(1), None),
+        day_download(day(2), "GOLDETF"),
     ]
     acquire_days(spark, add_rows(tmp_path / "next", "day_archives", second), str(raw), str(rejects))
 
     assert saved_text(raw, day(1)) == [HEADER, line("KEPT", day(1))]
+    assert saved_text(raw, day(2)) == []
     assert saved_text(raw, day(0)) == [
         "SYMBOL,CLOSE,Volume,Note,Note,Symbol,SERIES,ClsPric",
         "B,,9,,,B,EQ,2",
         'A,1,5,"x,y",z,,EQ,1',
     ]
-    assert column(spark.read.parquet(f"{rejects}/archives"), "verdict") == ["unreadable"]
+    assert column(spark.read.parquet(f"{rejects}/archives"), "verdict") == ["unreadable"] * 2
     assert column(spark.read.parquet(f"{rejects}/archive_lines"), "line_text") == ['"bad']
 
 

@@ -48,7 +48,7 @@ def test_a_large_day_is_written_in_parts_that_each_have_the_header(spark, many_p
         F.col("id").alias("line_no"),
         F.col("id").cast("string").alias("line_text"),
     )
-    write_raw_days(lines, str(tmp_path), lines_per_part=2)
+    write_raw_days(lines, ["50% day.csv"], str(tmp_path), lines_per_part=2)
     assert [part.read_text()[:4] for part in tmp_path.glob("*/part-*")] == ["head"] * 13
     read = read_raw_folder(spark, str(tmp_path)).lines.orderBy("line_id").drop("line_id").collect()
     assert [tuple(row) for row in read] == [("50% day.csv", str(n)) for n in range(1, 26)]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from closebook.plans import load, repair
 from closebook.sources import partitioned
-from closebook.sources.database import SqlWarehouse, embedded_database
+from closebook.sources.database import Database, SqlWarehouse
 from closebook.sources.partitioned import PartitionedTable, publish
 from closebook.sources.warehouse import ProcessedFolder, Warehouse
 from tests.builders import HEADER, bar, day, day_download, file_of, frame, line, price_files
@@ -153,36 +153,44 @@ def test_publishing_is_all_or_nothing_and_spares_other_files(spark, tmp_path):
 
 
 @pytest.fixture
-def database(spark, tmp_path) -> SqlWarehouse:
-    return SqlWarehouse(spark, embedded_database(spark, str(tmp_path)), connections=2)
+def database(spark, tmp_path) -> Database:
+    return Database.embedded(spark, str(tmp_path))
 
 
 def test_a_database_load_stopped_before_its_ledger_is_redone_once(stores, database):
     processed, _, rejects = stores([bar("A", day(0)), bar("B", day(1))])
-    with stopped_at(SqlWarehouse, "_execute"):
-        load.load_processed(processed, database, rejects)
-    assert (database.row_count(), database.ledger().count()) == (2, 0)
-    load.load_processed(processed, database, rejects)
-    assert column(database.rows(), "symbol") == ["A", "B"]
-    assert column(database.ledger(), "file_date") == [day(0), day(1)]
+    target = SqlWarehouse(database)
+    with stopped_at(Database, "execute"):
+        load.load_processed(processed, target, rejects)
+    assert (target.row_count(), target.ledger().count()) == (2, 0)
+    load.load_processed(processed, target, rejects)
+    assert column(target.rows(), "symbol") == ["A", "B"]
+    assert column(target.ledger(), "file_date") == [day(0), day(1)]
 
 
 def test_rows_that_a_repeated_task_sent_twice_do_not_stay(stores, database, monkeypatch):
-    append, repeats = SqlWarehouse._append, ["once"]
+    append, repeats = Database.append, ["once"]
 
-    def append_and_repeat(self, rows, table):
-        append(self, rows, table)
+    def append_and_repeat(self, table, rows):
+        append(self, table, rows)
         if "symbol" in rows.columns and repeats and repeats.pop():
-            append(self, rows, table)
+            append(self, table, rows)
 
-    monkeypatch.setattr(SqlWarehouse, "_append", append_and_repeat)
+    monkeypatch.setattr(Database, "append", append_and_repeat)
     processed, _, rejects = stores([bar("A", day(0))])
-    load.load_processed(processed, database, rejects)
-    assert (database.row_count(), database.ledger().count(), repeats) == (1, 1, [])
+    target = SqlWarehouse(database)
+    load.load_processed(processed, target, rejects)
+    assert (target.row_count(), target.ledger().count(), repeats) == (1, 1, [])
 
 
-def test_the_database_turns_away_a_day_that_it_has_without_a_ledger_entry(stores, database):
+def test_the_date_guard_and_the_count_cover_all_numbered_tables(stores, database):
     processed, _, rejects = stores([bar("A", day(0))])
-    load.load_processed(processed, database, rejects)
-    database._execute("DELETE FROM {ledger}")
-    assert column(load.load_processed(processed, database, rejects), "outcome") == ["date_loaded"]
+    load.load_processed(processed, SqlWarehouse(database), rejects)
+    database.execute("DELETE FROM import_history")
+
+    processed, _, rejects = stores([bar("A", day(0)), bar("B", day(1))])
+    target = SqlWarehouse(database, "stock_table_2")
+    report = load.load_processed(processed, target, rejects).select("outcome", "warehouse_rows")
+    assert tuples(report) == [("date_loaded", 2), ("loaded", 2)]
+    placed = tuples(target.rows().select("table_name", "symbol"))
+    assert placed == [("stock_table_1", "A"), ("stock_table_2", "B")]
