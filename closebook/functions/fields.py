@@ -85,8 +85,8 @@ def parse_text(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """Read a finite decimal number, with an optional exponent, as a double."""
-    is_plain = _has_shape(text, r"[+-]?\d{1,300}(?:\.\d+)?")
-    return F.when(is_plain, text.try_cast("double")).otherwise(_out_of_line(text, _any_number))
+    plain = F.when(_has_shape(text, r"[+-]?\d{1,300}(?:\.\d+)?"), text.try_cast("double"))
+    return plain.otherwise(_out_of_line(text, _any_number))
 
 
 def _any_number(text: Column) -> Column:
@@ -96,8 +96,8 @@ def _any_number(text: Column) -> Column:
 
 def parse_whole_number(text: Column) -> Column:
     """Read a number that is whole and fits 64 bits, such as ``1200``, ``1200.0`` or ``1.2E3``."""
-    is_plain = _has_shape(text, r"[+-]?\d+")
-    return F.when(is_plain, text.try_cast("bigint")).otherwise(_out_of_line(text, _any_whole_number))
+    plain = F.when(_has_shape(text, r"[+-]?\d+"), text.try_cast("bigint"))
+    return plain.otherwise(_out_of_line(text, _any_whole_number))
 
 
 def _any_whole_number(text: Column) -> Column:

@@ -126,7 +126,7 @@ def fit_win_model(training: DataFrame) -> PipelineModel | None:
 
 
 def with_win_probability(model: PipelineModel | None, features: DataFrame) -> DataFrame:
-    """Add ``win_probability``, ``predicted_win`` and ``is_win``. Without a model there are no rows."""
+    """Add ``win_probability``, ``predicted_win`` and ``is_win``; no model gives no rows."""
     if model is None:
         rows, probability = features.limit(0), F.lit(None).cast("double")
     else:
@@ -137,7 +137,7 @@ def with_win_probability(model: PipelineModel | None, features: DataFrame) -> Da
 
 
 def win_figures(predicted: DataFrame) -> DataFrame:
-    """One row with the accuracy, the win rate, and the win rate among predicted wins, in percent."""
+    """The accuracy, the win rate, and the win rate among predicted wins, in percent."""
     won, called = F.col("is_win"), F.col("predicted_win")
     return predicted.where(all_present("is_win")).agg(
         F.count("*").alias("labelled_rows"),

@@ -51,7 +51,7 @@ def compare_models(
     months: int = VALIDATION_MONTHS,
     min_rows: int = MIN_TRAINING_ROWS,
 ) -> DataFrame:
-    """Train each candidate on all that came before each validation month, and test it on that month.
+    """Test each candidate on each validation month, trained on all that came before it.
 
     One row per candidate and month. ``model_rank`` orders the candidates by ``overall_rms_error``,
     their error over all validation rows. ``features`` is read often, so it should be materialized.

@@ -1,4 +1,4 @@
-"""A return model refitted every month on all that was known before, for predictions free of hindsight.
+"""A return model refitted every month on what was known by then, and so free of hindsight.
 
 Least squares needs only the sums of products of its columns, and those add up over months. One
 aggregation therefore serves every month's fit, where refitting would scan the data once per month.
@@ -68,7 +68,7 @@ def _sums_of_products(features: DataFrame) -> dict[date, np.ndarray]:
 
 
 def _least_squares(sums: np.ndarray) -> dict:
-    """Solve the normal equations. Constant or collinear features get the smallest weights that fit."""
+    """Solve the normal equations. Redundant features get the smallest weights that fit."""
     count = sums[0, 0]
     means, mean_products = sums[0, 1:] / count, sums[1:, 1:] / count
     covariance = mean_products - np.outer(means, means)

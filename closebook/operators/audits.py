@@ -56,7 +56,8 @@ def estimated_sizes(rows: DataFrame) -> DataFrame:
         F.hll_sketch_agg(F.xxhash64("symbol"), SKETCH_BITS).alias("symbols"),
         F.hll_sketch_agg(F.xxhash64(*BAR_KEY), SKETCH_BITS).alias("symbol_days"),
     )
-    labels = F.array(F.date_format("start", "yyyy-MM"), F.date_format("start", "yyyy"), F.lit("all"))
+    month, year = F.date_format("start", "yyyy-MM"), F.date_format("start", "yyyy")
+    labels = F.array(month, year, F.lit("all"))
     return months.withColumn("period_label", F.explode(labels)).groupBy("period_label").agg(
         F.sum("rows").alias("row_count"),
         F.hll_sketch_estimate(F.hll_union_agg("symbols")).alias("approx_symbols"),

@@ -107,7 +107,8 @@ def sma_exceeds(fast: int, slow: int, bars_ago: int = 0) -> Column:
 
 def volume_sum(period: int) -> Column:
     """The exact sum of the last ``period`` volumes; null if any of them is."""
-    return F.when(_moving_sum("volume_count", period) == period, _moving_sum("volume_total", period))
+    is_complete = _moving_sum("volume_count", period) == period
+    return F.when(is_complete, _moving_sum("volume_total", period))
 
 
 def with_volume_ratio(sequenced: DataFrame, period: int = STANDARD_PERIODS.volume) -> DataFrame:
@@ -171,7 +172,9 @@ def _with_decayed_sums(
     return bars.withColumns(weights).withColumns(within_block).withColumns(whole).drop(*weights)
 
 
-def with_smoothed_indicators(sequenced: DataFrame, periods: Periods = STANDARD_PERIODS) -> DataFrame:
+def with_smoothed_indicators(
+    sequenced: DataFrame, periods: Periods = STANDARD_PERIODS
+) -> DataFrame:
     """Add ``true_range`` and the recursive indicators: EMA, RSI, MACD and ATR."""
     close, lag_close = F.col("close_price"), F.col("lag_close")
     change = F.zeroifnull(close - lag_close)

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType
 
 from closebook.runtime import materialize
 
@@ -11,8 +12,9 @@ BROADCAST_BYTES_SETTING = "spark.closebook.broadcastBytes"
 ROWS_PER_SALT_SETTING = "spark.closebook.rowsPerSalt"
 
 _DEFAULTS = {BROADCAST_BYTES_SETTING: 64 * 1024 * 1024, ROWS_PER_SALT_SETTING: 500_000}
-_HOT_KEYS = 10_000
 _BYTES_PER_VALUE = 16
+_HOT_KEYS = 10_000
+_DRAWS_PER_SALT = 100
 
 
 def lookup_join(
@@ -25,17 +27,13 @@ def lookup_join(
     to each. ``how`` is inner or any kind of left join.
     """
     table = materialize(table)
-    if _size_in_bytes(table) <= _setting(rows, BROADCAST_BYTES_SETTING):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
 
-    key = F.struct(*keys)
-    salts = F.ceil(F.count("*") / _setting(rows, ROWS_PER_SALT_SETTING)).alias("_salts")
-    counted = rows.groupBy(*keys).agg(salts).select(key.alias("_hot"), "_salts")
-    hot = materialize(counted.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(_HOT_KEYS))
-    salt_count = F.nvl("_salts", F.lit(1))
+    hot, salt_count = _hot_keys(rows, keys), F.nvl("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot), key == F.col("_hot"), "left")
+        marked = side.join(F.broadcast(hot), F.struct(*keys) == F.col("_key"), "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
     spread = salted(rows, F.pmod(F.xxhash64(spread_by), salt_count))
@@ -43,16 +41,33 @@ def lookup_join(
     return spread.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _setting(rows: DataFrame, name: str) -> int:
-    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table, which should be materialized, against the limit for broadcasting."""
+    lengths = [
+        F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
+        for field in table.schema
+        if not isinstance(field.dataType, NumericType | DateType)
+    ]
+    row_size = sum(lengths, F.lit(_BYTES_PER_VALUE * len(table.columns)))
+    size = table.agg(F.zeroifnull(F.sum(row_size))).first()[0]
+    return size <= _setting(table, BROADCAST_BYTES_SETTING)
+
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A bounded list of the keys that need several tasks, with the number of ``_salts`` for each.
 
-def _size_in_bytes(table: DataFrame) -> int:
-    """The size of a table of scalars, text and arrays of scalars."""
-    sizes = [F.octet_length(name) for name, kind in table.dtypes if kind == "string"]
-    sizes += [F.array_size(n) * _BYTES_PER_VALUE for n, kind in table.dtypes if "array" in kind]
-    row_size = sum(map(F.zeroifnull, sizes), F.lit(_BYTES_PER_VALUE * len(table.columns)))
-    return table.agg(F.sum(row_size)).first()[0] or 0
+    Frequencies are estimated. That decides only where a row is joined, never whether.
+    """
+    rows_per_salt = _setting(rows, ROWS_PER_SALT_SETTING)
+    share = min(1.0, _DRAWS_PER_SALT / rows_per_salt)
+    salts = F.ceil(F.count("*") / (share * rows_per_salt)).alias("_salts")
+    counted = rows.select(*keys).sample(share, seed=0).groupBy(*keys).agg(salts)
+    hottest = counted.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(_HOT_KEYS)
+    return materialize(hottest.select(F.struct(*keys).alias("_key"), "_salts"))
+
+
+def _setting(rows: DataFrame, name: str) -> int:
+    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
 def as_of_join(

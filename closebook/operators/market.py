@@ -60,10 +60,11 @@ def breadth(bars: DataFrame) -> DataFrame:
 def roll_up(bars: DataFrame, kinds: Sequence[str] = ("week", "month")) -> DataFrame:
     """Bars per calendar period. ``kinds`` may hold week, month, quarter and year."""
     starts = F.array(*[F.trunc("trade_date", kind) for kind in kinds])
-    periods = F.explode(F.map_from_arrays(F.lit(list(kinds)), starts))
+    periods = F.map_from_arrays(F.lit(list(kinds)), starts)
+    each_period = F.explode(periods).alias("period_kind", "period_start")
     opened_on = F.when(nonzero("open_price").isNotNull(), F.col("trade_date"))
     # Gathering each symbol first shuffles a bar once rather than once per kind of period.
-    per_period = bars.repartition("symbol").select("*", periods.alias("period_kind", "period_start"))
+    per_period = bars.repartition("symbol").select("*", each_period)
     return per_period.groupBy("symbol", "period_kind", "period_start").agg(
         F.min_by("open_price", opened_on).alias("open_price"),
         F.max("high_price").alias("high_price"),

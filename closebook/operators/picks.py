@@ -148,7 +148,6 @@ def holding_returns(
     bars = _later_bars(picks, rows_of_stocks(rows, picks))
     bars = bars.withColumn("growth", growth_factor(daily_return_pct()))
     entered = _join_bars(picks, bars, forward=True, holdings=F.array(*map(holding, horizons)))
-    per_horizon = entered.select("*", F.posexplode(F.lit(list(horizons))).alias("n", "holding_bars"))
-    return per_horizon.withColumn("held", F.get("holdings", "n")).select(
-        *SCORE_KEY, "holding_bars", "pick_rank", "held.*"
-    )
+    each_horizon = F.posexplode(F.lit(list(horizons))).alias("index", "holding_bars")
+    per_horizon = entered.select("*", each_horizon).withColumn("held", F.get("holdings", "index"))
+    return per_horizon.select(*SCORE_KEY, "holding_bars", "pick_rank", "held.*")

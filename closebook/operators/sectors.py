@@ -36,7 +36,8 @@ def enrich_rows(rows: DataFrame, master: DataFrame) -> DataFrame:
 
 def monthly_performance(bars: DataFrame, master: DataFrame) -> DataFrame:
     """Turnover and mean return per month: by sector and size, by sector, and for the market."""
-    per_symbol = with_return(bars).groupBy("symbol", month_of("trade_date").alias("month_start")).agg(
+    dated = with_return(bars).withColumn("month_start", month_of("trade_date"))
+    per_symbol = dated.groupBy("symbol", "month_start").agg(
         F.count("*").alias("bars"),
         sum_money("traded_value").alias("turnover"),
         F.count("daily_return_pct").alias("returns"),

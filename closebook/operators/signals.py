@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.functions.logic import all_present
@@ -15,10 +15,15 @@ CROSSOVER_PAIRS = ((9, 44), (44, 200))
 BACKTEST_PAIRS = ((9, 44), (9, 200), (44, 200))
 
 
-def _pair(fast: int, slow: int) -> list:
+def _pair(fast: int, slow: int) -> list[Column]:
     return [F.lit(fast).alias("fast_period"), F.lit(slow).alias("slow_period")]
 
 
+def _per_pair(bars: DataFrame, states: list[Column]) -> DataFrame:
+    """One row per bar and struct of ``states``, with that struct's fields as columns."""
+    return in_sequence(bars).withColumn("states", F.array(*states)).select("*", F.inline("states"))
+
+
 def crossovers(bars: DataFrame, pairs: Sequence[tuple[int, int]] = CROSSOVER_PAIRS) -> DataFrame:
     """The bars on which a pair's fast average moves above the slow one, or ceases to be above."""
     states = [
@@ -31,8 +36,7 @@ def crossovers(bars: DataFrame, pairs: Sequence[tuple[int, int]] = CROSSOVER_PAI
         )
         for fast, slow in pairs
     ]
-    per_pair = in_sequence(bars).withColumn("pairs", F.array(*states)).select("*", F.inline("pairs"))
-    return per_pair.where(F.col("is_above") != F.col("was_above")).select(
+    return _per_pair(bars, states).where(F.col("is_above") != F.col("was_above")).select(
         *BAR_KEY,
         "fast_period",
         "slow_period",
@@ -54,8 +58,7 @@ def backtest_crossovers(
         F.struct(*_pair(fast, slow), sma_exceeds(fast, slow, bars_ago=1).alias("is_held"))
         for fast, slow in pairs
     ]
-    sequenced = in_sequence(with_return(bars)).withColumn("pairs", F.array(*states))
-    tested = sequenced.select("*", F.inline("pairs")).where(all_present("is_held", "daily_return_pct"))
+    tested = _per_pair(with_return(bars), states).where(all_present("is_held", "daily_return_pct"))
     growth = growth_factor(F.col("daily_return_pct"))
     growth_if_held = F.when(F.col("is_held"), growth).otherwise(1.0)
     return tested.groupBy("symbol", "fast_period", "slow_period").agg(
@@ -134,4 +137,6 @@ def adjust_for_splits(bars: DataFrame, usual: tuple[float, float] = (0.7, 1.5))
         .withColumn("adjust_factor", F.coalesce(F.product("split_ratio").over(later), F.lit(1.0)))
         .withColumn("adjusted_close", F.col("close_price") * F.col("adjust_factor"))
     )
-    return adjusted.select(*BAR_KEY, "close_price", "split_ratio", "adjust_factor", "adjusted_close")
+    return adjusted.select(
+        *BAR_KEY, "close_price", "split_ratio", "adjust_factor", "adjusted_close"
+    )

@@ -35,7 +35,7 @@ ROWS_PER_TABLE = 10_000_000
 
 
 def assemble(spark: SparkSession, history_location: str, processed_location: str) -> DataFrame:
-    """Stack all cleaned days, loaded or not, in order of symbol and date; log size and first rows."""
+    """Order all cleaned days, loaded or not, by symbol and date; log the size and first rows."""
     stacked = stacked_history(
         read_if_present(spark, history_location, TABLE_SCHEMAS["stock_bars"]),
         read_if_present(spark, processed_location, TABLE_SCHEMAS["processed_rows"]),
@@ -59,7 +59,8 @@ def compact(spark: SparkSession, history_location: str, output_location: str) ->
     table = first_label({"set_aside": all_present("reason")}, "compacted")
     both = ["table=compacted", "table=set_aside"]
     overwrite_partitions(judged.withColumn("table", table), output_location, "table", clear=both)
-    stored = spark.read.schema(judged.schema).parquet(published_location(output_location, "compacted"))
+    compacted = published_location(output_location, "compacted")
+    stored = spark.read.schema(judged.schema).parquet(compacted)
     return stored.select("row_id", *BAR_COLUMNS, "copy_count", "version_count")
 
 
@@ -80,7 +81,10 @@ def export_csv(spark: SparkSession, history_location: str, output_location: str)
 
 
 def split_into_tables(
-    spark: SparkSession, history_location: str, output_location: str, row_limit: int = ROWS_PER_TABLE
+    spark: SparkSession,
+    history_location: str,
+    output_location: str,
+    row_limit: int = ROWS_PER_TABLE,
 ) -> DataFrame:
     """Lay the warehouse out in numbered tables of bounded size; return where each file went.
 
@@ -95,7 +99,9 @@ def split_into_tables(
     return layout
 
 
-def count_tables(spark: SparkSession, history_location: str, prefix: str = TABLE_PREFIX) -> DataFrame:
+def count_tables(
+    spark: SparkSession, history_location: str, prefix: str = TABLE_PREFIX
+) -> DataFrame:
     """Count rows, symbols and files in the tables whose name starts with ``prefix``.
 
     Tables may be folders, as ``split_into_tables`` writes them, of which only the matching ones are

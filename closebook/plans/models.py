@@ -51,9 +51,8 @@ def _train_and_predict(
 
 def _store_scores(predicted: DataFrame, output_location: str) -> DataFrame:
     scored = returns.with_score(predicted.select(*BAR_KEY, "expected_return", "next_return"))
-    scores = publish(
-        scored.select(*BAR_KEY, "expected_return", "score", "next_return"), output_location, "scores"
-    )
+    scored = scored.select(*BAR_KEY, "expected_return", "score", "next_return")
+    scores = publish(scored, output_location, "scores")
     errors = publish(scores.agg(*returns.error_figures()), output_location, "errors")
     log.info("Error on the scored rows: %s", errors.first())
     return scores
@@ -62,13 +61,17 @@ def _store_scores(predicted: DataFrame, output_location: str) -> DataFrame:
 def score_returns(
     spark: SparkSession, history_location: str, output_location: str, cutoff: date
 ) -> DataFrame:
-    """Learn next-bar returns up to ``cutoff``; store ``scores`` of all later bars and ``errors``."""
+    """Learn next-bar returns up to ``cutoff``; store later bars' ``scores`` and ``errors``."""
     predicted = _train_and_predict(spark, history_location, output_location, cutoff)
     return _store_scores(predicted, output_location)
 
 
 def score_with_saved_model(
-    spark: SparkSession, history_location: str, model_location: str, output_location: str, cutoff: date
+    spark: SparkSession,
+    history_location: str,
+    model_location: str,
+    output_location: str,
+    cutoff: date,
 ) -> DataFrame:
     """Store ``scores`` and ``errors`` of the bars after ``cutoff`` under an earlier job's model."""
     later = after(_features(spark, history_location), cutoff)
@@ -112,7 +115,7 @@ def recommend(
     cutoff: date,
     picks_per_day: int = PICKS_PER_DAY,
 ) -> DataFrame:
-    """From prices to picks: train, then store ``recommendations``, ``scorecard`` and ``backtest``."""
+    """Train a model, then store its ``recommendations``, their ``scorecard`` and ``backtest``."""
     predicted = _train_and_predict(spark, history_location, output_location, cutoff)
     picks = returns.daily_picks(predicted.drop(*FEATURES), picks_per_day).select(
         "trade_date",
@@ -126,7 +129,8 @@ def recommend(
         win_or_loss(F.col("next_return")).alias("outcome"),
     )
     picks = materialize(picks)
-    replace_table(clustered(picks, "trade_date"), f"{output_location}/recommendations", "trade_date")
+    by_day = clustered(picks, "trade_date")
+    replace_table(by_day, f"{output_location}/recommendations", "trade_date")
     settled = picks.withColumnsRenamed(
         {"trade_date": "score_date", "expected_return": "predicted_return"}
     )
@@ -155,7 +159,8 @@ def select_model(spark: SparkSession, history_location: str, output_location: st
     """Store the ``comparison`` of candidate models, and the best one refitted on all labels."""
     features = materialize(_features(spark, history_location).where(all_present("next_return")))
     candidates = selection.standard_candidates()
-    comparison = publish(selection.compare_models(features, candidates), output_location, "comparison")
+    errors = selection.compare_models(features, candidates)
+    comparison = publish(errors, output_location, "comparison")
     best = comparison.where(F.col("model_rank") == 1).first()
     if best is None:
         log.warning("The history is too short to validate a model")

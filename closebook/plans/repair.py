@@ -25,14 +25,8 @@ def resume_interrupted(
     """
     table = warehouse.table
     table.recover()
-    stored = table.read().groupBy("file_name", "trade_date").agg(
-        F.count("*").alias("rows"), F.sum(F.col("volume").cast("decimal(20,0)")).alias("volume")
-    )
-    interrupted = materialize(
-        stored.join(warehouse.ledger(), "file_name", "left_anti")
-        .join(processed.file_names().withColumn("has_source", F.lit(True)), "file_name", "left")
-    ).withColumn("file_date", file_date(F.col("file_name"))).where(all_present("file_date"))
-
+    unledgered = materialize(_unledgered_files(processed, warehouse))
+    interrupted = unledgered.where(all_present("file_date"))
     reloadable = interrupted.where("has_source")
     names = distinct_values(reloadable, "file_name")
     rows = processed.rows(names)
@@ -44,7 +38,23 @@ def resume_interrupted(
         set_aside(rows.where(~is_of_file_date()), rejects_location, "misdated_rows")
         table.rewrite(days, others.unionByName(warehouse.stamped(replacements)))
         warehouse.record(names)
+    return _repair_report(interrupted, replacements)
+
+
+def _unledgered_files(processed: ProcessedFolder, warehouse: Warehouse) -> DataFrame:
+    """Rows and volume of each file that the ledger lacks, per date on which it has rows."""
+    stored = warehouse.table.read().groupBy("file_name", "trade_date").agg(
+        F.count("*").alias("rows"), F.try_sum("volume").alias("volume")
+    )
+    sources = processed.file_names().withColumn("has_source", F.lit(True))
+    return (
+        stored.withColumn("file_date", file_date(F.col("file_name")))
+        .join(warehouse.ledger(), "file_name", "left_anti")
+        .join(sources, "file_name", "left")
+    )
+
 
+def _repair_report(interrupted: DataFrame, replacements: DataFrame) -> DataFrame:
     before = interrupted.groupBy("file_name", "file_date", "has_source").agg(
         F.sum("rows").alias("rows_before"), F.sum("volume").alias("old_volume")
     )
@@ -57,7 +67,7 @@ def resume_interrupted(
         first_label({"reloaded": F.col("has_source")}, "no_source").alias("outcome"),
         "rows_before",
         F.nvl2("has_source", F.zeroifnull("new_rows"), "rows_before").alias("rows_after"),
-        F.nvl2("has_source", "new_volume", F.col("old_volume").cast("bigint")).alias("volume_after"),
+        F.nvl2("has_source", "new_volume", "old_volume").alias("volume_after"),
     )
 
 

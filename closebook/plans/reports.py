@@ -66,13 +66,16 @@ def publish_reports(
 
 
 def _describe(name: str, report: DataFrame) -> DataFrame:
-    day = F.col("score_date") if "score_date" in report.columns else F.lit(None).cast("date")
-    # No report has a null stock, so one that reads back as null was empty text.
-    stocks = F.count_distinct(F.nvl("stock", F.lit(""))) if "stock" in report.columns else F.lit(None)
+    day, stocks = F.lit(None).cast("date"), F.lit(None).cast("bigint")
+    if "score_date" in report.columns:
+        day = F.col("score_date")
+    if "stock" in report.columns:
+        # No report has a null stock, so one that reads back as null was empty text.
+        stocks = F.count_distinct(F.nvl("stock", F.lit("")))
     return report.agg(
         F.lit(name).alias("report_name"),
         F.count("*").alias("row_count"),
         F.min(day).alias("first_date"),
         F.max(day).alias("last_date"),
-        stocks.cast("bigint").alias("stock_count"),
+        stocks.alias("stock_count"),
     )

@@ -12,8 +12,8 @@ def _close_sum(period: int) -> str:
 
 MOVING = f"""{BARS},
 moving AS (
-    SELECT *, sum_9::DOUBLE / 9 AS sma_9, sum_44::DOUBLE / 44 AS sma_44,
-           sum_200::DOUBLE / 200 AS sma_200, volume_sum / 20 AS avg_volume_20,
+    SELECT *, (sum_9 * 100)::BIGINT / 900 AS sma_9, (sum_44 * 100)::BIGINT / 4400 AS sma_44,
+           (sum_200 * 100)::BIGINT / 20000 AS sma_200, volume_sum / 20 AS avg_volume_20,
            volume / nullif(volume_sum / 20, 0) AS volume_ratio,
            greatest(close_price - lag_close, 0) AS gain,
            greatest(lag_close - close_price, 0) AS loss,

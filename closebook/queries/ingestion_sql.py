@@ -98,7 +98,8 @@ WITH pieces AS (
 ),
 named AS (
     SELECT file_name AS old_name,
-           CASE WHEN ends_with(file_name, '.csv') AND NOT starts_with(file_name, 'nse') AND len(p) = 3
+           CASE WHEN ends_with(file_name, '.csv') AND NOT starts_with(file_name, 'nse')
+                     AND len(p) = 3
                 THEN format('nse_{{}}-{{:0>2}}-{{:0>2}}.csv', p[3], p[2], p[1])
                 ELSE file_name END AS file_name
     FROM pieces

@@ -1,7 +1,7 @@
 """DuckDB statements of the queries across the market and its sectors."""
 
 from closebook.queries.indicators_sql import MOVING
-from closebook.queries.shared_sql import BARS, IS_FUND, SECTORS
+from closebook.queries.shared_sql import BARS, IS_FUND, SECTORS, TURNOVER
 
 TOP_BY_VOLUME = f"""
 WITH {BARS}
@@ -40,7 +40,7 @@ SELECT symbol, period_kind, date_trunc(period_kind, trade_date)::DATE AS period_
        first(open_price ORDER BY trade_date) FILTER (open_price <> 0) AS open_price,
        max(high_price) AS high_price, min(low_price) AS low_price,
        last(close_price ORDER BY trade_date) AS close_price, sum(volume)::BIGINT AS volume,
-       sum(traded_value) AS traded_value, sum(trades)::BIGINT AS trades, count(*) AS bar_count
+       {TURNOVER} AS traded_value, sum(trades)::BIGINT AS trades, count(*) AS bar_count
 FROM (SELECT *, unnest(['week', 'month']) AS period_kind FROM bars)
 GROUP BY 1, 2, 3
 """
@@ -65,7 +65,7 @@ SELECT date_trunc('month', trade_date)::DATE AS month_start,
        CASE grouping(sector, market_cap) WHEN 0 THEN 'size' WHEN 1 THEN 'sector' ELSE 'market' END
            AS grain,
        sector, market_cap, count(*) AS bar_count, count(DISTINCT symbol) AS stock_count,
-       sum(traded_value) AS traded_value, avg(bar_return) AS mean_return
+       {TURNOVER} AS traded_value, avg(bar_return) AS mean_return
 FROM bars LEFT JOIN sectors USING (symbol)
 GROUP BY month_start, ROLLUP (sector, market_cap)
 """
@@ -80,7 +80,8 @@ _COMPARABLE = "count(*) >= 60 AND min(a.r) < max(a.r) AND min(b.r) < max(b.r)"
 CLOSEST_PEERS = f"""
 WITH {_RETURNS},
 pairs AS (
-    SELECT a.symbol, b.symbol AS peer, sector, count(*) AS common_days, corr(a.r, b.r) AS correlation
+    SELECT a.symbol, b.symbol AS peer, sector, count(*) AS common_days,
+           corr(a.r, b.r) AS correlation
     FROM returns a JOIN returns b USING (sector, trade_date)
     WHERE a.symbol <> b.symbol
     GROUP BY ALL HAVING {_COMPARABLE}

@@ -21,7 +21,9 @@ def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.store_features(spark, *_locations(spark, data_dir, "features"))
 
 
-def predict_returns(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def predict_returns(
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
+) -> DataFrame:
     """Learn each stock's next-bar return up to the cutoff, and score all later bars."""
     return models.score_returns(spark, *_locations(spark, data_dir, "returns"), cutoff)
 

@@ -162,6 +162,6 @@ PUBLISH_REPORT_TABLES = " UNION ALL ".join(
         _describe("yesterday_results", YESTERDAY_RESULTS),
         _describe("scorecard_daily", SCORECARD_DAILY, stock=None),
         _describe("scorecard_summary", SCORECARD_SUMMARY, day="NULL::DATE", stock=None),
-        _describe("stock_sectors", f"WITH {SECTORS} FROM sectors", day="NULL::DATE", stock="symbol"),
+        _describe("stock_sectors", f"WITH {SECTORS} FROM sectors", "NULL::DATE", stock="symbol"),
     ]
 )

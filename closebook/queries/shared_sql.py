@@ -6,6 +6,7 @@ BY_DATE = "PARTITION BY symbol ORDER BY trade_date"
 IS_FUND = """coalesce(regexp_matches(
     translate(symbol, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'),
     'BEES|ETF|GOLD|LIQUID|CASE|SILVER|LIQ'), false)"""
+TURNOVER = "sum(round(traded_value * 100)) / 100"
 FILE_DATE = r"try_cast(regexp_extract(file_name, '^nse_(\d{4}-\d\d-\d\d)\.csv$', 1) AS DATE)"
 
 

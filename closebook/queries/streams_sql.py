@@ -3,7 +3,7 @@
 from closebook.queries.indicators_sql import INDICATOR_COLUMNS, INDICATORS
 from closebook.queries.ingestion_sql import PRICE_LINES
 from closebook.queries.reports_sql import SETTLED
-from closebook.queries.shared_sql import BARS, CLEAN_COLUMNS, IS_LOADABLE, SECTORS
+from closebook.queries.shared_sql import BARS, CLEAN_COLUMNS, IS_LOADABLE, SECTORS, TURNOVER
 
 _NEWEST = "QUALIFY trade_date = max(trade_date) OVER (PARTITION BY symbol)"
 
@@ -22,7 +22,7 @@ FROM bars {_NEWEST}
 STREAM_DAILY_TOTALS = f"""
 WITH {BARS}, {SECTORS}
 SELECT trade_date, sector, count(*) AS bar_count, sum(volume)::BIGINT AS volume,
-       sum(traded_value) AS traded_value, count(*) FILTER (bar_return > 0) AS advancers,
+       {TURNOVER} AS traded_value, count(*) FILTER (bar_return > 0) AS advancers,
        count(*) FILTER (bar_return < 0) AS decliners
 FROM bars LEFT JOIN sectors USING (symbol) GROUP BY trade_date, sector
 """

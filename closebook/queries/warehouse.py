@@ -45,7 +45,7 @@ def export_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_capped_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deal the warehouse's files out to tables of ten million rows, or of a tenth of all if less."""
+    """Deal whole files out to tables of ten million rows, or of a tenth of all rows if fewer."""
     tenth = math.ceil(inputs.stored_rows(spark, data_dir).count() / 10)
     row_limit = min(history.ROWS_PER_TABLE, max(tenth, 1))
     output = work_folder(spark, "tables")

@@ -48,9 +48,9 @@ _DECIMAL_FIELDS = ", ',', ".join(f"printf('%.2f', {c})" for c in (*PRICE_COLUMNS
 
 EXPORT_CLEAN_CSV = f"""
 SELECT row_id, file_name,
-       concat(trade_date::TIMESTAMP, ',', {_text_field("symbol")}, ',', {_text_field("company")}, ',',
-              {_DECIMAL_FIELDS}, ',', volume, ',', printf('%.2f', traded_value), ',', trades)
-           AS csv_line
+       concat(trade_date::TIMESTAMP, ',', {_text_field("symbol")}, ',',
+              {_text_field("company")}, ',', {_DECIMAL_FIELDS}, ',',
+              volume, ',', printf('%.2f', traded_value), ',', trades) AS csv_line
 FROM (SELECT row_id, file_name, {CLEAN_COLUMNS} FROM stock_bars)
 """
 
@@ -113,7 +113,8 @@ FROM counted
 _RULES = {
     "missing_key": "symbol IS NULL OR trade_date IS NULL",
     "missing_number": " OR ".join(f"{name} IS NULL" for name in NUMBER_COLUMNS),
-    "price_not_positive": "open_price <= 0 OR high_price <= 0 OR low_price <= 0 OR close_price <= 0",
+    "price_not_positive": """open_price <= 0 OR high_price <= 0
+        OR low_price <= 0 OR close_price <= 0""",
     "high_below_low": "high_price < low_price",
     "close_outside_range": "close_price > high_price OR close_price < low_price",
     "negative_amount": "volume < 0 OR traded_value < 0 OR trades < 0",

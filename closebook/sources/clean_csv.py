@@ -50,8 +50,9 @@ def _as_field(name: str) -> Column:
 def write_clean_csv(rows: DataFrame, folder: str) -> None:
     """Write one CSV output per ``file_name`` of clean rows, highest volume first."""
     ordered = clustered(rows, "file_name", by_volume("row_id"))
-    texts = [_as_text(name).alias(title) for name, title in zip(CLEAN_COLUMNS, CLEAN_HEADER.split(","))]
-    overwrite_partitions(ordered.select("file_name", *texts), folder, "file_name", **CSV_OPTIONS)
+    texts = ordered.select("file_name", *map(_as_text, CLEAN_COLUMNS))
+    titled = texts.toDF("file_name", *CLEAN_HEADER.split(","))
+    overwrite_partitions(titled, folder, "file_name", **CSV_OPTIONS)
 
 
 def read_clean_csv(spark: SparkSession, folder: str) -> DataFrame:

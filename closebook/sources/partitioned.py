@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closebook.functions.logic import among
+from closebook.operators.joins import fits_broadcast
 from closebook.sources import filesystem
 from closebook.sources.tables import read_if_present
 
@@ -28,7 +29,8 @@ _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 def clustered(rows: DataFrame, partition: str, order: Sequence[Column | str] = ()) -> DataFrame:
     """Arrange rows for a partitioned write: few files for a small partition, many for a large one.
 
-    With an ``order``, a partition's files taken by name hold its rows in that order.
+    Both ranges and rebalancing split a large partition over many tasks. With an ``order``, a
+    partition's files taken by name hold its rows in that order.
     """
     if order:
         return rows.repartitionByRange(partition, *order).sortWithinPartitions(partition, *order)
@@ -139,10 +141,14 @@ class PartitionedTable:
         """
         self.recover()
         touched = distinct_values(rows, self.partition)
-        if touched:
+        present = self.read(touched)
+        if not present.isEmpty():
+            new_keys = rows.select(*keys).alias("new")
+            new_keys = F.broadcast(new_keys) if fits_broadcast(new_keys) else new_keys
             same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
-            kept = self.read(touched).alias("old").join(rows.alias("new"), same_key, "left_anti")
-            self.rewrite(touched, kept.unionByName(rows))
+            rows = present.alias("old").join(new_keys, same_key, "left_anti").unionByName(rows)
+        if touched:
+            self.rewrite(touched, rows)
 
     def rewrite(self, partitions: Collection, rows: DataFrame) -> None:
         """Make ``rows``, which may derive from the given partitions, their whole content.

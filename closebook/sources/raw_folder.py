@@ -26,25 +26,33 @@ _ID_EPOCH = datetime(2020, 1, 1, tzinfo=UTC)
 _IDS_PER_SECOND = 1 << 32
 
 
-def read_raw_folder(spark: SparkSession, folder: str, skip: Collection[str] = ()) -> PriceFiles:
-    """Read the files of a raw folder. Those named in ``skip`` are listed, but as if empty."""
+def read_raw_folder(
+    spark: SparkSession,
+    folder: str,
+    only: Collection[str] | None = None,
+    skip: Collection[str] = (),
+) -> PriceFiles:
+    """Read a raw folder, or ``only`` some files of it. Those in ``skip`` are listed, but unread.
+
+    ``line_id`` rises within a file, with arrival, and from one reading to the next.
+    """
     if not filesystem.exists(spark, folder):
         raise FileNotFoundError(f"There is no raw folder at {folder}")
     in_parts = partition_folders(spark, folder, "file_name")
     plain = set(filesystem.list_names(spark, folder)) - set(in_parts.values())
     entries = {name: name for name in plain} | in_parts
-    paths = [filesystem.literal_path(folder, entries[name]) for name in entries.keys() - set(skip)]
-    last_id = int((datetime.now(UTC) - _ID_EPOCH).total_seconds() * _IDS_PER_SECOND)
-    raw = read_raw_paths(spark, paths, last_id)
-    listed = file_name_table(spark, list(entries))
-    return PriceFiles(listed.join(raw.files, "file_name", "left"), raw.lines)
+    names = entries.keys() if only is None else entries.keys() & set(only)
+    paths = [filesystem.literal_path(folder, entries[name]) for name in names - set(skip)]
+    headers, lines = _read_text(spark, paths)
+    listed = file_name_table(spark, list(names))
+    return PriceFiles(listed.join(headers, "file_name", "left"), lines)
 
 
-def read_raw_paths(spark: SparkSession, paths: Sequence[str], last_id: int) -> PriceFiles:
-    """Read price files. Ids continue after ``last_id``, rising within a file and with arrival."""
+def _read_text(spark: SparkSession, paths: Sequence[str]) -> PriceFiles:
     if not paths:
         files, lines = TABLE_SCHEMAS["raw_files"], TABLE_SCHEMAS["raw_lines"]
         return PriceFiles(empty_table(spark, files), empty_table(spark, lines))
+    last_id = int((datetime.now(UTC) - _ID_EPOCH).total_seconds() * _IDS_PER_SECOND)
     text = materialize(
         spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).select(
             F.regexp_replace("value", r"\r\z", "").alias("line_text"),

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from closebook.functions.file_names import file_date
 from closebook.functions.metrics import bar_metrics
-from closebook.operators.bars import with_clean_values
 from closebook.operators.ranking import by_volume
 from closebook.schema import CLEAN_COLUMNS, TABLE_SCHEMAS, ddl
 from closebook.sources import filesystem
@@ -46,7 +45,7 @@ class ProcessedFolder:
     """
 
     def __init__(self, spark: SparkSession, location: str, base: DataFrame | None = None) -> None:
-        clean_base = None if base is None else with_clean_values(base)
+        clean_base = None if base is None else base.withColumns(bar_metrics())
         schema = ddl(*PROCESSED_COLUMNS)
         self._table = PartitionedTable(spark, location, schema, "file_name", clean_base)
 
@@ -82,7 +81,7 @@ class LoadTarget(Protocol):
         """Those of ``days`` for which the warehouse has a row."""
 
     def load(self, rows: DataFrame, file_names: Collection[str]) -> None:
-        """Note the files as begun, store their rows once, and only then enter them in the ledger."""
+        """Note the files as begun, store their rows once, and then enter them in the ledger."""
 
     def row_count(self) -> int:
         """The number of rows in the warehouse."""
@@ -130,7 +129,8 @@ class Warehouse:
         return rows.withColumn("loaded_at", F.current_timestamp()).select(*WAREHOUSE_COLUMNS)
 
     def ledger(self) -> DataFrame:
-        stored = read_if_present(self._spark, self._ledger_location, TABLE_SCHEMAS["import_history"])
+        schema = TABLE_SCHEMAS["import_history"]
+        stored = read_if_present(self._spark, self._ledger_location, schema)
         return stored if self._base_ledger is None else stored.unionByName(self._base_ledger)
 
     def unfinished_files(self) -> list[str]:

@@ -56,4 +56,5 @@ class BarLog:
 
 def with_symbol_bucket(rows: DataFrame) -> DataFrame:
     """Add the ``bucket`` by which a table with one row per symbol is partitioned."""
-    return rows.withColumn("bucket", F.pmod(F.xxhash64("symbol"), F.lit(SYMBOL_BUCKETS)).cast("int"))
+    bucket = F.pmod(F.xxhash64("symbol"), F.lit(SYMBOL_BUCKETS))
+    return rows.withColumn("bucket", bucket.cast("int"))

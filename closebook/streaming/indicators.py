@@ -12,15 +12,14 @@ from closebook.sources.partitioned import PartitionedTable
 from closebook.streaming.batches import BarLog, process_available, with_symbol_bucket
 
 _VALUE_COLUMNS = ("close_price", *INDICATOR_COLUMNS)
-_SCHEMA = ", ".join(
-    [SUMMARY_SCHEMA, "bar_count bigint", *(f"{name} double" for name in _VALUE_COLUMNS), "bucket int"]
-)
+_VALUES_SCHEMA = ", ".join(f"{name} double" for name in _VALUE_COLUMNS)
+_SCHEMA = f"{SUMMARY_SCHEMA}, bar_count bigint, {_VALUES_SCHEMA}, bucket int"
 
 
 def follow_indicators(rows: DataFrame, table_location: str, state_location: str) -> DataFrame:
     """Maintain one row of current indicators per symbol.
 
-    Bars that follow a symbol's latest one advance its stored summary, without a look at the history.
+    Bars that follow a symbol's latest one advance its stored summary and need no older bar.
     Only a symbol with a late or corrected bar is replayed from the log. A repeated batch looks late
     as well, and so gives the same rows again.
     """
@@ -37,7 +36,8 @@ def follow_indicators(rows: DataFrame, table_location: str, state_location: str)
         late = materialize(late.select("symbol"))
         if not late.isEmpty():
             earlier = logged.where(F.col("batch") != batch_id)
-            arrived = arrived.unionByName(lookup_join(earlier, late, ["symbol"], "left_semi", "row_id"))
+            replayed = lookup_join(earlier, late, ["symbol"], "left_semi", spread_by="row_id")
+            arrived = arrived.unionByName(replayed)
             summaries = summaries.join(late, "symbol", "left_anti")
         advanced = materialize(advance(summaries, latest_bars(arrived)))
         table.upsert(with_symbol_bucket(with_current_values(advanced)), ["symbol"])

@@ -1,6 +1,4 @@
-"""Cleaning and loading raw price files as they arrive."""
-
-from urllib.parse import unquote
+"""Cleaning and loading raw price files as they arrive, as whole files or line by line."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,59 +9,41 @@ from closebook.operators.price_files import PriceFiles, incomplete_files
 from closebook.plans.clean import clean_rows
 from closebook.plans.load import accepted, plan_load
 from closebook.runtime import materialize
-from closebook.sources import filesystem
 from closebook.sources.partitioned import distinct_values, overwrite_partitions
-from closebook.sources.raw_folder import read_raw_paths
+from closebook.sources.raw_folder import logical_file_name, read_raw_folder
 from closebook.sources.tables import FILES_PER_BATCH, file_stream
 from closebook.sources.warehouse import FileList, Warehouse
 from closebook.streaming.batches import process_available
 
-# Room for the line ids of one batch of files; later batches continue above it.
-_LINES_PER_BATCH = 1 << 40
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-class _Ingest:
-    """Loads batches of lines. A file may be spread over several batches and runs.
+def ingest_folder(
+    spark: SparkSession,
+    raw_location: str,
+    warehouse: Warehouse,
+    rejects_location: str,
+    state_location: str,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Clean and load the price files that appear in a raw folder, and return the ledger.
 
-    Its first lines would make the ledger and the date guard turn away the rest, so the files that
-    this stream has accepted are remembered, and pass both.
+    Files must appear whole. The stream reports only their names, so one that the guards turn away
+    is never opened, and a large one is read in splits.
     """
 
-    def __init__(self, warehouse: Warehouse, rejects_location: str, state_location: str) -> None:
-        self._warehouse, self._rejects_location = warehouse, rejects_location
-        self._accepted = FileList(warehouse.table.spark, f"{state_location}/accepted")
-
-    def load(self, raw: PriceFiles, batch_id: int) -> None:
-        arrived = raw.lines.select("file_name").distinct()
-        files = materialize(arrived.join(raw.files, "file_name", "left"))
-        is_unseen = ~among("file_name", self._accepted.read())
-        plan = plan_load(files.where(is_unseen).select("file_name"), self._warehouse)
-        self._accepted.update(add=accepted(plan))
-
-        wanted = PriceFiles(files, raw.lines).where(among("file_name", self._accepted.read()))
-        rows, malformed = clean_rows(wanted)
-        incomplete = incomplete_files(wanted.files).select(
-            "file_name", F.lit("bad_header").alias("outcome"), "missing_columns"
-        )
-        skipped = plan.where(F.col("outcome") != "loaded").select("file_name", "outcome")
-        rejects = {
-            "files": incomplete.unionByName(skipped, allowMissingColumns=True),
-            "lines": malformed,
-            "misdated_rows": rows.where(~is_of_file_date()),
-        }
-        for kind, rejected in rejects.items():
-            of_batch = rejected.withColumn("batch", F.lit(batch_id))
-            overwrite_partitions(of_batch, f"{self._rejects_location}/streamed_{kind}", "batch")
-
-        stamped = self._warehouse.stamped(rows.where(is_of_file_date()))
-        self._warehouse.table.upsert(stamped, ["trade_date", "row_id"])
-        loaded = rows.select("file_name").distinct()
-        unrecorded = loaded.join(self._warehouse.ledger(), "file_name", "left_anti")
-        if names := distinct_values(unrecorded, "file_name"):
-            self._warehouse.record(names)
+    def handle(listing: DataFrame, batch_id: int) -> None:
+        plan = plan_load(listing.distinct(), warehouse)
+        raw = read_raw_folder(spark, raw_location, only=accepted(plan))
+        rows = _clean_batch(raw, plan, rejects_location, batch_id)
+        if names := distinct_values(rows, "file_name"):
+            warehouse.load(rows.where(is_of_file_date()), names)
 
-    def loaded_rows(self) -> DataFrame:
-        return self._warehouse.table.stored_rows().where(among("file_name", self._accepted.read()))
+    reader = file_stream(spark, files_per_batch).option("recursiveFileLookup", True)
+    name = logical_file_name(F.col("_metadata.file_path")).alias("file_name")
+    arrivals = reader.load(raw_location, "binaryFile", _LISTING_SCHEMA).select(name)
+    process_available(arrivals, state_location, handle)
+    return warehouse.ledger()
 
 
 def ingest_lines(
@@ -71,36 +51,45 @@ def ingest_lines(
 ) -> DataFrame:
     """Clean and load a stream of ``raw.lines``, whose headers are in the table ``raw.files``.
 
+    A file may be spread over several batches and runs. Its first lines would make the ledger and
+    the date guard turn away the rest, so files once admitted are remembered, and pass both.
     Returns the warehouse rows that this stream has loaded so far; ``row_id`` is the line's id.
     """
-    ingest = _Ingest(warehouse, rejects_location, state_location)
+    admitted = FileList(raw.files.sparkSession, f"{state_location}/admitted")
 
     def handle(lines: DataFrame, batch_id: int) -> None:
-        ingest.load(PriceFiles(raw.files, lines), batch_id)
+        arrived = lines.select("file_name").distinct()
+        files = materialize(arrived.join(raw.files, "file_name", "left"))
+        unseen = files.where(~among("file_name", admitted.read()))
+        plan = plan_load(unseen.select("file_name"), warehouse)
+        admitted.update(add=accepted(plan))
+
+        wanted = PriceFiles(files, lines).where(among("file_name", admitted.read()))
+        rows = _clean_batch(wanted, plan, rejects_location, batch_id)
+        stamped = warehouse.stamped(rows.where(is_of_file_date()))
+        warehouse.table.upsert(stamped, ["trade_date", "row_id"])
+        loaded = rows.select("file_name").distinct()
+        unrecorded = loaded.join(warehouse.ledger(), "file_name", "left_anti")
+        if names := distinct_values(unrecorded, "file_name"):
+            warehouse.record(names)
 
     process_available(raw.lines, state_location, handle)
-    return ingest.loaded_rows()
-
-
-def ingest_folder(
-    spark: SparkSession,
-    raw_location: str,
-    warehouse: Warehouse,
-    rejects_location: str,
-    state_location: str,
-    files_per_batch: int = FILES_PER_BATCH,
-) -> DataFrame:
-    """Clean and load the price files that appear in a raw folder, each under its own header."""
-    ingest = _Ingest(warehouse, rejects_location, state_location)
-
-    def handle(listing: DataFrame, batch_id: int) -> None:
-        places = [unquote(uri).rsplit("/", 1) for uri in distinct_values(listing, "file_path")]
-        paths = [filesystem.literal_path(*place) for place in places]
-        ingest.load(read_raw_paths(spark, paths, batch_id * _LINES_PER_BATCH), batch_id)
-
-    # The stream only reports new paths. The text is read by ``handle``, in splits.
-    reader = file_stream(spark, files_per_batch).option("recursiveFileLookup", True)
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    arrivals = reader.load(raw_location, "binaryFile", schema).select("_metadata.file_path")
-    process_available(arrivals, state_location, handle)
-    return ingest.loaded_rows()
+    return warehouse.table.stored_rows().where(among("file_name", admitted.read()))
+
+
+def _clean_batch(raw: PriceFiles, plan: DataFrame, rejects: str, batch_id: int) -> DataFrame:
+    """Clean a batch, and set aside the files, lines and rows that will not be loaded."""
+    rows, malformed = clean_rows(raw)
+    incomplete = incomplete_files(raw.files).select(
+        "file_name", F.lit("bad_header").alias("outcome"), "missing_columns"
+    )
+    skipped = plan.where(F.col("outcome") != "loaded").select("file_name", "outcome")
+    rejected = {
+        "files": incomplete.unionByName(skipped, allowMissingColumns=True),
+        "lines": malformed,
+        "misdated_rows": rows.where(~is_of_file_date()),
+    }
+    for kind, frame in rejected.items():
+        of_batch = frame.withColumn("batch", F.lit(batch_id))
+        overwrite_partitions(of_batch, f"{rejects}/streamed_{kind}", "batch")
+    return rows

@@ -32,7 +32,8 @@ def follow_outcomes(
     def handle(batch: DataFrame, batch_id: int) -> None:
         new_rows, logged = log.add(batch, batch_id)
         table.recover()
-        new = valid_scores(batch).withColumn("month", month_of("score_date")).select(*_SCORE_COLUMNS)
+        dated = valid_scores(batch).withColumn("month", month_of("score_date"))
+        new = dated.select(*_SCORE_COLUMNS)
         rivals = table.read(distinct_values(new, "month")).join(new, list(SCORE_KEY), "left_semi")
         stored = rivals.unionByName(_within_reach(table.read(), new_rows)).select(*_SCORE_COLUMNS)
         due = materialize(latest_per_key(stored.unionByName(new), SCORE_KEY, "score_id"))
@@ -54,4 +55,5 @@ def _within_reach(outcomes: DataFrame, new_rows: DataFrame) -> DataFrame:
     )
     candidates = outcomes.where(settled_on.isNull() | (settled_on >= earliest)).join(spans, "stock")
     is_reached = settled_on.isNull() | (settled_on >= F.col("first"))
-    return candidates.where(is_reached & (F.col("score_date") < F.col("last"))).select(outcomes.columns)
+    is_followed = F.col("score_date") < F.col("last")
+    return candidates.where(is_reached & is_followed).select(outcomes.columns)

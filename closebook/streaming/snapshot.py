@@ -48,7 +48,8 @@ def follow_archives(
         if usable.isEmpty():
             return
         arrived = batch.join(usable, "archive_id").withColumn("batch", F.lit(batch_id))
-        overwrite_partitions(clustered(arrived, "archive_date"), kept_location, "archive_date", "batch")
+        by_day = clustered(arrived, "archive_date")
+        overwrite_partitions(by_day, kept_location, "archive_date", "batch")
         kept = spark.read.schema(arrived.schema).parquet(kept_location)
         found = newest_trading_day(kept, kept, keywords)
         price_list = found[1].drop("line_id") if found else empty_table(spark, _LIST_SCHEMA)

@@ -32,7 +32,7 @@ def _stock_bars() -> list[dict]:
         bar("YEARLY", date(2024, 12, 31), 45.0),
         bar(None, DAYS[0]),
         bar("UNDATED", None, company="LINK 0"),
-        bar("ELSEWHERE", DAYS[0], table_name="Stock_table_1", file_name="a b=c%20[1]:*.csv"),
+        bar("ELSEWHERE", DAYS[0], table_name="Stock_table_1", file_name="é b=c%20[1]:*.csv"),
         bar("abc", DAYS[100], 55.0, loaded_at=LATE),
         bar("NA", DAYS[100], 55.0, loaded_at=LATE, row_id=-1),
         bar(" PAD", DAYS[100], loaded_at=LATE, high_price=None),
@@ -40,7 +40,8 @@ def _stock_bars() -> list[dict]:
         bar("HALF", date(2019, 1, 2), file_name=file_of(date(2019, 1, 1))),
         bar("HALF", None, file_name=file_of(date(2019, 1, 1))),
     ]
-    names = ["", None, 'A "B", C', "#1 \\ CO", "TWO\nLINES", "NAMES", "é", "e\N{COMBINING ACUTE ACCENT}", "é"]
+    names = ["", None, 'A "B", C', "#1 \\ CO", "TWO\nLINES", "NAMES"]
+    names += ["é", "e\N{COMBINING ACUTE ACCENT}", "é"]
     rows += [bar("NAMES", day, company=name) for day, name in zip(DAYS, names)]
     rows += [
         bar(f"CHAIN{link * 7 % 12}", DAYS[step], company=f"LINK {link + step}")
@@ -85,9 +86,10 @@ def _raw_tables() -> dict[str, list[dict]]:
             ],
             "9_7_2020.csv": [
                 f'\N{BYTE ORDER MARK}"SERIES", Close ,{HEADER},SYMBOL',
-                *[f"{series},1,{line('X', when)},S{series}" for series in ("EQ", "eq", "", " EQ\t")],
+                *[f"{code},1,{line('X', when)},S{code}" for code in ("EQ", "eq", "", " EQ\t")],
             ],
             "09_07_2020.csv": [HEADER],
+            "_उद्योग {a}/b.csv": [HEADER, line("X", when)],
             "123__x.csv": [""],
         }
     )

@@ -15,9 +15,10 @@ def test_from_archives_to_reports(spark, tmp_path):
         flags = [f"--{name}={tmp_path}/{folder}" for name, folder in options.items()]
         cli.main([command, *flags, "--show=0"])
 
-    def report(name: str) -> list[dict]:
+    def report(name: str, field: str) -> dict[str, str]:
         parts = sorted((tmp_path / "reports" / f"table={name}").glob("part-*.csv"))
-        return [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
+        rows = [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
+        return {row["stock"]: row[field] for row in rows}
 
     (tmp_path / "landed").mkdir()
     for offset in range(3):
@@ -32,9 +33,10 @@ def test_from_archives_to_reports(spark, tmp_path):
     tables = {"score": "stock_scores.parquet", "master": "stock_master.parquet"}
     run("reports", history="bars", report="reports", **tables)
 
-    assert column(spark.read.parquet(f"{tmp_path}/indicators"), "lag_close") == [None] * 2 + [10.5] * 4
-    assert [(row["stock"], row["cmp"]) for row in report("daily_recommendations")] == [("B", "10.5")]
-    assert [(row["stock"], row["outcome"]) for row in report("yesterday_results")] == [("A", "Win")]
+    indicators = spark.read.parquet(f"{tmp_path}/indicators")
+    assert column(indicators, "lag_close") == [None] * 2 + [10.5] * 4
+    assert report("daily_recommendations", "cmp") == {"B": "10.5"}
+    assert report("yesterday_results", "outcome") == {"A": "Win"}
     (empty,) = (tmp_path / "reports" / "table=stock_sectors").glob("part-*.csv")
     assert empty.read_text() == "stock,sector,market_cap\n"
 

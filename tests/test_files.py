@@ -12,7 +12,7 @@ from closebook.schema import BAR_COLUMNS, CLEAN_COLUMNS
 from closebook.sources.clean_csv import CLEAN_HEADER, read_clean_csv
 from closebook.sources.raw_folder import read_raw_folder, write_raw_days
 from closebook.sources.tables import NoInputError
-from tests.builders import HEADER, MONDAY, add_rows, bar, day, file_of, line
+from tests.builders import HEADER, MONDAY, add_rows, bar, day, line
 from tests.support import assert_same_rows, column, tuples
 
 
@@ -41,7 +41,7 @@ def test_lines_keep_their_order_across_splits_and_arrivals(spark, settings, tmp_
     assert [row.line_text for row in raw.lines.orderBy("line_id").collect()] == [*texts, "last"]
 
 
-def test_a_large_day_is_written_in_parts_that_each_have_the_header(spark, many_partitions, tmp_path):
+def test_a_large_day_is_written_in_parts_with_a_header_each(spark, many_partitions, tmp_path):
     lines = spark.range(1, 26).select(
         F.lit("50% day.csv").alias("file_name"),
         F.lit("head").alias("header_line"),
@@ -86,8 +86,9 @@ def test_cleaning_skips_done_files_and_sets_faults_aside(spark, tmp_path):
     stored = pq.ParquetFile(part).read()
     assert stored.column_names[:15] == list(CLEAN_COLUMNS)
     assert stored["symbol"].to_pylist() == ["HIGH", "LOW", "NONE"]
-    rejected = spark.read.parquet(f"{tmp_path}/rejects/files").select("file_name", "missing_columns")
-    assert tuples(rejected) == [("narrow.csv", ["open_price", "trades"])]
+    rejected = spark.read.parquet(f"{tmp_path}/rejects/files")
+    reasons = tuples(rejected.select("file_name", "missing_columns"))
+    assert reasons == [("narrow.csv", ["open_price", "trades"])]
     assert column(spark.read.parquet(f"{tmp_path}/rejects/lines"), "line_text") == ['"cut']
 
     changed = {name: f"{HEADER}\n{line('NEW', MONDAY)}" for name in ("day.csv", "narrow.csv")}
@@ -106,7 +107,7 @@ def test_old_names_become_standard_unless_they_collide(spark, tmp_path):
 def test_exported_files_hold_the_returned_lines_and_read_back(spark, tmp_path):
     names = [" PADDED ", 'A "B", C', "#HASH \\", "TWO\nLINES", "उद्योग", None]
     rows = [bar(f"S{n}", MONDAY, company=name, volume=n) for n, name in enumerate(names)]
-    rows.append(bar("BIG", None, file_name=file_of(MONDAY), traded_value=1.7731354825e10, volume=None))
+    rows.append(bar("BIG", MONDAY, traded_value=17731354825.0, volume=None) | {"trade_date": None})
     output = tmp_path / "csv"
     lines = history.export_csv(spark, add_rows(tmp_path, "stock_bars", rows), str(output))
 

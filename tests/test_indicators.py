@@ -72,7 +72,8 @@ def test_advancing_a_summary_in_steps_equals_the_last_bar_of_a_full_pass(spark):
     bars = frame(spark, "stock_bars", rows)
     summaries = empty_table(spark, SUMMARY_SCHEMA)
     for first, last in [(0, 0), (1, 2), (3, 11)]:
-        summaries = advance(summaries, bars.where(bars.trade_date.between(day(first), day(last))), SHORT)
+        arrived = bars.where(bars.trade_date.between(day(first), day(last)))
+        summaries = advance(summaries, arrived, SHORT)
 
     columns = ["symbol", "trade_date", *SHORT.columns]
     full = with_indicators(bars, SHORT).where(f"trade_date = '{day(11)}' OR symbol = 'SHORT'")

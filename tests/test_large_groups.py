@@ -86,9 +86,11 @@ def test_components_of_a_chain_a_large_group_and_a_loner(spark):
 def returns() -> pd.DataFrame:
     """Series with gaps. Two are constant where they meet the others, and one nearly so."""
     dice = random.Random(4)
-    table = pd.DataFrame(
-        {f"S{n:02d}": {d: dice.gauss(0, 1) for d in range(40) if dice.random() < 0.8} for n in range(16)}
-    )
+
+    def noise() -> dict[int, float]:
+        return {offset: dice.gauss(0, 1) for offset in range(40) if dice.random() < 0.8}
+
+    table = pd.DataFrame({f"S{number:02d}": noise() for number in range(16)})
     table["ZERO"] = 0.0
     table["NEARLY"] = 1e6 + table["S00"] + table["S01"]
     flat = pd.Series({**dict.fromkeys(range(40), 0.1), 99: 5.0}, name="FLAT")

@@ -14,7 +14,7 @@ from tests.support import Stopped, column, stopped_at, tuples
 
 @pytest.fixture
 def stores(spark, tmp_path):
-    """Open a processed folder and a warehouse that start from the given rows, as a new run would."""
+    """Open, as a new run would, a processed folder and a warehouse that continue given rows."""
 
     def open_stores(processed=(), loaded=(), ledger=()):
         entries = [{"file_name": file_of(d), "file_date": d} for d in ledger]

@@ -73,13 +73,15 @@ def test_return_scores_equal_least_squares_and_the_saved_model_repeats_them(
     errors = spark.read.parquet(published_location(str(tmp_path), "errors")).first()
     misses = expected.expected_return - expected.next_return
     assert errors.rms_error == pytest.approx((misses**2).mean() ** 0.5)
-    again = models.score_with_saved_model(spark, history, f"{tmp_path}/model", f"{tmp_path}/b", CUTOFF)
+    saved = f"{tmp_path}/model"
+    again = models.score_with_saved_model(spark, history, saved, f"{tmp_path}/again", CUTOFF)
     pd.testing.assert_frame_equal(as_pandas(again), scores)
 
 
 def test_recommendations_are_each_days_best_predictions(spark, history, expected_picks, tmp_path):
     picks = models.recommend(spark, history, str(tmp_path), CUTOFF)
-    picks = as_pandas(picks, ["trade_date", "pick_rank"]).rename(columns={"actual_return": "next_return"})
+    picks = picks.withColumnRenamed("actual_return", "next_return")
+    picks = as_pandas(picks, ["trade_date", "pick_rank"])
     columns = [*KEY, "expected_return", "score", "next_return"]
     pd.testing.assert_frame_equal(picks[columns], expected_picks[columns], atol=1e-7)
 
@@ -87,7 +89,8 @@ def test_recommendations_are_each_days_best_predictions(spark, history, expected
     assert scorecard["Successful Predictions"] == (picks.outcome == "Win").sum()
     backtest = spark.read.parquet(published_location(str(tmp_path), "backtest"))
     growth = (1 + picks.groupby("trade_date").next_return.mean() / 100).prod()
-    assert as_pandas(backtest, "score_date").cum_return_pct.iloc[-1] == pytest.approx(100 * growth - 100)
+    total = as_pandas(backtest, "score_date").cum_return_pct.iloc[-1]
+    assert total == pytest.approx(100 * growth - 100)
     assert spark.read.parquet(f"{tmp_path}/recommendations").count() == len(picks)
 
 
@@ -150,7 +153,8 @@ def test_selection_keeps_the_model_that_finds_a_planted_signal(spark, tmp_path,
     comparison = as_pandas(models.select_model(spark, history, str(tmp_path)), "model_rank")
     assert list(comparison.model_name) == ["linear"] * 3 + ["blind"] * 3
     assert set(comparison.month_start) == {date(2025, month, 1) for month in (4, 5, 6)}
-    scores = models.score_with_saved_model(spark, history, f"{tmp_path}/model", str(tmp_path), day(60))
+    kept = f"{tmp_path}/model"
+    scores = models.score_with_saved_model(spark, history, kept, str(tmp_path), day(60))
     assert scores.dropna().corr("expected_return", "next_return") > 0.25
 
 
@@ -189,7 +193,8 @@ def test_clusters_come_close_to_the_best_of_many_full_runs(spark, data_dir):
     change = ((bars.close_price - bars.prev_close) / bars.prev_close * 100).round(2)
     figures = change.groupby(bars.symbol).agg(["size", "mean", "std"]).query("size >= 60")
     figures["log_volume"] = np.log(bars.volume).groupby(bars.symbol).mean()
-    np.testing.assert_allclose(result[list(profiles.PROFILE_COLUMNS)], figures.iloc[:, 1:], atol=1e-9)
+    computed = result[list(profiles.PROFILE_COLUMNS)]
+    np.testing.assert_allclose(computed, figures.drop(columns="size"), atol=1e-9)
 
     points, dice, best = scaled(result), np.random.default_rng(0), np.inf
     for _ in range(300):

@@ -53,7 +53,10 @@ def deliveries() -> list[dict[str, list[dict]]]:
     random.Random(4).shuffle(stray)
     random.Random(5).shuffle(scores)
     in_order = [steady[:10], steady[10:225], steady[225:]]
-    return [{"stock_bars": in_order[n] + stray[n::3], "stock_scores": scores[n::3]} for n in range(3)]
+    return [
+        {"stock_bars": bars + stray[number::3], "stock_scores": scores[number::3]}
+        for number, bars in enumerate(in_order)
+    ]
 
 
 STREAMS = {
@@ -125,18 +128,27 @@ def test_a_file_whose_lines_come_in_several_runs_is_loaded_whole_and_once(spark,
     assert column(spark.read.parquet(f"{market}/rejects/streamed_lines"), "line_text") == ['"cut']
 
 
-def test_a_folder_stream_takes_a_file_of_any_age_under_its_own_header(spark, tmp_path):
+def test_a_folder_stream_takes_each_file_once_at_any_age(spark, tmp_path):
     raw, long_ago = tmp_path / "raw 1", date(2001, 1, 2)
-    folders = [str(tmp_path / name) for name in ("raw 1", "warehouse", "ledger", "rejects", "state")]
+    names = ("raw 1", "warehouse", "ledger", "rejects", "state")
+    folders = [str(tmp_path / name) for name in names]
     raw.mkdir()
     (raw / file_of(day(0))).write_text(f"{HEADER}\n{line('NEW', day(0))}")
+    parts = raw / f"file_name={file_of(day(1))}"
+    parts.mkdir()
+    (parts / "part-0.txt").write_text(f"{HEADER}\n{line('ONCE', day(1))}")
     commands.stream_ingest(spark, *folders)
 
+    (parts / "part-0.txt").rename(parts / "part-0-acquired-again.txt")
     (raw / file_of(long_ago)).write_text(f"Extra,{HEADER}\nx,{line('OLD', long_ago)}")
     os.utime(raw / file_of(long_ago), (0, 10**9))
     (raw / "notes [1] 50%.txt").write_text("not\nprices")
-    assert column(commands.stream_ingest(spark, *folders), "symbol") == ["NEW", "OLD"]
-    assert commands.stream_ingest(spark, *folders).count() == 2
+    ledger = commands.stream_ingest(spark, *folders)
+    assert column(ledger, "file_date") == [long_ago, day(0), day(1)]
+    assert column(spark.read.parquet(folders[1]), "symbol") == ["NEW", "OLD", "ONCE"]
+
+    quotes = commands.stream_quotes(spark, folders[1], f"{tmp_path}/quotes", f"{tmp_path}/followed")
+    assert column(quotes, "trade_date") == [long_ago, day(0), day(1)]
 
 
 def test_the_price_list_follows_refetches_and_ignores_bad_or_stale_archives(spark, market):
@@ -152,4 +164,5 @@ def test_the_price_list_follows_refetches_and_ignores_bad_or_stale_archives(spar
     assert deliver(stale, day_download(day(0), "MONDAY"), day_download(day(1), segment=2)) == ["A"]
     assert deliver(day_download(day(1), "GOLDETF")) == ["MONDAY"]
     assert deliver(day_download(day(0))) == []
-    assert column(spark.read.parquet(f"{market}/out/unusable_archives"), "verdict") == ["unreadable"]
+    unusable = spark.read.parquet(f"{market}/out/unusable_archives")
+    assert column(unusable, "verdict") == ["unreadable"]
