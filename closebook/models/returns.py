@@ -46,6 +46,16 @@ def best_of_each_day(predicted: DataFrame, limit: int) -> DataFrame:
     return top_per_group(predicted, ["trade_date"], order, limit, "pick_rank")
 
 
+def as_settled_picks(picks: DataFrame) -> DataFrame:
+    """A model's picks under the column names that scorecards and backtests take."""
+    return picks.select(
+        F.col("trade_date").alias("score_date"),
+        F.col("symbol").alias("stock"),
+        F.col("expected_return").alias("predicted_return"),
+        F.col("next_return").alias("actual_return"),
+    )
+
+
 def daily_picks(predicted: DataFrame, limit: int) -> DataFrame:
     """The best rows of each day, with the ``score`` that ``with_score`` would give them.
 

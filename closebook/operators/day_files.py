@@ -24,10 +24,12 @@ def under_day_header(rows: DataFrame, archives: DataFrame) -> DataFrame:
     standard = _standard_values()
 
     def pick(source: Column) -> Column:
-        text = F.when(source > 0, F.get("fields", source - 1))
-        return quote_field(text.when(source < 0, F.elt(-source, *standard)))
+        own = F.when(source > 0, F.get("fields", source - 1))
+        return own.when(source < 0, F.elt(-source, *standard))
 
-    widened = F.array_join(F.transform("sources", pick), ",", "")
+    picked = F.transform("sources", pick)
+    quoted = F.when(F.col("line_text").contains('"'), F.transform(picked, quote_field))
+    widened = F.array_join(quoted.otherwise(picked), ",", "")
     changes = F.col("is_mixed") & is_well_formed()
     return rows.withColumns(
         {

@@ -27,6 +27,7 @@ METRIC_LABELS = {
     "successful_predictions": "Successful Predictions",
 }
 BASKET_SIZES = (5, 10, 50)
+TRADING_COST_PCT = 0.2
 
 
 def _decided(settled: DataFrame) -> DataFrame:
@@ -135,8 +136,35 @@ def compounded_returns(picks: DataFrame) -> DataFrame:
     days = _decided(picks).groupBy("score_date").agg(
         F.count("*").alias("pick_count"), _mean_return().alias("return_pct")
     )
-    wealth = F.product(growth_factor(F.col("return_pct"))).over(Window.orderBy("score_date"))
-    return days.withColumn("cum_return_pct", gain_pct(wealth))
+    return days.withColumn("cum_return_pct", _compounded("return_pct"))
+
+
+def _compounded(daily_return: str) -> Column:
+    growth = growth_factor(F.col(daily_return))
+    return gain_pct(F.product(growth).over(Window.orderBy("score_date")))
+
+
+def returns_after_costs(picks: DataFrame, cost_pct: float = TRADING_COST_PCT) -> DataFrame:
+    """The daily picks' returns before and after the cost of changing the basket.
+
+    ``turnover_pct`` is the share of a day's decided picks that the previous such day did not hold.
+    Each of those is charged ``cost_pct`` of its stake, for buying it and later selling it.
+    """
+    decided = materialize(_decided(picks))
+    days = decided.select("score_date").distinct()
+    days = days.withColumn("day_before", F.lag("score_date").over(Window.orderBy("score_date")))
+    last_held = F.lag("score_date").over(Window.partitionBy("stock").orderBy("score_date"))
+    held = decided.join(F.broadcast(days), "score_date").withColumn("last_held", last_held)
+    bought = F.count("*") - F.count_if(F.col("last_held") == F.col("day_before"))
+    daily = held.groupBy("score_date").agg(
+        F.count("*").alias("pick_count"),
+        percentage(bought, F.count("*")).alias("turnover_pct"),
+        _mean_return().alias("return_pct"),
+        (_mean_return() - cost_pct * bought / F.count("*")).alias("net_return_pct"),
+    )
+    return daily.withColumns(
+        {f"cum_{name}": _compounded(name) for name in ("return_pct", "net_return_pct")}
+    )
 
 
 def compare_baskets(settled: DataFrame, sizes: Sequence[int] = BASKET_SIZES) -> DataFrame:

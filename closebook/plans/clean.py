@@ -22,6 +22,8 @@ from closebook.sources.warehouse import PROCESSED_COLUMNS, ProcessedFolder, set_
 
 log = logging.getLogger(__name__)
 
+_REJECTS_LOGGED = 20
+
 
 def clean_rows(raw: PriceFiles, scale_lakhs: bool = True) -> tuple[DataFrame, DataFrame]:
     """Parse the listed files that have a complete header into clean rows and malformed lines."""
@@ -47,7 +49,10 @@ def clean_pending(
     """
     pending = materialize(unprocessed_files(raw, processed.file_names()))
     rows, malformed = clean_rows(PriceFiles(pending, raw.lines), scale_lakhs)
-    set_aside(incomplete_files(pending), rejects_location, "files")
+    rejected = materialize(incomplete_files(pending))
+    for file in rejected.take(_REJECTS_LOGGED):
+        log.warning("%s lacks %s", file.file_name, ", ".join(file.missing_columns))
+    set_aside(rejected, rejects_location, "files")
     set_aside(malformed, rejects_location, "lines")
     processed.write(rows)
     log.info("Cleaned the pending files; rejected files and lines are in %s", rejects_location)

@@ -117,7 +117,8 @@ def recommend(
 ) -> DataFrame:
     """Train a model, then store its ``recommendations``, their ``scorecard`` and ``backtest``."""
     predicted = _train_and_predict(spark, history_location, output_location, cutoff)
-    picks = returns.daily_picks(predicted.drop(*FEATURES), picks_per_day).select(
+    picks = materialize(returns.daily_picks(predicted.drop(*FEATURES), picks_per_day))
+    listed = picks.select(
         "trade_date",
         "pick_rank",
         "symbol",
@@ -128,15 +129,12 @@ def recommend(
         F.col("next_return").alias("actual_return"),
         win_or_loss(F.col("next_return")).alias("outcome"),
     )
-    picks = materialize(picks)
-    by_day = clustered(picks, "trade_date")
+    by_day = clustered(listed, "trade_date")
     replace_table(by_day, f"{output_location}/recommendations", "trade_date")
-    settled = picks.withColumnsRenamed(
-        {"trade_date": "score_date", "expected_return": "predicted_return"}
-    )
+    settled = returns.as_settled_picks(picks)
     publish(overall_scorecard(settled), output_location, "scorecard")
     publish(compounded_returns(settled), output_location, "backtest")
-    return picks
+    return listed
 
 
 def explain_picks(

@@ -4,10 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebook.models import profiles
+from closebook.models import profiles, returns, walk_forward
+from closebook.models.features import feature_rows
+from closebook.operators.picks import PICKS_PER_DAY
+from closebook.operators.scorecards import returns_after_costs
 from closebook.plans import models
 from closebook.queries import inputs
-from closebook.runtime import work_folder
+from closebook.runtime import materialize, work_folder
 
 TRAINING_CUTOFF = date(2025, 6, 30)
 
@@ -40,6 +43,13 @@ def walk_forward_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.score_month_by_month(spark, *_locations(spark, data_dir, "walk-forward"))
 
 
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What ten picks a day from the monthly retrained model earned, before and after costs."""
+    features = materialize(feature_rows(inputs.bars(spark, data_dir)))
+    picks = returns.best_of_each_day(walk_forward.predict_by_month(features), PICKS_PER_DAY)
+    return returns_after_costs(returns.as_settled_picks(picks))
+
+
 def model_recommendations(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:

@@ -74,6 +74,11 @@ def backtest_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecards.compounded_returns(_settled_picks(spark, data_dir))
 
 
+def backtest_after_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the picks changes each day, and what is left of their return after the cost."""
+    return scorecards.returns_after_costs(_settled_picks(spark, data_dir))
+
+
 def backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baskets of the best 5, 10 and 50 scores against all: return, worst fall and volatility."""
     return scorecards.compare_baskets(_settled_scores(spark, data_dir))

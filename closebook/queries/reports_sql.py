@@ -114,6 +114,21 @@ SELECT score_date, count(*) AS pick_count, avg(actual_return) AS return_pct,
 FROM decided GROUP BY score_date
 """
 
+BACKTEST_AFTER_COSTS = f"""
+WITH {SETTLED},
+days AS (
+    SELECT score_date, count(*) AS pick_count, avg(actual_return) AS return_pct,
+           list(stock) AS basket, lag(list(stock), 1, []) OVER (ORDER BY score_date) AS last_basket
+    FROM decided GROUP BY score_date
+)
+SELECT score_date, pick_count,
+       100 * (pick_count - len(list_intersect(basket, last_basket))) / pick_count AS turnover_pct,
+       return_pct, return_pct - 0.2 * turnover_pct / 100 AS net_return_pct,
+       100 * (product(1 + return_pct / 100) OVER so_far - 1) AS cum_return_pct,
+       100 * (product(1 + net_return_pct / 100) OVER so_far - 1) AS cum_net_return_pct
+FROM days WINDOW so_far AS (ORDER BY score_date)
+"""
+
 BACKTEST_SUMMARY = f"""
 WITH {SETTLED},
 baskets (basket, size) AS (VALUES ('top_5', 5), ('top_10', 10), ('top_50', 50), ('all', 2e9)),

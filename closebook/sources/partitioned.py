@@ -134,13 +134,14 @@ class PartitionedTable:
         self.recover()
         replace_table(clustered(rows, self.partition), self.location, self.partition)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert ``rows`` or replace those with the same keys, which must determine the partition.
+    def upsert(self, rows: DataFrame, keys: Sequence[str], moved_from: Collection = ()) -> None:
+        """Insert ``rows``, or replace those with the same keys.
 
-        ``rows`` is read more than once, so it should be materialized.
+        Old rows are sought in the new rows' partitions and in ``moved_from``. ``rows`` is read more
+        than once, so it should be materialized.
         """
         self.recover()
-        touched = distinct_values(rows, self.partition)
+        touched = {*distinct_values(rows, self.partition), *moved_from}
         present = self.read(touched)
         if not present.isEmpty():
             new_keys = rows.select(*keys).alias("new")

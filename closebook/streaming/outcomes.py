@@ -10,7 +10,7 @@ from closebook.runtime import materialize
 from closebook.sources.partitioned import PartitionedTable, distinct_values
 from closebook.streaming.batches import BarLog, process_available
 
-_SCORE_COLUMNS = (*SCORE_KEY, "score_id", "score", "expected_return", "month")
+_SCORE_COLUMNS = (*SCORE_KEY, "score_id", "score", "expected_return")
 _SCHEMA = (
     "score_date date, stock string, score_id bigint, score double, expected_return double, "
     "actual_date date, actual_return double, outcome string, month date"
@@ -23,7 +23,9 @@ def follow_outcomes(
     """Maintain every score with the return of its stock's next bar; without one it stays open.
 
     The two streams run as one query, so the table has a single writer. A batch settles its own
-    scores, and those stored ones that its bars could settle or settle differently.
+    scores, and those stored ones that its bars could settle or settle differently. The table is
+    partitioned by the month of settlement, null while open. Nothing settled before a batch's
+    earliest date can change, so older months are not even read.
     """
     spark = rows.sparkSession
     log = BarLog(spark, f"{state_location}/bars", ["prev_close"])
@@ -31,29 +33,33 @@ def follow_outcomes(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new_rows, logged = log.add(batch, batch_id)
+        new_scores = valid_scores(batch).select(*_SCORE_COLUMNS)
+        months = new_rows.select("month").union(new_scores.select(month_of("score_date")))
+        earliest = min(distinct_values(months, "month"), default=None)
+        if earliest is None:
+            return
+        is_recent = F.col("month").isNull() | (F.col("month") >= earliest)
+
         table.recover()
-        dated = valid_scores(batch).withColumn("month", month_of("score_date"))
-        new = dated.select(*_SCORE_COLUMNS)
-        rivals = table.read(distinct_values(new, "month")).join(new, list(SCORE_KEY), "left_semi")
-        stored = rivals.unionByName(_within_reach(table.read(), new_rows)).select(*_SCORE_COLUMNS)
-        due = materialize(latest_per_key(stored.unionByName(new), SCORE_KEY, "score_id"))
-        if months := distinct_values(due, "month"):
-            recent = rows_of_stocks(logged.where(F.col("month") >= min(months)), due)
-            table.upsert(materialize(settle_scores(due, recent)), SCORE_KEY)
+        stored = materialize(_affected(table.read().where(is_recent), new_scores, new_rows))
+        versions = stored.select(*_SCORE_COLUMNS).union(new_scores)
+        due = latest_per_key(versions, SCORE_KEY, "score_id")
+        settled = settle_scores(due, rows_of_stocks(logged.where(is_recent), versions))
+        settled = materialize(settled.withColumn("month", month_of("actual_date")))
+        table.upsert(settled, SCORE_KEY, moved_from=distinct_values(stored, "month"))
 
     process_available(scores.unionByName(rows, allowMissingColumns=True), state_location, handle)
     outcomes = table.read().withColumnRenamed("expected_return", "predicted_return")
     return outcomes.drop("score_id", "month")
 
 
-def _within_reach(outcomes: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """The outcomes with a new row after their score and no later than the bar that settled them."""
-    settled_on = F.col("actual_date")
-    earliest = new_rows.agg(F.min("trade_date")).scalar()
+def _affected(outcomes: DataFrame, new_scores: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """The outcomes scored again, and those with a new row between score and settlement."""
+    rescored = outcomes.join(new_scores, list(SCORE_KEY), "left_semi")
     spans = new_rows.groupBy(F.col("symbol").alias("stock")).agg(
         F.min("trade_date").alias("first"), F.max("trade_date").alias("last")
     )
-    candidates = outcomes.where(settled_on.isNull() | (settled_on >= earliest)).join(spans, "stock")
-    is_reached = settled_on.isNull() | (settled_on >= F.col("first"))
     is_followed = F.col("score_date") < F.col("last")
-    return candidates.where(is_reached & is_followed).select(outcomes.columns)
+    is_reached = F.col("actual_date").isNull() | (F.col("actual_date") >= F.col("first"))
+    revisable = outcomes.join(spans, "stock").where(is_followed & is_reached)
+    return rescored.unionByName(revisable.select(outcomes.columns))

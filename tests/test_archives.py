@@ -156,6 +156,19 @@ def test_audit_tells_each_kind_of_failed_download(spark):
     assert [tuple(row)[2:] for row in audit] == [verdict for _, verdict in cases]
 
 
+def test_no_damage_to_an_archive_fails_the_audit(spark):
+    # Each byte of a sound archive is overwritten in turn, which is made up for this test.
+    sound = zipped(f"{HEADER}\n{line('A', MONDAY)}")
+    damaged = [
+        download(MONDAY, sound[:place] + bytes([value]) + sound[place + 1 :])
+        for place in range(len(sound))
+        for value in (0, 1, 12, 14, 255)
+    ]
+    audit = archives.audit_archives(frame(spark, "day_archives", damaged))
+    assert set(column(audit, "verdict")) == {"no_member", "unreadable", "usable"}
+    assert set(column(audit.where("verdict = 'usable'"), "line_count")) == {1}
+
+
 def test_a_member_of_many_blocks_is_read_whole(spark, monkeypatch):
     monkeypatch.setattr(archives, "BLOCK_CHARACTERS", 200)
     symbols = [f"S{number}" for number in range(100)]

@@ -3,6 +3,7 @@
 import csv
 import math
 from datetime import UTC, date, datetime
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ from closebook.functions.metrics import bar_metrics, round_to_cents
 from closebook.functions.universe import fund_keyword, is_equity_series, is_fund
 from tests.builders import MONDAY, bar, frame
 
+NUMBER_LIKE = r"[+-]?[019]{1,20}(\.[05]{1,4})?([eE][+-]?[0-2]{1,2})?"
+
 few_examples = hypothesis_settings(max_examples=5, deadline=None, database=None, derandomize=True)
 
 
@@ -76,6 +79,16 @@ def test_whole_numbers(spark, either_ansi_mode):
     assert_maps(spark, fields.parse_whole_number, readable | dict.fromkeys(unreadable))
 
 
+@few_examples
+@given(st.lists(st.from_regex(NUMBER_LIKE, fullmatch=True), min_size=100, max_size=200))
+def test_whole_numbers_agree_with_exact_decimal_arithmetic(spark, texts):
+    def whole(text: str) -> int | None:
+        value = Decimal(text)
+        return int(value) if value == int(value) and -(2**63) <= value < 2**63 else None
+
+    assert evaluate(spark, fields.parse_whole_number, texts) == list(map(whole, texts))
+
+
 def test_dates_are_day_first_unless_they_start_with_the_year(spark, either_ansi_mode):
     readable = ["2026-07-08", "2026-7-8 0:00:00", "08-07-2026 00:00", "8/7/2026", " 08-JUL-2026"]
     unreadable = ["31-02-2026", "junk", "08-07-26", "0000-01-01", "2026-07-08T00:00", "", None]

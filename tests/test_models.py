@@ -1,7 +1,7 @@
 """Models against plain NumPy fits on the same rows, and their freedom from hindsight."""
 
 from datetime import date
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 import pandas as pd
@@ -129,16 +129,32 @@ def test_win_probabilities_are_those_of_a_logistic_fit(spark, data_dir, features
     assert (result.is_win.isna() == expected.next_return.isna()).all()
 
 
-def test_each_month_is_predicted_from_earlier_labels_alone(spark, data_dir, features):
-    result = as_pandas(queries.walk_forward_predictions(spark, data_dir))
+@pytest.fixture(scope="module")
+def monthly_fits(features) -> pd.DataFrame:
+    """Each month's rows with the prediction of a fit on the labels dated before that month."""
+    months = []
     for month, rows in features.groupby(features.trade_date.map(lambda d: d.replace(day=1))):
-        training, predicted = known_before(features, month), result[result.month_start == month]
-        if len(training) < 200:
-            assert predicted.empty
-        else:
-            assert set(predicted.training_rows) == {len(training)}
-            fitted = least_squares(training, rows)
-            np.testing.assert_allclose(predicted.expected_return, fitted, atol=1e-7)
+        training = known_before(features, month)
+        if len(training) >= 200:
+            fit = {"training_rows": len(training), "expected_return": least_squares(training, rows)}
+            months.append(rows.assign(month_start=month, **fit))
+    return pd.concat(months).sort_values(KEY, ignore_index=True)
+
+
+def test_each_month_is_predicted_from_earlier_labels_alone(spark, data_dir, monthly_fits):
+    result = as_pandas(queries.walk_forward_predictions(spark, data_dir))
+    pd.testing.assert_frame_equal(result, monthly_fits[result.columns], rtol=1e-7, atol=1e-7)
+
+
+def test_the_walk_forward_backtest_holds_each_days_ten_best(spark, data_dir, monthly_fits):
+    ranked = monthly_fits.sort_values("expected_return", ascending=False, kind="stable")
+    days = ranked.groupby("trade_date").head(10).dropna().groupby("trade_date")
+    baskets = [set(), *days.symbol.apply(set)]
+    turnover = np.array([len(new - old) / len(new) for old, new in pairwise(baskets)])
+
+    result = as_pandas(queries.walk_forward_backtest(spark, data_dir), "score_date")
+    expected = days.next_return.mean() - 0.2 * turnover
+    np.testing.assert_allclose(result.net_return_pct, expected, atol=1e-9)
 
 
 def test_selection_keeps_the_model_that_finds_a_planted_signal(spark, tmp_path, monkeypatch):

@@ -27,7 +27,7 @@ from tests.builders import (
     score,
     walk,
 )
-from tests.support import Stopped, assert_matches_sql, column, stopped_at
+from tests.support import Stopped, assert_matches_sql, column, stopped_at, tuples
 
 
 @pytest.fixture
@@ -82,8 +82,8 @@ def test_table_is_right_after_each_delivery_and_a_repeated_batch(spark, market,
     add_rows(market, "stock_master", [{"stock": "STEADY", "sector": "Mills"}])
     upsert = PartitionedTable.upsert
 
-    def upsert_and_stop(*arguments):
-        upsert(*arguments)
+    def upsert_and_stop(*arguments, **options):
+        upsert(*arguments, **options)
         raise Stopped("stopped before the batch was committed")
 
     for number, delivery in enumerate(deliveries()):
@@ -96,6 +96,21 @@ def test_table_is_right_after_each_delivery_and_a_repeated_batch(spark, market,
         assert_matches_sql(command(spark, *locations), str(market), sql)
 
 
+def test_an_outcome_is_revised_across_months_by_either_stream_alone(spark, market):
+    locations = [f"{market}/{name}" for name in ("stock_scores.parquet", "stock_bars.parquet")]
+
+    def deliver(table: str, row: dict) -> list[tuple]:
+        add_rows(market, table, [row])
+        outcomes = commands.stream_outcomes(spark, *locations, f"{market}/table", f"{market}/state")
+        return tuples(outcomes.select("score", "actual_date", "outcome"))
+
+    stale, fresh = score("A", day(0), 1.0), score("A", day(0), 2.0)
+    assert deliver("stock_scores", fresh) == [(2.0, None, None)]
+    assert deliver("stock_bars", bar("A", day(90), 11.0)) == [(2.0, day(90), "Win")]
+    assert deliver("stock_scores", stale) == [(2.0, day(90), "Win")]
+    assert deliver("stock_bars", bar("A", day(40), 9.0)) == [(2.0, day(40), "Loss")]
+
+
 def test_a_file_whose_lines_come_in_several_runs_is_loaded_whole_and_once(spark, market):
     files = {
         file_of(day(0)): [HEADER, *[line("A", day(0))] * 3, line("MISDATED", day(1)), '"cut'],
