@@ -38,7 +38,7 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 def header_names(header_line: Column) -> Column:
     """The names in a header line, without surrounding white space or byte-order mark."""
-    names = split_fields(F.ltrim(header_line, F.lit(_BYTE_ORDER_MARK)))
+    names = split_fields(F.btrim(header_line, F.lit(_BYTE_ORDER_MARK)))
     return F.transform(names, lambda name: F.btrim(name, F.lit(WHITE_SPACE + _BYTE_ORDER_MARK)))
 
 

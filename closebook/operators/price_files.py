@@ -64,10 +64,15 @@ def _bind(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+@cache
+def _layout() -> Column:
+    return header_layout(F.col("header_names"))
+
+
 def with_layout(files: DataFrame) -> DataFrame:
     """Resolve ``header_line`` into ``header_names`` and ``layout``."""
     named = _bind(files, "header_names", header_names(F.col("header_line")))
-    return _bind(named, "layout", header_layout(F.col("header_names")))
+    return _bind(named, "layout", _layout())
 
 
 def cell(column: str) -> Column:

@@ -1,12 +1,11 @@
 """The life of a symbol: missed sessions, company names, and changes of symbol."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.functions.logic import all_present
 from closebook.operators.bars import recency
+from closebook.operators.components import connected_components
 from closebook.operators.indicators import by_date
 from closebook.operators.joins import lookup_join
 from closebook.runtime import materialize
@@ -65,37 +64,3 @@ def lineages(rows: DataFrame) -> DataFrame:
         F.coalesce("lineage_size", F.lit(1)).alias("lineage_size"),
         F.coalesce("current_symbol", "symbol").alias("current_symbol"),
     )
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Label with a ``component`` each ``node`` that shares a ``link`` with another.
-
-    ``links`` has distinct rows. In each pass every node merges into its neighbour with the least
-    hash, and links that no longer join two nodes drop out. A link merges its nodes without pairing
-    them, and the changing hash shortens any chain by a constant factor per pass (Bögeholz, Brand
-    and Todor, "In-database connected component analysis", 2020).
-    """
-    merges = []
-    for step in count():
-        ranked = F.struct(F.xxhash64("node", F.lit(step)).alias("rank"), "node")
-        per_link = links.groupBy("link").agg(F.min(ranked).alias("least"), F.count("*").alias("n"))
-        shared = per_link.where(F.col("n") > 1).select(
-            "link", "least.rank", F.col("least.node").alias("leader")
-        )
-        live = materialize(lookup_join(links, shared, ["link"], "inner", spread_by="node"))
-        if live.isEmpty():
-            break
-        chosen = F.min(F.struct("rank", "leader"))["leader"].alias("component")
-        merges.append(live.groupBy("node").agg(chosen))
-        merged = lookup_join(live, merges[-1], ["node"], "inner", spread_by="link")
-        links = materialize(merged.select(F.col("component").alias("node"), "link").distinct())
-
-    if not merges:
-        return live.select("node", F.col("leader").alias("component"))
-    labels = merges.pop()
-    for merge in reversed(merges):
-        later = labels.toDF("component", "final")
-        labels = lookup_join(merge, later, ["component"], "left", spread_by="node").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
-    return labels

@@ -49,6 +49,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, so that later passes read only the columns they need.
+
+    Loops must use this form. A checkpoint keeps the optimizer's size estimate, which every join
+    multiplies, until after a dozen passes just computing that number takes minutes.
+    """
+    location = f"{work_folder(rows.sparkSession, 'table')}/rows"
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 def work_folder(spark: SparkSession, label: str) -> str:
     """Create a folder of its own in the shared folder; it lasts as long as the application."""
     return filesystem.session_folder(spark, checkpoint_root(spark), f"closebook-{label}")

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from closebook.functions.logic import among
 from closebook.operators.joins import fits_broadcast
 from closebook.sources import filesystem
-from closebook.sources.tables import read_if_present
+from closebook.sources.tables import empty_table, read_if_present
 
 # How Spark spells partition values in folder names.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -108,15 +108,25 @@ class PartitionedTable:
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The table's rows, or only those of the given partitions."""
-        rows = self.stored_rows()
-        if self.base is not None:
-            kept = self.base.where(~among(self.partition, self.stored_partitions()))
-            rows = rows.unionByName(kept.select(rows.columns))
-        return rows if partitions is None else rows.where(among(self.partition, partitions))
-
-    def stored_rows(self) -> DataFrame:
-        """The rows written here, without those of the base."""
-        return read_if_present(self.spark, self.location, self.schema)
+        rows = self.stored_rows(partitions)
+        if self.base is None:
+            return rows
+        if partitions is None:
+            is_kept = ~among(self.partition, self.stored_partitions())
+        else:
+            is_kept = among(self.partition, set(partitions).difference(self.stored_partitions()))
+        return rows.unionByName(self.base.where(is_kept).select(rows.columns))
+
+    def stored_rows(self, partitions: Collection | None = None) -> DataFrame:
+        """Like ``read``, without the base. The files of other partitions are not even listed."""
+        if partitions is None:
+            return read_if_present(self.spark, self.location, self.schema)
+        present = set(partitions).intersection(self.stored_partitions())
+        folders = [_folder_name(self.partition, value) for value in present]
+        paths = [filesystem.literal_path(self.location, folder) for folder in folders]
+        empty = empty_table(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.location)
+        return reader.parquet(*paths).select(empty.columns) if paths else empty
 
     def stored_partitions(self) -> list:
         """The values of the partitions written so far, from the folder listing."""

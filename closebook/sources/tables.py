@@ -6,7 +6,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
 from closebook.schema import TABLE_SCHEMAS
 from closebook.sources import filesystem
@@ -41,9 +40,8 @@ def read_if_present(spark: SparkSession, location: str, schema: str) -> DataFram
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    fields = StructType.fromDDL(schema).fields
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-    return spark.range(1).select(*nulls).limit(0)
+    nothing = F.lit(None).cast(f"struct<{schema}>").alias("row")
+    return spark.range(1).select(nothing).select("row.*").limit(0)
 
 
 def file_name_table(spark: SparkSession, names: Iterable[str]) -> DataFrame:

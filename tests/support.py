@@ -4,7 +4,6 @@ import contextlib
 import importlib
 import io
 import math
-from collections.abc import Callable
 from pathlib import Path
 from unittest import mock
 
@@ -16,14 +15,14 @@ from closebook.queries.catalog import all_queries
 from closebook.schema import TABLE_SCHEMAS
 
 
-def queries_with_sql() -> list[tuple[Callable, str]]:
-    """Each query beside which a constant of the same name states its result in SQL."""
-    pairs = []
+def sql_statements() -> dict[str, str]:
+    """Per query, the constant of the same name that states its result in SQL, if there is one."""
+    statements = {}
     for name, query in all_queries().items():
-        statements = importlib.import_module(f"{query.__module__}_sql")
-        if hasattr(statements, name.upper()):
-            pairs.append((query, getattr(statements, name.upper())))
-    return pairs
+        module = importlib.import_module(f"{query.__module__}_sql")
+        if hasattr(module, name.upper()):
+            statements[name] = getattr(module, name.upper())
+    return statements
 
 
 def run_sql(data_dir: str, sql: str):

@@ -10,19 +10,17 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from closebook.operators.components import connected_components
 from closebook.operators.correlation import as_series, best_matches
 from closebook.operators.joins import BROADCAST_BYTES_SETTING, ROWS_PER_SALT_SETTING, lookup_join
 from closebook.operators.ranking import number_rows, top_per_group, value_ranks
-from closebook.operators.symbols import connected_components
 from closebook.queries import indicators, market
 from tests.builders import day
 from tests.support import assert_same_rows, physical_plan
 
-pytestmark = pytest.mark.usefixtures("many_partitions")
-
 
 @pytest.fixture
-def skewed(spark):
+def skewed(spark, many_partitions):
     """Half of the rows are in one group and a quarter in the null group; values tie heavily."""
     group = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 4 == 1, F.col("id") % 7)
     value = F.when(F.col("id") % 3 == 0, 5).otherwise(F.col("id") * 37 % 101)
@@ -70,8 +68,8 @@ def test_a_table_too_large_to_broadcast_is_joined_with_salt(spark, skewed, setti
     assert max(task_sizes.values()) < 500
 
 
-def test_components_of_a_chain_a_large_group_and_a_loner(spark):
-    chain = [f"chain{number}" for number in range(25)]
+def test_components_of_a_long_chain_a_large_group_and_a_loner(spark):
+    chain = [f"chain{number}" for number in range(20_000)]
     links = [(node, f"link{n + step}") for n, node in enumerate(chain) for step in (0, 1)]
     links += [(f"group{number}", "shared") for number in range(300)] + [("loner", "own")]
     labels = connected_components(spark.createDataFrame(links, "node string, link string"))

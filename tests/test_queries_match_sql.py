@@ -1,13 +1,16 @@
 """Every query with an exact result gives what its plain SQL statement gives in DuckDB."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
+from closebook.queries.catalog import all_queries
 from closebook.schema import TABLE_SCHEMAS
 from tests.awkward import awkward_tables
 from tests.builders import add_rows, table_rows
-from tests.support import assert_matches_sql, queries_with_sql
+from tests.support import assert_matches_sql, sql_statements
 
-CASES = [pytest.param(query, sql, id=query.__name__) for query, sql in queries_with_sql()]
+STATEMENTS = sql_statements()
 
 
 @pytest.fixture(scope="module")
@@ -20,6 +23,18 @@ def market(data_root, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize(("query", "sql"), CASES)
-def test_query_matches_its_sql(spark, market, query, sql):
-    assert_matches_sql(query(spark, market), market, sql)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, market) -> dict[str, Future]:
+    """Run the selected comparisons side by side; each alone would leave most cores idle."""
+
+    def compare(name: str) -> None:
+        assert_matches_sql(all_queries()[name](spark, market), market, STATEMENTS[name])
+
+    selected = [item.callspec.id for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
