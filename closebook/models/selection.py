@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from datetime import date, timedelta
 from functools import reduce
+from itertools import product
 from multiprocessing.pool import ThreadPool
 
 from pyspark import inheritable_thread_target
@@ -16,10 +17,13 @@ from closebook.functions.logic import all_present
 from closebook.models.features import fit, known_by
 from closebook.models.returns import RETURN_COLUMNS, error_figures, with_expected_return
 from closebook.models.walk_forward import MIN_TRAINING_ROWS
+from closebook.sources.tables import empty_table
 
 VALIDATION_MONTHS = 3
 PARALLEL_FITS = 6
 
+_PREDICTIONS = "model_name string, month_start date, expected_return double, next_return double"
+
 
 def standard_candidates() -> dict[str, Estimator]:
     """Linear models with and without shrinkage, and two kinds of trees."""
@@ -57,20 +61,16 @@ def compare_models(
     their error over all validation rows. ``features`` is read often, so it should be materialized.
     """
 
-    def predictions(name: str | None, month: date | None) -> DataFrame:
-        model = name and fit(candidates[name], known_by(features, month - timedelta(days=1)))
+    def predictions(name: str, month: date) -> DataFrame:
+        model = fit(candidates[name], known_by(features, month - timedelta(days=1)))
         tested = with_expected_return(model, features.where(month_of("trade_date") == month))
-        return tested.select(
-            F.lit(name).cast("string").alias("model_name"),
-            F.lit(month).cast("date").alias("month_start"),
-            "expected_return",
-            "next_return",
-        )
+        return tested.select(F.lit(name), F.lit(month), "expected_return", "next_return")
 
-    trials = [(n, m) for m in validation_months(features, months, min_rows) for n in candidates]
+    spark = features.sparkSession
+    trials = product(candidates, validation_months(features, months, min_rows))
     with ThreadPool(PARALLEL_FITS) as pool:
-        tested = pool.starmap(inheritable_thread_target(features.sparkSession)(predictions), trials)
-    stacked = reduce(DataFrame.union, tested, predictions(None, None))
+        tested = pool.starmap(inheritable_thread_target(spark)(predictions), trials)
+    stacked = reduce(DataFrame.union, tested, empty_table(spark, _PREDICTIONS))
     errors = stacked.groupBy("model_name", "month_start").agg(*error_figures())
 
     model, rows = Window.partitionBy("model_name"), F.col("labelled_rows")

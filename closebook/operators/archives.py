@@ -153,7 +153,7 @@ def current_archives(inspected: DataFrame) -> DataFrame:
 
 
 def audit_archives(archives: DataFrame) -> DataFrame:
-    """Judge every download, so that a failed fetch is not taken for a market holiday."""
+    """Classify every download, so that a failed fetch is not taken for a market holiday."""
     inspected = inspect_archives(archives)
     current = current_archives(inspected).select("archive_id", F.lit(True).alias("is_current"))
     return inspected.join(current, "archive_id", "left").select(

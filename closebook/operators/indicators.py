@@ -7,14 +7,13 @@ caller does not select, so asking for one indicator costs only that one.
 RSI and ATR follow J. W. Wilder, *New Concepts in Technical Trading Systems* (1978).
 """
 
-import math
-from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from closebook.functions.metrics import hundredths
+from closebook.operators.recurrence import Recurrence, solve
 
 
 @dataclass(frozen=True)
@@ -60,11 +59,8 @@ class Periods:
 STANDARD_PERIODS = Periods()
 INDICATOR_COLUMNS = tuple(STANDARD_PERIODS.columns)
 
-# Weights may grow to this power of ten, which leaves room for any price below a double's limit.
-_WEIGHT_DIGITS = 200
 
-
-def by_date():
+def by_date() -> WindowSpec:
     """The window over each symbol's bars in date order."""
     return Window.partitionBy("symbol").orderBy("trade_date")
 
@@ -90,6 +86,7 @@ def from_bar(first: int, value: Column) -> Column:
 
 
 def _moving_sum(total: str, period: int, bars_ago: int = 0) -> Column:
+    """What a running ``total`` gained over the ``period`` bars that ended ``bars_ago``."""
     end = F.lag(total, bars_ago).over(by_date()) if bars_ago else F.col(total)
     return from_bar(period + bars_ago, end - F.lag(total, period + bars_ago, 0).over(by_date()))
 
@@ -129,47 +126,24 @@ def relative_strength(gain: Column, loss: Column) -> Column:
     return F.coalesce(100 * F.try_divide(gain, gain + loss), F.lit(50.0))
 
 
-def _ema_decay(period: int) -> float:
-    return (period - 1) / (period + 1)
+def _ema_from_zero(value: Column, period: int) -> Recurrence:
+    """The EMA of a series whose first value is zero."""
+    weight = 2 / (period + 1)
+    return Recurrence(value * weight, 1 - weight)
 
 
-def _ema_shortfall(change: Column, period: int) -> tuple[Column, float]:
-    """A series less its EMA is a decayed sum of its changes, which keeps rounding errors small."""
-    return change * _ema_decay(period), _ema_decay(period)
+def _lead_over_ema(change: Column, period: int) -> Recurrence:
+    """A series less its EMA. It follows from the changes alone, so rounding errors stay small."""
+    decay = 1 - 2 / (period + 1)
+    return Recurrence(change * decay, decay)
 
 
-def _wilder(value: Column, period: int, seed_bar: int) -> tuple[Column, float]:
+def _wilder(value: Column, period: int, seed_bar: int) -> Recurrence:
     """Wilder's average. Early values are scaled so that at ``seed_bar`` they form a plain mean."""
-    decay = (period - 1) / period
-    early = F.col("bar_no") - seed_bar
-    return value * F.when(early < 0, F.pow(decay, early)).otherwise(1.0) / period, decay
-
-
-def _with_decayed_sums(
-    bars: DataFrame, sums: Mapping[str, tuple[Column, float]], block_size: int
-) -> DataFrame:
-    """For each name and ``(term, decay)``, solve ``s[n] = decay * s[n - 1] + term[n]``.
-
-    A window cannot read its own output, but ``s[n] = decay**n * sum(term[k] / decay**k)`` is a
-    running sum. It is restarted in every ``_block`` of bars to keep the powers finite, and what
-    earlier blocks ended with is carried in afterwards, so the whole history counts.
-    """
-    place = (F.col("bar_no") - 1) % block_size
-    start = Window.unboundedPreceding
-    in_block = Window.partitionBy("symbol", "_block").orderBy("bar_no").rowsBetween(start, 0)
-    earlier = Window.partitionBy("symbol").orderBy("_block", "bar_no").rowsBetween(start, -1)
-
-    def carried(name: str, decay: float) -> Column:
-        ends = F.collect_list(F.when(place == block_size - 1, F.col(name))).over(earlier)
-        return F.aggregate(ends, F.lit(0.0), lambda total, end: total * decay**block_size + end)
-
-    weights, within_block, whole = {}, {}, {}
-    for name, (term, decay) in sums.items():
-        weight = F.col(f"{name}_weight")
-        weights[f"{name}_weight"] = F.pow(decay, place)
-        within_block[name] = F.sum(term / weight).over(in_block) * weight
-        whole[name] = F.col(name) + carried(name, decay) * decay * weight
-    return bars.withColumns(weights).withColumns(within_block).withColumns(whole).drop(*weights)
+    decay = 1 - 1 / period
+    since_seed = F.col("bar_no") - seed_bar
+    scale = F.when(since_seed < 0, F.pow(decay, since_seed)).otherwise(1.0)
+    return Recurrence(value * scale / period, decay)
 
 
 def with_smoothed_indicators(
@@ -178,30 +152,18 @@ def with_smoothed_indicators(
     """Add ``true_range`` and the recursive indicators: EMA, RSI, MACD and ATR."""
     close, lag_close = F.col("close_price"), F.col("lag_close")
     change = F.zeroifnull(close - lag_close)
-    sums = {
-        "_ema": _ema_shortfall(change, periods.ema),
-        "_fast": _ema_shortfall(change, periods.macd_fast),
-        "_slow": _ema_shortfall(change, periods.macd_slow),
-        "_gain": _wilder(F.greatest(change, F.lit(0.0)), periods.rsi, periods.rsi + 1),
-        "_loss": _wilder(F.greatest(-change, F.lit(0.0)), periods.rsi, periods.rsi + 1),
-        "_atr": _wilder(F.col("true_range"), periods.atr, periods.atr),
+    averages = {
+        "_over_ema": _lead_over_ema(change, periods.ema),
+        "_over_fast": _lead_over_ema(change, periods.macd_fast),
+        "_over_slow": _lead_over_ema(change, periods.macd_slow),
+        "_gain": _wilder(F.greatest(change, F.lit(0.0)), periods.rsi, seed_bar=periods.rsi + 1),
+        "_loss": _wilder(F.greatest(-change, F.lit(0.0)), periods.rsi, seed_bar=periods.rsi + 1),
+        "_atr": _wilder(F.col("true_range"), periods.atr, seed_bar=periods.atr),
     }
-    line = F.col("_slow") - F.col("_fast")
-    signal_decay = _ema_decay(periods.macd_signal)
-    signal = {"_signal": (line * (1 - signal_decay), signal_decay)}
-
-    fastest_decay = min(decay for _, decay in (sums | signal).values())
-    block_size = int(_WEIGHT_DIGITS / -math.log10(fastest_decay))
-    bars = sequenced.withColumns(
-        {
-            "true_range": true_range(F.col("high_price"), F.col("low_price"), lag_close),
-            "_block": F.floor((F.col("bar_no") - 1) / block_size),
-        }
-    )
-    bars = _with_decayed_sums(_with_decayed_sums(bars, sums, block_size), signal, block_size)
-
+    line = F.col("_over_slow") - F.col("_over_fast")
+    signal = {"_signal": _ema_from_zero(line, periods.macd_signal)}
     values = {
-        f"ema_{periods.ema}": close - F.col("_ema"),
+        f"ema_{periods.ema}": close - F.col("_over_ema"),
         f"rsi_{periods.rsi}": relative_strength(F.col("_gain"), F.col("_loss")),
         "macd_line": line,
         "macd_signal": F.col("_signal"),
@@ -209,7 +171,9 @@ def with_smoothed_indicators(
         f"atr_{periods.atr}": F.col("_atr"),
     }
     shown = {name: from_bar(periods.first_bars[name], value) for name, value in values.items()}
-    return bars.withColumns(shown).drop("_block", *sums, *signal)
+    bar_range = true_range(F.col("high_price"), F.col("low_price"), lag_close)
+    solved = solve(sequenced.withColumn("true_range", bar_range), averages, signal)
+    return solved.withColumns(shown).drop(*averages, *signal)
 
 
 def with_indicators(bars: DataFrame, periods: Periods = STANDARD_PERIODS) -> DataFrame:

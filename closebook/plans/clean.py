@@ -1,6 +1,7 @@
 """Jobs on raw price files: cleaning new ones and quarantining unreadable lines."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,18 +26,18 @@ log = logging.getLogger(__name__)
 _REJECTS_LOGGED = 20
 
 
+def split_clean(lines: DataFrame, reported: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split read lines, in one pass, into clean rows and the ``reported`` columns of the rest."""
+    only_if_malformed = F.when(~is_well_formed(), F.struct(*reported)).alias("malformed")
+    parsed = materialize(with_clean_values(lines).select(*PROCESSED_COLUMNS, only_if_malformed))
+    is_clean = F.col("malformed").isNull()
+    return parsed.where(is_clean).drop("malformed"), parsed.where(~is_clean).select("malformed.*")
+
+
 def clean_rows(raw: PriceFiles, scale_lakhs: bool = True) -> tuple[DataFrame, DataFrame]:
     """Parse the listed files that have a complete header into clean rows and malformed lines."""
-    rows = with_clean_values(raw.rows(scale_lakhs).where(has_columns(F.col("layout"))))
-    rows = rows.withColumns(
-        {"row_id": F.col("line_id"), "line_text": F.when(~is_well_formed(), F.col("line_text"))}
-    )
-    parsed = materialize(rows.select(*PROCESSED_COLUMNS, "is_malformed", "line_text"))
-    malformed = parsed.where(~is_well_formed()).withColumnRenamed("row_id", "line_id")
-    return (
-        parsed.where(is_well_formed()).select(*PROCESSED_COLUMNS),
-        malformed.select("file_name", "line_id", "line_text"),
-    )
+    lines = raw.rows(scale_lakhs).where(has_columns(F.col("layout")))
+    return split_clean(lines.withColumn("row_id", F.col("line_id")), raw.lines.columns)
 
 
 def clean_pending(

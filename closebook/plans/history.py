@@ -12,7 +12,7 @@ from closebook.operators.history import (
     PREVIEW_ROWS,
     deal_out_files,
     history_size,
-    judge_copies,
+    mark_copies,
     numbered_history,
     stacked_history,
 )
@@ -55,12 +55,12 @@ def compact(spark: SparkSession, history_location: str, output_location: str) ->
 
     Both come from a single write, so every row lands in exactly one. Returns the compacted table.
     """
-    judged = judge_copies(read_as(spark, history_location, "stock_bars"))
+    marked = mark_copies(read_as(spark, history_location, "stock_bars"))
     table = first_label({"set_aside": all_present("reason")}, "compacted")
     both = ["table=compacted", "table=set_aside"]
-    overwrite_partitions(judged.withColumn("table", table), output_location, "table", clear=both)
+    overwrite_partitions(marked.withColumn("table", table), output_location, "table", clear=both)
     compacted = published_location(output_location, "compacted")
-    stored = spark.read.schema(judged.schema).parquet(compacted)
+    stored = spark.read.schema(marked.schema).parquet(compacted)
     return stored.select("row_id", *BAR_COLUMNS, "copy_count", "version_count")
 
 

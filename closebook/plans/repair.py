@@ -79,7 +79,7 @@ def reload_days(processed: ProcessedFolder, warehouse: Warehouse) -> DataFrame:
     offered = processed.rows().where(is_of_file_date())
     days = warehouse.loaded_days(distinct_values(offered, "trade_date"))
     is_reloaded = among("trade_date", days)
-    warehouse.table.overwrite(warehouse.stamped(offered.where(is_reloaded)))
+    warehouse.table.rewrite(days, warehouse.stamped(offered.where(is_reloaded)))
     origin = first_label({"reloaded": is_reloaded}, "kept").alias("origin")
     return warehouse.table.read().select(origin, "row_id", "file_name", *BAR_COLUMNS)
 

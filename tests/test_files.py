@@ -1,4 +1,7 @@
-"""Folders of files: raw price files in, processed and exported files out."""
+"""Folders of files: raw price files in, processed and exported files out.
+
+The broken lines and headers are made up for the tests.
+"""
 
 import os
 

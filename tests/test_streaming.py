@@ -112,6 +112,7 @@ def test_an_outcome_is_revised_across_months_by_either_stream_alone(spark, marke
 
 
 def test_a_file_whose_lines_come_in_several_runs_is_loaded_whole_and_once(spark, market):
+    # The cut line and the short header are made up for this test.
     files = {
         file_of(day(0)): [HEADER, *[line("A", day(0))] * 3, line("MISDATED", day(1)), '"cut'],
         file_of(day(1)): [HEADER, line("LOADED", day(1)), line("LOADED", day(1))],
