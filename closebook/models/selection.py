@@ -17,6 +17,7 @@ from closebook.functions.logic import all_present
 from closebook.models.features import fit, known_by
 from closebook.models.returns import RETURN_COLUMNS, error_figures, with_expected_return
 from closebook.models.walk_forward import MIN_TRAINING_ROWS
+from closebook.runtime import materialize
 from closebook.sources.tables import empty_table
 
 VALIDATION_MONTHS = 3
@@ -60,14 +61,17 @@ def compare_models(
     One row per candidate and month. ``model_rank`` orders the candidates by ``overall_rms_error``,
     their error over all validation rows. ``features`` is read often, so it should be materialized.
     """
+    held_out = {
+        month: materialize(features.where(month_of("trade_date") == month))
+        for month in validation_months(features, months, min_rows)
+    }
 
     def predictions(name: str, month: date) -> DataFrame:
         model = fit(candidates[name], known_by(features, month - timedelta(days=1)))
-        tested = with_expected_return(model, features.where(month_of("trade_date") == month))
+        tested = with_expected_return(model, held_out[month])
         return tested.select(F.lit(name), F.lit(month), "expected_return", "next_return")
 
-    spark = features.sparkSession
-    trials = product(candidates, validation_months(features, months, min_rows))
+    spark, trials = features.sparkSession, product(candidates, held_out)
     with ThreadPool(PARALLEL_FITS) as pool:
         tested = pool.starmap(inheritable_thread_target(spark)(predictions), trials)
     stacked = reduce(DataFrame.union, tested, empty_table(spark, _PREDICTIONS))

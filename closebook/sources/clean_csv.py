@@ -1,9 +1,12 @@
 """Clean daily CSV files, the form in which bars are exchanged with other tools."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.fields import quote_field
+from closebook.functions.metrics import hundredths
 from closebook.operators.ranking import by_volume
 from closebook.schema import CLEAN_COLUMNS, COLUMN_TYPES, ddl
 from closebook.sources import filesystem
@@ -32,21 +35,25 @@ def _as_text(name: str) -> Column:
     value = F.col(name)
     if COLUMN_TYPES[name] == "date":
         return F.concat(value.cast("string"), F.lit(" 00:00:00"))
-    if COLUMN_TYPES[name] == "double":
-        beyond_decimals = F.when(value.isNotNull(), F.format_string("%.2f", value))
-        return F.coalesce(value.try_cast("decimal(38,2)").cast("string"), beyond_decimals)
-    return value.cast("string")
+    return _two_places(value) if COLUMN_TYPES[name] == "double" else value.cast("string")
 
 
-def clean_line() -> Column:
-    """The line that ``write_clean_csv`` writes for a clean row."""
-    return F.array_join(F.array(*[_as_field(name) for name in CLEAN_COLUMNS]), ",", "")
+def _two_places(value: Column) -> Column:
+    """Going through whole cents is much faster than formatting, as long as a double holds them."""
+    through_cents = (hundredths(value) * Decimal("0.01")).cast("string")
+    is_huge = F.abs(value) >= 1e13
+    return F.when(is_huge, F.format_string("%.2f", value)).otherwise(through_cents)
 
 
 def _as_field(name: str) -> Column:
     return quote_field(F.col(name)) if COLUMN_TYPES[name] == "string" else _as_text(name)
 
 
+def clean_line() -> Column:
+    """The line that ``write_clean_csv`` writes for a clean row."""
+    return F.array_join(F.array(*map(_as_field, CLEAN_COLUMNS)), ",", "")
+
+
 def write_clean_csv(rows: DataFrame, folder: str) -> None:
     """Write one CSV output per ``file_name`` of clean rows, highest volume first."""
     ordered = clustered(rows, "file_name", by_volume("row_id"))

@@ -30,7 +30,7 @@ def _stock_bars() -> list[dict]:
         bar("YEARLY", date(2024, 1, 1), 50.0),
         bar("YEARLY", date(2024, 12, 30), 40.0),
         bar("YEARLY", date(2024, 12, 31), 45.0),
-        bar(None, DAYS[0]),
+        bar(None, DAYS[0], traded_value=1e18, open_price=-0.05),
         bar("UNDATED", None, company="LINK 0"),
         bar("ELSEWHERE", DAYS[0], table_name="Stock_table_1", file_name="é b=c%20[1]:*.csv"),
         bar("abc", DAYS[100], 55.0, loaded_at=LATE),
