@@ -45,7 +45,10 @@ def with_cluster(profiles: DataFrame, groups: int = 5, seed: int = 1) -> DataFra
         return profiles.withColumn("cluster_no", F.lit(0))
     points = _standardised(profiles)
     vectors = VectorAssembler(inputCols=_SCALED, outputCol="features").transform(points)
-    condenser = KMeans(k=groups * FINE_CLUSTERS_PER_GROUP, initSteps=groups, maxIter=2, seed=seed)
+    # The block solver fails when there are fewer distinct points than clusters.
+    condenser = KMeans(
+        k=groups * FINE_CLUSTERS_PER_GROUP, initSteps=groups, maxIter=2, solver="row", seed=seed
+    )
     fine = condenser.fit(vectors).transform(vectors)
     centres = _refined(points, _best_centres(*_centres(fine, F.col("prediction")), groups, seed))
     return points.select(*profiles.columns, _nearest(centres).alias("cluster_no"))

@@ -223,8 +223,9 @@ def test_clusters_come_close_to_the_best_of_many_full_runs(spark, data_dir):
     assert scatter(points, result.cluster_no.to_numpy()) <= 1.02 * best
 
 
-def test_fewer_distinct_profiles_give_fewer_clusters(spark):
-    rows = [(f"S{n}{copy}", float(n), 1.0, 2.0 * n) for n, copy in product(range(3), range(4))]
+@pytest.mark.parametrize("kinds", [1, 3])
+def test_fewer_distinct_profiles_give_fewer_clusters(spark, kinds):
+    rows = [(f"S{n}{copy}", float(n), 1.0, 2.0 * n) for n, copy in product(range(kinds), range(4))]
     table = spark.createDataFrame(rows, ["symbol", *profiles.PROFILE_COLUMNS])
     clusters = as_pandas(profiles.with_cluster(table), "symbol").groupby("cluster_no").mean_return
-    assert clusters.nunique().to_dict() == {0: 1, 1: 1, 2: 1}
+    assert clusters.nunique().to_dict() == dict.fromkeys(range(kinds), 1)
