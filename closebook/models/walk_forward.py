@@ -2,6 +2,7 @@
 
 Least squares needs only the sums of products of its columns, and those add up over months. One
 aggregation therefore serves every month's fit, where refitting would scan the data once per month.
+All that leaves the executors is one small matrix per month.
 """
 
 from datetime import date
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from closebook.functions.dates import month_of
 from closebook.functions.logic import all_present
 from closebook.models.features import FEATURES
+from closebook.operators.days import join_per_day
 from closebook.schema import BAR_KEY
 
 MIN_TRAINING_ROWS = 200
@@ -45,7 +47,7 @@ def predict_by_month(features: DataFrame, min_rows: int = MIN_TRAINING_ROWS) ->
             models.append({"month_start": month, **_least_squares(sum(known))})
     by_month = features.sparkSession.createDataFrame(pa.Table.from_pylist(models, _MODEL_SCHEMA))
     terms = (F.col("weights")[index] * F.col(name) for index, name in enumerate(FEATURES))
-    return rows.join(F.broadcast(by_month), "month_start").select(
+    return join_per_day(rows, by_month, "month_start").select(
         *BAR_KEY,
         "month_start",
         "training_rows",

@@ -5,5 +5,5 @@ The data grows by symbols, not by days, and the operators are shaped accordingly
 - A day, a file or a sector can be of any size, so none is ever gathered in one task.
 - Stored rows can repeat one symbol without limit, so they are aggregated before anything is
   partitioned by symbol. After that a symbol has at most one row per calendar day.
-- A frame with one row per day is small, and may be broadcast or ordered in one window.
+- A frame with one row per day is small, and may be broadcast or ordered whole; see ``days``.
 """

@@ -68,6 +68,7 @@ def _column_plans(archives: DataFrame) -> DataFrame:
     day = Window.partitionBy("archive_date")
     dialects = archives.select(_DIALECT).distinct()
     dialects = dialects.withColumn("own", _labels(header_names(F.col("header_line"))))
+    # A day has one row here per file format of the exchange, not per archive.
     all_labels = F.array_distinct(F.flatten(F.array_sort(F.collect_list("own").over(day))))
     dialects = dialects.withColumns({"labels": all_labels, "is_mixed": F.count("*").over(day) > 1})
     dialects = dialects.withColumn("layout", header_layout(F.col("labels.name")))

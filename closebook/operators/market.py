@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.dates import month_of
@@ -10,6 +10,7 @@ from closebook.functions.logic import all_present, first_label
 from closebook.functions.metrics import hundredths, nonzero, sum_money
 from closebook.functions.universe import FUND_KEYWORDS, is_fund
 from closebook.operators.bars import bars_with_a_return, is_usable, latest_bars, with_return
+from closebook.operators.days import in_day_order, join_per_day
 from closebook.operators.indicators import in_sequence, sma_exceeds
 from closebook.operators.joins import lookup_join
 from closebook.operators.ranking import by_volume, top_per_group
@@ -51,7 +52,7 @@ def breadth(bars: DataFrame) -> DataFrame:
         F.count_if(change > 0).alias("advancers"),
         F.count_if(change < 0).alias("decliners"),
         F.count_if(change == 0).alias("unchanged"),
-        F.sum(net_advances).over(Window.orderBy("trade_date")).alias("advance_decline_line"),
+        F.sum(net_advances).over(in_day_order("trade_date")).alias("advance_decline_line"),
         F.count("is_above").alias("with_sma_200"),
         F.count_if("is_above").alias("above_sma_200"),
     )
@@ -85,7 +86,7 @@ def risk_profile(bars: DataFrame, min_returns: int = 60) -> DataFrame:
     mean = F.sum(hundredths(own)) / F.count("*") / 100
     per_day = returns.groupBy("trade_date").agg(mean.alias("market_return"))
     market_moves = F.min(market) < F.max(market)
-    profiles = returns.join(F.broadcast(per_day), "trade_date").groupBy("symbol").agg(
+    profiles = join_per_day(returns, per_day, "trade_date").groupBy("symbol").agg(
         F.count("*").alias("return_count"),
         F.avg(own).alias("mean_return"),
         F.stddev_samp(own).alias("volatility"),

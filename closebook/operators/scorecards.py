@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.logic import all_present
 from closebook.functions.metrics import gain_pct, growth_factor, hundredths, percentage
+from closebook.operators.days import in_day_order, join_per_day
 from closebook.operators.joins import lookup_join
 from closebook.operators.picks import top_picks
 from closebook.operators.ranking import value_ranks
@@ -72,7 +73,7 @@ def _figures() -> list[Column]:
 
 def running_scorecard(picks: DataFrame) -> DataFrame:
     """Per day, the six figures over all decided picks up to and including it."""
-    so_far = Window.orderBy("score_date")
+    so_far = in_day_order("score_date")
     running = [F.sum(tally).over(so_far).alias(name) for name, tally in _tallies().items()]
     return _decided(picks).groupBy("score_date").agg(*running).select("score_date", *_figures())
 
@@ -141,7 +142,7 @@ def compounded_returns(picks: DataFrame) -> DataFrame:
 
 def _compounded(daily_return: str) -> Column:
     growth = growth_factor(F.col(daily_return))
-    return gain_pct(F.product(growth).over(Window.orderBy("score_date")))
+    return gain_pct(F.product(growth).over(in_day_order("score_date")))
 
 
 def returns_after_costs(picks: DataFrame, cost_pct: float = TRADING_COST_PCT) -> DataFrame:
@@ -152,9 +153,9 @@ def returns_after_costs(picks: DataFrame, cost_pct: float = TRADING_COST_PCT) ->
     """
     decided = materialize(_decided(picks))
     days = decided.select("score_date").distinct()
-    days = days.withColumn("day_before", F.lag("score_date").over(Window.orderBy("score_date")))
+    days = days.withColumn("day_before", F.lag("score_date").over(in_day_order("score_date")))
     last_held = F.lag("score_date").over(Window.partitionBy("stock").orderBy("score_date"))
-    held = decided.join(F.broadcast(days), "score_date").withColumn("last_held", last_held)
+    held = join_per_day(decided, days, "score_date").withColumn("last_held", last_held)
     bought = F.count("*") - F.count_if(F.col("last_held") == F.col("day_before"))
     daily = held.groupBy("score_date").agg(
         F.count("*").alias("pick_count"),

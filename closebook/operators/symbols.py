@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from closebook.functions.logic import all_present
 from closebook.operators.bars import recency
 from closebook.operators.components import connected_components
+from closebook.operators.days import in_day_order, join_per_day
 from closebook.operators.indicators import by_date
 from closebook.operators.joins import lookup_join
 from closebook.runtime import materialize
@@ -15,9 +16,9 @@ from closebook.schema import BAR_KEY
 def missed_sessions(bars: DataFrame) -> DataFrame:
     """The stretches between two bars of a symbol in which other symbols traded."""
     sessions = bars.select("trade_date").distinct()
-    sessions = sessions.withColumn("session_no", F.row_number().over(Window.orderBy("trade_date")))
+    sessions = sessions.withColumn("session_no", F.row_number().over(in_day_order("trade_date")))
     skipped = F.col("session_no") - F.lag("session_no").over(by_date()) - 1
-    steps = bars.select(*BAR_KEY).join(F.broadcast(sessions), "trade_date").select(
+    steps = join_per_day(bars.select(*BAR_KEY), sessions, "trade_date").select(
         "symbol",
         F.lag("trade_date").over(by_date()).alias("last_seen"),
         F.col("trade_date").alias("next_seen"),
