@@ -3,7 +3,7 @@
 import random
 from datetime import UTC, date, datetime, timedelta
 
-from tests.builders import HEADER, bar, file_of, line, raw_tables, score, walk
+from tests.builders import HEADER, bar, download, file_of, line, raw_tables, score, walk, zipped
 
 DAYS = [date(2024, 12, 1) + timedelta(offset) for offset in range(304)]
 LATE = datetime(2025, 10, 2, tzinfo=UTC)
@@ -97,6 +97,21 @@ def _raw_tables() -> dict[str, list[dict]]:
     return tables
 
 
+def _downloads() -> list[dict]:
+    friday, saturday = date(2026, 1, 2), date(2026, 1, 3)
+    volumes = ["-", -5, 0, 7, 7, "7.0", 2**63 - 1]
+    lines = [line(symbol, friday, volume) for symbol in SYMBOLS for volume in volumes]
+    lines += ["", f'{friday},"A,""B"""', '"open', line("LONG", friday) + ",", line("xEtF", friday)]
+    downloads = [
+        download(friday, zipped(f"{HEADER}\n{line('REPLACED', friday)}")),
+        download(friday, zipped("\r\n".join([HEADER, *lines, line("MISDATED", saturday)]), HEADER)),
+        download(friday, b"<html>Busy</html>"),
+        download(friday, zipped("SYMBOL, SERIES, CLOSE, Volume\nA, EQ\t, 1.005, 7\nB,, 1, 1"), 2),
+        download(saturday, zipped(f"{HEADER}\n{line('WEEKEND', saturday)}")),
+    ]
+    return [row | {"fetched_at": datetime(2026, 1, 4, tzinfo=UTC)} for row in downloads]
+
+
 def _scores() -> list[dict]:
     dice = random.Random(2)
     stocks = [*SYMBOLS, "TWIN1", "TWIN2", "STILL", "HOT", "UNKNOWN", None]
@@ -118,6 +133,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         {"stock": "ſilver", "sector": None, "market_cap": "Large"},
     ]
     return {
+        "day_archives": _downloads(),
         "stock_bars": _stock_bars(),
         "processed_rows": _processed_rows(),
         "stock_scores": _scores(),

@@ -4,6 +4,9 @@ from pathlib import Path
 import pytest
 
 from closebook.runtime import build_session
+from closebook.schema import TABLE_SCHEMAS
+from tests.awkward import awkward_tables
+from tests.builders import add_rows, table_rows
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +35,16 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(data_dir, tmp_path_factory) -> str:
+    """A data folder with the generated tables, and awkward rows added to them."""
+    folder, awkward = tmp_path_factory.mktemp("market"), awkward_tables()
+    for name in TABLE_SCHEMAS:
+        add_rows(folder, name, table_rows(data_dir, name))
+        add_rows(folder, name, awkward.get(name, []))
+    return str(folder)
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

@@ -67,7 +67,7 @@ def kept_lines(downloads: list[dict]) -> list[tuple]:
     kept = []
     for (archive_date, _), (archive_id, lines) in current.items():
         for cells in lines:
-            is_fund = re.search("BEES|ETF|GOLD|LIQUID|CASE|SILVER|LIQ", cells["symbol"].upper())
+            is_fund = re.search("(?ai)BEES|ETF|GOLD|LIQUID|CASE|SILVER|LIQ", cells["symbol"])
             if cells.get("series", "EQ").strip(" \t") == "EQ" and not is_fund:
                 volume, close = number(cells["volume"]), number(cells["close_price"])
                 volume = None if volume is None or volume % 1 else int(volume)
@@ -87,15 +87,15 @@ def newest_weekday(lines: list[tuple]) -> list[tuple]:
 
 
 @pytest.fixture(scope="module")
-def expected(data_dir) -> list[tuple]:
-    return kept_lines(table_rows(data_dir, "day_archives"))
+def expected(awkward_dir) -> list[tuple]:
+    return kept_lines(table_rows(awkward_dir, "day_archives"))
 
 
 @pytest.fixture(scope="module")
-def acquired(spark, data_dir, tmp_path_factory):
+def acquired(spark, awkward_dir, tmp_path_factory):
     """The folder into which the generated archives were unpacked, and the job's result."""
     work = tmp_path_factory.mktemp("acquired")
-    landed = f"{data_dir}/day_archives.parquet"
+    landed = f"{awkward_dir}/day_archives.parquet"
     return work, acquire_days(spark, landed, f"{work}/raw", f"{work}/rejects")
 
 
@@ -114,25 +114,25 @@ def test_saved_raw_days_read_back_in_the_same_order(spark, acquired, expected):
     assert [tuple(row) for row in saved] == [(file_of(row[0]), *row[2:]) for row in expected]
 
 
-def test_backfill_loads_what_acquiring_cleaning_and_loading_would(spark, data_dir, acquired):
+def test_backfill_loads_what_acquiring_cleaning_and_loading_would(spark, awkward_dir, acquired):
     folders = [f"{acquired[0]}/{n}" for n in ("raw", "processed", "warehouse", "ledger", "rejects")]
     by_steps = tuples(commands.daily_run(spark, *folders))
-    loaded = {file_of(row["trade_date"]) for row in table_rows(data_dir, "stock_bars")}
-    loaded |= {row["file_name"] for row in table_rows(data_dir, "import_history")}
+    loaded = {file_of(row["trade_date"]) for row in table_rows(awkward_dir, "stock_bars")}
+    loaded |= {row["file_name"] for row in table_rows(awkward_dir, "import_history")}
 
-    at_once = loading.backfill_from_archives(spark, data_dir)
+    at_once = loading.backfill_from_archives(spark, awkward_dir)
     assert at_once.columns == ["file_name", *CLEAN_COLUMNS]
     assert_same_rows(at_once, [row for row in by_steps if row[0] not in loaded])
     assert 0 < at_once.count() < len(by_steps)
 
 
-def test_snapshot_lists_the_newest_weekday(spark, data_dir, expected):
-    snapshot = ingestion.publish_latest_snapshot(spark, data_dir).drop("status_text")
+def test_snapshot_lists_the_newest_weekday(spark, awkward_dir, expected):
+    snapshot = ingestion.publish_latest_snapshot(spark, awkward_dir).drop("status_text")
     assert_same_rows(snapshot, [(n, *row[2:]) for n, row in enumerate(newest_weekday(expected), 1)])
 
 
-def test_streamed_list_is_the_newest_weekday(spark, data_dir, expected):
-    assert_same_rows(streams.stream_snapshot(spark, data_dir), newest_weekday(expected))
+def test_streamed_list_is_the_newest_weekday(spark, awkward_dir, expected):
+    assert_same_rows(streams.stream_snapshot(spark, awkward_dir), newest_weekday(expected))
 
 
 def test_audit_tells_each_kind_of_failed_download(spark):

@@ -2,6 +2,8 @@
 
 from bisect import bisect_left, bisect_right
 
+import pytest
+
 from closebook.queries import market, warehouse
 from closebook.queries.shared_sql import BARS
 from tests.support import run_sql, tuples
@@ -26,18 +28,22 @@ WHERE value IS NOT NULL GROUP BY ALL
 """
 
 
-def test_distinct_counts_are_within_five_percent(spark, data_root):
-    data_dir = str(data_root / "sf0.1")
-    estimated = tuples(warehouse.approx_symbol_counts(spark, data_dir))
-    for estimate, exact in zip(estimated, tuples(run_sql(data_dir, EXACT_SIZES)), strict=True):
+@pytest.fixture(params=["awkward", "large"])
+def tables(request, awkward_dir, data_root) -> str:
+    """Odd rows, and then enough rows for the sketches to start estimating."""
+    return awkward_dir if request.param == "awkward" else str(data_root / "sf0.1")
+
+
+def test_distinct_counts_are_within_five_percent(spark, tables):
+    estimated = tuples(warehouse.approx_symbol_counts(spark, tables))
+    for estimate, exact in zip(estimated, tuples(run_sql(tables, EXACT_SIZES)), strict=True):
         assert estimate[:2] == exact[:2]
         assert all(abs(e - n) <= max(2, 0.05 * n) for e, n in zip(estimate[2:], exact[2:]))
 
 
-def test_percentiles_are_within_a_thousandth_in_rank(spark, many_partitions, data_root):
-    data_dir = str(data_root / "sf0.1")
-    exact = {row[:2]: row[2] for row in tuples(run_sql(data_dir, SORTED_VALUES))}
-    estimates = market.approx_return_quantiles(spark, data_dir).collect()
+def test_percentiles_are_within_a_thousandth_in_rank(spark, many_partitions, tables):
+    exact = {row[:2]: row[2] for row in tuples(run_sql(tables, SORTED_VALUES))}
+    estimates = market.approx_return_quantiles(spark, tables).collect()
     assert len(estimates) == 7 * len(exact)
     for month, metric, level, count, estimate in estimates:
         values = exact[month, metric]

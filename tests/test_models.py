@@ -22,13 +22,13 @@ KEY = ["symbol", "trade_date"]
 
 
 @pytest.fixture(scope="module")
-def features(data_dir) -> pd.DataFrame:
-    return run_sql(data_dir, MODEL_FEATURES).to_pandas().sort_values(KEY, ignore_index=True)
+def features(awkward_dir) -> pd.DataFrame:
+    return run_sql(awkward_dir, MODEL_FEATURES).to_pandas().sort_values(KEY, ignore_index=True)
 
 
 @pytest.fixture(scope="module")
-def history(data_dir) -> str:
-    return f"{data_dir}/stock_bars.parquet"
+def history(awkward_dir) -> str:
+    return f"{awkward_dir}/stock_bars.parquet"
 
 
 def as_pandas(rows, order=KEY) -> pd.DataFrame:
@@ -94,9 +94,9 @@ def test_recommendations_are_each_days_best_predictions(spark, history, expected
     assert spark.read.parquet(f"{tmp_path}/recommendations").count() == len(picks)
 
 
-def test_contributions_add_up_to_each_picks_expected_return(spark, data_dir, expected_picks):
+def test_contributions_add_up_to_each_picks_expected_return(spark, awkward_dir, expected_picks):
     order = ["trade_date", "pick_rank"]
-    parts = as_pandas(queries.explain_recommendations(spark, data_dir), [*order, "feature_rank"])
+    parts = as_pandas(queries.explain_recommendations(spark, awkward_dir), [*order, "feature_rank"])
     per_pick = parts.groupby(order)
     totals = per_pick.contribution.sum() + per_pick.baseline_return.first()
     np.testing.assert_allclose(totals, expected_picks.expected_return, atol=1e-7)
@@ -114,7 +114,7 @@ def test_tied_predictions_share_a_score_within_and_beyond_the_picks(spark):
     assert_same_rows(picks, [*scores[:2], scores[5]])
 
 
-def test_win_probabilities_are_those_of_a_logistic_fit(spark, data_dir, features, expected):
+def test_win_probabilities_are_those_of_a_logistic_fit(spark, awkward_dir, features, expected):
     training = known_before(features, date(2025, 7, 1))
     inputs, weights = design(training), np.zeros(len(FEATURES) + 1)
     for _ in range(12):
@@ -122,7 +122,7 @@ def test_win_probabilities_are_those_of_a_logistic_fit(spark, data_dir, features
         curvature = inputs.T * (chance * (1 - chance)) @ inputs
         weights += np.linalg.solve(curvature, inputs.T @ ((training.next_return > 0) - chance))
 
-    result = as_pandas(queries.predict_win_probability(spark, data_dir))
+    result = as_pandas(queries.predict_win_probability(spark, awkward_dir))
     fitted = 1 / (1 + np.exp(-design(expected) @ weights))
     np.testing.assert_allclose(result.win_probability, fitted, atol=2e-3)
     assert (result.predicted_win == (result.win_probability > 0.5)).all()
@@ -141,18 +141,18 @@ def monthly_fits(features) -> pd.DataFrame:
     return pd.concat(months).sort_values(KEY, ignore_index=True)
 
 
-def test_each_month_is_predicted_from_earlier_labels_alone(spark, data_dir, monthly_fits):
-    result = as_pandas(queries.walk_forward_predictions(spark, data_dir))
+def test_each_month_is_predicted_from_earlier_labels_alone(spark, awkward_dir, monthly_fits):
+    result = as_pandas(queries.walk_forward_predictions(spark, awkward_dir))
     pd.testing.assert_frame_equal(result, monthly_fits[result.columns], rtol=1e-7, atol=1e-7)
 
 
-def test_the_walk_forward_backtest_holds_each_days_ten_best(spark, data_dir, monthly_fits):
+def test_the_walk_forward_backtest_holds_each_days_ten_best(spark, awkward_dir, monthly_fits):
     ranked = monthly_fits.sort_values("expected_return", ascending=False, kind="stable")
     days = ranked.groupby("trade_date").head(10).dropna().groupby("trade_date")
     baskets = [set(), *days.symbol.apply(set)]
     turnover = np.array([len(new - old) / len(new) for old, new in pairwise(baskets)])
 
-    result = as_pandas(queries.walk_forward_backtest(spark, data_dir), "score_date")
+    result = as_pandas(queries.walk_forward_backtest(spark, awkward_dir), "score_date")
     expected = days.next_return.mean() - 0.2 * turnover
     np.testing.assert_allclose(result.net_return_pct, expected, atol=1e-9)
 
@@ -201,9 +201,9 @@ def scatter(points: np.ndarray, labels: np.ndarray) -> float:
     return sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups)
 
 
-def test_clusters_come_close_to_the_best_of_many_full_runs(spark, data_dir):
-    result = as_pandas(queries.cluster_stocks(spark, data_dir), "symbol")
-    rows = pd.DataFrame(table_rows(data_dir, "stock_bars")).sort_values("row_id")
+def test_clusters_come_close_to_the_best_of_many_full_runs(spark, awkward_dir):
+    result = as_pandas(queries.cluster_stocks(spark, awkward_dir), "symbol")
+    rows = pd.DataFrame(table_rows(awkward_dir, "stock_bars")).sort_values("row_id")
     bars = rows.dropna(subset=[*KEY, "high_price", "low_price", "close_price"])
     bars = bars.drop_duplicates(KEY, keep="last").query("volume > 0 and abs(prev_close) > 0")
     change = ((bars.close_price - bars.prev_close) / bars.prev_close * 100).round(2)

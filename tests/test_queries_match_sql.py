@@ -5,30 +5,17 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from closebook.queries.catalog import all_queries
-from closebook.schema import TABLE_SCHEMAS
-from tests.awkward import awkward_tables
-from tests.builders import add_rows, table_rows
 from tests.support import assert_matches_sql, sql_statements
 
 STATEMENTS = sql_statements()
 
 
 @pytest.fixture(scope="module")
-def market(data_root, tmp_path_factory) -> str:
-    """The smallest generated tables, with awkward rows added."""
-    folder, awkward = tmp_path_factory.mktemp("market"), awkward_tables()
-    for name in TABLE_SCHEMAS:
-        add_rows(folder, name, table_rows(data_root / "sf0.001", name))
-        add_rows(folder, name, awkward.get(name, []))
-    return str(folder)
-
-
-@pytest.fixture(scope="module")
-def comparisons(request, spark, market) -> dict[str, Future]:
+def comparisons(request, spark, awkward_dir) -> dict[str, Future]:
     """Run the selected comparisons side by side; each alone would leave most cores idle."""
 
     def compare(name: str) -> None:
-        assert_matches_sql(all_queries()[name](spark, market), market, STATEMENTS[name])
+        assert_matches_sql(all_queries()[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
 
     selected = [item.callspec.id for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(4) as pool:
