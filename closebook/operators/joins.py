@@ -29,8 +29,29 @@ def lookup_join(
     table = materialize(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
+    return _salted_join(rows, table, keys, how, spread_by, _hot_keys(rows, keys))
 
-    hot, salt_count = _hot_keys(rows, keys), F.nvl("_salts", F.lit(1))
+
+def group_join(
+    rows: DataFrame, groups: DataFrame, key: str, count: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a materialized summary of their own ``groups``, however many there are.
+
+    The summary's column ``count`` tells how many rows have each key, so the hot keys are salted as
+    in ``lookup_join`` without another look at ``rows``.
+    """
+    rows_per_salt = _setting(rows, ROWS_PER_SALT_SETTING)
+    hottest = groups.where(F.col(count) > rows_per_salt).orderBy(F.desc(count), key)
+    hot = hottest.limit(_HOT_KEYS).select(
+        F.struct(key).alias("_key"), F.ceil(F.col(count) / rows_per_salt).alias("_salts")
+    )
+    return _salted_join(rows, groups, [key], how, spread_by, hot)
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: str, hot: DataFrame
+) -> DataFrame:
+    salt_count = F.nvl("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(F.broadcast(hot), F.struct(*keys) == F.col("_key"), "left")

@@ -1,7 +1,8 @@
 """The Spark session and the shared folder that holds intermediate results."""
 
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,12 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_TABLE_SETTINGS = {
+    # Once a table is written, nothing reads the shuffle files that led to it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. Master and sizing come from ``spark-submit``."""
@@ -23,6 +30,22 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("closebook").config(map=config).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` within a block, and put the earlier values back after it."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
@@ -37,7 +60,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root is None:
         if not is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        root = tempfile.mkdtemp(prefix="closebook-")
+        root = filesystem.session_folder(spark, tempfile.gettempdir(), "closebook")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root
@@ -56,7 +79,8 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     multiplies, until after a dozen passes just computing that number takes minutes.
     """
     location = f"{work_folder(rows.sparkSession, 'table')}/rows"
-    rows.write.parquet(location)
+    with session_settings(rows.sparkSession, _TABLE_SETTINGS):
+        rows.write.parquet(location, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
