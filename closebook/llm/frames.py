@@ -29,12 +29,12 @@ def text_bytes() -> Column:
     return F.coalesce(F.col("text").cast("binary"), F.lit(b""))
 
 
-def keyed_texts(docs: DataFrame) -> DataFrame:
+def keyed_texts(docs: DataFrame, *others: str) -> DataFrame:
     """Each ``text`` with a key that tells documents apart even if ids are null or repeated.
 
     ``doc`` is the id, with null as the largest, and ``variant`` is a hash of the text.
     """
-    return docs.select(*_key(), text_bytes().alias("text"))
+    return docs.select(*_key(), text_bytes().alias("text"), *others)
 
 
 def keys_at(batch: pa.RecordBatch, rows: np.ndarray) -> dict[str, pa.Array]:
@@ -51,14 +51,21 @@ def texts_with_notes(docs: DataFrame, notes: DataFrame, how: str) -> DataFrame:
     return keyed_texts(docs).join(_per_document(notes), list(KEY), how)
 
 
-def apply_notes(
-    docs: DataFrame, notes: DataFrame, fields: Callable[[Column], Column]
-) -> DataFrame:
+def apply_notes(docs: DataFrame, notes: DataFrame, fields: Callable[[Column], Column]) -> DataFrame:
     """Add to each document the struct of ``fields`` computed from its list of notes, or null."""
+    key = spare_name(docs)
+    docs = docs.withColumn(key, F.struct(*_key()))
     name = spare_name(docs)
-    noted = _per_document(notes).select(F.struct("*").alias(name))
-    matches = [value == F.col(name)[part] for part, value in zip(KEY, _key())]
-    return with_fields(docs.join(noted, matches, "left"), fields(F.col(name)["notes"])).drop(name)
+    noted = _per_document(notes).select(F.struct(*KEY).alias(key), F.col("notes").alias(name))
+    return with_fields(docs.join(noted, key, "left"), fields(F.col(name))).drop(key, name)
+
+
+def one_row_per_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents whose key is among ``keys``, each once."""
+    key = spare_name(docs)
+    wanted = keys.select(F.struct(*KEY).alias(key))
+    staying = docs.withColumn(key, F.struct(*_key())).join(wanted, key, "left_semi")
+    return staying.dropDuplicates([key]).drop(key)
 
 
 def _per_document(notes: DataFrame) -> DataFrame:

@@ -74,3 +74,17 @@ def components(count, links):
                 labels[a] = labels[b] = min(labels[a], labels[b])
                 changed = True
     return labels
+
+
+def overlapping_rows():
+    """Texts that quote each other at random, a third of which hold one passage, and periodic ones."""
+    chance, texts, passage = random.Random(1), [prose("origin", 600)], prose("passage", 100)
+    for number in range(90):
+        source = chance.choice(texts)
+        start = chance.randrange(len(source))
+        quote = source[start : start + chance.choice([60, 120, 399, 400, 401, 900])]
+        middle = passage if number % 3 == 0 else quote
+        texts.append(f"{prose(number, chance.randint(0, 90))} {middle} {prose(-number, 70)}")
+    texts += ["a" * 400, "b" * 401, "ha " * 900, "ha " * 140 + "ho " * 200, "é" * 300]
+    texts += [prose("self", 100) + " and again " + prose("self", 100)]
+    return list(zip(chance.sample(range(len(texts)), len(texts)), texts))
