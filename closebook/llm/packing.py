@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 
 from closebook.llm.frames import map_batches, spare_name, text_bytes, with_fields
 from closebook.llm.texts import Texts, bounds_of, owners
-from closebook.llm.tokenizer import TokenIds, shared_codec
+from closebook.llm.tokenizer import TEXT_BYTES_PER_BATCH, TokenIds, shared_codec
 from closebook.operators.ranking import number_rows
 from closebook.runtime import materialize_as_table
 
 PIECES_PER_LANE = 25_000
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
-_TEXT_BYTES_PER_BATCH = 3 << 20
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
@@ -49,7 +48,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
         }
 
     texts = docs.select("doc_id", text_bytes().alias("text"))
-    return map_batches(texts, cut, _PIECES, _TEXT_BYTES_PER_BATCH)
+    return map_batches(texts, cut, _PIECES, TEXT_BYTES_PER_BATCH)
 
 
 def pack_pieces(

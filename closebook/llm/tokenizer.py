@@ -14,6 +14,8 @@ from closebook.llm.frames import per_worker
 from closebook.llm.texts import Texts, bounds_of, is_ascii_letter
 from closebook.llm.word_memo import WordMemo
 
+TEXT_BYTES_PER_BATCH = 3 << 20
+
 _WORDS_PER_CALL = 512
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
@@ -113,6 +115,11 @@ def word_cuts(texts: Texts) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
-def shared_codec(spark: SparkSession, tokenizer_path: str) -> Callable[[], Codec]:
+def shared_codec(
+    spark: SparkSession, tokenizer_path: str, must_split_words: bool = False
+) -> Callable[[], Codec]:
     """Read a tokenizer file here; in a task, the result gives that worker's codec for it."""
-    return per_worker(spark, Path(tokenizer_path).read_text(encoding="utf-8"), Codec)
+    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    if must_split_words and not Codec(definition).splits_words:
+        raise ValueError(f"The tokens of {tokenizer_path} depend on neighbouring words")
+    return per_worker(spark, definition, Codec)
