@@ -9,15 +9,25 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.llm.bpe import encode_documents
+from closebook.llm.embedding_dedup import mark_near_vectors
 from closebook.llm.exact_dedup import mark_exact_copies
 from closebook.llm.frames import text_bytes
+from closebook.llm.language_id import fit_language_model, identify_languages
+from closebook.llm.minhash_dedup import Similarity, mark_near_copies
 from closebook.llm.packing import pack_pieces, token_pieces
+from closebook.llm.quality import fit_quality_model, score_quality
 from closebook.llm.sharding import assign_shards
+from closebook.llm.substring_dedup import remove_repeated_passages
+from closebook.llm.suffix_dedup import remove_repeated_bytes
 from closebook.sources.tables import table_location
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT_ID = 1
+PASSAGE_WORDS = 13
 PACKING_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
+LANGUAGE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,11 +41,38 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's language. A fifth of the ids is held out of training, to measure accuracy on."""
+    docs, fold = read_documents(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % 5
+    model = fit_language_model(docs.where(fold != 0), tokenizer_file(LANGUAGE_VOCABULARY))
+    held_out = fold.eqNullSafe(0).alias("held_out")
+    return identify_languages(docs, model).select("doc_id", held_out, "lang_pred", "score")
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, as learned from the corpus itself, and whether it should stay."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return score_quality(docs, fit_quality_model(docs)).drop("text")
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts, of which the largest id stays."""
     return mark_exact_copies(read_documents(spark, data_dir), keep="largest")
 
 
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each text without every string of 400 bytes that occurs twice."""
+    docs, spans = read_documents(spark, data_dir).select("doc_id", "text"), F.col("removed_spans")
+    removed = F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
+    return remove_repeated_bytes(docs, 400).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size(spans).cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in one of eight shards of nearly equal bytes."""
     checksum = F.crc32(text_bytes()).alias("text_crc32")
@@ -44,6 +81,20 @@ def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group at a cosine of 0.95 or more."""
+    return mark_near_vectors(spark.read.parquet(table_location(data_dir, "embeddings")), 0.95)
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each text without the runs of 13 words that a smaller id has."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    single_spaced = F.trim(F.regexp_replace("kept_text", r"\s\s+|[\t-\r]", " "))
+    return remove_repeated_passages(docs, PASSAGE_WORDS).select(
+        "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
+    )
+
+
 def packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     docs, tokenizer = read_documents(spark, data_dir), tokenizer_file(PACKING_TOKENIZER)
@@ -51,3 +102,19 @@ def packing(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
     )
     return pack_pieces(pieces, SEQUENCE_TOKENS)
+
+
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that share 85 percent of their three-word shingles."""
+    return mark_near_copies(read_documents(spark, data_dir), Similarity(shingle_words=3, percent=85))
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text encoded with a word-end BPE vocabulary, and decoded again."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return encode_documents(docs, tokenizer_file(WORD_TOKENIZER), decode=True).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
