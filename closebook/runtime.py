@@ -1,8 +1,10 @@
 """The Spark session and the shared folder that holds intermediate results."""
 
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +25,9 @@ _TABLE_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# The folders of the tables written so far within the innermost ``frees_tables`` function.
+_own_tables: ContextVar[list[filesystem.OwnFolder]] = ContextVar("own_tables")
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. Master and sizing come from ``spark-submit``."""
@@ -31,19 +36,16 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` within a block, and put the earlier values back after it."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+def _table_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply ``_TABLE_SETTINGS`` within a block, but for those that the session has set itself."""
+    unset = [name for name in _TABLE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _TABLE_SETTINGS[name])
     try:
         yield
     finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -60,7 +62,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root is None:
         if not is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        root = filesystem.session_folder(spark, tempfile.gettempdir(), "closebook")
+        root = filesystem.session_folder(spark, tempfile.gettempdir(), "closebook").location
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root
@@ -78,12 +80,35 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     Loops must use this form. A checkpoint keeps the optimizer's size estimate, which every join
     multiplies, until after a dozen passes just computing that number takes minutes.
     """
-    location = f"{work_folder(rows.sparkSession, 'table')}/rows"
-    with session_settings(rows.sparkSession, _TABLE_SETTINGS):
-        rows.write.parquet(location, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+    spark = rows.sparkSession
+    folder = filesystem.session_folder(spark, checkpoint_root(spark), "closebook-table")
+    _own_tables.get([]).append(folder)
+    with _table_settings(spark):
+        rows.write.parquet(f"{folder.location}/rows", compression="zstd")
+    return spark.read.schema(rows.schema).parquet(f"{folder.location}/rows")
+
+
+def frees_tables(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """On return, remove the tables that ``function`` materialized but its result does not scan."""
+
+    @wraps(function)
+    def freeing(*arguments, **options) -> DataFrame:
+        token = _own_tables.set(made := [])
+        try:
+            result = function(*arguments, **options)
+        finally:
+            _own_tables.reset(token)
+        scanned = {part for path in result.inputFiles() for part in path.split("/")}
+        for folder in made:
+            if folder.location.rpartition("/")[2] in scanned:
+                _own_tables.get([]).append(folder)
+            else:
+                folder.remove()
+        return result
+
+    return freeing
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """Create a folder of its own in the shared folder; it lasts as long as the application."""
-    return filesystem.session_folder(spark, checkpoint_root(spark), f"closebook-{label}")
+    return filesystem.session_folder(spark, checkpoint_root(spark), f"closebook-{label}").location

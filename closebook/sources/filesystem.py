@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -18,13 +19,33 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's visible entries; none if the folder is absent."""
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file of this name."""
+    return name.startswith(("_", "."))
+
+
+def list_names(spark: SparkSession, folder: str, with_hidden: bool = False) -> list[str]:
+    """The sorted names of a folder's entries; none if the folder is absent."""
     file_system, path = _resolve(spark, folder)
     if not file_system.exists(path):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(path))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(name for name in names if with_hidden or not is_hidden(name))
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    places = *_resolve(spark, source), *_resolve(spark, target)
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*places, False, spark._jsc.hadoopConfiguration())
+
+
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the visible files of one folder into another, beside those that are there."""
+    file_system, folder = _resolve(spark, target)
+    file_system.mkdirs(folder)
+    for name in list_names(spark, source):
+        old, new = (_resolve(spark, f"{parent}/{name}")[1] for parent in (source, target))
+        if not file_system.rename(old, new):
+            raise OSError(f"Could not move {name} into {target}")
 
 
 def literal_path(folder: str, name: str) -> str:
@@ -40,17 +61,17 @@ def write_marker(spark: SparkSession, folder: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    number = max(map(int, list_names(spark, folder)), default=0) + 1
-    if not file_system.rename(draft, _resolve(spark, f"{folder}/{number:09d}")[1]):
+    number = _marker_count(spark, folder) + 1
+    if not file_system.rename(draft, _resolve(spark, _marker(folder, number))[1]):
         raise OSError(f"Could not write marker {number} in {folder}")
 
 
 def read_marker(spark: SparkSession, folder: str) -> str | None:
     """The text of the newest note in ``folder``, if there is one."""
-    names = list_names(spark, folder)
-    if not names:
+    count = _marker_count(spark, folder)
+    if not count:
         return None
-    file_system, path = _resolve(spark, f"{folder}/{names[-1]}")
+    file_system, path = _resolve(spark, _marker(folder, count))
     stream = file_system.open(path)
     try:
         return stream.readAllBytes().decode()
@@ -58,23 +79,47 @@ def read_marker(spark: SparkSession, folder: str) -> str | None:
         stream.close()
 
 
-def _create_unique(spark: SparkSession, parent: str, prefix: str):
-    location = f"{parent}/{prefix}-{uuid.uuid4().hex}"
-    file_system, path = _resolve(spark, location)
-    file_system.mkdirs(path)
-    return location, file_system, path
+def _marker(folder: str, number: int) -> str:
+    return f"{folder}/{number:09d}"
+
+
+def _marker_count(spark: SparkSession, folder: str) -> int:
+    """Notes are numbered without gaps, so a few probes find the last of any number of them."""
+
+    def is_free(number: int) -> bool:
+        return not exists(spark, _marker(folder, number))
+
+    limit = 1
+    while not is_free(limit):
+        limit *= 2
+    return bisect_left(range(1, limit), True, lo=limit // 2, key=is_free)
+
+
+class OwnFolder:
+    """A uniquely named folder that this run creates, and so the only kind that it may remove."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.location = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self._file_system, self._path = _resolve(spark, self.location)
+        self._file_system.mkdirs(self._path)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._file_system.deleteOnExit(self._path)
 
 
-def session_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a new, uniquely named folder that is removed when the application ends."""
-    location, file_system, path = _create_unique(spark, parent, prefix)
-    file_system.deleteOnExit(path)
-    return location
+def session_folder(spark: SparkSession, parent: str, prefix: str) -> OwnFolder:
+    """Create a new folder that is removed when the application ends."""
+    folder = OwnFolder(spark, parent, prefix)
+    folder.remove_at_exit()
+    return folder
 
 
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Create a new, hidden folder. It is removed after success and kept after a failure."""
-    location, file_system, path = _create_unique(spark, parent, "_staged")
-    yield location
-    file_system.delete(path, True)
+    folder = OwnFolder(spark, parent, "_staged")
+    yield folder.location
+    folder.remove()
