@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.llm import frames
-from closebook.llm.frames import KEY, KEY_SCHEMA
+from closebook.llm.frames import KEY, KEY_SCHEMA, keys_at
 from closebook.llm.texts import Texts, changes, listed_spans, triggers
 from closebook.llm.tokenizer import TEXT_BYTES_PER_BATCH, Codec, TokenIds, shared_codec, word_cuts
 from closebook.operators.joins import group_join
@@ -129,7 +129,7 @@ def _chunks(chunk_bytes: int, batch: pa.RecordBatch) -> dict:
     worth_sharing = np.diff(cuts) >= _LEAST_CHUNK_BYTES
     starts, ends = cuts[:-1][worth_sharing], cuts[1:][worth_sharing]
     row = np.searchsorted(texts.bounds, starts, "right") - 1
-    return frames.keys_at(batch, row) | {
+    return keys_at(batch, row) | {
         "start": starts - texts.bounds[row],
         "end": ends - texts.bounds[row],
         "digest": [xxhash.xxh3_128_digest(texts.data[a:b]) for a, b in zip(starts, ends)],

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from closebook.llm import linking
 from closebook.llm.e8 import LatticeHash
 from closebook.llm.frames import map_batches
+from closebook.llm.linking import read_tiles
 from closebook.operators.joins import group_join
 from closebook.runtime import materialize_as_table
 
@@ -137,7 +138,7 @@ def _cells(hashing: LatticeHash, min_cosine: float, batch: pa.RecordBatch) -> di
 
 
 def _count_in_tiles(min_cosine: float, batch: pa.RecordBatch) -> dict:
-    nodes, copies, tiles = linking.read_tiles(batch)
+    nodes, copies, tiles = read_tiles(batch)
     links = np.zeros(len(nodes), np.int64)
     for tile in tiles:
         linked = _close(min_cosine, tile.left, tile.right)

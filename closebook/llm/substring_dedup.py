@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from closebook.llm import frames
 from closebook.llm.automaton import SuffixAutomaton
-from closebook.llm.frames import KEY, KEY_SCHEMA, SPANS_TYPE
+from closebook.llm.frames import KEY, KEY_SCHEMA, SPANS_TYPE, keys_at
 from closebook.llm.texts import (
     Spans,
     Texts,
@@ -128,7 +128,7 @@ def _runs(width: int, batch: pa.RecordBatch) -> dict:
     row = np.searchsorted(words.bounds, first, "right") - 1
     start = first - words.bounds[row]
     places = {"start": start, "end": start + windows, "minimizer": minimizer}
-    return frames.keys_at(batch, row) | places
+    return keys_at(batch, row) | places
 
 
 def _passages(width: int, batch: pa.RecordBatch) -> dict:
@@ -141,7 +141,7 @@ def _passages(width: int, batch: pa.RecordBatch) -> dict:
     last = np.where(crowded[run], first, runs.ends[run] - 1) + width - 1
     window_hashes = rolling_hashes(texts.hashes(words.starts, words.ends), width).view(np.int64)
     row, minimizer = owners(runs.bounds)[run], notes.field("minimizer").to_numpy()[run]
-    return frames.keys_at(batch, row) | {
+    return keys_at(batch, row) | {
         "start": first - words.bounds[row],
         "route": np.where(crowded[run], window_hashes[first], minimizer),
         "is_source": notes.field("is_source").take(run),

@@ -23,8 +23,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.llm import frames, prefix_free
-from closebook.llm.frames import KEY, KEY_SCHEMA, SPANS_TYPE
+from closebook.llm import frames
+from closebook.llm.frames import KEY, KEY_SCHEMA, SPANS_TYPE, keys_at
+from closebook.llm.prefix_free import TRIGGER_BYTES, starts_new_prefix, suffix_order
 from closebook.llm.texts import (
     Spans,
     Texts,
@@ -122,13 +123,13 @@ def _spacing(width: int) -> int:
 def _phrases(width: int, batch: pa.RecordBatch) -> dict:
     """The phrases between two triggers that fit a window, less the short and so common ones."""
     texts = Texts.of(batch["text"])
-    found = triggers(texts, prefix_free.TRIGGER_BYTES, _spacing(width))
-    starts, ends = found[:-1], found[1:] + prefix_free.TRIGGER_BYTES
+    found = triggers(texts, TRIGGER_BYTES, _spacing(width))
+    starts, ends = found[:-1], found[1:] + TRIGGER_BYTES
     row, lengths = np.searchsorted(texts.bounds, starts, "right") - 1, ends - starts
     is_whole = ends <= texts.bounds[row + 1]
     counted = is_whole & (lengths >= 0.8 * _spacing(width)) & (lengths <= width)
     starts, ends, row = starts[counted], ends[counted], row[counted]
-    return frames.keys_at(batch, row) | {
+    return keys_at(batch, row) | {
         "start": starts - texts.bounds[row],
         "end": ends - texts.bounds[row],
         "digest": texts.hashes(starts, ends).view(np.int64),
@@ -148,7 +149,7 @@ def _segments(width: int, batch: pa.RecordBatch) -> dict:
     region = np.searchsorted(regions.bounds, first, "right") - 1
     first += starts[region] - regions.bounds[region]
     row = np.searchsorted(texts.bounds, first, "right") - 1
-    return frames.keys_at(batch, row) | {
+    return keys_at(batch, row) | {
         "start": first - texts.bounds[row],
         "end": first - texts.bounds[row] + windows,
         "bucket": bucket,
@@ -161,8 +162,8 @@ def _distinct_windows(width: int, batch: pa.RecordBatch) -> dict:
     segments = pa.RecordBatch.from_struct_array(batch["segments"].flatten())
     texts = Texts.of(segments["text"])
     segment_at = owners(texts.bounds)
-    ordered = prefix_free.suffix_order(texts, window_starts(texts.bounds, width), _spacing(width))
-    firsts = np.flatnonzero(prefix_free.starts_new_prefix(texts, ordered, width))
+    ordered = suffix_order(texts, window_starts(texts.bounds, width), _spacing(width))
+    firsts = np.flatnonzero(starts_new_prefix(texts, ordered, width))
     copies = np.add.reduceat(segments["copies"].to_numpy()[segment_at[ordered]], firsts)
     windows = ordered[firsts]
     in_part = segments["parts"].to_numpy()[segment_at[windows]] > 1
@@ -174,7 +175,7 @@ def _distinct_windows(width: int, batch: pa.RecordBatch) -> dict:
     digests = [xxhash.xxh3_128_digest(texts.data[at : at + width]) for at in windows[in_part]]
     row, runs = segment_at[starts], int(begins.sum())
     shift = segments["start"].to_numpy()[row] - texts.bounds[row]
-    return frames.keys_at(segments, row) | {
+    return keys_at(segments, row) | {
         "start": starts + shift,
         "end": ends + shift,
         "copies": np.concatenate([np.ones(runs, np.int64), copies[in_part]]),
