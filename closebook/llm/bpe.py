@@ -23,7 +23,7 @@ from closebook.llm.frames import KEY, KEY_SCHEMA, keys_at
 from closebook.llm.texts import Texts, changes, listed_spans, triggers
 from closebook.llm.tokenizer import TEXT_BYTES_PER_BATCH, Codec, TokenIds, shared_codec, word_cuts
 from closebook.operators.joins import group_join
-from closebook.runtime import materialize_as_table
+from closebook.runtime import frees_tables, materialize_as_table
 
 CHUNK_BYTES = 1_024
 
@@ -33,6 +33,7 @@ _WORD_SEARCH_BYTES = 16
 _CHUNKS = f"{KEY_SCHEMA}, start int, end int, digest binary"
 
 
+@frees_tables
 def encode_documents(
     docs: DataFrame, tokenizer_path: str, decode: bool = False, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.operators.joins import group_join
-from closebook.runtime import materialize_as_table
+from closebook.runtime import frees_tables, materialize_as_table
 
 LINKS = "node long, component long"
 LINKS_PER_TASK = 1_000_000
@@ -33,6 +33,7 @@ def stars(nodes: np.ndarray, others: np.ndarray) -> dict[str, np.ndarray]:
     return {"node": names[is_child], "component": names[parent[is_child]]}
 
 
+@frees_tables
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each linked ``node`` with the least node of its ``component``; that one has no row."""
     links = materialize_as_table(links)

@@ -19,11 +19,12 @@ from closebook.llm.e8 import LatticeHash
 from closebook.llm.frames import map_batches
 from closebook.llm.linking import read_tiles
 from closebook.operators.joins import group_join
-from closebook.runtime import materialize_as_table
+from closebook.runtime import frees_tables, materialize_as_table
 
 _ROUNDING_MARGIN = 1e-9
 
 
+@frees_tables
 def mark_near_vectors(
     vectors: DataFrame,
     min_cosine: float,

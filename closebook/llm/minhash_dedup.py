@@ -23,7 +23,7 @@ from closebook.llm import frames, linking
 from closebook.llm.frames import KEY, KEY_SCHEMA
 from closebook.llm.texts import Texts, bounds_of, changes, owners, rolling_hashes, scramble
 from closebook.operators.joins import group_join
-from closebook.runtime import materialize_as_table
+from closebook.runtime import frees_tables, materialize_as_table
 
 _SIGNED = f"{KEY_SCHEMA}, doc_id long, n_shingles long, digest binary, halves array<long>"
 _SHINGLES_PER_PRODUCT = 2_048
@@ -81,6 +81,7 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     return frames.one_row_per_key(docs, staying)
 
 
+@frees_tables
 def _least_linked(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
     """Each signed row with the key and id of the ``least`` row in its component."""
     texts = frames.keyed_texts(docs, "doc_id")

@@ -37,7 +37,7 @@ from closebook.llm.texts import (
     span_lists,
 )
 from closebook.operators.joins import group_join, lookup_join
-from closebook.runtime import materialize_as_table
+from closebook.runtime import frees_tables, materialize_as_table
 
 SHARD_BYTES = 256 << 10
 BROADCAST_BYTES = 16 << 20
@@ -50,6 +50,7 @@ _SPANS = f"{KEY_SCHEMA}, start int, end int"
 _RESULT = f"n_words long, n_removed long, removed_spans {SPANS_TYPE}, kept_text binary"
 
 
+@frees_tables
 def remove_repeated_passages(
     docs: DataFrame,
     min_words: int,
@@ -75,6 +76,7 @@ def remove_repeated_passages(
     return result.withColumn("kept_text", F.col("kept_text").cast("string"))
 
 
+@frees_tables
 def _shared_passages(docs: DataFrame, width: int, shard_bytes: int) -> DataFrame:
     """The passages whose minimizer a later document has (sources) or an earlier one (suspects)."""
     texts = frames.keyed_texts(docs)

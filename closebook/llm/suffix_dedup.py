@@ -40,7 +40,7 @@ from closebook.llm.texts import (
     window_starts,
 )
 from closebook.operators.joins import group_join
-from closebook.runtime import materialize_as_table
+from closebook.runtime import frees_tables, materialize_as_table
 
 BUCKET_BYTES = 1 << 20
 
@@ -52,6 +52,7 @@ _PLACE_SCHEMA = f"{KEY_SCHEMA}, start int, end int"
 _RESULT = f"n_bytes long, removed_spans {SPANS_TYPE}, kept_bytes binary"
 
 
+@frees_tables
 def remove_repeated_bytes(
     docs: DataFrame, min_bytes: int, bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
@@ -73,6 +74,7 @@ def remove_repeated_bytes(
     return frames.apply_notes(docs, notes, cut)
 
 
+@frees_tables
 def _open_segments(docs: DataFrame, width: int) -> DataFrame:
     """Runs of open windows, from ``start`` to ``end``, with their ``bucket`` and ``text``."""
     texts = frames.keyed_texts(docs)
@@ -82,6 +84,7 @@ def _open_segments(docs: DataFrame, width: int) -> DataFrame:
     return materialize_as_table(frames.map_batches(noted, partial(_segments, width), schema))
 
 
+@frees_tables
 def _lone_windows(segments: DataFrame, width: int, bucket_bytes: int) -> DataFrame:
     distinct = materialize_as_table(
         segments.groupBy("bucket", "text").agg(F.count("*").alias("copies"), *_any_place())
