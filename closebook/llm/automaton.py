@@ -12,7 +12,7 @@ class SuffixAutomaton:
         moves, links, lengths, first_docs = [{}], [-1], [0], [-math.inf]
 
         def exact_target(state: int, word: Hashable) -> int:
-            """Where ``word`` leads from ``state``, split off from any longer runs that end there."""
+            """Where ``word`` leads from ``state``, split off from longer runs that end there."""
             target = moves[state][word]
             if lengths[target] == lengths[state] + 1:
                 return target

@@ -85,7 +85,9 @@ def chunk_cuts(texts: Texts, safe_cuts: np.ndarray, chunk_bytes: int) -> np.ndar
     return cuts[changes(cuts)]
 
 
-def agreeing_cuts(codec: Codec, texts: Texts, safe_cuts: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+def agreeing_cuts(
+    codec: Codec, texts: Texts, safe_cuts: np.ndarray, cuts: np.ndarray
+) -> np.ndarray:
     """Drop cuts until the text around each one encodes the same in one piece as in two.
 
     That text reaches to the nearest safe cut or chunk end on each side. At a safe cut it is empty.
@@ -118,8 +120,9 @@ def _shared_chunk_ids(docs: DataFrame, codec: Callable[[], Codec], chunk_bytes:
         F.min(F.struct(*KEY, "start", "end")).alias("first"), F.count("*").alias("uses")
     )
     originals = counted.where(F.col("uses") > 1).select("first.*", "digest", "uses")
-    noted, schema = frames.texts_with_notes(docs, originals, "inner"), "digest binary, uses long, ids binary"
-    encoded = frames.map_batches(noted, partial(_encode_shared, codec), schema, TEXT_BYTES_PER_BATCH)
+    noted = frames.texts_with_notes(docs, originals, "inner")
+    encode, schema = partial(_encode_shared, codec), "digest binary, uses long, ids binary"
+    encoded = frames.map_batches(noted, encode, schema, TEXT_BYTES_PER_BATCH)
     reused = group_join(chunks, materialize_as_table(encoded), "digest", "uses", spread_by="doc")
     return reused.select(*KEY, "start", "end", "ids")
 

@@ -126,8 +126,9 @@ def _trie_task(
 
     rows, held = [], 0
     for text, ((is_null, rank), size), is_settled in step(entries()):
-        content = {"text_sha256": hashlib.sha256(text).hexdigest()} if is_settled else {"text": text}
-        rows.append({**content, "keep_id": None if is_null else sign * rank, "group_size": size})
+        row = {"keep_id": None if is_null else sign * rank, "group_size": size}
+        row |= {"text_sha256": hashlib.sha256(text).hexdigest()} if is_settled else {"text": text}
+        rows.append(row)
         held += len(text) + _ROW_BYTES
         if held > PORTION_BYTES:
             yield pa.RecordBatch.from_pylist(rows, layout)

@@ -90,8 +90,8 @@ class _Scorer:
     def identify(self, batch: pa.RecordBatch) -> dict:
         words, row = _words(Texts.of(batch["text"]))
         table, places = self._memo.look_up(words)
-        scores, places = table.flatten().to_numpy().reshape(-1, len(self._languages)), places.to_numpy()
-        sums = [np.bincount(row, column[places], len(batch)) for column in scores.T]
+        scores = table.flatten().to_numpy().reshape(-1, len(self._languages))
+        sums = [np.bincount(row, column[places.to_numpy()], len(batch)) for column in scores.T]
         joint = np.column_stack(sums) + self._log_priors
         posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
         known = batch["has_letter"].to_numpy(zero_copy_only=False)

@@ -72,8 +72,8 @@ def verified_components(
     )
     followers = closest.join(items.select("node", "payload", "bytes"), "node")
     leaders = closest.groupBy("unit").count().join(items, F.col("unit") == F.col("node"))
-    leaders = materialize_as_table(leaders.select("unit", "count", F.col("payload").alias("leading")))
-    pairs = group_join(followers, leaders, "unit", "count", spread_by="node")
+    leaders = leaders.select("unit", "count", F.col("payload").alias("leading"))
+    pairs = group_join(followers, materialize_as_table(leaders), "unit", "count", spread_by="node")
     labels = connected_components(map_batches(pairs, partial(_link_pairs, matcher), LINKS))
 
     remaining = tiles(_open_units(members, items, labels, block_bytes), items, block_bytes)
@@ -83,7 +83,8 @@ def verified_components(
 
 def with_components(nodes: DataFrame, labels: DataFrame) -> DataFrame:
     """Give each ``node`` its ``component``, which is the node itself if it has no label."""
-    return nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = nodes.join(labels, "node", "left")
+    return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
 def _open_units(

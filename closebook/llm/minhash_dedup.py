@@ -69,9 +69,8 @@ def mark_near_copies(
     texts. No other column is read.
     """
     found = _least_linked(docs, similarity, block_bytes)
-    component_id = F.col("least.doc_id")
-    kept = F.equal_null("doc_id", component_id)
-    return found.select("doc_id", "n_shingles", component_id.alias("component_id"), kept.alias("kept"))
+    marked = found.select("doc_id", "n_shingles", F.col("least.doc_id").alias("component_id"))
+    return marked.withColumn("kept", F.equal_null("doc_id", "component_id"))
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -101,7 +100,9 @@ def _least_linked(docs: DataFrame, similarity: Similarity, block_bytes: int) ->
     labels = linking.verified_components(members, sets, matcher, block_bytes)
 
     nodes = linking.with_components(nodes.drop("halves"), labels)
-    least = nodes.groupBy("component").agg(F.min("first").alias("least"), F.count("*").alias("nodes"))
+    least = nodes.groupBy("component").agg(
+        F.min("first").alias("least"), F.count("*").alias("nodes")
+    )
     nodes = group_join(nodes, materialize_as_table(least), "component", "nodes", spread_by="node")
     nodes = materialize_as_table(nodes.select("digest", "rows", "least"))
     found = group_join(signed.drop("halves"), nodes, "digest", "rows", spread_by="doc")
@@ -159,7 +160,7 @@ def _sign(similarity: Similarity, batch: pa.RecordBatch) -> dict:
     sizes = np.array([len(one) for one in sets])
     shingles, starts = np.concatenate(sets).astype(np.uint32), bounds_of(sizes)[:-1][sizes > 0]
     shape = similarity.collections, similarity.hashes_per_collection
-    multipliers = np.random.default_rng(similarity.seed).integers(2**32, size=shape, dtype=np.uint32)
+    multipliers = np.random.default_rng(similarity.seed).integers(0, 2**32, shape, np.uint32)
 
     halves = np.zeros((len(starts), len(multipliers)), np.uint64)
     for number, collection in enumerate(multipliers | 1):

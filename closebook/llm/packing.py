@@ -21,6 +21,7 @@ from closebook.runtime import materialize_as_table
 PIECES_PER_LANE = 25_000
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
+_PLACES = "piece long, sequence_id long, offset long"
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
@@ -75,14 +76,14 @@ def pack_pieces(
     sizes = pieces.select(F.col(row).alias("piece"), "doc_id", "start", "length")
     ranked = number_rows(sizes, [], [F.desc("length"), "doc_id", "start", "piece"], "rank")
     dealt = ranked.select("piece", "length", "rank", (F.col("rank") % lanes).alias("lane"))
-    plan = dealt.groupBy("lane").applyInArrow(fill_lane, "piece long, sequence_id long, offset long")
+    plan = dealt.groupBy("lane").applyInArrow(fill_lane, _PLACES)
     place = spare_name(pieces)
     plan = plan.select(F.col("piece").alias(row), F.struct("sequence_id", "offset").alias(place))
     return with_fields(pieces.join(plan, row), F.col(place)).drop(row, place)
 
 
 def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
-    """One row per sequence: its ``ids`` padded to ``capacity``, and the ``lengths`` of its pieces."""
+    """One row per sequence: its ``ids`` padded to ``capacity``, and its pieces' ``lengths``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     ids = F.aggregate(pieces["ids"], F.lit(b""), lambda front, back: F.concat(front, back))
     padded = F.rpad(ids, 4 * capacity, F.lit(pad_id.to_bytes(4, "little")))

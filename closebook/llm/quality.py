@@ -66,7 +66,8 @@ def fit_quality_model(docs: DataFrame, max_training_docs: int = MAX_TRAINING_DOC
     share = max_training_docs / max(docs.count(), max_training_docs)
     is_drawn = F.pmod("variant", F.lit(1 << 40)) < share * (1 << 40)
     texts = frames.keyed_texts(docs).select("variant", "text", is_drawn.alias("is_drawn"))
-    voted = materialize_as_table(frames.map_batches(texts, _vote, _VOTED).dropDuplicates(["variant"]))
+    voted = frames.map_batches(texts, _vote, _VOTED)
+    voted = materialize_as_table(voted.dropDuplicates(["variant"]))
 
     # There are at most three to the power of the number of labellers.
     patterns = voted.groupBy("votes").agg(F.count("*"), F.count_if(is_drawn)).toArrow()
@@ -113,7 +114,8 @@ def _verdict(
         (row, features), words = profile.features(), profile.word_counts
         total = np.bincount(row, weights.value[features].sum(axis=1), len(batch))
         quality = _logistic(weights.value[-1] + total / (words + _DAMPING_WORDS)) * (words > 0)
-        is_toxic = profile.count_of(insults) >= np.maximum(_LEAST_INSULTS, words / _WORDS_PER_INSULT)
+        too_many = np.maximum(_LEAST_INSULTS, words / _WORDS_PER_INSULT)
+        is_toxic = profile.count_of(insults) >= too_many
         return {
             "quality_score": quality,
             "is_low_quality": quality < threshold,
@@ -184,7 +186,8 @@ def _learn(labels: LabelModel, sample: pa.Table) -> pa.Table:
     # This step size is the inverse of a bound on the loss's curvature.
     step = 4 * len(targets) / max(np.bincount(column, shares).max(initial=0) * 3, 1)
     for number in range(_STEPS):
-        errors = _logistic(intercept + np.bincount(row, ahead[column] * shares, len(targets))) - targets
+        margins = intercept + np.bincount(row, ahead[column] * shares, len(targets))
+        errors = _logistic(margins) - targets
         slope = np.bincount(column, errors[row] * shares, len(used)) / len(targets) + _RIDGE * ahead
         weights, earlier = ahead - step * slope, weights
         ahead = weights + number / (number + 3) * (weights - earlier)

@@ -106,7 +106,8 @@ def packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that share 85 percent of their three-word shingles."""
-    return mark_near_copies(read_documents(spark, data_dir), Similarity(shingle_words=3, percent=85))
+    similarity = Similarity(shingle_words=3, percent=85)
+    return mark_near_copies(read_documents(spark, data_dir), similarity)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,5 +90,7 @@ class Lattice:
         return sums
 
 
-def _advance(sums: np.ndarray, sources: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> None:
+def _advance(
+    sums: np.ndarray, sources: np.ndarray, targets: np.ndarray, weights: np.ndarray
+) -> None:
     sums[targets] = np.logaddexp(sums[targets], sums[sources] + weights)

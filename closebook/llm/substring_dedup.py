@@ -45,7 +45,9 @@ BROADCAST_BYTES = 16 << 20
 _STREAMED_PER_SHARD = 4
 _LONGEST_RUN = 1_024
 _RUNS = f"{KEY_SCHEMA}, start int, end int, minimizer long"
-_PASSAGES = f"{KEY_SCHEMA}, start int, route long, is_source boolean, is_suspect boolean, text binary"
+_PASSAGES = (
+    f"{KEY_SCHEMA}, start int, route long, is_source boolean, is_suspect boolean, text binary"
+)
 _SPANS = f"{KEY_SCHEMA}, start int, end int"
 _RESULT = f"n_words long, n_removed long, removed_spans {SPANS_TYPE}, kept_text binary"
 
@@ -171,9 +173,10 @@ def _cut_words(batch: pa.RecordBatch) -> dict:
     spans = merged(listed_spans(batch["notes"], words.bounds))
     next_word = np.append(words.starts, len(texts.data))[spans.ends]
     ends = np.minimum(next_word, texts.bounds[owners(spans.bounds) + 1])
+    kept = texts.without(Spans(words.starts[spans.starts], ends, spans.bounds))
     return {
         "n_words": np.diff(words.bounds),
         "n_removed": np.diff(bounds_of(spans.ends - spans.starts)[spans.bounds]),
         "removed_spans": span_lists(spans, words.bounds),
-        "kept_text": texts.without(Spans(words.starts[spans.starts], ends, spans.bounds)).to_arrow(),
+        "kept_text": kept.to_arrow(),
     }

@@ -77,7 +77,7 @@ def components(count, links):
 
 
 def overlapping_rows():
-    """Texts that quote each other at random, a third of which hold one passage, and periodic ones."""
+    """Texts that quote each other, a third of which hold one passage, and periodic ones."""
     chance, texts, passage = random.Random(1), [prose("origin", 600)], prose("passage", 100)
     for number in range(90):
         source = chance.choice(texts)

@@ -45,10 +45,13 @@ def test_odd_rows_and_other_scripts(spark):
     def unspaced(seed):
         return prose(seed, 80, list("東京大阪山川日本語")).replace(" ", "").replace(".", "")
 
-    labelled = [(prose(i, 50), "latin") for i in range(9)] + [(unspaced(i), "han") for i in range(9)]
+    labelled = [(prose(i, 50), "latin") for i in range(9)]
+    labelled += [(unspaced(i), "han") for i in range(9)]
     labelled += [(None, "void"), ("12 34", "digits"), (prose("unlabelled", 50), None)]
     vocabulary = queries.tokenizer_file(queries.LANGUAGE_VOCABULARY)
-    model = fit_language_model(spark.createDataFrame(labelled, "text string, lang string"), vocabulary)
+    model = fit_language_model(
+        spark.createDataFrame(labelled, "text string, lang string"), vocabulary
+    )
     assert model.languages == ["han", "latin"]
 
     docs = documents(spark, [*odd_rows(), (1, unspaced("new")), (2, "42 … 🙂 !")])

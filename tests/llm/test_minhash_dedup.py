@@ -58,7 +58,9 @@ def test_a_long_chain_and_a_large_star_close_across_tasks(spark):
     links = [*zip(names, names[1:]), *((500, 100 + i) for i in range(60)), (7, 7), (900, 900)]
     table = spark.createDataFrame(links, "node long, component long").repartition(4)
     labels = dict(connected_components(table, links_per_task=30).collect())
-    assert labels == {**dict.fromkeys(range(1, 60), 0), **dict.fromkeys([*range(101, 160), 500], 100)}
+    assert labels == {
+        **dict.fromkeys(range(1, 60), 0), **dict.fromkeys([*range(101, 160), 500], 100)
+    }
 
 
 def test_no_documents(spark):

@@ -31,7 +31,9 @@ def test_odd_rows_junk_and_abuse(spark):
     junk = [prose(i, 60).upper().replace(" ", "!!! ") for i in range(8)]
     junk += [f"buy{i} " * 90 for i in range(8)]
     abuse = prose("rude", 50) + " You stupid, worthless idiot."
-    rows = [*odd_rows(), *((i, prose(i, 80)) for i in range(60)), *enumerate(junk, 100), (200, abuse)]
+    rows = [
+        *odd_rows(), *((i, prose(i, 80)) for i in range(60)), *enumerate(junk, 100), (200, abuse)
+    ]
     docs = documents(spark, rows)
     result = score_quality(docs, fit_quality_model(docs, max_training_docs=70)).collect()
     rejected = {row.doc_id for row in result if not row.kept}

@@ -25,7 +25,8 @@ def test_bytes_tokens_and_rows_are_balanced_across_lanes(spark):
     rows = [(i, prose(i, 3 + i % 50 + 900 * (i % 500 == 0))) for i in range(6_000)]
     shards = by_shard(assign_shards(documents(spark, rows), 8, groups_per_lane=1_000).collect())
     assert len(shards) == 8
-    for load, slack in [(lambda r: r.size, 1.01), (lambda r: len(r.text.split()), 1.03), (bool, 1.05)]:
+    loads = [lambda row: row.size, lambda row: len(row.text.split()), lambda row: 1]
+    for load, slack in zip(loads, [1.01, 1.03, 1.05]):
         totals = [sum(map(load, members)) for members in shards]
         assert max(totals) <= slack * min(totals)
 

@@ -42,7 +42,9 @@ def test_dictionary_and_parse_give_the_order_of_all_suffixes(strings, spacing):
 def test_the_same_bytes_go_as_by_brute_force(spark, width, bucket_bytes):
     rows = odd_rows() + overlapping_rows()
     result = remove_repeated_bytes(documents(spark, rows), width, bucket_bytes).collect()
-    found = [(r.doc_id, r.n_bytes, tuple(map(tuple, r.removed_spans)), r.kept_bytes) for r in result]
+    found = [
+        (r.doc_id, r.n_bytes, tuple(map(tuple, r.removed_spans)), r.kept_bytes) for r in result
+    ]
     assert Counter(found) == Counter(brute_force(rows, width))
 
 
