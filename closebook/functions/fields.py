@@ -119,3 +119,11 @@ def parse_date(text: Column) -> Column:
         for pattern, shape in _DATE_LAYOUTS.items()
     ]
     return F.coalesce(*readings)
+
+
+READERS = {
+    "string": parse_text,
+    "date": parse_date,
+    "double": parse_number,
+    "bigint": parse_whole_number,
+}

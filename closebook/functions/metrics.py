@@ -14,8 +14,18 @@ def round_to_cents(value: Column) -> Column:
 
 
 def hundredths(value: Column) -> Column:
-    """A two-place number as an integer, so that sums and comparisons are exact in any order."""
-    return F.rint(value * 100).cast("bigint")
+    """A two-place number as a whole one. No sum overflows, and up to 2**53 all are exact."""
+    return F.rint(value * 100)
+
+
+def wide_hundredths(value: Column) -> Column:
+    """``hundredths`` as a decimal, for running totals, which one absurd value must not blur.
+
+    Null from 28 digits on. Going through 64 bits where possible is several times faster.
+    """
+    whole, wide = hundredths(value), "decimal(28,0)"
+    ordinary = F.when(F.abs(whole) < 2.0**63, whole.cast("bigint").cast(wide))
+    return ordinary.otherwise(whole.try_cast(wide))
 
 
 def nonzero(column: str) -> Column:
@@ -45,7 +55,7 @@ def bar_metrics() -> dict[str, Column]:
 
 def sum_money(column: str) -> Column:
     """Aggregate: the sum of two-place amounts, taken in cents so that no error builds up."""
-    return F.sum(F.rint(F.col(column) * 100)) / 100
+    return F.sum(hundredths(F.col(column))) / 100
 
 
 def percentage(part: Column, whole: Column) -> Column:

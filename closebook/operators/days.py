@@ -13,6 +13,6 @@ def in_day_order(day: str) -> WindowSpec:
     return Window.orderBy(day)
 
 
-def join_per_day(rows: DataFrame, per_day: DataFrame, day: str) -> DataFrame:
+def join_per_day(rows: DataFrame, per_day: DataFrame, day: str, how: str = "inner") -> DataFrame:
     """Add a per-day frame's columns to the rows of its days, without shuffling those."""
-    return rows.join(F.broadcast(per_day), day)
+    return rows.join(F.broadcast(per_day), day, how)

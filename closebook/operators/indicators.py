@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from closebook.functions.metrics import hundredths
+from closebook.functions.metrics import wide_hundredths
 from closebook.operators.recurrence import Recurrence, solve
 
 
@@ -68,12 +68,14 @@ def by_date() -> WindowSpec:
 def in_sequence(bars: DataFrame) -> DataFrame:
     """Add ``bar_no``, ``lag_date``, ``lag_close``, and the running totals behind moving sums."""
     so_far = by_date().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    close = wide_hundredths(F.col("close_price"))
     return bars.withColumns(
         {
             "bar_no": F.row_number().over(by_date()),
             "lag_date": F.lag("trade_date").over(by_date()),
             "lag_close": F.lag("close_price").over(by_date()),
-            "close_total": F.sum(hundredths(F.col("close_price"))).over(so_far),
+            "close_total": F.sum(F.zeroifnull(close)).over(so_far),
+            "close_count": F.count(close).over(so_far),
             "volume_total": F.sum(F.zeroifnull("volume").cast("decimal(20,0)")).over(so_far),
             "volume_count": F.count("volume").over(so_far),
         }
@@ -91,21 +93,28 @@ def _moving_sum(total: str, period: int, bars_ago: int = 0) -> Column:
     return from_bar(period + bars_ago, end - F.lag(total, period + bars_ago, 0).over(by_date()))
 
 
+def _complete_sum(name: str, period: int, bars_ago: int = 0) -> Column:
+    is_complete = _moving_sum(f"{name}_count", period, bars_ago) == period
+    return F.when(is_complete, _moving_sum(f"{name}_total", period, bars_ago))
+
+
 def sma(period: int) -> Column:
-    """The mean of the last ``period`` closes, for bars from ``in_sequence``."""
-    return _moving_sum("close_total", period) / (100 * period)
+    """The mean of the last ``period`` closes, for bars from ``in_sequence``.
+
+    It is null while one of them is too large to be summed exactly, from 1e26 on.
+    """
+    return _complete_sum("close", period).cast("double") / (100 * period)
 
 
 def sma_exceeds(fast: int, slow: int, bars_ago: int = 0) -> Column:
     """Whether one moving average lies strictly above another, compared in whole numbers."""
-    fast_sum, slow_sum = (_moving_sum("close_total", period, bars_ago) for period in (fast, slow))
+    fast_sum, slow_sum = (_complete_sum("close", period, bars_ago) for period in (fast, slow))
     return fast_sum * slow > slow_sum * fast
 
 
 def volume_sum(period: int) -> Column:
     """The exact sum of the last ``period`` volumes; null if any of them is."""
-    is_complete = _moving_sum("volume_count", period) == period
-    return F.when(is_complete, _moving_sum("volume_total", period))
+    return _complete_sum("volume", period)
 
 
 def with_volume_ratio(sequenced: DataFrame, period: int = STANDARD_PERIODS.volume) -> DataFrame:

@@ -19,12 +19,17 @@ def by_volume(*ties: str) -> list[Column]:
 
 
 def number_rows(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    name: str,
+    index_name: str | None = None,
 ) -> DataFrame:
     """Number each group's rows from 1. End ``order`` with a unique key, so ties can be split.
 
     Finding the ranges reads ``rows`` a second time, so materialize them first if they are costly.
-    The result is materialized, and its partitions are in order.
+    The result is materialized, and its partitions are in order. A column ``index_name`` counts a
+    group's rows within each partition, from 0.
     """
     in_order = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
     slices = materialize(
@@ -35,8 +40,25 @@ def number_rows(
     runs = slices.groupBy("_slice", *group).agg(
         F.count("*").alias("_rows"), F.min("_place").alias("_first")
     )
-    number = F.col("_before") + F.col("_place") - F.col("_first") + 1
-    return _with_offsets(slices, runs, group).select(*rows.columns, number.alias(name))
+    index = F.col("_place") - F.col("_first")
+    numbers = [(F.col("_before") + index + 1).alias(name)]
+    if index_name:
+        numbers.append(index.alias(index_name))
+    return _with_offsets(slices, runs, group).select(*rows.columns, *numbers)
+
+
+def laid_end_to_end(
+    parts: DataFrame, group: Sequence[str], order: Sequence[str], size: str
+) -> DataFrame:
+    """Add ``before``: the total ``size`` of all earlier groups, and of the group's earlier parts.
+
+    Only the groups, which must be few and not null, are ordered in one task.
+    """
+    totals = parts.groupBy(*group).agg(F.sum(size).alias(size))
+    earlier_groups = F.sum(size).over(Window.orderBy(*group)) - F.col(size)
+    earlier_parts = F.sum(size).over(Window.partitionBy(*group).orderBy(*order)) - F.col(size)
+    placed = parts.join(totals.select(*group, earlier_groups.alias("before")), list(group))
+    return placed.withColumn("before", F.col("before") + earlier_parts)
 
 
 def value_ranks(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:

@@ -148,20 +148,30 @@ def _compounded(daily_return: str) -> Column:
 def returns_after_costs(picks: DataFrame, cost_pct: float = TRADING_COST_PCT) -> DataFrame:
     """The daily picks' returns before and after the cost of changing the basket.
 
-    ``turnover_pct`` is the share of a day's decided picks that the previous such day did not hold.
-    Each of those is charged ``cost_pct`` of its stake, for buying it and later selling it.
+    A day's picks are held in equal weights, whether or not their returns are known yet.
+    ``turnover_pct`` is the sum of all increases of weight, each of which is charged ``cost_pct``
+    for buying and later selling. A day without any known return has only that cost.
     """
-    decided = materialize(_decided(picks))
-    days = decided.select("score_date").distinct()
-    days = days.withColumn("day_before", F.lag("score_date").over(in_day_order("score_date")))
+    picks, in_order = materialize(picks), in_day_order("score_date")
+    days = picks.select("score_date").distinct()
+    days = days.withColumn("day_before", F.lag("score_date").over(in_order))
     last_held = F.lag("score_date").over(Window.partitionBy("stock").orderBy("score_date"))
-    held = join_per_day(decided, days, "score_date").withColumn("last_held", last_held)
-    bought = F.count("*") - F.count_if(F.col("last_held") == F.col("day_before"))
+    held = join_per_day(picks, days, "score_date").withColumn("last_held", last_held)
     daily = held.groupBy("score_date").agg(
         F.count("*").alias("pick_count"),
-        percentage(bought, F.count("*")).alias("turnover_pct"),
+        F.count_if(F.col("last_held") == F.col("day_before")).alias("held_on"),
         _mean_return().alias("return_pct"),
-        (_mean_return() - cost_pct * bought / F.count("*")).alias("net_return_pct"),
+    )
+    # A stock that stays needs no buying up to the smaller of its old and new weight.
+    larger_basket = F.greatest("pick_count", F.lag("pick_count").over(in_order))
+    turnover = 100 - percentage(F.col("held_on"), larger_basket)
+    net = F.zeroifnull("return_pct") - cost_pct * turnover / 100
+    daily = daily.select(
+        "score_date",
+        "pick_count",
+        turnover.alias("turnover_pct"),
+        "return_pct",
+        net.alias("net_return_pct"),
     )
     return daily.withColumns(
         {f"cum_{name}": _compounded(name) for name in ("return_pct", "net_return_pct")}

@@ -118,15 +118,20 @@ BACKTEST_AFTER_COSTS = f"""
 WITH {SETTLED},
 days AS (
     SELECT score_date, count(*) AS pick_count, avg(actual_return) AS return_pct,
-           list(stock) AS basket, lag(list(stock), 1, []) OVER (ORDER BY score_date) AS last_basket
-    FROM decided GROUP BY score_date
+           row_number() OVER (ORDER BY score_date) AS day_no
+    FROM picks GROUP BY score_date
+),
+weights AS (SELECT day_no, stock, 1 / pick_count AS weight FROM picks JOIN days USING (score_date)),
+bought AS (
+    SELECT now.day_no, 100 * sum(greatest(now.weight - coalesce(old.weight, 0), 0)) AS turnover_pct
+    FROM weights now LEFT JOIN weights old ON old.day_no = now.day_no - 1 AND old.stock = now.stock
+    GROUP BY now.day_no
 )
-SELECT score_date, pick_count,
-       100 * (pick_count - len(list_intersect(basket, last_basket))) / pick_count AS turnover_pct,
-       return_pct, return_pct - 0.2 * turnover_pct / 100 AS net_return_pct,
+SELECT score_date, pick_count, turnover_pct,
+       return_pct, coalesce(return_pct, 0) - 0.2 * turnover_pct / 100 AS net_return_pct,
        100 * (product(1 + return_pct / 100) OVER so_far - 1) AS cum_return_pct,
        100 * (product(1 + net_return_pct / 100) OVER so_far - 1) AS cum_net_return_pct
-FROM days WINDOW so_far AS (ORDER BY score_date)
+FROM days JOIN bought USING (day_no) WINDOW so_far AS (ORDER BY score_date)
 """
 
 BACKTEST_SUMMARY = f"""

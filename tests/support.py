@@ -12,7 +12,6 @@ import pytest
 from pyspark.sql import DataFrame
 
 from closebook.queries.catalog import all_queries
-from closebook.schema import TABLE_SCHEMAS
 
 
 def sql_statements() -> dict[str, str]:
@@ -28,10 +27,9 @@ def sql_statements() -> dict[str, str]:
 def run_sql(data_dir: str, sql: str):
     """Run DuckDB SQL over the tables of a data folder and return an Arrow table."""
     with duckdb.connect() as connection:
-        for table in TABLE_SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS FROM '{files}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 

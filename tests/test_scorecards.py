@@ -42,3 +42,13 @@ def test_only_picks_that_are_new_to_the_basket_are_charged(spark):
     result = scorecards.returns_after_costs(spark.createDataFrame(rows, SCHEMA), cost_pct=1.0)
     expected = [(day(0), 100.0, 1.0), (day(3), 50.0, 1.5), (day(4), 50.0, 1.5)]
     assert_same_rows(result.select("score_date", "turnover_pct", "net_return_pct"), expected)
+
+
+def test_turnover_is_the_increase_of_weights_whether_or_not_returns_are_known(spark):
+    rows = [
+        (day(n), stock, 1.0, 1.0, None if (n, stock) == (1, "B") else 2.0)
+        for n, stocks in enumerate(["AB", "AB", "AB", "A"])
+        for stock in stocks
+    ]
+    result = scorecards.returns_after_costs(spark.createDataFrame(rows, SCHEMA))
+    assert [row.turnover_pct for row in result.orderBy("score_date").collect()] == [100, 0, 0, 50]
