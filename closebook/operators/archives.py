@@ -1,20 +1,23 @@
 """Landed ZIP archives: which are usable, and what lines they hold.
 
-Spark cannot open a ZIP, so Python unpacks the first member inside the tasks. It does nothing else:
-the text is split, typed and filtered by the same expressions as any other price file.
+Spark cannot open a ZIP, so Python unpacks the first member inside the tasks, once. It does nothing
+else: the text is split, typed and filtered by the same expressions as any other price file.
 """
 
 import io
 import lzma
+import re
 import struct
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
 from datetime import date
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from closebook.functions.dates import is_weekday
 from closebook.functions.fields import WHITE_SPACE
@@ -22,27 +25,34 @@ from closebook.functions.file_names import day_file_name
 from closebook.functions.headers import has_columns
 from closebook.functions.logic import first_label
 from closebook.functions.universe import FUND_KEYWORDS
-from closebook.operators.price_files import is_equity, is_well_formed, read_lines, with_layout
-from closebook.operators.ranking import by_volume, number_rows
-from closebook.runtime import materialize
+from closebook.operators.price_files import (
+    incomplete_files,
+    is_equity,
+    is_well_formed,
+    read_lines,
+    with_layout,
+)
+from closebook.operators.ranking import by_volume
+from closebook.runtime import materialize, materialize_as_table
 
 LIST_COLUMNS = ("symbol", "volume", "close_price")
 BLOCK_CHARACTERS = 1 << 20
 
 _SEGMENT = ["archive_date", "segment_id"]
-_CONTENTS = {
-    "member_count": pa.int32(),
-    "first_member": pa.string(),
-    "header_line": pa.string(),
-    "line_count": pa.int64(),
-}
-_BLOCKS = pa.schema(
+_FILLED_LINE = re.compile(f"[^{WHITE_SPACE}].*")
+# An archive gives a row with ``first_line`` and ``text`` for each block, and then one without.
+_UNPACKED = pa.schema(
     {
         "archive_id": pa.int64(),
         "archive_date": pa.date32(),
-        "header_line": pa.string(),
+        "segment_id": pa.int64(),
         "first_line": pa.int64(),
         "text": pa.string(),
+        "member_count": pa.int32(),
+        "first_member": pa.string(),
+        "header_line": pa.string(),
+        "line_count": pa.int64(),
+        "last_line": pa.int64(),
     }
 )
 # What the standard library raises for a cut, encrypted, garbled or wrongly encoded archive.
@@ -59,69 +69,57 @@ _DAMAGE = (
 )
 
 
-def _open_first_member(archive: zipfile.ZipFile) -> io.TextIOWrapper:
-    return io.TextIOWrapper(archive.open(archive.infolist()[0]), encoding="utf-8", newline="\n")
-
+class Unpacked(NamedTuple):
+    """One ``inspected`` row per archive, with its ``verdict``, and the ``blocks`` of their text."""
 
-def _read_header(member: io.TextIOWrapper) -> str:
-    return member.readline().removesuffix("\n").removesuffix("\r")
+    inspected: DataFrame
+    blocks: DataFrame
 
 
-def _describe(zip_bytes: bytes | None) -> dict:
-    """Read an archive's first member to its end; all values are absent if that fails."""
+def _read_archive(zip_bytes: bytes | None, with_text: bool) -> Iterator[dict]:
+    """The blocks of the first member, then its description, which is empty if reading failed."""
     try:
         with zipfile.ZipFile(io.BytesIO(zip_bytes or b"")) as archive:
-            names = archive.namelist()
-            if not names:
-                return {"member_count": 0}
-            with _open_first_member(archive) as member:
-                return {
-                    "member_count": len(names),
-                    "first_member": names[0],
-                    "header_line": _read_header(member),
-                    "line_count": sum(1 for line in member if line.strip(WHITE_SPACE)),
-                }
+            members = archive.infolist()
+            found = {"member_count": len(members)}
+            if members:
+                member = io.TextIOWrapper(archive.open(members[0]), encoding="utf-8", newline="\n")
+                header_line = member.readline().removesuffix("\n").removesuffix("\r")
+                found |= {"first_member": members[0].filename, "header_line": header_line}
+                last_line, line_count = 1, 0
+                while lines := member.readlines(BLOCK_CHARACTERS):
+                    text = "".join(lines).replace("\r\n", "\n")
+                    if with_text:
+                        yield {"first_line": last_line + 1, "text": text}
+                    last_line += len(lines)
+                    line_count += len(_FILLED_LINE.findall(text))
+                found |= {"line_count": line_count, "last_line": last_line}
     except _DAMAGE:
-        return {}
-
-
-def _describe_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        described = [_describe(content.as_py()) for content in batch["zip_bytes"]]
-        result = batch.drop_columns("zip_bytes")
-        for name, kind in _CONTENTS.items():
-            result = result.append_column(name, pa.array([d.get(name) for d in described], kind))
-        yield result
-
-
-def _text_blocks(zip_bytes: bytes) -> Iterator[dict]:
-    with zipfile.ZipFile(io.BytesIO(zip_bytes)) as archive, _open_first_member(archive) as member:
-        header_line, first_line = _read_header(member), 2
-        while lines := member.readlines(BLOCK_CHARACTERS):
-            text = "".join(lines).replace("\r\n", "\n")
-            yield {"header_line": header_line, "first_line": first_line, "text": text}
-            first_line += len(lines)
+        found = {}
+    yield found
 
 
 def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    blocks, size = [], 0
-    for archive in (row for batch in batches for row in batch.to_pylist()):
-        for block in _text_blocks(archive.pop("zip_bytes")):
-            blocks.append(archive | block)
-            size += len(block["text"])
-            if size >= BLOCK_CHARACTERS:
-                yield pa.RecordBatch.from_pylist(blocks, _BLOCKS)
-                blocks, size = [], 0
-    yield pa.RecordBatch.from_pylist(blocks, _BLOCKS)
-
-
-def inspect_archives(archives: DataFrame) -> DataFrame:
-    """One materialized row per archive, without its bytes, with what it holds and a ``verdict``."""
-    contents = archives.select("archive_id", *_SEGMENT, "zip_bytes").mapInArrow(
-        _describe_batches,
-        "archive_id bigint, archive_date date, segment_id bigint, member_count int, "
-        "first_member string, header_line string, line_count bigint",
-    )
+    rows, size = [], 0
+    for batch in batches:
+        for archive in batch.to_pylist():
+            for row in _read_archive(archive.pop("zip_bytes"), archive.pop("with_text")):
+                rows.append(archive | row)
+                size += len(row.get("text", ""))
+                if size >= BLOCK_CHARACTERS:
+                    yield pa.RecordBatch.from_pylist(rows, _UNPACKED)
+                    rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, _UNPACKED)
+        rows, size = [], 0
+
+
+def unpack_archives(archives: DataFrame, with_text: Column | bool = True) -> Unpacked:
+    """Inspect all archives, and keep the text of those for which ``with_text`` holds."""
+    wanted = F.lit(with_text).alias("with_text")
+    packed = archives.select("archive_id", *_SEGMENT, "zip_bytes", wanted)
+    rows = materialize_as_table(packed.mapInArrow(_unpack_batches, from_arrow_schema(_UNPACKED)))
+    is_block = F.col("first_line").isNotNull()
+    contents = rows.where(~is_block).drop("first_line", "text")
     verdict = first_label(
         {
             "unreadable": F.col("member_count").isNull(),
@@ -130,7 +128,9 @@ def inspect_archives(archives: DataFrame) -> DataFrame:
         },
         "usable",
     )
-    return materialize(with_layout(contents).select(*contents.columns, verdict.alias("verdict")))
+    inspected = with_layout(contents).select(*contents.columns, verdict.alias("verdict"))
+    blocks = rows.where(is_block).select("archive_id", "archive_date", "first_line", "text")
+    return Unpacked(materialize(inspected), blocks)
 
 
 def usable_archives(inspected: DataFrame) -> DataFrame:
@@ -145,16 +145,24 @@ def unusable_archives(inspected: DataFrame) -> DataFrame:
 
 
 def current_archives(inspected: DataFrame) -> DataFrame:
-    """Per day and segment, the id and header of the usable archive that was fetched last."""
+    """Per day and segment, the id, header and length of the usable archive fetched last."""
     return usable_archives(inspected).groupBy(_SEGMENT).agg(
         F.max("archive_id").alias("archive_id"),
         F.max_by("header_line", "archive_id").alias("header_line"),
+        F.max_by("last_line", "archive_id").alias("last_line"),
     )
 
 
+def faulty_archives(inspected: DataFrame) -> DataFrame:
+    """The unusable archives, and the current ones whose header is too short for a clean bar."""
+    verdict = F.concat(F.lit("incomplete_header: "), F.array_join("missing_columns", ", "))
+    incomplete = incomplete_files(current_archives(inspected)).withColumn("verdict", verdict)
+    return unusable_archives(inspected.unionByName(incomplete, allowMissingColumns=True))
+
+
 def audit_archives(archives: DataFrame) -> DataFrame:
     """Classify every download, so that a failed fetch is not taken for a market holiday."""
-    inspected = inspect_archives(archives)
+    inspected = unpack_archives(archives, with_text=False).inspected
     current = current_archives(inspected).select("archive_id", F.lit(True).alias("is_current"))
     return inspected.join(current, "archive_id", "left").select(
         "archive_id",
@@ -167,19 +175,15 @@ def audit_archives(archives: DataFrame) -> DataFrame:
     )
 
 
-def archive_rows(archives: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Read the lines of the usable archives whose ``archive_id`` is in ``chosen``.
+def archive_rows(blocks: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Read the lines of the usable archives whose id and header are in ``chosen``.
 
     Besides what ``read_lines`` gives, rows have their archive's id and date, the day's
-    ``file_name``, and ``line_id``, their line number in the member. Members are cut into blocks and
-    shuffled, so that an outsize one is parsed by many tasks.
+    ``file_name``, and ``line_id``, their line number in the member. The blocks are shuffled, so
+    that an outsize member is parsed by many tasks.
     """
-    wanted = archives.join(chosen, "archive_id", "left_semi")
-    blocks = wanted.select("archive_id", "archive_date", "zip_bytes").mapInArrow(
-        _unpack_batches,
-        "archive_id bigint, archive_date date, header_line string, first_line bigint, text string",
-    )
-    spread = with_layout(blocks.repartition("archive_id", "first_line"))
+    headed = blocks.join(chosen.select("archive_id", "header_line"), "archive_id")
+    spread = with_layout(headed.repartition("archive_id", "first_line"))
     lines = spread.select("*", F.posexplode(F.split("text", "\n"))).select(
         "archive_id",
         "archive_date",
@@ -192,26 +196,30 @@ def archive_rows(archives: DataFrame, chosen: DataFrame) -> DataFrame:
     return read_lines(lines)
 
 
-def in_list_order(rows: DataFrame) -> DataFrame:
-    """Add ``line_no``: each archive line's place in its day, highest volume first."""
-    order = by_volume("symbol", "close_price", "archive_id", "line_id")
-    return number_rows(rows, ["archive_date"], order, "line_no")
+def list_order() -> list[Column]:
+    """The order of a day's archive lines: highest volume first."""
+    return by_volume("symbol", "close_price", "archive_id", "line_id")
+
+
+def listed_equities(
+    blocks: DataFrame, chosen: DataFrame, keywords: Sequence[str] = FUND_KEYWORDS
+) -> DataFrame:
+    """What a price list needs of the ordinary equities in the ``chosen`` archives."""
+    kept = archive_rows(blocks, chosen).where(is_well_formed() & is_equity(keywords))
+    return kept.select("archive_date", "archive_id", "line_id", *LIST_COLUMNS)
 
 
 def newest_trading_day(
-    archives: DataFrame, inspected: DataFrame, keywords: Sequence[str] = FUND_KEYWORDS
+    archives: DataFrame, keywords: Sequence[str] = FUND_KEYWORDS
 ) -> tuple[date, DataFrame] | None:
     """The latest weekday whose current archives hold an ordinary equity, and those lines.
 
     Days are tried from the newest, so usually only one is unpacked.
     """
-    weekdays = usable_archives(inspected).where(is_weekday(F.col("archive_date")))
-    days = [day for (day,) in weekdays.select("archive_date").distinct().collect()]
-    for day in sorted(days, reverse=True):
-        of_day = F.col("archive_date") == day
-        rows = archive_rows(archives.where(of_day), current_archives(inspected.where(of_day)))
-        kept = rows.where(is_well_formed() & is_equity(keywords))
-        kept = materialize(kept.select("archive_date", "archive_id", "line_id", *LIST_COLUMNS))
+    weekdays = archives.where(is_weekday(F.col("archive_date"))).select("archive_date")
+    for (day,) in sorted(weekdays.distinct().collect(), reverse=True):
+        inspected, blocks = unpack_archives(archives.where(F.col("archive_date") == day))
+        kept = materialize(listed_equities(blocks, current_archives(inspected), keywords))
         if not kept.isEmpty():
             return day, kept
     return None

@@ -24,13 +24,6 @@ from closebook.operators.joins import lookup_join
 from closebook.operators.ranking import by_volume, top_per_group
 from closebook.schema import BAR_KEY, COLUMN_TYPES, METRIC_COLUMNS, NUMBER_COLUMNS, PRICE_COLUMNS
 
-_READERS = {
-    "string": fields.parse_text,
-    "date": fields.parse_date,
-    "double": fields.parse_number,
-    "bigint": fields.parse_whole_number,
-}
-
 
 class PriceFiles(NamedTuple):
     """Price files as two frames: the header of each, and all their other lines.
@@ -55,7 +48,7 @@ class PriceFiles(NamedTuple):
         return read_lines(lines, scale_lakhs)
 
 
-def _bind(rows: DataFrame, name: str, value: Column) -> DataFrame:
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is computed once per row.
 
     Spark copies an ordinary column's definition into every filter that mentions it; it does not do
@@ -71,8 +64,8 @@ def _layout() -> Column:
 
 def with_layout(files: DataFrame) -> DataFrame:
     """Resolve ``header_line`` into ``header_names`` and ``layout``."""
-    named = _bind(files, "header_names", header_names(F.col("header_line")))
-    return _bind(named, "layout", _layout())
+    named = computed_once(files, "header_names", header_names(F.col("header_line")))
+    return computed_once(named, "layout", _layout())
 
 
 def cell(column: str) -> Column:
@@ -83,7 +76,7 @@ def cell(column: str) -> Column:
 @cache
 def _line_values() -> dict[str, Column]:
     layout = F.col("layout")
-    values = {name: _READERS[COLUMN_TYPES[name]](cell(name)) for name in HEADER_NAMES}
+    values = {name: fields.READERS[COLUMN_TYPES[name]](cell(name)) for name in HEADER_NAMES}
     is_too_long = F.size("fields") > layout["width"]
     return values | {
         "company": F.nvl2(layout["company"], values["company"], values["symbol"]),
@@ -99,7 +92,9 @@ def read_lines(lines: DataFrame, scale_lakhs: bool = True) -> DataFrame:
     ``scale_lakhs`` is false.
     """
     text, layout = F.col("line_text"), F.col("layout")
-    rows = _bind(lines.where(fields.is_not_blank(text)), "fields", fields.split_fields(text))
+    rows = computed_once(
+        lines.where(fields.is_not_blank(text)), "fields", fields.split_fields(text)
+    )
     rows = rows.withColumns(_line_values())
     if not scale_lakhs:
         return rows
@@ -181,7 +176,7 @@ def faulty_lines(raw: PriceFiles) -> DataFrame:
             "bad_number": any_of(map(_is_unreadable, NUMBER_COLUMNS)),
         }
     )
-    judged = _bind(raw.rows(), "fault", fault)
+    judged = computed_once(raw.rows(), "fault", fault)
     return judged.where(all_present("fault")).select("line_id", "file_name", "fault", "line_text")
 
 
@@ -249,9 +244,10 @@ def under_standard_names(raw: PriceFiles) -> PriceFiles:
     """Relabel old-style files so that they can be loaded. Files that would collide keep theirs."""
     renames = _with_standard_names(raw.files).where(~F.col("name_clash"))
 
-    def relabel(rows: DataFrame) -> DataFrame:
-        joined = rows.join(renames.select("file_name", "normal_name"), "file_name", "left")
+    def relabel(rows: DataFrame, spread_by: str) -> DataFrame:
+        names = renames.select("file_name", "normal_name")
+        joined = lookup_join(rows, names, ["file_name"], "left", spread_by)
         renamed = joined.withColumn("file_name", F.coalesce("normal_name", "file_name"))
         return renamed.select(rows.columns)
 
-    return PriceFiles(relabel(raw.files), relabel(raw.lines))
+    return PriceFiles(relabel(raw.files, "file_name"), relabel(raw.lines, "line_id"))

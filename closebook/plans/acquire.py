@@ -14,17 +14,17 @@ from closebook.operators.archives import (
     LIST_COLUMNS,
     archive_rows,
     current_archives,
-    in_list_order,
-    inspect_archives,
+    faulty_archives,
+    list_order,
     newest_trading_day,
-    unusable_archives,
-    usable_archives,
+    unpack_archives,
 )
 from closebook.operators.day_files import under_day_header
 from closebook.operators.price_files import is_equity, is_well_formed
+from closebook.operators.ranking import number_rows
 from closebook.runtime import materialize
 from closebook.sources.landed import read_archives
-from closebook.sources.partitioned import distinct_values, publish, published_location
+from closebook.sources.partitioned import publish, published_location
 from closebook.sources.raw_folder import write_raw_days
 from closebook.sources.tables import read_if_present
 from closebook.sources.warehouse import set_aside
@@ -47,26 +47,26 @@ def acquire_days(
 ) -> DataFrame:
     """Unpack landed archives and save each day's ordinary equities as a raw price file.
 
-    Lines keep all their source columns and are written by volume, highest first. Unusable archives
-    and malformed lines are set aside. Returns the saved lines' places and main values.
+    Lines keep all their source columns and are written by volume, highest first. Unusable archives,
+    segments that lack a column of a clean bar, and malformed lines are reported. Returns the saved
+    lines' places and main values.
     """
-    archives = read_archives(spark, archive_location)
-    inspected = inspect_archives(archives)
-    set_aside(unusable_archives(inspected), rejects_location, "archives")
+    inspected, blocks = unpack_archives(read_archives(spark, archive_location))
+    per_day = inspected.groupBy(day_file_name(F.col("archive_date")))
+    is_usable = dict(per_day.agg(F.bool_or(F.col("verdict") == "usable")).collect())
+    days = [name for name in is_usable if is_usable[name]]
+    set_aside(faulty_archives(inspected), rejects_location, "archives", judged=is_usable)
 
     current = current_archives(inspected)
-    rows = archive_rows(archives, current).where(~is_well_formed() | is_equity(keywords))
+    rows = archive_rows(blocks, current).where(~is_well_formed() | is_equity(keywords))
     rows = materialize(
         under_day_header(rows, current).select(
             *MALFORMED_COLUMNS, "is_malformed", "archive_date", "header_line", *LIST_COLUMNS
         )
     )
     malformed = rows.where(~is_well_formed()).select(*MALFORMED_COLUMNS)
-    set_aside(malformed, rejects_location, "archive_lines")
-
-    kept = in_list_order(rows.where(is_well_formed()))
-    days = usable_archives(inspected).select(day_file_name(F.col("archive_date")).alias("name"))
-    write_raw_days(kept, distinct_values(days, "name"), raw_location)
+    set_aside(malformed, rejects_location, "archive_lines", judged=days)
+    kept = write_raw_days(rows.where(is_well_formed()), list_order(), days, raw_location)
     return kept.select("file_name", "line_no", *LIST_COLUMNS)
 
 
@@ -86,12 +86,12 @@ def publish_snapshot(
     today = run_time.astimezone(UTC).date()
     is_recent = F.col("archive_date").between(today - timedelta(LOOKBACK_DAYS - 1), today)
     archives = read_archives(spark, archive_location).where(is_recent)
-    found = newest_trading_day(archives, inspect_archives(archives), keywords)
+    found = newest_trading_day(archives, keywords)
     if found is None:
         log.warning("No trading day in the %d days to %s; the old list stays", LOOKBACK_DAYS, today)
         published = published_location(output_location, "snapshot")
         return read_if_present(spark, published, SNAPSHOT_SCHEMA)
     day, rows = found
     status = freshness_status(day, run_time).alias("status_text")
-    snapshot = in_list_order(rows).select("line_no", *LIST_COLUMNS, status)
-    return publish(snapshot, output_location, "snapshot")
+    listed = number_rows(rows, [], list_order(), "line_no")
+    return publish(listed.select("line_no", *LIST_COLUMNS, status), output_location, "snapshot")

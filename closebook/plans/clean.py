@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.headers import has_columns
+from closebook.functions.logic import among
 from closebook.operators.bars import with_clean_values
 from closebook.operators.price_files import (
     PriceFiles,
@@ -17,14 +18,12 @@ from closebook.operators.price_files import (
     unprocessed_files,
 )
 from closebook.runtime import materialize
-from closebook.sources.partitioned import publish
+from closebook.sources.partitioned import distinct_values, publish
 from closebook.sources.raw_folder import read_raw_folder
 from closebook.sources.warehouse import PROCESSED_COLUMNS, ProcessedFolder, set_aside
 
 log = logging.getLogger(__name__)
 
-_REJECTS_LOGGED = 20
-
 
 def split_clean(lines: DataFrame, reported: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Split read lines, in one pass, into clean rows and the ``reported`` columns of the rest."""
@@ -49,14 +48,17 @@ def clean_pending(
     pending. Neither that nor a malformed line fails the run.
     """
     pending = materialize(unprocessed_files(raw, processed.file_names()))
-    rows, malformed = clean_rows(PriceFiles(pending, raw.lines), scale_lakhs)
+    names = distinct_values(pending, "file_name")
+    files = PriceFiles(pending, raw.lines).where(among("file_name", names))
+    rows, malformed = clean_rows(files, scale_lakhs)
     rejected = materialize(incomplete_files(pending))
-    for file in rejected.take(_REJECTS_LOGGED):
-        log.warning("%s lacks %s", file.file_name, ", ".join(file.missing_columns))
-    set_aside(rejected, rejects_location, "files")
-    set_aside(malformed, rejects_location, "lines")
-    processed.write(rows)
-    log.info("Cleaned the pending files; rejected files and lines are in %s", rejects_location)
+    faults = dict(rejected.select("file_name", "missing_columns").collect())
+    for name, missing in faults.items():
+        log.warning("%s lacks %s", name, ", ".join(missing))
+    set_aside(rejected, rejects_location, "files", judged=names)
+    set_aside(malformed, rejects_location, "lines", judged=names)
+    processed.write(rows, [name for name in names if name not in faults])
+    log.info("Cleaned %d files and rejected %d", len(names) - len(faults), len(faults))
     return rows
 
 

@@ -18,7 +18,7 @@ from closebook.operators.history import (
 )
 from closebook.operators.joins import lookup_join
 from closebook.runtime import materialize
-from closebook.schema import BAR_COLUMNS, TABLE_PREFIX, TABLE_SCHEMAS
+from closebook.schema import BAR_COLUMNS, TABLE_PREFIX
 from closebook.sources.clean_csv import clean_line, write_clean_csv
 from closebook.sources.partitioned import (
     clustered,
@@ -27,7 +27,8 @@ from closebook.sources.partitioned import (
     published_location,
     replace_table,
 )
-from closebook.sources.tables import NoInputError, read_as, read_if_present
+from closebook.sources.tables import NoInputError, read_as
+from closebook.sources.warehouse import ProcessedFolder, history_rows
 
 log = logging.getLogger(__name__)
 
@@ -36,10 +37,8 @@ ROWS_PER_TABLE = 10_000_000
 
 def assemble(spark: SparkSession, history_location: str, processed_location: str) -> DataFrame:
     """Order all cleaned days, loaded or not, by symbol and date; log the size and first rows."""
-    stacked = stacked_history(
-        read_if_present(spark, history_location, TABLE_SCHEMAS["stock_bars"]),
-        read_if_present(spark, processed_location, TABLE_SCHEMAS["processed_rows"]),
-    )
+    processed = ProcessedFolder.for_reading(spark, processed_location)
+    stacked = stacked_history(history_rows(spark, history_location), processed.rows())
     size = history_size(stacked).first()
     if size.row_count == 0:
         raise NoInputError(f"There are no rows in {history_location} or {processed_location}")

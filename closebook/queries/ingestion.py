@@ -1,7 +1,5 @@
 """From landed archives and raw price files to clean rows."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +20,8 @@ def acquire_daily_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the latest trading day's price list, as of the time of the last download."""
-    downloads = read_table(spark, data_dir, "day_archives")
-    last_fetch = downloads.agg(F.unix_seconds(F.max("fetched_at"))).first()[0]
-    run_time = None if last_fetch is None else datetime.fromtimestamp(last_fetch, UTC)
     landed = table_location(data_dir, "day_archives")
+    run_time = inputs.last_download(spark, data_dir)
     return acquire.publish_snapshot(spark, landed, work_folder(spark, "snapshot"), run_time)
 
 

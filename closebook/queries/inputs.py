@@ -1,6 +1,9 @@
 """The tables of a data folder in the forms that jobs and operators take."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closebook.operators.bars import latest_bars
 from closebook.operators.picks import latest_scores
@@ -33,6 +36,12 @@ def price_files(spark: SparkSession, data_dir: str) -> PriceFiles:
     return PriceFiles(*(read_table(spark, data_dir, name) for name in ("raw_files", "raw_lines")))
 
 
+def last_download(spark: SparkSession, data_dir: str) -> datetime | None:
+    downloads = read_table(spark, data_dir, "day_archives")
+    seconds = downloads.agg(F.unix_seconds(F.max("fetched_at"))).first()[0]
+    return None if seconds is None else datetime.fromtimestamp(seconds, UTC)
+
+
 def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_as(spark, table_location(data_dir, name), name)
 

@@ -53,3 +53,11 @@ TABLE_SCHEMAS = {
         "scored_at timestamp"
     ),
 }
+# The columns without which a table cannot be the one of that name. Any other may be absent.
+KEY_COLUMNS = {
+    "day_archives": ("archive_id", "archive_date", "zip_bytes"),
+    "processed_rows": ("row_id", "file_name", *BAR_KEY),
+    "stock_bars": ("row_id", *BAR_KEY, "close_price"),
+    "stock_master": ("stock",),
+    "stock_scores": ("score_id", "score_date", "stock", "score"),
+}

@@ -1,24 +1,30 @@
 """Clean daily CSV files, the form in which bars are exchanged with other tools."""
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.functions.fields import quote_field
-from closebook.functions.metrics import hundredths
-from closebook.operators.ranking import by_volume
-from closebook.schema import CLEAN_COLUMNS, COLUMN_TYPES, ddl
+from closebook.functions import fields
+from closebook.functions.headers import header_names
+from closebook.functions.metrics import bar_metrics, hundredths
+from closebook.operators.joins import lookup_join
+from closebook.operators.price_files import computed_once
+from closebook.operators.ranking import by_volume, number_rows
+from closebook.runtime import materialize, materialize_as_table
+from closebook.schema import BAR_KEY, CLEAN_COLUMNS, COLUMN_TYPES
 from closebook.sources import filesystem
 from closebook.sources.partitioned import clustered, overwrite_partitions
-from closebook.sources.raw_folder import logical_file_name
-from closebook.sources.tables import NoInputError
+from closebook.sources.tables import NoInputError, WrongLayoutError
+from closebook.sources.text_files import list_files, read_text_files, without_line_end
 
 # The header of a clean file; it matches ``CLEAN_COLUMNS`` by position.
 CLEAN_HEADER = (
     "Date,Symbol,Company,Open,High,Low,Close,PrevClose,"
     "DailyReturnPct,DailyRange,RangePct,GapPct,Volume,TradedValue,Trades"
 )
+TITLES = dict(zip(CLEAN_COLUMNS, CLEAN_HEADER.split(",")))
 # By default Spark trims text, escapes quotes with a backslash and writes empty text as "".
 CSV_OPTIONS = {
     "format": "csv",
@@ -40,38 +46,104 @@ def _as_text(name: str) -> Column:
 
 def _two_places(value: Column) -> Column:
     """Going through whole cents is much faster than formatting, as long as a double holds them."""
-    through_cents = (hundredths(value) * Decimal("0.01")).cast("string")
+    through_cents = (hundredths(value).try_cast("bigint") * Decimal("0.01")).cast("string")
     is_huge = F.abs(value) >= 1e13
     return F.when(is_huge, F.format_string("%.2f", value)).otherwise(through_cents)
 
 
 def _as_field(name: str) -> Column:
-    return quote_field(F.col(name)) if COLUMN_TYPES[name] == "string" else _as_text(name)
+    return fields.quote_field(F.col(name)) if COLUMN_TYPES[name] == "string" else _as_text(name)
 
 
-def clean_line() -> Column:
+def clean_line(columns: Sequence[str] = CLEAN_COLUMNS) -> Column:
     """The line that ``write_clean_csv`` writes for a clean row."""
-    return F.array_join(F.array(*map(_as_field, CLEAN_COLUMNS)), ",", "")
+    return F.array_join(F.array(*map(_as_field, columns)), ",", "")
 
 
 def write_clean_csv(rows: DataFrame, folder: str) -> None:
     """Write one CSV output per ``file_name`` of clean rows, highest volume first."""
     ordered = clustered(rows, "file_name", by_volume("row_id"))
     texts = ordered.select("file_name", *map(_as_text, CLEAN_COLUMNS))
-    titled = texts.toDF("file_name", *CLEAN_HEADER.split(","))
+    titled = texts.toDF("file_name", *TITLES.values())
     overwrite_partitions(titled, folder, "file_name", **CSV_OPTIONS)
 
 
+def _csv_entries(spark: SparkSession, folder: str) -> list[str]:
+    return sorted(entry for entry in list_files(spark, folder).values() if entry.endswith(".csv"))
+
+
+def is_csv_folder(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder holds CSV files, rather than Parquet partitions named after some."""
+    parts = (
+        part
+        for entry in _csv_entries(spark, folder)
+        for part in filesystem.list_names(spark, f"{folder}/{entry}") or [entry]
+    )
+    return not next(parts, ".parquet").endswith(".parquet")
+
+
 def read_clean_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder of clean CSV files under the declared schema; a bad value raises."""
-    if not filesystem.list_names(spark, folder):
+    """Read the ``.csv`` files of a folder into ``row_id``, ``file_name`` and the clean columns.
+
+    Each file's columns are matched by name. One that it lacks is null, or computed if it is a
+    metric; a file without date or symbol raises, as does a value that cannot be read. Large files
+    are read in splits, even though a quoted field may hold line breaks.
+    """
+    entries = _csv_entries(spark, folder)
+    if not entries:
         raise NoInputError(f"There are no clean files in {folder}")
-    rows = spark.read.schema(ddl(*CLEAN_COLUMNS)).load(
-        folder,
-        **CSV_OPTIONS,
-        dateFormat="yyyy-MM-dd[ HH:mm:ss]",
-        mode="FAILFAST",
-        pathGlobFilter="*.csv",
-        recursiveFileLookup=True,
+    files, lines = read_text_files(spark, folder, entries)
+    records = _records(lines).withColumn("line_text", without_line_end("line_text"))
+    records = records.where(fields.is_not_blank(F.col("line_text")))
+    records = lookup_join(records, _layouts(files), ["file_name"], "inner", spread_by="line_id")
+    split = computed_once(records, "fields", fields.split_fields(F.col("line_text")))
+    rows = split.withColumns({name: _read_value(name) for name in CLEAN_COLUMNS})
+    derived = {name: F.nvl2(f"layout.{name}", name, value) for name, value in bar_metrics().items()}
+    row_id = F.col("line_id").alias("row_id")
+    return materialize_as_table(
+        rows.withColumns(derived).select(row_id, "file_name", *CLEAN_COLUMNS)
+    )
+
+
+def _layouts(files: DataFrame) -> DataFrame:
+    """Each file's ``layout``: the field number of every clean column, or null."""
+    named = computed_once(files, "names", header_names(F.col("header_line")))
+    numbers = [F.nullifzero(F.array_position("names", TITLES[name])).alias(name) for name in TITLES]
+    layouts = materialize(named.select("file_name", F.struct(*numbers).alias("layout")))
+    keyless = layouts.where(" OR ".join(f"layout.{name} IS NULL" for name in BAR_KEY)).first()
+    if keyless:
+        raise WrongLayoutError(f"{keyless.file_name} has no Date or no Symbol column")
+    return layouts
+
+
+def _read_value(name: str) -> Column:
+    text = F.get("fields", (F.col("layout")[name] - 1).cast("int"))
+    fault = F.format_string(f"Unreadable {TITLES[name]} '%s' in %s", text, "file_name")
+    value = fields.READERS[COLUMN_TYPES[name]](text)
+    return F.coalesce(value, F.when(text != "", F.raise_error(fault)))
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """Join the lines of records with a line break in quotes; only those lines are shuffled.
+
+    Lines with an odd number of quotes open and close such records in turn.
+    """
+    odd = lines.where(fields.has_open_quote(F.col("line_text")))
+    odd = materialize(odd.select("file_name", "line_id"))
+    if odd.isEmpty():
+        return lines
+    turns = number_rows(odd, ["file_name"], ["line_id"], "turn")
+    spans = turns.groupBy("file_name", F.ceil(F.col("turn") / 2)).agg(
+        F.min("line_id").alias("opening"), F.max("line_id").alias("closing")
+    )
+    if unclosed := spans.where("opening = closing").first():
+        raise ValueError(f"{unclosed.file_name} has a quote that is never closed")
+    inner = spans.select(F.explode(F.sequence("opening", "closing")).alias("line_id"), "opening")
+    marked = lookup_join(lines, inner, ["line_id"], "left", spread_by="line_id")
+    in_order = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))["line_text"]
+    joined = (
+        marked.where(F.col("opening").isNotNull())
+        .groupBy("opening", "file_name")
+        .agg(F.array_join(in_order, "\n"))
     )
-    return rows.select(logical_file_name(F.col("_metadata.file_path")).alias("file_name"), "*")
+    return marked.where(F.col("opening").isNull()).select(lines.columns).union(joined)

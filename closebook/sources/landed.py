@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.operators.joins import lookup_join
 from closebook.operators.ranking import number_rows
 from closebook.sources.tables import read_as
 
@@ -26,7 +27,7 @@ def read_zip_folder(spark: SparkSession, folder: str) -> DataFrame:
     listing = files.select("path", F.col("modificationTime").alias("fetched_at"))
     numbered = number_rows(listing, [], ["fetched_at", "path"], "archive_id")
     name = F.substring_index("path", "/", -1)
-    archives = files.join(numbered, "path").select(
+    archives = lookup_join(files, numbered, ["path"], "inner", spread_by="path").select(
         "archive_id",
         F.try_to_date(F.regexp_extract(name, _DAY_IN_NAME, 0), "yyyyMMdd").alias("archive_date"),
         F.xxhash64(F.regexp_replace(name, _DAY_IN_NAME, "")).alias("segment_id"),

@@ -10,15 +10,25 @@ from closebook.sources import filesystem
 from closebook.sources.tables import NoInputError
 
 
-def save_model(spark: SparkSession, model: PipelineModel, location: str) -> None:
-    """Save a model, which becomes the current one only once it is complete."""
-    name = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    model.save(f"{location}/{name}")
-    filesystem.write_marker(spark, f"{location}/_current", name)
+def save_model(spark: SparkSession, model: PipelineModel, location: str, name: str) -> None:
+    """Save a model of the kind ``name``; it becomes the current one only once it is complete."""
+    folder = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}-{name}"
+    model.save(f"{location}/{folder}")
+    filesystem.write_marker(spark, f"{location}/_current", folder)
+
+
+def model_name(spark: SparkSession, location: str) -> str | None:
+    """The name under which the current model was saved, if there is one."""
+    folder = filesystem.read_marker(spark, f"{location}/_current")
+    return folder and folder.split("-", 2)[-1]
 
 
 def load_model(spark: SparkSession, location: str) -> PipelineModel:
-    name = filesystem.read_marker(spark, f"{location}/_current")
-    if name is None:
+    folder = filesystem.read_marker(spark, f"{location}/_current")
+    if folder is None:
         raise NoInputError(f"No model has been saved in {location}")
-    return PipelineModel.load(f"{location}/{name}")
+    return PipelineModel.load(f"{location}/{folder}")
+
+
+def load_if_saved(spark: SparkSession, location: str) -> PipelineModel | None:
+    return load_model(spark, location) if model_name(spark, location) else None

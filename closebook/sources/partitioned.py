@@ -69,7 +69,7 @@ def partition_folders(spark: SparkSession, location: str, partition: str) -> dic
     return {None if value == _NULL_PARTITION else value: name for value, name in zip(values, names)}
 
 
-def _folder_name(partition: str, value: object) -> str:
+def folder_name(partition: str, value: object) -> str:
     text = _NULL_PARTITION if value is None else str(value)
     return f"{partition}=" + _ESCAPED_IN_FOLDERS.sub(lambda match: f"%{ord(match[0]):02X}", text)
 
@@ -122,7 +122,7 @@ class PartitionedTable:
         if partitions is None:
             return read_if_present(self.spark, self.location, self.schema)
         present = set(partitions).intersection(self.stored_partitions())
-        folders = [_folder_name(self.partition, value) for value in present]
+        folders = [folder_name(self.partition, value) for value in present]
         paths = [filesystem.literal_path(self.location, folder) for folder in folders]
         empty = empty_table(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.location)
@@ -135,15 +135,37 @@ class PartitionedTable:
         values = partition_folders(self.spark, self.location, self.partition)
         return [None if value is None else parse(value) for value in values]
 
-    def overwrite(self, rows: DataFrame, order: Sequence[Column | str] = ()) -> None:
+    def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` fall."""
-        overwrite_partitions(clustered(rows, self.partition, order), self.location, self.partition)
+        overwrite_partitions(clustered(rows, self.partition), self.location, self.partition)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all stored partitions."""
         self.recover()
         replace_table(clustered(rows, self.partition), self.location, self.partition)
 
+    def insert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Like ``upsert``, for rows whose keys are usually new and never null.
+
+        Their files then go beside the stored ones, which are searched only within the range of the
+        last key. After a stop, the rows that did arrive are found there and are replaced.
+        """
+        self.recover()
+        spans = rows.groupBy(self.partition).agg(F.min(keys[-1]), F.max(keys[-1])).collect()
+        if not spans:
+            return
+        touched, lows, highs = zip(*spans)
+        if self.read(touched).isEmpty():
+            return self.overwrite(rows)
+        nearby = self.read(touched).where(F.col(keys[-1]).between(min(lows), max(highs)))
+        only_in_base = self.read(set(touched).difference(self.stored_partitions()))
+        if not (only_in_base.isEmpty() and nearby.join(rows, list(keys), "left_semi").isEmpty()):
+            return self.upsert(rows, keys)
+        with filesystem.staging_folder(self.spark, self.location) as staged:
+            overwrite_partitions(clustered(rows, self.partition), staged, self.partition)
+            for name in filesystem.list_names(self.spark, staged):
+                filesystem.move_files(self.spark, f"{staged}/{name}", f"{self.location}/{name}")
+
     def upsert(self, rows: DataFrame, keys: Sequence[str], moved_from: Collection = ()) -> None:
         """Insert ``rows``, or replace those with the same keys.
 
@@ -168,7 +190,7 @@ class PartitionedTable:
         content is first saved beside the table, from where ``recover`` can finish the swap.
         """
         rows = clustered(rows, self.partition)
-        folders = [_folder_name(self.partition, value) for value in partitions]
+        folders = [folder_name(self.partition, value) for value in partitions]
         if set(partitions).isdisjoint(self.stored_partitions()):
             overwrite_partitions(rows, self.location, self.partition, clear=folders)
             return

@@ -1,30 +1,19 @@
-"""The raw folder: one price file per day, each under its own header.
-
-A day is either a plain file such as ``nse_2025-10-01.csv``, or a folder named
-``file_name=nse_2025-10-01.csv`` whose parts all start with the same header. Where both exist, the
-folder counts. Large files are read in splits like any other text.
-"""
+"""The raw folder: one price file per day, each under its own header; see ``text_files``."""
 
 from collections.abc import Collection, Sequence
-from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.operators.joins import lookup_join
 from closebook.operators.price_files import PriceFiles
-from closebook.runtime import materialize
-from closebook.schema import TABLE_SCHEMAS
+from closebook.operators.ranking import number_rows
 from closebook.sources import filesystem
 from closebook.sources.partitioned import overwrite_partitions, partition_folders
-from closebook.sources.tables import empty_table, file_name_table
+from closebook.sources.tables import file_name_table
+from closebook.sources.text_files import list_files, read_text_files, without_line_end
 
 LINES_PER_PART = 1_000_000
 
-# Line ids are counted from the time of reading, so that a corrected file's exceed the original's.
-_ID_EPOCH = datetime(2020, 1, 1, tzinfo=UTC)
-_IDS_PER_SECOND = 1 << 32
-
 
 def read_raw_folder(
     spark: SparkSession,
@@ -38,76 +27,34 @@ def read_raw_folder(
     """
     if not filesystem.exists(spark, folder):
         raise FileNotFoundError(f"There is no raw folder at {folder}")
-    in_parts = partition_folders(spark, folder, "file_name")
-    plain = set(filesystem.list_names(spark, folder)) - set(in_parts.values())
-    entries = {name: name for name in plain} | in_parts
+    entries = list_files(spark, folder)
     names = entries.keys() if only is None else entries.keys() & set(only)
-    paths = [filesystem.literal_path(folder, entries[name]) for name in names - set(skip)]
-    headers, lines = _read_text(spark, paths)
-    listed = file_name_table(spark, list(names))
-    return PriceFiles(listed.join(headers, "file_name", "left"), lines)
-
-
-def _read_text(spark: SparkSession, paths: Sequence[str]) -> PriceFiles:
-    if not paths:
-        files, lines = TABLE_SCHEMAS["raw_files"], TABLE_SCHEMAS["raw_lines"]
-        return PriceFiles(empty_table(spark, files), empty_table(spark, lines))
-    last_id = int((datetime.now(UTC) - _ID_EPOCH).total_seconds() * _IDS_PER_SECOND)
-    text = materialize(
-        spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).select(
-            F.regexp_replace("value", r"\r\z", "").alias("line_text"),
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("start"),
-            F.col("_metadata.file_modification_time").alias("written_at"),
-            F.monotonically_increasing_id().alias("place"),
-        )
+    headers, lines = read_text_files(spark, folder, [entries[name] for name in names - set(skip)])
+    files = file_name_table(spark, list(names)).join(headers, "file_name", "left")
+    return PriceFiles(
+        files.withColumn("header_line", without_line_end("header_line")),
+        lines.withColumn("line_text", without_line_end("line_text")),
     )
-    # One row per split of a file: few enough to put in order, and all that is needed to number.
-    splits = text.groupBy("path", "start", "written_at").agg(
-        F.min("place").alias("first_place"), F.count("*").alias("lines")
-    )
-    splits = splits.withColumn("file_name", logical_file_name(F.col("path"))).withColumn(
-        "arrived_at", F.max("written_at").over(Window.partitionBy("file_name"))
-    )
-    in_order = Window.orderBy("arrived_at", "path", "start")
-    splits = splits.withColumn("before", F.sum("lines").over(in_order) - F.col("lines"))
-    lines = lookup_join(text, splits.drop("written_at"), ["path", "start"], "inner", "place")
-
-    place_in_split = F.col("place") - F.col("first_place")
-    is_header = (F.col("start") == 0) & (place_in_split == 0)
-    files = lines.where(is_header).groupBy("file_name").agg(
-        F.min_by("line_text", "path").alias("header_line"), F.max("arrived_at").alias("arrived_at")
-    )
-    line_id = (last_id + F.col("before") + place_in_split + 1).alias("line_id")
-    return PriceFiles(files, lines.where(~is_header).select(line_id, "file_name", "line_text"))
-
-
-def logical_file_name(uri: Column) -> Column:
-    """The name that a stored file stands for: that of its ``file_name=`` folder, or its own."""
-
-    def decode(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-    folder = F.regexp_extract(uri, r"/file_name=([^/]+)/[^/]+\z", 1)
-    own_name = decode(F.substring_index(uri, "/", -1))
-    return F.when(folder != "", decode(decode(folder))).otherwise(own_name)
 
 
 def write_raw_days(
-    lines: DataFrame, file_names: Collection[str], folder: str, lines_per_part: int = LINES_PER_PART
-) -> None:
+    lines: DataFrame,
+    order: Sequence[Column | str],
+    file_names: Collection[str],
+    folder: str,
+    lines_per_part: int = LINES_PER_PART,
+) -> DataFrame:
     """Replace the named days of a raw folder with ``lines``, and leave all others alone.
 
-    ``lines`` has ``file_name``, that file's ``header_line``, ``line_no`` from 1 and ``line_text``.
-    A day's parts, taken by name, hold its lines in order.
+    ``lines`` has ``file_name``, that file's ``header_line`` and ``line_text``. A day's parts, taken
+    by name, hold its lines in ``order``. The same sort gives the returned lines their ``line_no``.
     """
     stored = partition_folders(lines.sparkSession, folder, "file_name")
     old_copies = [stored[name] for name in file_names if name in stored]
-    index = F.col("line_no") - 1
-    header = F.when(index % lines_per_part == 0, F.col("header_line"))
-    parts = lines.select(
-        "file_name", "line_no", F.concat_ws("\n", header, "line_text").alias("text")
-    ).repartitionByRange("file_name", F.floor(index / lines_per_part))
+    numbered = number_rows(lines, ["file_name"], order, "line_no", index_name="_index")
+    header = F.when(F.col("_index") % lines_per_part == 0, F.col("header_line"))
+    parts = numbered.select("file_name", "line_no", F.concat_ws("\n", header, "line_text"))
     in_order = parts.sortWithinPartitions("file_name", "line_no").drop("line_no")
     options = {"format": "text", "maxRecordsPerFile": lines_per_part}
     overwrite_partitions(in_order, folder, "file_name", clear=old_copies, **options)
+    return numbered.drop("_index")

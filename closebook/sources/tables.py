@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from closebook.schema import TABLE_SCHEMAS
+from closebook.schema import KEY_COLUMNS, TABLE_SCHEMAS
 from closebook.sources import filesystem
 
 FILES_PER_BATCH = 10_000
@@ -17,18 +17,29 @@ class NoInputError(FileNotFoundError):
     """A job that needs input found none."""
 
 
+class WrongLayoutError(ValueError):
+    """An input lacks the columns that make it what the job takes it for."""
+
+
 def table_location(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table ``name``, as one file or as a folder of files."""
     return f"{data_dir}/{name}.parquet"
 
 
 def read_as(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read ``location`` under the schema of the table ``name``; absent columns are null."""
+    """Read ``location`` under the schema of the table ``name``.
+
+    Absent columns are null. Absent key columns raise, or a job that is handed the wrong table
+    would replace its output with nothing.
+    """
+    present = spark.read.parquet(location).columns
+    if missing := [column for column in KEY_COLUMNS[name] if column not in present]:
+        raise WrongLayoutError(f"{location} is no {name} table: it lacks {', '.join(missing)}")
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(location)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_as(spark, table_location(data_dir, name), name)
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_location(data_dir, name))
 
 
 def read_if_present(spark: SparkSession, location: str, schema: str) -> DataFrame:
@@ -49,14 +60,6 @@ def file_name_table(spark: SparkSession, names: Iterable[str]) -> DataFrame:
     return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
 
 
-def read_history(spark: SparkSession, location: str) -> DataFrame:
-    """Read warehouse rows, and raise rather than let a job replace its output with nothing."""
-    rows = read_if_present(spark, location, TABLE_SCHEMAS["stock_bars"])
-    if rows.isEmpty():
-        raise NoInputError(f"There is no price history at {location}")
-    return rows
-
-
 def file_stream(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
     """A reader of arriving files for which no file is too old."""
     # By default Spark ignores a file that is a week older than the newest one it has seen.

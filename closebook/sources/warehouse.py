@@ -1,7 +1,9 @@
 """Where clean days are kept: the processed folder, the warehouse with its ledger, and rejects."""
 
 import json
+import logging
 from collections.abc import Collection
+from dataclasses import replace
 from datetime import date
 from typing import Protocol
 
@@ -9,25 +11,67 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.file_names import file_date
+from closebook.functions.logic import among
 from closebook.functions.metrics import bar_metrics
 from closebook.operators.ranking import by_volume
+from closebook.runtime import materialize, work_folder
 from closebook.schema import CLEAN_COLUMNS, TABLE_SCHEMAS, ddl
 from closebook.sources import filesystem
+from closebook.sources.clean_csv import is_csv_folder, read_clean_csv
 from closebook.sources.partitioned import (
     PartitionedTable,
     clustered,
     distinct_values,
+    folder_name,
     overwrite_partitions,
+    partition_folders,
 )
-from closebook.sources.tables import file_name_table, read_if_present
+from closebook.sources.tables import (
+    NoInputError,
+    empty_table,
+    file_name_table,
+    read_as,
+    read_if_present,
+)
+
+log = logging.getLogger(__name__)
 
 PROCESSED_COLUMNS = (*CLEAN_COLUMNS, "row_id", "file_name")
 WAREHOUSE_COLUMNS = (*PROCESSED_COLUMNS, "loaded_at")
 
 
-def set_aside(rows: DataFrame, rejects_location: str, kind: str) -> None:
-    """Keep rejected input in the table ``kind``, replacing what was kept for the same files."""
-    overwrite_partitions(clustered(rows, "file_name"), f"{rejects_location}/{kind}", "file_name")
+def set_aside(
+    rows: DataFrame, rejects_location: str, kind: str, judged: Collection[str] = ()
+) -> None:
+    """Keep rejected input in the table ``kind``, replacing what was kept for the same files.
+
+    What was kept for the files that have been ``judged`` anew goes even if they are sound now.
+    """
+    location = f"{rejects_location}/{kind}"
+    stored = partition_folders(rows.sparkSession, location, "file_name")
+    outdated = [stored[name] for name in judged if name in stored]
+    overwrite_partitions(clustered(rows, "file_name"), location, "file_name", clear=outdated)
+
+
+def read_history(spark: SparkSession, location: str) -> DataFrame:
+    """Read warehouse rows from Parquet, or from a folder of clean CSV files as if loaded just now.
+
+    Raises rather than let a job replace its output with nothing.
+    """
+    rows = history_rows(spark, location)
+    if rows.isEmpty():
+        raise NoInputError(f"There is no price history at {location}")
+    return rows
+
+
+def history_rows(spark: SparkSession, location: str) -> DataFrame:
+    """Like ``read_history``, but an absent or empty history has no rows."""
+    if is_csv_folder(spark, location):
+        as_loaded = {"table_name": F.lit(None).cast("string"), "loaded_at": F.current_timestamp()}
+        return read_clean_csv(spark, location).withColumns(as_loaded)
+    if filesystem.list_names(spark, location):
+        return read_as(spark, location, "stock_bars")
+    return empty_table(spark, TABLE_SCHEMAS["stock_bars"])
 
 
 def ledger_entries(spark: SparkSession, file_names: Collection[str]) -> DataFrame:
@@ -39,15 +83,38 @@ def ledger_entries(spark: SparkSession, file_names: Collection[str]) -> DataFram
 
 
 class ProcessedFolder:
-    """Clean rows, in one Parquet partition per raw file.
+    """Clean rows, in one Parquet partition per raw file that has just the clean columns.
 
-    ``base`` holds rows processed earlier and elsewhere; it is only read.
+    A file's rows are in order of volume. Their ids, which tell the order in which they came, lie
+    apart in ``_row_ids``, in parts of the same numbers and lengths. ``base`` holds rows processed
+    earlier and elsewhere; it is only read.
     """
 
     def __init__(self, spark: SparkSession, location: str, base: DataFrame | None = None) -> None:
-        clean_base = None if base is None else base.withColumns(bar_metrics())
-        schema = ddl(*PROCESSED_COLUMNS)
-        self._table = PartitionedTable(spark, location, schema, "file_name", clean_base)
+        if base is not None:
+            metrics = bar_metrics()
+            base = base.withColumns({name: metrics[name] for name in metrics.keys() - base.columns})
+        self._spark, self._base = spark, base
+        self._table = PartitionedTable(
+            spark, location, ddl(*CLEAN_COLUMNS, "file_name"), "file_name"
+        )
+        self._ids = replace(
+            self._table, location=f"{location}/_row_ids", schema=ddl("row_id", "file_name")
+        )
+
+    @classmethod
+    def for_reading(cls, spark: SparkSession, location: str) -> "ProcessedFolder":
+        """Open a processed folder, a folder of clean CSV files or a ``processed_rows`` table."""
+        if is_csv_folder(spark, location):
+            rows = read_clean_csv(spark, location)
+        elif filesystem.exists(spark, f"{location}/_row_ids"):
+            return cls(spark, location)
+        elif filesystem.list_names(spark, location):
+            rows = read_as(spark, location, "processed_rows")
+        else:
+            log.warning("There are no processed files at %s", location)
+            return cls(spark, location)
+        return cls(spark, work_folder(spark, "processed"), rows)
 
     def stored_files(self) -> list[str]:
         """The names of the files written here, from the folder listing."""
@@ -55,17 +122,39 @@ class ProcessedFolder:
 
     def file_names(self) -> DataFrame:
         """The names of all processed files, the base's included."""
-        names = file_name_table(self._table.spark, self.stored_files())
-        if self._table.base is None:
+        names = file_name_table(self._spark, self.stored_files())
+        if self._base is None:
             return names
-        return names.union(self._table.base.select("file_name")).distinct()
+        return names.union(self._base.select("file_name")).distinct()
 
     def rows(self, file_names: Collection[str] | None = None) -> DataFrame:
-        return self._table.read(file_names)
-
-    def write(self, rows: DataFrame) -> None:
-        """Store whole files, highest volume first. A file appears only once it is complete."""
-        self._table.overwrite(rows.select(*PROCESSED_COLUMNS), by_volume("row_id"))
+        stored = set(self.stored_files())
+        wanted = stored if file_names is None else stored.intersection(file_names)
+        rows = empty_table(self._spark, ddl(*PROCESSED_COLUMNS))
+        if wanted:
+            values, ids = (_with_place(table.read(wanted)) for table in (self._table, self._ids))
+            rows = values.join(ids, ["file_name", "part", "index"]).select(*PROCESSED_COLUMNS)
+        if self._base is None:
+            return rows
+        earlier = self._base.where(~among("file_name", stored)).select(*PROCESSED_COLUMNS)
+        if file_names is not None:
+            earlier = earlier.where(among("file_name", file_names))
+        return rows.unionByName(earlier)
+
+    def write(self, rows: DataFrame, file_names: Collection[str]) -> None:
+        """Store the named files, with or without rows. A file appears only once it is complete."""
+        ordered = clustered(rows.select(*PROCESSED_COLUMNS), "file_name", by_volume("row_id"))
+        ordered = materialize(ordered).sortWithinPartitions("file_name", *by_volume("row_id"))
+        folders = [folder_name("file_name", name) for name in file_names]
+        for table, columns in [(self._ids, ["row_id"]), (self._table, CLEAN_COLUMNS)]:
+            content = ordered.select("file_name", *columns)
+            overwrite_partitions(content, table.location, "file_name", clear=folders)
+
+
+def _with_place(stored: DataFrame) -> DataFrame:
+    """Add the ``part`` that a row was read from, less the id of the write, and its ``index``."""
+    part = F.regexp_replace("_metadata.file_name", r"-\w{8}(-\w{4}){3}-\w{12}", "")
+    return stored.select("*", part.alias("part"), F.col("_metadata.row_index").alias("index"))
 
 
 class LoadTarget(Protocol):

@@ -1,18 +1,16 @@
 """Running a stream batch by batch, and remembering what earlier batches brought."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.dates import month_of
 from closebook.operators.bars import is_usable
+from closebook.runtime import materialize_as_table
 from closebook.schema import BAR_KEY, ddl
-from closebook.sources.partitioned import overwrite_partitions
-from closebook.sources.tables import read_if_present
-
-SYMBOL_BUCKETS = 16
+from closebook.sources import filesystem
+from closebook.sources.partitioned import PartitionedTable, clustered, overwrite_partitions
 
 
 def process_available(
@@ -27,34 +25,53 @@ def process_available(
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-@dataclass(frozen=True)
 class BarLog:
     """The usable rows that a stream has delivered, narrowed to a bar's core and ``columns``.
 
     A correction can reach any old bar, so all of them must be kept. Parquet files that are written
-    once and pruned by month hold that much far more cheaply than the state store would.
+    once hold that much far more cheaply than the state store would. They are laid out by ``month``,
+    or by the symbol's ``bucket`` if one is given, and only the partitions asked for are listed.
     """
 
-    spark: SparkSession
-    location: str
-    columns: Sequence[str]
-
-    @property
-    def _stored(self) -> list[str]:
-        return ["row_id", *BAR_KEY, "high_price", "low_price", "close_price", *self.columns]
+    def __init__(
+        self, spark: SparkSession, location: str, columns: Sequence[
+            str
+        ], bucket: Column | None = None
+    ) -> None:
+        self._columns = ["row_id", *BAR_KEY, "high_price", "low_price", "close_price", *columns]
+        name, kind = ("month", "date") if bucket is None else ("bucket", "int")
+        self._partition = (month_of("trade_date") if bucket is None else bucket).alias(name)
+        schema = f"{ddl(*self._columns)}, {name} {kind}, batch bigint"
+        self._table = PartitionedTable(spark, location, schema, name)
 
-    def add(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Store a batch, replacing an earlier try at it. Return its rows, and all rows so far."""
-        rows = batch.where(is_usable()).select(
-            *self._stored, month_of("trade_date").alias("month"), F.lit(batch_id).alias("batch")
+    def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch, replacing an earlier try at it, and return its rows."""
+        rows = materialize_as_table(
+            batch.where(is_usable()).select(*self._columns, self._partition)
         )
-        overwrite_partitions(rows, self.location, "month", "batch")
-        schema = f"{ddl(*self._stored)}, month date, batch bigint"
-        logged = read_if_present(self.spark, self.location, schema)
-        return logged.where(F.col("batch") == batch_id), logged
+        name = self._table.partition
+        numbered = clustered(rows, name).withColumn("batch", F.lit(batch_id))
+        overwrite_partitions(numbered, self._table.location, name, "batch")
+        return rows
+
+    def partitions(self) -> list:
+        return self._table.stored_partitions()
 
+    def read(self, partitions: Collection) -> DataFrame:
+        return self._table.read(partitions).drop("batch")
 
-def with_symbol_bucket(rows: DataFrame) -> DataFrame:
-    """Add the ``bucket`` by which a table with one row per symbol is partitioned."""
-    bucket = F.pmod(F.xxhash64("symbol"), F.lit(SYMBOL_BUCKETS))
-    return rows.withColumn("bucket", bucket.cast("int"))
+
+def symbol_bucket(spark: SparkSession, table_location: str, buckets: int | None) -> Column:
+    """The ``bucket`` by which a table with one row per symbol is partitioned.
+
+    A batch rewrites only the buckets of its symbols. Their number is fixed, and stored with the
+    table, on first use: ``buckets``, or else the session's number of shuffle partitions.
+    """
+    marker = f"{table_location}/_buckets"
+    count = filesystem.read_marker(spark, marker)
+    if count is None:
+        count = str(buckets or spark.conf.get("spark.sql.shuffle.partitions"))
+        filesystem.write_marker(spark, marker, count)
+    if buckets not in (None, int(count)):
+        raise ValueError(f"The table at {table_location} has {count} buckets, not {buckets}")
+    return F.pmod(F.xxhash64("symbol"), F.lit(int(count))).cast("int")

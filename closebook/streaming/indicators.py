@@ -8,39 +8,41 @@ from closebook.operators.indicators import INDICATOR_COLUMNS
 from closebook.operators.joins import lookup_join
 from closebook.operators.running_indicators import SUMMARY_SCHEMA, advance, with_current_values
 from closebook.runtime import materialize
-from closebook.sources.partitioned import PartitionedTable
-from closebook.streaming.batches import BarLog, process_available, with_symbol_bucket
+from closebook.sources.partitioned import PartitionedTable, distinct_values
+from closebook.streaming.batches import BarLog, process_available, symbol_bucket
 
 _VALUE_COLUMNS = ("close_price", *INDICATOR_COLUMNS)
 _VALUES_SCHEMA = ", ".join(f"{name} double" for name in _VALUE_COLUMNS)
 _SCHEMA = f"{SUMMARY_SCHEMA}, bar_count bigint, {_VALUES_SCHEMA}, bucket int"
 
 
-def follow_indicators(rows: DataFrame, table_location: str, state_location: str) -> DataFrame:
+def follow_indicators(
+    rows: DataFrame, table_location: str, state_location: str, buckets: int | None = None
+) -> DataFrame:
     """Maintain one row of current indicators per symbol.
 
     Bars that follow a symbol's latest one advance its stored summary and need no older bar.
-    Only a symbol with a late or corrected bar is replayed from the log. A repeated batch looks late
-    as well, and so gives the same rows again.
+    Only a symbol with a late or corrected bar is replayed, from its own bucket of the log. A
+    repeated batch looks late as well, and so gives the same rows again.
     """
     spark = rows.sparkSession
-    log = BarLog(spark, f"{state_location}/bars", ["volume"])
+    bucket = symbol_bucket(spark, table_location, buckets)
+    log = BarLog(spark, f"{state_location}/bars", ["volume"], bucket)
     table = PartitionedTable(spark, table_location, _SCHEMA, "bucket")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrived, logged = log.add(batch, batch_id)
+        arrived = log.add(batch, batch_id)
         table.recover()
-        summaries = table.read()
+        summaries = table.read(distinct_values(arrived, "bucket"))
         firsts = arrived.groupBy("symbol").agg(F.min("trade_date").alias("first"))
         late = firsts.join(summaries, "symbol").where(F.col("first") <= F.col("trade_date"))
-        late = materialize(late.select("symbol"))
-        if not late.isEmpty():
-            earlier = logged.where(F.col("batch") != batch_id)
-            replayed = lookup_join(earlier, late, ["symbol"], "left_semi", spread_by="row_id")
+        if late_buckets := distinct_values(late, "bucket"):
+            late = materialize(late.select("symbol"))
+            replayed = lookup_join(log.read(late_buckets), late, ["symbol"], "left_semi", "row_id")
             arrived = arrived.unionByName(replayed)
             summaries = summaries.join(late, "symbol", "left_anti")
         advanced = materialize(advance(summaries, latest_bars(arrived)))
-        table.upsert(with_symbol_bucket(with_current_values(advanced)), ["symbol"])
+        table.upsert(with_current_values(advanced).withColumn("bucket", bucket), ["symbol"])
 
     process_available(rows, state_location, handle)
     return table.read().select("symbol", "trade_date", "bar_count", *_VALUE_COLUMNS)

@@ -10,8 +10,9 @@ from closebook.plans.clean import clean_rows
 from closebook.plans.load import accepted, plan_load
 from closebook.runtime import materialize
 from closebook.sources.partitioned import distinct_values, overwrite_partitions
-from closebook.sources.raw_folder import logical_file_name, read_raw_folder
+from closebook.sources.raw_folder import read_raw_folder
 from closebook.sources.tables import FILES_PER_BATCH, file_stream
+from closebook.sources.text_files import logical_file_name
 from closebook.sources.warehouse import FileList, Warehouse
 from closebook.streaming.batches import process_available
 
@@ -67,7 +68,7 @@ def ingest_lines(
         wanted = PriceFiles(files, lines).where(among("file_name", admitted.read()))
         rows = _clean_batch(wanted, plan, rejects_location, batch_id)
         stamped = warehouse.stamped(rows.where(is_of_file_date()))
-        warehouse.table.upsert(stamped, ["trade_date", "row_id"])
+        warehouse.table.insert(stamped, ["trade_date", "row_id"])
         loaded = rows.select("file_name").distinct()
         unrecorded = loaded.join(warehouse.ledger(), "file_name", "left_anti")
         if names := distinct_values(unrecorded, "file_name"):

@@ -32,19 +32,19 @@ def follow_outcomes(
     table = PartitionedTable(spark, table_location, _SCHEMA, "month")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new_rows, logged = log.add(batch, batch_id)
+        new_rows = log.add(batch, batch_id)
         new_scores = valid_scores(batch).select(*_SCORE_COLUMNS)
         months = new_rows.select("month").union(new_scores.select(month_of("score_date")))
         earliest = min(distinct_values(months, "month"), default=None)
         if earliest is None:
             return
-        is_recent = F.col("month").isNull() | (F.col("month") >= earliest)
+        recent = [month for month in log.partitions() if month >= earliest]
 
         table.recover()
-        stored = materialize(_affected(table.read().where(is_recent), new_scores, new_rows))
+        stored = materialize(_affected(table.read([None, *recent]), new_scores, new_rows))
         versions = stored.select(*_SCORE_COLUMNS).union(new_scores)
         due = latest_per_key(versions, SCORE_KEY, "score_id")
-        settled = settle_scores(due, rows_of_stocks(logged.where(is_recent), versions))
+        settled = settle_scores(due, rows_of_stocks(log.read(recent), versions))
         settled = materialize(settled.withColumn("month", month_of("actual_date")))
         table.upsert(settled, SCORE_KEY, moved_from=distinct_values(stored, "month"))
 

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 
 from closebook.functions.dates import month_of
 from closebook.functions.logic import among
-from closebook.operators.bars import latest_bars, newest_bars, with_return
+from closebook.operators.bars import latest_bars, latest_per_key, newest_bars, recency, with_return
 from closebook.operators.sectors import daily_totals
 from closebook.runtime import materialize
 from closebook.schema import ddl
 from closebook.sources.partitioned import PartitionedTable, distinct_values
-from closebook.streaming.batches import BarLog, process_available, with_symbol_bucket
+from closebook.streaming.batches import BarLog, process_available, symbol_bucket
 
 _QUOTE_COLUMNS = (
     "symbol",
@@ -26,19 +26,25 @@ _TOTALS_SCHEMA = (
 )
 
 
-def follow_quotes(rows: DataFrame, table_location: str, state_location: str) -> DataFrame:
+def follow_quotes(
+    rows: DataFrame, table_location: str, state_location: str, buckets: int | None = None
+) -> DataFrame:
     """Maintain each symbol's latest price, volume and return.
 
-    A streaming aggregate holds one bar per symbol, and passes on the symbols that a batch names.
+    The table is the only state: a batch's newest bars compete with the quotes in their buckets.
     """
-    schema = f"{ddl(*_QUOTE_COLUMNS)}, bucket int"
-    table = PartitionedTable(rows.sparkSession, table_location, schema, "bucket")
+    spark = rows.sparkSession
+    bucket = symbol_bucket(spark, table_location, buckets).alias("bucket")
+    table = PartitionedTable(spark, table_location, f"{ddl(*_QUOTE_COLUMNS)}, bucket int", "bucket")
 
-    def handle(changed: DataFrame, _: int) -> None:
-        table.upsert(materialize(changed), ["symbol"])
+    def handle(batch: DataFrame, _: int) -> None:
+        offered = materialize(with_return(newest_bars(batch)).select(*_QUOTE_COLUMNS, bucket))
+        table.recover()
+        stored = table.read(distinct_values(offered, "bucket")).join(offered, "symbol", "left_semi")
+        newest = latest_per_key(offered.unionByName(stored), ["symbol"], recency())
+        table.upsert(materialize(newest), ["symbol"])
 
-    quotes = with_symbol_bucket(with_return(newest_bars(rows)).select(*_QUOTE_COLUMNS))
-    process_available(quotes, state_location, handle, output_mode="update")
+    process_available(rows, state_location, handle)
     return table.read().drop("bucket")
 
 
@@ -55,10 +61,10 @@ def follow_daily_totals(
     table = PartitionedTable(spark, table_location, _TOTALS_SCHEMA, "month")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrived, logged = log.add(batch, batch_id)
+        arrived = log.add(batch, batch_id)
         days = distinct_values(arrived, "trade_date")
         months = {day.replace(day=1) for day in days}
-        bars = latest_bars(logged.where(among("month", months) & among("trade_date", days)))
+        bars = latest_bars(log.read(months).where(among("trade_date", days)))
         totals = daily_totals(bars, master).withColumn("month", month_of("trade_date"))
         table.upsert(materialize(totals), ["trade_date", "sector"])
 

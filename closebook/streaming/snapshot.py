@@ -5,15 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebook.functions.dates import is_weekday
 from closebook.functions.universe import FUND_KEYWORDS
 from closebook.operators.archives import (
-    inspect_archives,
-    newest_trading_day,
+    listed_equities,
+    unpack_archives,
     unusable_archives,
     usable_archives,
 )
+from closebook.runtime import materialize
 from closebook.sources.partitioned import (
+    PartitionedTable,
     clustered,
+    distinct_values,
     overwrite_partitions,
     publish,
     published_location,
@@ -24,6 +28,7 @@ from closebook.streaming.batches import process_available
 _LIST_SCHEMA = (
     "archive_date date, archive_id bigint, symbol string, volume bigint, close_price double"
 )
+_FETCH_SCHEMA = "archive_date date, segment_id bigint, archive_id bigint"
 
 
 def follow_archives(
@@ -34,26 +39,50 @@ def follow_archives(
 ) -> DataFrame:
     """Maintain the table ``price_list``: the ordinary equities of the newest weekday that has any.
 
-    Usable archives are kept, still packed, because a later fetch can empty the newest day and bring
-    an older one back. Only the day that is published gets parsed. Unusable archives are listed in
-    ``unusable_archives`` and change nothing.
+    Each archive is unpacked once. Its kept lines are stored by day, because a later fetch can empty
+    the newest day and bring an older one back. A batch of older days leaves the list untouched.
+    Unusable archives are listed in ``unusable_archives`` and change nothing.
     """
-    spark, kept_location = archives.sparkSession, f"{state_location}/archives"
+    spark = archives.sparkSession
+    lines, fetches = (
+        PartitionedTable(
+            spark, f"{state_location}/{name}", f"{schema}, batch bigint", "archive_date"
+        )
+        for name, schema in [("lines", _LIST_SCHEMA), ("fetches", _FETCH_SCHEMA)]
+    )
+
+    def published() -> DataFrame:
+        return read_if_present(
+            spark, published_location(output_location, "price_list"), _LIST_SCHEMA
+        )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        inspected = inspect_archives(batch)
+        def keep(rows: DataFrame, table: PartitionedTable) -> None:
+            numbered = clustered(rows, "archive_date").withColumn("batch", F.lit(batch_id))
+            overwrite_partitions(numbered, table.location, "archive_date", "batch")
+
+        on_weekday = is_weekday(F.col("archive_date"))
+        inspected, blocks = unpack_archives(batch, with_text=on_weekday)
         unusable = unusable_archives(inspected).withColumn("batch", F.lit(batch_id))
         overwrite_partitions(unusable, f"{output_location}/unusable_archives", "batch")
-        usable = usable_archives(inspected).select("archive_id", "header_line", "verdict")
-        if usable.isEmpty():
-            return
-        arrived = batch.join(usable, "archive_id").withColumn("batch", F.lit(batch_id))
-        by_day = clustered(arrived, "archive_date")
-        overwrite_partitions(by_day, kept_location, "archive_date", "batch")
-        kept = spark.read.schema(arrived.schema).parquet(kept_location)
-        found = newest_trading_day(kept, kept, keywords)
-        price_list = found[1].drop("line_id") if found else empty_table(spark, _LIST_SCHEMA)
-        publish(price_list, output_location, "price_list")
+        usable = usable_archives(inspected).where(on_weekday)
+        if days := distinct_values(usable, "archive_date"):
+            keep(listed_equities(blocks, usable, keywords).drop("line_id"), lines)
+            keep(usable.select("archive_date", "segment_id", "archive_id"), fetches)
+            listed = published().first()
+            if listed is None or max(days) >= listed.archive_date:
+                publish(_newest_list(lines, fetches), output_location, "price_list")
 
     process_available(archives, state_location, handle)
-    return read_if_present(spark, published_location(output_location, "price_list"), _LIST_SCHEMA)
+    return published()
+
+
+def _newest_list(lines: PartitionedTable, fetches: PartitionedTable) -> DataFrame:
+    """The lines of the last fetches of the newest day that has any. Older days are not read."""
+    for day in sorted(lines.stored_partitions(), reverse=True):
+        current = fetches.read([day]).groupBy("segment_id").agg(F.max("archive_id").alias("id"))
+        kept = lines.read([day]).join(current, F.col("archive_id") == F.col("id"), "left_semi")
+        kept = materialize(kept.drop("batch"))
+        if not kept.isEmpty():
+            return kept
+    return empty_table(lines.spark, _LIST_SCHEMA)

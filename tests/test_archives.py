@@ -173,7 +173,9 @@ def test_a_member_of_many_blocks_is_read_whole(spark, monkeypatch):
     monkeypatch.setattr(archives, "BLOCK_CHARACTERS", 200)
     symbols = [f"S{number}" for number in range(100)]
     landed = frame(spark, "day_archives", [day_download(MONDAY, *symbols)])
-    rows = archives.archive_rows(landed, landed).orderBy("line_id").select("line_id", "symbol")
+    inspected, blocks = archives.unpack_archives(landed)
+    assert blocks.count() > 10
+    rows = archives.archive_rows(blocks, inspected).orderBy("line_id").select("line_id", "symbol")
     assert [tuple(row) for row in rows.collect()] == list(enumerate(symbols, 2))
 
 
@@ -202,7 +204,9 @@ def test_a_day_keeps_all_source_columns_and_replaces_only_its_earlier_copy(spark
         "B,,9,,,B,EQ,2",
         'A,1,5,"x,y",z,,EQ,1',
     ]
-    assert column(spark.read.parquet(f"{rejects}/archives"), "verdict") == ["unreadable"] * 2
+    verdicts = column(spark.read.parquet(f"{rejects}/archives"), "verdict")
+    kinds = [text.split(":")[0] for text in verdicts]
+    assert kinds == ["incomplete_header"] * 2 + ["unreadable"] * 2
     assert column(spark.read.parquet(f"{rejects}/archive_lines"), "line_text") == ['"bad']
 
 

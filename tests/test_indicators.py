@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from closebook.operators.indicators import STANDARD_PERIODS, Periods, with_indicators
+from closebook.operators.market import risk_profile
 from closebook.operators.running_indicators import SUMMARY_SCHEMA, advance, with_current_values
 from closebook.plans import indicators as indicator_table
 from closebook.sources import filesystem
@@ -105,6 +106,47 @@ def test_a_stopped_refresh_is_redone_and_equals_a_rebuild(spark, tmp_path):
     assert_same_rows(spark.read.parquet(str(table)), rebuilt)
 
 
+def test_days_in_order_read_no_history_and_rewrite_nothing(spark, tmp_path):
+    walks = {
+        "LONG": range(-210, 3), "SHORT": range(-12, 3), "NEW": range(1, 3), "GONE": range(-5, 0)
+    }
+    rows = [row for name, days in walks.items() for row in walk(name, map(day, days), len(name))]
+    old = [row for row in rows if row["trade_date"] <= day(0)]
+    new = [row | {"loaded_at": NOON + timedelta(1)} for row in rows if row["trade_date"] > day(0)]
+    table = indicator_table.IndicatorTable(spark, f"{tmp_path}/table")
+    table.build(frame(spark, "stock_bars", old))
+    stored = list(tmp_path.glob("table/month=*/part-*"))
+
+    # Were the old bars replayed, these made-up closes would show in the result.
+    spoiled = [row | {"close_price": 1.0} for row in old]
+    assert table.refresh(frame(spark, "stock_bars", spoiled + new)).count() == 6
+    assert all(path.exists() for path in stored)
+    fresh = indicator_table.IndicatorTable(spark, f"{tmp_path}/fresh")
+    assert_same_rows(table.read(), fresh.replace(frame(spark, "stock_bars", rows)))
+
+
+def test_a_reload_that_drops_symbols_refreshes_to_a_rebuild(spark, tmp_path):
+    rows = [bar(name, day(n), 19.0 + n) for name in "AB" for n in range(4)] + [bar("ONCE", day(2))]
+    table = indicator_table.IndicatorTable(spark, f"{tmp_path}/table")
+    table.build(frame(spark, "stock_bars", rows))
+
+    rows = [row for row in rows if row["trade_date"] != day(2)]
+    for number, arrival in enumerate([bar("A", day(2), 30.0), bar("B", day(4))], 1):
+        rows.append(arrival | {"loaded_at": NOON + timedelta(number)})
+        table.refresh(frame(spark, "stock_bars", rows))
+    fresh = indicator_table.IndicatorTable(spark, f"{tmp_path}/fresh")
+    assert_same_rows(table.read(), fresh.replace(frame(spark, "stock_bars", rows)))
+
+
+@pytest.mark.parametrize("close, average", [(1e17, pytest.approx(1e17 / 3)), (1e300, None)])
+def test_an_absurd_close_fails_nothing_and_leaves_later_averages_exact(spark, close, average):
+    closes = [10.01, 10.02, close, 10.03, 10.04, 10.05]
+    bars = frame(spark, "stock_bars", [bar("A", day(n), value) for n, value in enumerate(closes)])
+    result = with_indicators(bars, SHORT).orderBy("trade_date").collect()
+    assert [row.sma_3 for row in result] == [None, None, average, average, average, 10.04]
+    assert risk_profile(bars, min_returns=1).count() == 1
+
+
 def test_building_without_a_history_fails_clearly(spark, tmp_path):
     with pytest.raises(NoInputError, match="no price history"):
         indicator_table.build(spark, f"{tmp_path}/absent", f"{tmp_path}/table")

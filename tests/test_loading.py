@@ -8,7 +8,17 @@ from closebook.sources import partitioned
 from closebook.sources.database import Database, SqlWarehouse
 from closebook.sources.partitioned import PartitionedTable, publish
 from closebook.sources.warehouse import ProcessedFolder, Warehouse
-from tests.builders import HEADER, bar, day, day_download, file_of, frame, line, price_files
+from tests.builders import (
+    HEADER,
+    bar,
+    day,
+    day_download,
+    download,
+    file_of,
+    frame,
+    line,
+    price_files,
+)
 from tests.support import Stopped, column, stopped_at, tuples
 
 
@@ -81,6 +91,24 @@ def test_a_stopped_backfill_resumes_and_a_second_adds_nothing(spark, stores):
     assert warehouse.row_count() == 2
 
 
+def test_a_backfill_keeps_the_order_of_any_ids_and_inspects_loaded_days(spark, stores):
+    ids = [-5, 2**26 - 1, 2**26, 2**27, 2**62]
+    archives = [
+        day_download(day(0), f"A{n}", f"B{n}", segment=-n) | {"archive_id": archive_id}
+        for n, archive_id in enumerate(ids)
+    ]
+    _, warehouse, rejects = stores(ledger=[day(1)])
+    load.backfill(
+        frame(spark, "day_archives", [*archives, download(day(1), None)]), warehouse, rejects
+    )
+
+    rows = warehouse.table.read().orderBy("row_id").collect()
+    assert [row.symbol for row in rows] == [f"{name}{n}" for n in range(5) for name in "AB"]
+    assert len({row.row_id for row in rows}) == 10
+    reported = spark.read.parquet(f"{rejects}/archives").select("archive_date", "verdict")
+    assert tuples(reported) == [(day(1), "unreadable")]
+
+
 def test_resuming_replaces_all_of_a_files_rows_and_no_others(stores):
     half = [bar("HALF", date, file_name=file_of(day(0))) for date in (day(0), day(7), None)]
     others = [bar("FIX", day(0), file_name="fix.csv"), bar("ORPHAN", day(1))]
@@ -141,6 +169,17 @@ def test_a_partition_lost_in_mid_swap_is_recovered(spark, tmp_path, monkeypatch)
     assert column(table.read(), "id") == [0, 1, 2, 3, 4]
 
 
+def test_inserting_leaves_stored_files_alone_and_can_be_repeated(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), "id bigint, part string", "part")
+    first, second = (spark.range(start, 6, 2).withColumn("part", F.lit("a")) for start in (0, 1))
+    table.insert(first, ["id"])
+    stored = list(tmp_path.glob("part=a/part-*"))
+    table.insert(second, ["id"])
+    assert stored and all(path.exists() for path in stored)
+    table.insert(second, ["id"])
+    assert column(table.read(), "id") == [0, 1, 2, 3, 4, 5]
+
+
 def test_publishing_is_all_or_nothing_and_spares_other_files(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not the job's")
     publish(spark.range(3), str(tmp_path), "numbers")
@@ -194,3 +233,13 @@ def test_the_date_guard_and_the_count_cover_all_numbered_tables(stores, database
     assert tuples(report) == [("date_loaded", 2), ("loaded", 2)]
     placed = tuples(target.rows().select("table_name", "symbol"))
     assert placed == [("stock_table_1", "A"), ("stock_table_2", "B")]
+
+
+def test_the_database_ledger_refuses_a_repeated_name_and_a_missing_date(database):
+    SqlWarehouse(database)
+    entry = "INSERT INTO import_history VALUES ('{}', {}, CURRENT_TIMESTAMP)"
+    database.execute(entry.format("a.csv", "CURRENT_DATE"))
+    with pytest.raises(Exception, match="duplicate key"):
+        database.execute(entry.format("a.csv", "CURRENT_DATE"))
+    with pytest.raises(Exception, match="cannot accept a NULL"):
+        database.execute(entry.format("b.csv", "NULL"))

@@ -1,7 +1,10 @@
 """What jobs leave in their output locations, on a first run and on the next."""
 
+import pytest
+
 from closebook.plans import history, reports
 from closebook.sources.partitioned import published_location
+from closebook.sources.tables import WrongLayoutError
 from tests.builders import add_rows, bar, day, score
 from tests.support import column, tuples
 
@@ -53,3 +56,13 @@ def test_a_rerun_settles_open_picks_without_doubling_them(spark, tmp_path):
 
     assert outcomes_after(bar("A", day(0))) == [None]
     assert outcomes_after(bar("A", day(3), 11.0)) == ["Win"]
+
+
+def test_a_table_of_another_layout_replaces_no_report(spark, tmp_path):
+    prices = add_rows(tmp_path, "stock_bars", [bar("A", day(0))])
+    scores = add_rows(tmp_path, "stock_scores", [score("A", day(0), 1.0)])
+    master = add_rows(tmp_path, "stock_master", [])
+    for tables in [(prices, prices, master), (scores, scores, master), (scores, prices, prices)]:
+        with pytest.raises(WrongLayoutError, match="lacks"):
+            reports.publish_reports(spark, *tables, f"{tmp_path}/reports")
+    assert not (tmp_path / "reports").exists()
