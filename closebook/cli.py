@@ -22,6 +22,8 @@ COMMANDS = {
     "load-sql": commands.load_database,
     "daily": commands.daily_run,
     "backfill": commands.backfill,
+    "end-of-day": commands.run_end_of_day,
+    "rebuild": commands.rebuild_from_csv,
     "resume": commands.resume,
     "reload": commands.reload,
     "upsert": commands.upsert,
@@ -36,6 +38,7 @@ COMMANDS = {
     "recommendations": reports.store_recommendations,
     "prediction-history": reports.store_prediction_history,
     "reports": reports.publish_reports,
+    "model-reports": reports.publish_model_reports,
     "features": models.store_features,
     "predict-returns": models.score_returns,
     "predict-wins": models.score_wins,

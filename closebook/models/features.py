@@ -33,11 +33,16 @@ def feature_rows(bars: DataFrame) -> DataFrame:
             "next_return": F.lead("daily_return_pct").over(by_date()),
         }
     )
-    relative = {f"{name}_rel": F.col(name) / nonzero("close_price") for name in _PRICE_INDICATORS}
-    complete = with_indicators(labelled).withColumns(relative).where(all_present(*FEATURES))
+    complete = with_all_features(with_indicators(labelled))
     return complete.select(*BAR_KEY, *FEATURES, *LABEL_COLUMNS, "close_price", "volume")
 
 
+def with_all_features(enriched: DataFrame) -> DataFrame:
+    """Of bars with their metrics and indicators, those that have all features, with these added."""
+    relative = {f"{name}_rel": F.col(name) / nonzero("close_price") for name in _PRICE_INDICATORS}
+    return enriched.withColumns(relative).where(all_present(*FEATURES))
+
+
 def known_by(features: DataFrame, cutoff: date) -> DataFrame:
     """The rows whose label was known at the close of ``cutoff``."""
     return features.where(all_present("next_return") & (F.col("label_date") <= cutoff))

@@ -4,7 +4,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.functions.logic import all_present
@@ -37,7 +37,7 @@ def with_score(predicted: DataFrame) -> DataFrame:
     keys = ["trade_date", "expected_return"]
     score = F.zeroifnull(percentage(F.col("lower_rows"), F.col("group_rows") - 1)).alias("score")
     scores = value_ranks(predicted, ["trade_date"], "expected_return").select(*keys, score)
-    return predicted.join(scores, keys)
+    return lookup_join(predicted, scores, keys, "inner", spread_by="symbol")
 
 
 def best_of_each_day(predicted: DataFrame, limit: int) -> DataFrame:
@@ -88,40 +88,44 @@ def error_figures() -> list[Column]:
 
 
 def contributions(model: PipelineModel | None, training: DataFrame, picks: DataFrame) -> DataFrame:
-    """Split each pick's expected return, under a linear model, into one part per feature.
+    """Split each pick's expected return, under a model of any kind, into one part per feature.
 
-    A feature contributes its coefficient times its distance from the training mean. The parts and
-    ``baseline_return``, the prediction for an average bar, add up to the expected return.
+    From the average training bar, the features are changed to the pick's one by one. A feature
+    contributes what its change does to the prediction, averaged over that order and its reverse.
+    The parts and ``baseline_return``, the average bar's prediction, add up to the expected return.
     """
-    weights, means, baseline = [0.0] * len(FEATURES), [0.0] * len(FEATURES), 0.0
-    if model is not None:
-        linear = model.stages[-1]
-        weights = linear.coefficients.toArray().tolist()
-        means = list(training.agg(*map(F.avg, FEATURES)).first())
-        baseline = linear.intercept + sum(weight * mean for weight, mean in zip(weights, means))
-    parts = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.col(name).alias("feature_value"),
-            F.lit(mean).alias("typical_value"),
-            ((F.col(name) - mean) * weight).alias("contribution"),
-        )
-        for name, weight, mean in zip(FEATURES, weights, means)
-    ]
-
-    def by_size(left: Column, right: Column) -> Column:
-        return F.signum(F.abs(right["contribution"]) - F.abs(left["contribution"])).cast("int")
-
-    ranked = picks.select("*", F.posexplode(F.array_sort(F.array(*parts), by_size)))
-    return ranked.select(
-        "trade_date",
-        "pick_rank",
-        "symbol",
-        "expected_return",
-        F.lit(baseline).alias("baseline_return"),
-        (F.col("pos") + 1).alias("feature_rank"),
-        "col.*",
+    count, pick = len(FEATURES), ["trade_date", "pick_rank", "symbol"]
+    typical = F.lit(list(training.agg(*(F.zeroifnull(F.avg(name)) for name in FEATURES)).first()))
+    steps = picks.select(*pick, F.array(*FEATURES).alias("own"))
+    steps = steps.withColumn("is_forward", F.explode(F.lit([True, False])))
+    steps = steps.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(count))))
+    is_forward, step, expected = F.col("is_forward"), F.col("step"), F.col("expected_return")
+
+    def on_the_way(place: int) -> Column:
+        is_changed = F.when(is_forward, place).otherwise(count - 1 - place) < step
+        return F.when(is_changed, F.col("own")[place]).otherwise(typical[place])
+
+    mixed = steps.withColumns({name: on_the_way(place) for place, name in enumerate(FEATURES)})
+    path = Window.partitionBy(*pick, "is_forward").orderBy("step")
+    place = F.when(is_forward, step - 1).otherwise(count - step)
+    effects = with_expected_return(model, mixed).withColumns(
+        {
+            "baseline_return": F.first(expected).over(path),
+            "effect": expected - F.lag(expected).over(path),
+            "expected_return": F.last(expected).over(path.rowsBetween(0, count)),
+            "feature": F.get(F.lit(list(FEATURES)), place),
+            "feature_value": F.get("own", place),
+            "typical_value": F.get(typical, place),
+        }
+    )
+    of_pick = [*pick, "expected_return", "baseline_return"]
+    of_feature = ["feature", "feature_value", "typical_value"]
+    parts = effects.where(step > 0).groupBy(*of_pick, *of_feature).agg(
+        F.avg("effect").alias("contribution")
     )
+    by_size = Window.partitionBy(*pick).orderBy(F.abs("contribution").desc(), "feature")
+    rank = F.row_number().over(by_size).alias("feature_rank")
+    return parts.select(*of_pick, rank, *of_feature, "contribution")
 
 
 def is_win() -> Column:

@@ -1,9 +1,10 @@
 """Choosing among return models by their error on later periods that they have not seen."""
 
+from calendar import monthrange
 from collections.abc import Mapping
 from datetime import date, timedelta
 from functools import reduce
-from itertools import product
+from itertools import pairwise, product
 from multiprocessing.pool import ThreadPool
 
 from pyspark import inheritable_thread_target
@@ -17,20 +18,24 @@ from closebook.functions.logic import all_present
 from closebook.models.features import fit, known_by
 from closebook.models.returns import RETURN_COLUMNS, error_figures, with_expected_return
 from closebook.models.walk_forward import MIN_TRAINING_ROWS
-from closebook.runtime import materialize
 from closebook.sources.tables import empty_table
 
-VALIDATION_MONTHS = 3
+VALIDATION_PERIODS = 3
 PARALLEL_FITS = 6
+PLAIN_MODEL = "least_squares"
 
-_PREDICTIONS = "model_name string, month_start date, expected_return double, next_return double"
+_TRIAL = ("model_name", "period_start", "period_end")
+_PREDICTIONS = (
+    "model_name string, period_start date, period_end date, "
+    "expected_return double, next_return double"
+)
 
 
 def standard_candidates() -> dict[str, Estimator]:
     """Linear models with and without shrinkage, and two kinds of trees."""
     trees = {"minInstancesPerNode": 50, "seed": 1, **RETURN_COLUMNS}
     return {
-        "least_squares": LinearRegression(**RETURN_COLUMNS),
+        PLAIN_MODEL: LinearRegression(**RETURN_COLUMNS),
         "ridge": LinearRegression(regParam=1.0, **RETURN_COLUMNS),
         "lasso": LinearRegression(regParam=0.02, elasticNetParam=1.0, **RETURN_COLUMNS),
         "tree_depth_3": DecisionTreeRegressor(maxDepth=3, **trees),
@@ -38,46 +43,55 @@ def standard_candidates() -> dict[str, Estimator]:
     }
 
 
-def validation_months(features: DataFrame, count: int, min_rows: int) -> list[date]:
-    """The last months with labelled rows before which at least ``min_rows`` labels were known."""
+def validation_periods(features: DataFrame, count: int, min_rows: int) -> list[tuple[date, date]]:
+    """The first and last days of ``count`` consecutive periods that cover all usable months.
+
+    A month is usable if it has labelled rows, and at least ``min_rows`` labels were known before.
+    """
     labelled = features.where(all_present("next_return"))
     sizes = labelled.groupBy(month_of("trade_date"), month_of("label_date")).count().collect()
-    usable = {
+    usable = [
         month
-        for month, _, _ in sizes
+        for month in sorted({month for month, _, _ in sizes})
         if sum(rows for _, label_month, rows in sizes if label_month < month) >= min_rows
-    }
-    return sorted(usable)[-count:]
+    ]
+    cuts = sorted({len(usable) * number // count for number in range(count + 1)})
+    return [(usable[first], _last_day(usable[end - 1])) for first, end in pairwise(cuts)]
+
+
+def _last_day(month: date) -> date:
+    return month.replace(day=monthrange(month.year, month.month)[1])
 
 
 def compare_models(
     features: DataFrame,
     candidates: Mapping[str, Estimator],
-    months: int = VALIDATION_MONTHS,
+    periods: int = VALIDATION_PERIODS,
     min_rows: int = MIN_TRAINING_ROWS,
 ) -> DataFrame:
-    """Test each candidate on each validation month, trained on all that came before it.
+    """Test each candidate on each validation period, trained on all that came before it.
 
-    One row per candidate and month. ``model_rank`` orders the candidates by ``overall_rms_error``,
-    their error over all validation rows. ``features`` is read often, so it should be materialized.
+    One row per candidate and period. ``model_rank`` orders the candidates by their places in the
+    periods, so that one freak return cannot decide, and then by ``overall_rms_error``, their error
+    over all validation rows. ``features`` is read often, so it should be materialized.
     """
-    held_out = {
-        month: materialize(features.where(month_of("trade_date") == month))
-        for month in validation_months(features, months, min_rows)
-    }
 
-    def predictions(name: str, month: date) -> DataFrame:
-        model = fit(candidates[name], known_by(features, month - timedelta(days=1)))
-        tested = with_expected_return(model, held_out[month])
-        return tested.select(F.lit(name), F.lit(month), "expected_return", "next_return")
+    def predictions(name: str, period: tuple[date, date]) -> DataFrame:
+        model = fit(candidates[name], known_by(features, period[0] - timedelta(days=1)))
+        tested = with_expected_return(model, features.where(F.col("trade_date").between(*period)))
+        return tested.select(*map(F.lit, (name, *period)), "expected_return", "next_return")
 
-    spark, trials = features.sparkSession, product(candidates, held_out)
+    spark = features.sparkSession
+    trials = product(candidates, validation_periods(features, periods, min_rows))
     with ThreadPool(PARALLEL_FITS) as pool:
         tested = pool.starmap(inheritable_thread_target(spark)(predictions), trials)
     stacked = reduce(DataFrame.union, tested, empty_table(spark, _PREDICTIONS))
-    errors = stacked.groupBy("model_name", "month_start").agg(*error_figures())
+    errors = stacked.groupBy(*_TRIAL).agg(*error_figures())
 
     model, rows = Window.partitionBy("model_name"), F.col("labelled_rows")
     overall = F.sqrt(F.sum(rows * F.col("rms_error") ** 2).over(model) / F.sum(rows).over(model))
-    rank = F.dense_rank().over(Window.orderBy("overall_rms_error", "model_name"))
-    return errors.withColumn("overall_rms_error", overall).withColumn("model_rank", rank)
+    place = F.rank().over(Window.partitionBy("period_start").orderBy("rms_error"))
+    rank = F.dense_rank().over(Window.orderBy("places", "overall_rms_error", "model_name"))
+    placed = errors.withColumns({"overall_rms_error": overall, "place": place})
+    placed = placed.withColumn("places", F.sum("place").over(model))
+    return placed.withColumn("model_rank", rank).drop("place", "places")

@@ -69,8 +69,8 @@ def backtest_crossovers(
     )
 
 
-def uptrends_on_volume(bars: DataFrame, min_volume_ratio: float = 2) -> DataFrame:
-    """The bars with close above SMA 44 above SMA 200, on a multiple of the 20-bar mean volume."""
+def with_screen(bars: DataFrame, min_volume_ratio: float = 2) -> DataFrame:
+    """Add what ``in_sequence`` does, and ``is_signal`` for the bars of ``uptrends_on_volume``."""
     trends = in_sequence(bars).withColumns(
         {
             "sma_44": sma(44),
@@ -80,7 +80,12 @@ def uptrends_on_volume(bars: DataFrame, min_volume_ratio: float = 2) -> DataFram
     )
     total = F.col("volume_sum")
     is_busy = (total > 0) & (F.col("volume").cast("decimal(20,0)") * 20 >= total * min_volume_ratio)
-    hits = with_volume_ratio(trends, 20).where(F.col("is_uptrend") & is_busy)
+    return with_volume_ratio(trends, 20).withColumn("is_signal", F.col("is_uptrend") & is_busy)
+
+
+def uptrends_on_volume(bars: DataFrame, min_volume_ratio: float = 2) -> DataFrame:
+    """The bars with close above SMA 44 above SMA 200, on a multiple of the 20-bar mean volume."""
+    hits = with_screen(bars, min_volume_ratio).where("is_signal")
     return hits.select(*BAR_KEY, "close_price", "sma_44", "sma_200", "volume", "volume_ratio")
 
 
@@ -121,8 +126,8 @@ def trailing_extremes(bars: DataFrame, days: int = 364) -> DataFrame:
     )
 
 
-def adjust_for_splits(bars: DataFrame, usual: tuple[float, float] = (0.7, 1.5)) -> DataFrame:
-    """Scale earlier closes so that they compare with each symbol's last one.
+def with_adjust_factor(bars: DataFrame, usual: tuple[float, float] = (0.7, 1.5)) -> DataFrame:
+    """Add ``split_ratio``, and the ``adjust_factor`` that makes prices compare with the last bar's.
 
     After a split the exchange restates ``prev_close``. Its ratio to the previous bar's real close
     counts as a split if it lies outside ``usual``.
@@ -131,12 +136,16 @@ def adjust_for_splits(bars: DataFrame, usual: tuple[float, float] = (0.7, 1.5))
     later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     restated, actual = F.col("prev_close"), F.col("lag_close")
     ratio = F.when((restated > 0) & (actual > 0), F.try_divide(restated, actual))
-    adjusted = (
+    return (
         bars.withColumn("lag_close", F.lead("close_price").over(newest_first))
         .withColumn("split_ratio", F.when(~ratio.between(*usual), ratio))
         .withColumn("adjust_factor", F.coalesce(F.product("split_ratio").over(later), F.lit(1.0)))
-        .withColumn("adjusted_close", F.col("close_price") * F.col("adjust_factor"))
     )
-    return adjusted.select(
-        *BAR_KEY, "close_price", "split_ratio", "adjust_factor", "adjusted_close"
+
+
+def adjust_for_splits(bars: DataFrame) -> DataFrame:
+    """Scale earlier closes so that they compare with each symbol's last one."""
+    adjusted = (F.col("close_price") * F.col("adjust_factor")).alias("adjusted_close")
+    return with_adjust_factor(bars).select(
+        *BAR_KEY, "close_price", "split_ratio", "adjust_factor", adjusted
     )

@@ -4,23 +4,25 @@ Each writes named tables into its output location, and any fitted model into ``m
 """
 
 import logging
-from datetime import date
+from datetime import UTC, date, datetime
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.functions.logic import all_present
 from closebook.functions.metrics import win_or_loss
 from closebook.models import returns, selection, walk_forward
 from closebook.models.features import FEATURES, LABEL_COLUMNS, after, feature_rows, fit, known_by
 from closebook.operators.bars import latest_bars
 from closebook.operators.picks import PICKS_PER_DAY
+from closebook.operators.ranking import number_rows
 from closebook.operators.scorecards import compounded_returns, overall_scorecard
-from closebook.runtime import materialize
+from closebook.runtime import materialize, materialize_as_table
 from closebook.schema import BAR_KEY
-from closebook.sources.model_store import load_model, save_model
-from closebook.sources.partitioned import clustered, publish, replace_table
+from closebook.sources.model_store import load_if_saved, load_model, save_model
+from closebook.sources.partitioned import clustered, overwrite_partitions, publish, replace_table
 from closebook.sources.tables import read_as
+from closebook.sources.text_files import last_used_id
 
 log = logging.getLogger(__name__)
 
@@ -35,18 +37,35 @@ def store_features(spark: SparkSession, history_location: str, output_location:
     return publish(rows, output_location, "features")
 
 
-def _train_and_predict(
-    spark: SparkSession, history_location: str, output_location: str, cutoff: date
-) -> DataFrame:
-    """Fit and save a return model; predict the rows after ``cutoff`` with the saved copy."""
-    features = materialize(_features(spark, history_location))
-    model = returns.fit_return_model(known_by(features, cutoff))
+def _train(features: DataFrame, model_location: str, cutoff: date) -> PipelineModel | None:
+    """Fit and save a least-squares model, and return the saved copy."""
+    model, spark = returns.fit_return_model(known_by(features, cutoff)), features.sparkSession
     if model is None:
         log.warning("No label is known by %s, so there is nothing to train on", cutoff)
-    else:
-        save_model(spark, model, f"{output_location}/model")
-        model = load_model(spark, f"{output_location}/model")
-    return returns.with_expected_return(model, after(features, cutoff))
+        return None
+    save_model(spark, model, model_location, selection.PLAIN_MODEL)
+    return load_model(spark, model_location)
+
+
+def train_model(
+    spark: SparkSession, history_location: str, model_location: str, cutoff: date
+) -> None:
+    """Save a least-squares model of the labels known by ``cutoff``, if there are any."""
+    _train(materialize_as_table(_features(spark, history_location)), model_location, cutoff)
+
+
+def _features_and_model(
+    spark: SparkSession,
+    history_location: str,
+    output_location: str,
+    cutoff: date,
+    model_location: str | None,
+) -> tuple[DataFrame, PipelineModel | None]:
+    """All feature rows, and the model at ``model_location`` or else one trained now."""
+    features = materialize_as_table(_features(spark, history_location))
+    if model_location is None:
+        return features, _train(features, f"{output_location}/model", cutoff)
+    return features, load_model(spark, model_location)
 
 
 def _store_scores(predicted: DataFrame, output_location: str) -> DataFrame:
@@ -62,7 +81,8 @@ def score_returns(
     spark: SparkSession, history_location: str, output_location: str, cutoff: date
 ) -> DataFrame:
     """Learn next-bar returns up to ``cutoff``; store later bars' ``scores`` and ``errors``."""
-    predicted = _train_and_predict(spark, history_location, output_location, cutoff)
+    features, model = _features_and_model(spark, history_location, output_location, cutoff, None)
+    predicted = returns.with_expected_return(model, after(features, cutoff))
     return _store_scores(predicted, output_location)
 
 
@@ -79,16 +99,44 @@ def score_with_saved_model(
     return _store_scores(predicted, output_location)
 
 
+def store_stock_scores(
+    spark: SparkSession,
+    history_location: str,
+    model_location: str,
+    score_location: str,
+    cutoff: date,
+) -> DataFrame:
+    """Score the bars after ``cutoff`` with a saved model, into a table that the reports can read.
+
+    The table has the layout of ``stock_scores``, and a day's scores replace its earlier ones.
+    Without a saved model nothing is scored. Returns the new scores, each with its ``next_return``.
+    """
+    later = after(_features(spark, history_location), cutoff)
+    predicted = returns.with_expected_return(load_if_saved(spark, model_location), later)
+    scored = returns.with_score(predicted.select(*BAR_KEY, "expected_return", "next_return"))
+    scores = number_rows(scored, [], ["trade_date", "symbol"], "number").select(
+        (last_used_id() + F.col("number")).alias("score_id"),
+        F.col("trade_date").alias("score_date"),
+        F.col("symbol").alias("stock"),
+        "score",
+        "expected_return",
+        F.lit(datetime.now(UTC)).alias("scored_at"),
+        "next_return",
+    )
+    overwrite_partitions(scores.drop("next_return"), score_location, "score_date")
+    return scores
+
+
 def score_wins(
     spark: SparkSession, history_location: str, output_location: str, cutoff: date
 ) -> DataFrame:
     """Learn the chance of a winning next bar; store ``win_probabilities`` and ``win_figures``."""
-    features = materialize(_features(spark, history_location))
+    features = materialize_as_table(_features(spark, history_location))
     model = returns.fit_win_model(known_by(features, cutoff))
     if model is None:
         log.warning("The labels known by %s do not hold both wins and losses", cutoff)
     else:
-        save_model(spark, model, f"{output_location}/model")
+        save_model(spark, model, f"{output_location}/model", "logistic")
     predicted = returns.with_win_probability(model, after(features, cutoff))
     predicted = predicted.select(*BAR_KEY, "win_probability", "predicted_win", "is_win")
     stored = publish(predicted, output_location, "win_probabilities")
@@ -101,7 +149,9 @@ def score_month_by_month(
     spark: SparkSession, history_location: str, output_location: str
 ) -> DataFrame:
     """Store ``predictions`` from a model refitted at each month's start, and ``monthly_errors``."""
-    predicted = walk_forward.predict_by_month(materialize(_features(spark, history_location)))
+    predicted = walk_forward.predict_by_month(
+        materialize_as_table(_features(spark, history_location))
+    )
     stored = publish(predicted, output_location, "predictions")
     errors = stored.groupBy("month_start").agg(*returns.error_figures())
     publish(errors, output_location, "monthly_errors")
@@ -114,9 +164,16 @@ def recommend(
     output_location: str,
     cutoff: date,
     picks_per_day: int = PICKS_PER_DAY,
+    model_location: str | None = None,
 ) -> DataFrame:
-    """Train a model, then store its ``recommendations``, their ``scorecard`` and ``backtest``."""
-    predicted = _train_and_predict(spark, history_location, output_location, cutoff)
+    """Store a model's ``recommendations`` after ``cutoff``, their ``scorecard`` and ``backtest``.
+
+    Without the location of a saved model, one is trained up to ``cutoff``.
+    """
+    features, model = _features_and_model(
+        spark, history_location, output_location, cutoff, model_location
+    )
+    predicted = returns.with_expected_return(model, after(features, cutoff))
     picks = materialize(returns.daily_picks(predicted.drop(*FEATURES), picks_per_day))
     listed = picks.select(
         "trade_date",
@@ -143,26 +200,42 @@ def explain_picks(
     output_location: str,
     cutoff: date,
     picks_per_day: int = PICKS_PER_DAY,
+    model_location: str | None = None,
 ) -> DataFrame:
-    """Store ``explanations``: what each feature adds to the picks that ``recommend`` makes."""
-    features = materialize(_features(spark, history_location))
-    training = known_by(features, cutoff)
-    model = returns.fit_return_model(training)
+    """Store ``explanations``: what each feature adds to the picks that ``recommend`` makes.
+
+    Give the location of the model that made the picks; without it, one is trained up to ``cutoff``.
+    """
+    features, model = _features_and_model(
+        spark, history_location, output_location, cutoff, model_location
+    )
     predicted = returns.with_expected_return(model, after(features, cutoff))
     picks = returns.best_of_each_day(predicted, picks_per_day)
-    return publish(returns.contributions(model, training, picks), output_location, "explanations")
+    parts = returns.contributions(model, known_by(features, cutoff), picks)
+    return publish(parts, output_location, "explanations")
 
 
-def select_model(spark: SparkSession, history_location: str, output_location: str) -> DataFrame:
-    """Store the ``comparison`` of candidate models, and the best one refitted on all labels."""
-    features = materialize(_features(spark, history_location).where(all_present("next_return")))
-    candidates = selection.standard_candidates()
-    errors = selection.compare_models(features, candidates)
+def select_model(
+    spark: SparkSession,
+    history_location: str,
+    output_location: str,
+    cutoff: date = date.max,
+    periods: int = selection.VALIDATION_PERIODS,
+) -> DataFrame:
+    """Store the ``comparison`` of candidate models, and the best one refitted on all labels.
+
+    Only labels known by ``cutoff`` are used, and all months with enough history before them are
+    split into ``periods`` for validation. If there is no such month, least squares is kept.
+    """
+    features = materialize_as_table(known_by(_features(spark, history_location), cutoff))
+    candidates, kept = selection.standard_candidates(), f"{output_location}/model"
+    errors = selection.compare_models(features, candidates, periods)
     comparison = publish(errors, output_location, "comparison")
     best = comparison.where(F.col("model_rank") == 1).first()
     if best is None:
         log.warning("The history is too short to validate a model")
+        _train(features, kept, cutoff)
     else:
-        log.info("%s has the least error, %.4f", best.model_name, best.overall_rms_error)
-        save_model(spark, fit(candidates[best.model_name], features), f"{output_location}/model")
+        log.info("%s does best, with an error of %.4f", best.model_name, best.overall_rms_error)
+        save_model(spark, fit(candidates[best.model_name], features), kept, best.model_name)
     return comparison

@@ -1,16 +1,30 @@
 """Jobs that store recommendations, their history, and the tables behind the dashboards."""
 
+import logging
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.operators import picks, scorecards
+from closebook.operators.days import join_per_day
 from closebook.operators.sectors import stock_sectors
+from closebook.plans.models import store_stock_scores
 from closebook.runtime import materialize
+from closebook.schema import TABLE_SCHEMAS
 from closebook.sources.clean_csv import CSV_OPTIONS
+from closebook.sources.model_store import model_name
 from closebook.sources.partitioned import overwrite_partitions, publish
-from closebook.sources.tables import read_as
+from closebook.sources.tables import empty_table, read_as, read_if_present
+
+log = logging.getLogger(__name__)
+
+_MODEL_REPORT_SCHEMA = (
+    "score_date date, stock string, score_id bigint, model_name string, score double, "
+    "expected_return double, actual_return double, pick_rank int, outcome string, "
+    "accuracy double, win_rate double"
+)
 
 
 def _scores_and_rows(
@@ -49,6 +63,46 @@ def publish_reports(
     All come from one reading of the scores and prices, and each replaces its predecessor whole.
     """
     scores, rows = _scores_and_rows(spark, score_location, history_location)
+    master = read_as(spark, master_location, "stock_master")
+    published = _publish_six(scores, rows, master, report_location)
+    return reduce(DataFrame.union, [_describe(*report) for report in published.items()])
+
+
+def publish_model_reports(
+    spark: SparkSession,
+    history_location: str,
+    master_location: str,
+    model_location: str,
+    score_location: str,
+    report_location: str,
+    cutoff: date,
+) -> DataFrame:
+    """Store a saved model's scores after ``cutoff``, and publish the six reports from that table.
+
+    Returns the new scores with what the published reports say of each. Without a saved model there
+    are none, and the old reports stay.
+    """
+    rows = read_as(spark, history_location, "stock_bars")
+    master = read_as(spark, master_location, "stock_master")
+    name = model_name(spark, model_location)
+    if name is None:
+        log.warning("No model has been saved in %s, so nothing is published", model_location)
+        return empty_table(spark, _MODEL_REPORT_SCHEMA)
+    scores = store_stock_scores(spark, history_location, model_location, score_location, cutoff)
+    stored = read_if_present(spark, score_location, TABLE_SCHEMAS["stock_scores"])
+    published = _publish_six(picks.latest_scores(stored), rows, master, report_location)
+
+    listed = published["prediction_history"].fillna("", "stock")
+    listed = listed.select(*picks.SCORE_KEY, "pick_rank", "outcome")
+    scores = scores.withColumns({"model_name": F.lit(name), "actual_return": F.col("next_return")})
+    scores = scores.join(listed, list(picks.SCORE_KEY), "left")
+    scores = join_per_day(scores, published["scorecard_daily"], "score_date", "left")
+    return scores.select(empty_table(spark, _MODEL_REPORT_SCHEMA).columns)
+
+
+def _publish_six(
+    scores: DataFrame, rows: DataFrame, master: DataFrame, location: str
+) -> dict[str, DataFrame]:
     settled = materialize(picks.settled_picks(scores, rows).orderBy("score_date", "pick_rank"))
     reports = {
         "daily_recommendations": picks.recommendations(picks.of_latest_day(scores), rows),
@@ -56,13 +110,9 @@ def publish_reports(
         "yesterday_results": picks.as_results(picks.of_yesterday(settled, rows)),
         "scorecard_daily": scorecards.running_scorecard(settled),
         "scorecard_summary": scorecards.overall_scorecard(settled),
-        "stock_sectors": stock_sectors(read_as(spark, master_location, "stock_master")),
+        "stock_sectors": stock_sectors(master),
     }
-    descriptions = [
-        _describe(name, publish(report, report_location, name, **CSV_OPTIONS))
-        for name, report in reports.items()
-    ]
-    return reduce(DataFrame.union, descriptions)
+    return {name: publish(table, location, name, **CSV_OPTIONS) for name, table in reports.items()}
 
 
 def _describe(name: str, report: DataFrame) -> DataFrame:

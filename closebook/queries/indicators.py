@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.operators import indicators, sectors, signals
+from closebook.operators import indicators, sectors, signals, trades
 from closebook.plans import indicators as indicator_table
 from closebook.queries import inputs
 from closebook.runtime import work_folder
@@ -105,3 +105,8 @@ def indicator_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return sectors.with_sector(hits, inputs.master(spark, data_dir)).select(
         *BAR_KEY, "sector", "close_price", "sma_44", "sma_200", "volume", "volume_ratio"
     )
+
+
+def screen_trade_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade each signal of the screen from the next open, with stop and target set by its ATR."""
+    return trades.trade_log(inputs.bars(spark, data_dir))

@@ -155,3 +155,33 @@ FROM moving LEFT JOIN sectors USING (symbol)
 WHERE volume_sum > 0 AND volume::HUGEINT * 10 >= volume_sum
   AND exact_close * 44 > sum_44 AND sum_44 * 200 > sum_200 * 44
 """
+
+SCREEN_TRADE_LOG = f"""
+WITH {INDICATORS},
+adjusted AS (
+    SELECT symbol, trade_date, bar_no, atr_14 * adjust_factor AS atr,
+           open_price * adjust_factor AS o, high_price * adjust_factor AS h,
+           low_price * adjust_factor AS l, adjusted_close AS c
+    FROM indicators JOIN ({ADJUSTED_CLOSES}) USING (symbol, trade_date)
+),
+entries AS (
+    SELECT s.symbol, s.trade_date AS signal_date, e.trade_date AS entry_date, e.o AS entry_price,
+           e.o - 2 * s.atr AS stop_price, e.o + 3 * s.atr AS target_price, s.bar_no AS signal_no
+    FROM adjusted s SEMI JOIN ({INDICATOR_SCREEN}) USING (symbol, trade_date)
+    JOIN adjusted e ON e.symbol = s.symbol AND e.bar_no = s.bar_no + 1 AND e.o > 0
+),
+exits AS (
+    SELECT symbol, signal_no, trade_date AS exit_date, (bar_no - signal_no)::INT AS bars_held,
+           CASE WHEN l <= stop_price THEN 'stop' WHEN h >= target_price THEN 'target'
+                WHEN bars_held = 20 THEN 'time' END AS reason,
+           CASE reason WHEN 'stop' THEN if(o > 0 AND o < stop_price, o, stop_price)
+                       WHEN 'target' THEN if(o > 0 AND o > target_price, o, target_price)
+                       ELSE c END AS exit_price
+    FROM entries JOIN adjusted USING (symbol)
+    WHERE bars_held BETWEEN 1 AND 20 AND reason IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY symbol, signal_no ORDER BY bar_no) = 1
+)
+SELECT entries.* EXCLUDE (signal_no), coalesce(reason, 'open') AS exit_reason, exit_date,
+       exit_price, bars_held, (exit_price / entry_price - 1) * 100 AS return_pct
+FROM entries LEFT JOIN exits USING (symbol, signal_no)
+"""

@@ -4,13 +4,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebook.models import profiles, returns, walk_forward
+from closebook.models import drift, profiles, returns, walk_forward
 from closebook.models.features import feature_rows
 from closebook.operators.picks import PICKS_PER_DAY
 from closebook.operators.scorecards import returns_after_costs
-from closebook.plans import models
+from closebook.plans import end_of_day, models, reports
+from closebook.plans.indicators import IndicatorTable
 from closebook.queries import inputs
-from closebook.runtime import materialize, work_folder
+from closebook.runtime import materialize_as_table, work_folder
+from closebook.sources.tables import table_location
 
 TRAINING_CUTOFF = date(2025, 6, 30)
 
@@ -45,7 +47,7 @@ def walk_forward_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What ten picks a day from the monthly retrained model earned, before and after costs."""
-    features = materialize(feature_rows(inputs.bars(spark, data_dir)))
+    features = materialize_as_table(feature_rows(inputs.bars(spark, data_dir)))
     picks = returns.best_of_each_day(walk_forward.predict_by_month(features), PICKS_PER_DAY)
     return returns_after_costs(returns.as_settled_picks(picks))
 
@@ -65,10 +67,43 @@ def explain_recommendations(
 
 
 def select_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare return models on the last three months, and keep the best for daily scoring."""
+    """Compare return models on consecutive periods, and keep the best for daily scoring."""
     return models.select_model(spark, *_locations(spark, data_dir, "selection"))
 
 
 def cluster_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group stocks into five trading profiles by return, volatility and liquidity."""
     return profiles.with_cluster(profiles.trading_profiles(inputs.bars(spark, data_dir)))
+
+
+def feature_drift(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+    """How far each feature has moved from the training data, month by month; when to retrain."""
+    return drift.monthly_drift(feature_rows(inputs.bars(spark, data_dir)), cutoff)
+
+
+def publish_model_reports(
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
+) -> DataFrame:
+    """Keep the best model up to the cutoff, store its later scores, and publish their reports."""
+    history, work = _locations(spark, data_dir, "model-reports")
+    models.select_model(spark, history, work, cutoff)
+    outputs = [f"{work}/{name}" for name in ("model", "scores", "reports")]
+    master = table_location(data_dir, "stock_master")
+    return reports.publish_model_reports(spark, history, master, *outputs, cutoff)
+
+
+def end_of_day_run(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+    """Load all new days, bring the indicators up to date, and pick with a model saved before."""
+    history, work = _locations(spark, data_dir, "end-of-day")
+    models.train_model(spark, history, f"{work}/model", cutoff)
+    return end_of_day.run_end_of_day(
+        table_location(data_dir, "day_archives"),
+        inputs.price_files(spark, data_dir),
+        inputs.processed_folder(spark, data_dir, work),
+        inputs.warehouse(spark, data_dir, work),
+        IndicatorTable(spark, f"{work}/indicators"),
+        f"{work}/model",
+        work,
+        cutoff,
+        inputs.last_download(spark, data_dir),
+    )

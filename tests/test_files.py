@@ -9,13 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from closebook.plans import history
+from closebook import commands
+from closebook.plans import history, indicators
 from closebook.plans.clean import clean_folder
 from closebook.schema import BAR_COLUMNS, CLEAN_COLUMNS
 from closebook.sources.clean_csv import CLEAN_HEADER, read_clean_csv
 from closebook.sources.raw_folder import read_raw_folder, write_raw_days
 from closebook.sources.tables import NoInputError
-from tests.builders import HEADER, MONDAY, add_rows, bar, day, line
+from tests.builders import HEADER, MONDAY, add_rows, bar, day, file_of, line
 from tests.support import assert_same_rows, column, tuples
 
 
@@ -48,11 +49,13 @@ def test_a_large_day_is_written_in_parts_with_a_header_each(spark, many_partitio
     lines = spark.range(1, 26).select(
         F.lit("50% day.csv").alias("file_name"),
         F.lit("head").alias("header_line"),
-        F.col("id").alias("line_no"),
+        "id",
         F.col("id").cast("string").alias("line_text"),
     )
-    write_raw_days(lines, ["50% day.csv"], str(tmp_path), lines_per_part=2)
-    assert [part.read_text()[:4] for part in tmp_path.glob("*/part-*")] == ["head"] * 13
+    write_raw_days(lines, ["id"], ["50% day.csv"], str(tmp_path), lines_per_part=2)
+    parts = [part.read_text().splitlines() for part in sorted(tmp_path.glob("*/part-*"))]
+    assert all(part[0] == "head" and len(part) in (2, 3) for part in parts)
+    assert [text for part in parts for text in part[1:]] == [str(n) for n in range(1, 26)]
     read = read_raw_folder(spark, str(tmp_path)).lines.orderBy("line_id").drop("line_id").collect()
     assert [tuple(row) for row in read] == [("50% day.csv", str(n)) for n in range(1, 26)]
 
@@ -87,7 +90,7 @@ def test_cleaning_skips_done_files_and_sets_faults_aside(spark, tmp_path):
 
     (part,) = (tmp_path / "processed").glob("*/part-*")
     stored = pq.ParquetFile(part).read()
-    assert stored.column_names[:15] == list(CLEAN_COLUMNS)
+    assert stored.column_names == list(CLEAN_COLUMNS)
     assert stored["symbol"].to_pylist() == ["HIGH", "LOW", "NONE"]
     rejected = spark.read.parquet(f"{tmp_path}/rejects/files")
     reasons = tuples(rejected.select("file_name", "missing_columns"))
@@ -96,6 +99,73 @@ def test_cleaning_skips_done_files_and_sets_faults_aside(spark, tmp_path):
 
     changed = {name: f"{HEADER}\n{line('NEW', MONDAY)}" for name in ("day.csv", "narrow.csv")}
     assert column(clean(spark, tmp_path, changed), "file_name") == ["narrow.csv"]
+    assert spark.read.parquet(f"{tmp_path}/rejects/files").isEmpty()
+
+
+def test_a_file_with_a_hidden_name_is_cleaned_like_any_other(spark, tmp_path):
+    files = dict.fromkeys(["_late.csv", ".late.csv", "_SUCCESS"], f"{HEADER}\n{line('A', MONDAY)}")
+    assert column(clean(spark, tmp_path, files), "file_name") == [".late.csv", "_late.csv"]
+    assert clean(spark, tmp_path, {}).isEmpty()
+
+
+def test_files_without_a_sound_line_are_done_once_and_later_lines_keep_later_ids(spark, tmp_path):
+    lines = [line("A", day(2), volume) for volume in (5, 9, 1)]
+    texts = [HEADER, f'{HEADER}\n"cut', "\n".join([HEADER, *lines])]
+    raw = write_files(tmp_path / "raw", {file_of(day(n)): text for n, text in enumerate(texts)})
+    folders = [f"{tmp_path}/{name}" for name in ("processed", "warehouse", "ledger", "rejects")]
+    commands.daily_run(spark, raw, *folders)
+
+    outputs = [pq.read_schema(part).names for part in (tmp_path / "processed").glob("*/part-*")]
+    assert outputs == [list(CLEAN_COLUMNS)] * 3
+    assert column(spark.read.parquet(folders[2]), "file_date") == [day(0), day(1), day(2)]
+    loaded = spark.read.parquet(folders[1]).orderBy("row_id").collect()
+    assert [row.volume for row in loaded] == [5, 9, 1]
+
+
+def test_clean_files_are_matched_by_name_and_split_despite_line_breaks(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "100"})
+    company = 'ONE\r\n\n"TWO",\nTHREE'
+    quoted = company.replace('"', '""')
+    records = [f'2025-03-03 00:00:00,S{n},"{quoted}",1.00,2.00' for n in range(12)]
+    files = {
+        "a.csv": "\r\n".join(["Date,Symbol,Company,Open,Close", *records]),
+        "b.csv": "Close,Extra,Open,Symbol,Date\n4.00,x,3.00,NA,2025-03-04\n",
+        "notes.txt": "not prices",
+    }
+    rows = read_clean_csv(spark, write_files(tmp_path / "csv", files))
+    expected = [(f"S{n}", company, 1.0, 2.0) for n in range(12)] + [("NA", None, 3.0, 4.0)]
+    assert_same_rows(rows.select("symbol", "company", "open_price", "close_price"), expected)
+
+
+@pytest.mark.parametrize(
+    "text, complaint",
+    [
+        ("Date,Symbol,Close\n2025-03-03,A,dear", "Unreadable Close 'dear' in a.csv"),
+        ('Date,Symbol\n2025-03-03,"A', "never closed"),
+        ("Day,Symbol\n2025-03-03,A", "no Date"),
+    ],
+)
+def test_a_faulty_clean_file_is_refused(spark, tmp_path, text, complaint):
+    with pytest.raises(Exception, match=complaint):
+        read_clean_csv(spark, write_files(tmp_path / "csv", {"a.csv": text}))
+
+
+def test_loading_history_and_indicators_take_a_folder_of_clean_files(spark, tmp_path):
+    files = {
+        file_of(day(0)): f"Date,Symbol,High,Low,Close\n{day(0)},A,9,1,2\n{day(5)},STRAY,9,1,7",
+        file_of(day(1)): f"Close,Low,High,Symbol,Date\n3,1,9,A,{day(1)}",
+    }
+    folder = write_files(tmp_path / "csv", files)
+    stores = [f"{tmp_path}/{name}" for name in ("warehouse", "ledger", "rejects")]
+    assert column(commands.load_warehouse(spark, folder, *stores), "rows_loaded") == [1, 1]
+    assert column(history.assemble(spark, f"{tmp_path}/none", folder), "close_price") == [2, 3, 7]
+    built = indicators.build(spark, folder, f"{tmp_path}/table")
+    assert column(built, "lag_close") == [None, None, 2]
+
+    again = commands.rebuild_from_csv(spark, folder, *stores[:2], f"{tmp_path}/table", stores[2])
+    numbered = again.select("history_no", "close_price", "is_loaded")
+    assert tuples(numbered) == [(1, 2.0, True), (2, 3.0, True), (3, 7.0, False)]
+    assert [spark.read.parquet(store).count() for store in stores[:2]] == [2, 2]
 
 
 def test_old_names_become_standard_unless_they_collide(spark, tmp_path):

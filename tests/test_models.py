@@ -6,13 +6,14 @@ from itertools import pairwise, product
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 
 from closebook.models import profiles, returns, selection
-from closebook.models.features import FEATURES
+from closebook.models.features import FEATURES, fit
 from closebook.plans import models
 from closebook.queries import models as queries
 from closebook.queries.models_sql import MODEL_FEATURES
+from closebook.sources.model_store import save_model
 from closebook.sources.partitioned import published_location
 from tests.builders import add_rows, day, table_rows, walk
 from tests.support import assert_same_rows, run_sql
@@ -148,15 +149,59 @@ def test_each_month_is_predicted_from_earlier_labels_alone(spark, awkward_dir, m
 
 def test_the_walk_forward_backtest_holds_each_days_ten_best(spark, awkward_dir, monthly_fits):
     ranked = monthly_fits.sort_values("expected_return", ascending=False, kind="stable")
-    days = ranked.groupby("trade_date").head(10).dropna().groupby("trade_date")
-    baskets = [set(), *days.symbol.apply(set)]
-    turnover = np.array([len(new - old) / len(new) for old, new in pairwise(baskets)])
+    days = ranked.groupby("trade_date").head(10).groupby("trade_date")
+    weights = [{}, *(dict.fromkeys(held, 1 / len(held)) for held in days.symbol.apply(set))]
+    bought = [sum(max(new[s] - old.get(s, 0), 0) for s in new) for old, new in pairwise(weights)]
 
     result = as_pandas(queries.walk_forward_backtest(spark, awkward_dir), "score_date")
-    expected = days.next_return.mean() - 0.2 * turnover
+    expected = days.next_return.mean().fillna(0) - 0.2 * np.array(bought)
     np.testing.assert_allclose(result.net_return_pct, expected, atol=1e-9)
 
 
+def test_drift_is_close_to_the_exact_distance(spark, awkward_dir, features, expected):
+    training = known_before(features, date(2025, 7, 1))
+    drift = queries.feature_drift(spark, awkward_dir)
+    months = dict(list(expected.groupby(expected.trade_date.map(lambda d: d.replace(day=1)))))
+    rows = drift.collect()
+    assert {(row.month_start, row.feature_name) for row in rows} == set(product(months, FEATURES))
+    for row in rows:
+        old, new = training[row.feature_name], months[row.month_start][row.feature_name]
+        assert row[2:6] == pytest.approx((len(old), len(new), old.mean(), new.mean()))
+        sides = [np.sort(side.round(6)) for side in (old, new)]
+        shares = [
+            np.searchsorted(side, np.concatenate(sides), "right") / len(side) for side in sides
+        ]
+        assert row.distance == pytest.approx(np.abs(shares[0] - shares[1]).max(), abs=0.002)
+
+
+def test_the_best_of_the_real_candidates_feeds_the_reports(spark, awkward_dir, expected):
+    scores = as_pandas(queries.publish_model_reports(spark, awkward_dir), ["stock", "score_date"])
+    assert scores[["stock", "score_date"]].values.tolist() == expected[KEY].values.tolist()
+    assert scores.score_id.is_unique and scores.model_name[0] in selection.standard_candidates()
+    misses = [
+        ((side.expected_return - expected.next_return) ** 2).mean() for side in (scores, expected)
+    ]
+    assert misses[0] <= 1.05 * misses[1]
+
+    ranks = scores.groupby("score_date").score.rank(method="first", ascending=False)
+    pd.testing.assert_series_equal(scores.pick_rank, ranks.where(ranks <= 10), check_names=False)
+    decided = scores.dropna(subset="outcome").sort_values("score_date")
+    assert decided.win_rate.iloc[-1] == pytest.approx(100 * (decided.actual_return > 0).mean())
+
+
+def test_picks_and_explanations_come_from_a_saved_model_of_any_kind(spark, tmp_path):
+    rows = [row for n in range(4) for row in walk(f"S{n}", map(day, range(-260, 5)), seed=n)]
+    history, saved = add_rows(tmp_path, "stock_bars", rows), f"{tmp_path}/saved"
+    training = models.store_features(spark, history, str(tmp_path)).dropna()
+    save_model(spark, fit(DecisionTreeRegressor(**returns.RETURN_COLUMNS), training), saved, "tree")
+
+    arguments = spark, history, str(tmp_path), day(0), 2, saved
+    picks, parts = (as_pandas(job(*arguments)) for job in (models.recommend, models.explain_picks))
+    totals = parts.groupby(KEY).contribution.sum() + parts.groupby(KEY).baseline_return.first()
+    np.testing.assert_allclose(totals, picks.expected_return, atol=1e-9)
+    assert len(picks) == 8 and not (tmp_path / "model").exists()
+
+
 def test_selection_keeps_the_model_that_finds_a_planted_signal(spark, tmp_path, monkeypatch):
     candidates = {
         "linear": LinearRegression(**returns.RETURN_COLUMNS),
@@ -168,7 +213,12 @@ def test_selection_keeps_the_model_that_finds_a_planted_signal(spark, tmp_path,
 
     comparison = as_pandas(models.select_model(spark, history, str(tmp_path)), "model_rank")
     assert list(comparison.model_name) == ["linear"] * 3 + ["blind"] * 3
-    assert set(comparison.month_start) == {date(2025, month, 1) for month in (4, 5, 6)}
+    periods = set(zip(comparison.period_start.map(str), comparison.period_end.map(str)))
+    assert sorted(periods) == [
+        ("2025-02-01", "2025-02-28"),
+        ("2025-03-01", "2025-04-30"),
+        ("2025-05-01", "2025-06-30"),
+    ]
     kept = f"{tmp_path}/model"
     scores = models.score_with_saved_model(spark, history, kept, str(tmp_path), day(60))
     assert scores.dropna().corr("expected_return", "next_return") > 0.25

@@ -96,6 +96,28 @@ def test_table_is_right_after_each_delivery_and_a_repeated_batch(spark, market,
         assert_matches_sql(command(spark, *locations), str(market), sql)
 
 
+@pytest.mark.parametrize("command", [commands.stream_quotes, commands.stream_indicators])
+def test_a_small_batch_neither_reads_nor_writes_other_buckets(spark, market, command):
+    locations = [f"{market}/{name}" for name in ("stock_bars.parquet", "table", "state")]
+    add_rows(market, "stock_bars", [bar(f"S{n}", day(d)) for n in range(20) for d in (0, 1)])
+    command(spark, *locations, buckets=4)
+    own = spark.read.parquet(locations[1]).where("symbol = 'S0'").first().bucket
+    others = [
+        part for part in market.glob("**/bucket=*/**/part-*") if f"bucket={own}" not in part.parts
+    ]
+    # These files are corrupted on purpose, so that reading one would fail the batch.
+    for part in others:
+        part.write_bytes(b"unreadable")
+
+    add_rows(market, "stock_bars", [bar("S0", day(1), 12.0)])
+    command(spark, *locations)
+    assert others and all(part.read_bytes() == b"unreadable" for part in others)
+    updated = spark.read.parquet(f"{locations[1]}/bucket={own}").where("symbol = 'S0'")
+    assert column(updated, "close_price") == [12.0]
+    with pytest.raises(ValueError, match="has 4 buckets"):
+        command(spark, *locations, buckets=5)
+
+
 def test_an_outcome_is_revised_across_months_by_either_stream_alone(spark, market):
     locations = [f"{market}/{name}" for name in ("stock_scores.parquet", "stock_bars.parquet")]
 
@@ -176,7 +198,9 @@ def test_the_price_list_follows_refetches_and_ignores_bad_or_stale_archives(spar
     stale = day_download(day(1), "STALE")
     tuesday = [day_download(day(1), "A"), day_download(day(1), "B", segment=2)]
     assert deliver(*tuesday, day_download(day(5), "SATURDAY")) == ["A", "B"]
-    assert deliver(download(day(1), None)) == ["A", "B"]
+    published = set(market.glob("out/table=price_list/*"))
+    assert deliver(download(day(1), None), day_download(day(-4), "GOLDETF")) == ["A", "B"]
+    assert set(market.glob("out/table=price_list/*")) == published
     assert deliver(stale, day_download(day(0), "MONDAY"), day_download(day(1), segment=2)) == ["A"]
     assert deliver(day_download(day(1), "GOLDETF")) == ["MONDAY"]
     assert deliver(day_download(day(0))) == []
