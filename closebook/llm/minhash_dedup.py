@@ -96,6 +96,7 @@ def _least_linked(docs: DataFrame, similarity: Similarity, block_bytes: int) ->
     sources = frames.keyed_texts(docs).join(wanted, list(KEY)).dropDuplicates(list(KEY))
     sets = frames.map_batches(sources, partial(_sets, similarity), "node long, payload array<long>")
     sets = materialize_as_table(sets.withColumn("bytes", linking.payload_bytes()))
+    members = _able_to_link(members, sets, similarity.percent)
     matcher = partial(similar_sets, similarity.percent)
     labels = linking.verified_components(members, sets, matcher, block_bytes)
 
@@ -124,6 +125,26 @@ def _table_keys(nodes: DataFrame) -> DataFrame:
     return firsts.select("node", "priority", "first", seconds).select("node", "priority", bucket)
 
 
+def _able_to_link(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Drop the members that would miss the threshold even if they met all their shared shingles.
+
+    A shingle that no other candidate has can only enlarge a union. That rules out, exactly and in
+    linear work, most of a large unit that is held together by boilerplate or by distant copies.
+    """
+    shingles = sets.select("node", F.explode("payload").alias("shingle"))
+    holders = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("n"))
+    private = holders.where("n = 1").groupBy("node").agg(F.count("*").alias("private"))
+    sizes = sets.select("node", F.size("payload").cast("long").alias("size"))
+    sized = materialize_as_table(members.join(sizes, "node").join(private, "node", "left"))
+    units = sized.groupBy("unit").agg(F.min("size").alias("smallest"), F.count("*").alias("n"))
+    sized = group_join(sized, materialize_as_table(units), "unit", "n", spread_by="node")
+
+    private = F.zeroifnull("private")
+    common = F.col("size") - private
+    can_link = 100 * common >= percent * (private + F.greatest("smallest", common))
+    return materialize_as_table(sized.where(can_link).select(members.columns))
+
+
 def shingle_sets(texts: Texts, width: int) -> list[np.ndarray]:
     """The sorted, distinct hashes of each text's shingles."""
     texts = texts.ascii_lower()
