@@ -42,9 +42,9 @@ def mark_near_vectors(
     rows = vectors.select("vec_id", F.when(_is_usable(), F.col("embedding")).alias("payload"))
     rows = rows.withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct("payload")), 256)))
     distinct = rows.groupBy("digest").agg(
-        F.first(
-            "payload"
-        ).alias("payload"), F.min("vec_id").alias("first"), F.count("*").alias("rows")
+        F.first("payload").alias("payload"),
+        F.min("vec_id").alias("first"),
+        F.count("*").alias("rows"),
     )
     nodes = distinct.withColumn("node", F.monotonically_increasing_id())
     nodes = materialize_as_table(nodes.withColumn("bytes", linking.payload_bytes()))

@@ -48,9 +48,8 @@ def test_the_same_words_go_as_by_brute_force(spark, sizes):
     assert Counter(found) == Counter(brute_force(rows))
     assert all(r.kept_text == (r.text or "") for r in result if not r.n_removed)
     assert {r.doc for r in result} == {r.notes for r in result} == {"mine"}
-    assert [
-        (r.kept_text, r.removed_spans) for r in result if r.doc_id == 601
-    ] == [("x\n", [(1, 14)])]
+    (cut,) = (row for row in result if row.doc_id == 601)
+    assert (cut.kept_text, cut.removed_spans) == ("x\n", [(1, 14)])
 
 
 def test_no_documents(spark):
