@@ -9,6 +9,7 @@ repeated rows in the second; null and repeated ids are carried along, and no inp
 """
 
 import argparse
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from closebook.llm.minhash_dedup import Similarity, drop_near_copies
 from closebook.llm.packing import pack_pieces, token_pieces
 from closebook.llm.quality import drop_rejected, fit_quality_model
 from closebook.llm.substring_dedup import remove_repeated_passages
-from closebook.runtime import build_session, materialize_as_table
+from closebook.runtime import build_session, frees_tables, materialize_as_table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,11 +67,17 @@ STAGES = [
 ]
 
 
+@frees_tables
+def _stored(stage: Callable, spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return materialize_as_table(stage(spark, docs, sf_dir))
+
+
+@frees_tables
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` of the folder ``sf_dir``."""
     docs = queries.read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize_as_table(stage(spark, docs, sf_dir))
+        docs = _stored(stage, spark, docs, sf_dir)
     return docs
 
 
