@@ -155,12 +155,18 @@ class PartitionedTable:
         if not spans:
             return
         touched, lows, highs = zip(*spans)
-        if self.read(touched).isEmpty():
-            return self.overwrite(rows)
-        nearby = self.read(touched).where(F.col(keys[-1]).between(min(lows), max(highs)))
+        present = self.read(touched)
+        nearby = present.where(F.col(keys[-1]).between(min(lows), max(highs)))
         only_in_base = self.read(set(touched).difference(self.stored_partitions()))
-        if not (only_in_base.isEmpty() and nearby.join(rows, list(keys), "left_semi").isEmpty()):
-            return self.upsert(rows, keys)
+        if present.isEmpty():
+            self.overwrite(rows)
+        elif only_in_base.isEmpty() and nearby.join(rows, list(keys), "left_semi").isEmpty():
+            self._append(rows)
+        else:
+            self.upsert(rows, keys)
+
+    def _append(self, rows: DataFrame) -> None:
+        """Spark's own append would also commit what the tasks of a killed run left behind."""
         with filesystem.staging_folder(self.spark, self.location) as staged:
             overwrite_partitions(clustered(rows, self.partition), staged, self.partition)
             for name in filesystem.list_names(self.spark, staged):

@@ -34,9 +34,11 @@ class BarLog:
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, columns: Sequence[
-            str
-        ], bucket: Column | None = None
+        self,
+        spark: SparkSession,
+        location: str,
+        columns: Sequence[str],
+        bucket: Column | None = None,
     ) -> None:
         self._columns = ["row_id", *BAR_KEY, "high_price", "low_price", "close_price", *columns]
         name, kind = ("month", "date") if bucket is None else ("bucket", "int")

@@ -133,6 +133,8 @@ def test_a_reload_that_drops_symbols_refreshes_to_a_rebuild(spark, tmp_path):
     rows = [row for row in rows if row["trade_date"] != day(2)]
     for number, arrival in enumerate([bar("A", day(2), 30.0), bar("B", day(4))], 1):
         rows.append(arrival | {"loaded_at": NOON + timedelta(number)})
+        with stopped_at(indicator_table.IndicatorTable, "_record"):
+            table.refresh(frame(spark, "stock_bars", rows))
         table.refresh(frame(spark, "stock_bars", rows))
     fresh = indicator_table.IndicatorTable(spark, f"{tmp_path}/fresh")
     assert_same_rows(table.read(), fresh.replace(frame(spark, "stock_bars", rows)))

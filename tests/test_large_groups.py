@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from closebook.operators.components import connected_components
 from closebook.operators.correlation import as_series, best_matches
-from closebook.operators.joins import BROADCAST_BYTES_SETTING, ROWS_PER_SALT_SETTING, lookup_join
+from closebook.operators.joins import (
+    BROADCAST_BYTES_SETTING,
+    ROWS_PER_SALT_SETTING,
+    group_join,
+    lookup_join,
+)
 from closebook.operators.ranking import number_rows, top_per_group, value_ranks
 from closebook.queries import indicators, market
 from tests.builders import day
@@ -68,6 +73,15 @@ def test_a_table_too_large_to_broadcast_is_joined_with_salt(spark, skewed, setti
     assert max(task_sizes.values()) < 500
 
 
+def test_a_known_hot_group_is_spread_over_tasks(spark, settings, many_partitions):
+    settings({ROWS_PER_SALT_SETTING: "20"})
+    rows = spark.range(600).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
+    joined = group_join(rows, rows.groupBy("key").count(), "key", "count", spread_by="id")
+    placed = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.id for row in placed) == list(range(600))
+    assert len({row.task for row in placed if row.key == -1}) > 3
+
+
 def test_components_of_a_long_chain_a_large_group_and_a_loner(spark):
     chain = [f"chain{number}" for number in range(20_000)]
     links = [(node, f"link{n + step}") for n, node in enumerate(chain) for step in (0, 1)]

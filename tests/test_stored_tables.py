@@ -3,6 +3,8 @@
 import pytest
 
 from closebook.plans import history, reports
+from closebook.runtime import frees_tables, materialize_as_table
+from closebook.sources import filesystem
 from closebook.sources.partitioned import published_location
 from closebook.sources.tables import WrongLayoutError
 from tests.builders import add_rows, bar, day, score
@@ -66,3 +68,24 @@ def test_a_table_of_another_layout_replaces_no_report(spark, tmp_path):
         with pytest.raises(WrongLayoutError, match="lacks"):
             reports.publish_reports(spark, *tables, f"{tmp_path}/reports")
     assert not (tmp_path / "reports").exists()
+
+
+def test_a_function_frees_only_its_own_tables_that_its_result_does_not_need(spark):
+    given, made = materialize_as_table(spark.range(3)), []
+
+    @frees_tables
+    def in_two_steps():
+        made.append(materialize_as_table(given))
+        made.append(materialize_as_table(made[0]))
+        return made[1]
+
+    assert column(in_two_steps(), "id") == [0, 1, 2]
+    is_there = [filesystem.exists(spark, table.inputFiles()[0]) for table in (given, *made)]
+    assert is_there == [True, False, True]
+
+
+def test_the_newest_of_any_number_of_markers_is_read(spark, tmp_path):
+    assert filesystem.read_marker(spark, str(tmp_path)) is None
+    for number in range(10):
+        filesystem.write_marker(spark, str(tmp_path), str(number))
+        assert filesystem.read_marker(spark, str(tmp_path)) == str(number)

@@ -94,12 +94,10 @@ def rising_to_a_signal(symbol: str, last_volume: int = 190) -> list[dict]:
 
 
 def test_the_screen_takes_exactly_twice_the_volume_from_the_200th_bar_on(run):
-    bars = rising_to_a_signal("A") + rising_to_a_signal(
-        "QUIET", 189
-    ) + rising_to_a_signal("YOUNG")[1:]
-    assert_same_rows(
-        run(indicators.indicator_screen, "symbol volume_ratio", stock_bars=bars), [("A", 2.0)]
-    )
+    bars = rising_to_a_signal("A") + rising_to_a_signal("QUIET", 189)
+    bars += rising_to_a_signal("YOUNG")[1:]
+    result = run(indicators.indicator_screen, "symbol volume_ratio", stock_bars=bars)
+    assert_same_rows(result, [("A", 2.0)])
 
 
 def test_a_trade_ends_at_its_stop_before_its_target_and_at_the_open_after_a_gap(spark):
