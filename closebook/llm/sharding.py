@@ -26,7 +26,7 @@ _LOADS = ("bytes", "tokens", "rows")
 _HEAVY_PARTS = 250
 _SIZE_CLASS_RATIO = 64.0
 _SWEEP_ITEMS_PER_SHARD = 16
-_PLACED = "group binary, rows long, shard int"
+_PLACED = "group binary, bytes long, tokens long, rows long, shard int"
 
 
 def assign_shards(
@@ -54,7 +54,7 @@ def assign_shards(
             "doc_id",
             F.unhex(F.sha2(text_bytes(), 256)).alias("group"),
             (F.length(text_bytes()).cast("long") + 1).alias("size"),
-            F.greatest(tokens, F.lit(0)).alias("tokens"),
+            F.greatest(tokens, F.lit(0)).cast("long").alias("tokens"),
         )
     )
     loads = [F.sum("size"), F.sum("tokens"), F.count("*")]
@@ -81,15 +81,19 @@ def _place_groups(groups: DataFrame, shards: int, groups_per_lane: int) -> DataF
     weight = F.greatest(*(F.col(name) / max(total, 1) for name, total in zip(_LOADS, totals)))
     is_heavy, totals = weight * shards * _HEAVY_PARTS > 1, np.array(totals, float)
 
-    heavy = _packed(groups.where(is_heavy).toArrow(), np.tile(totals / shards, (shards, 1)))
-    used = np.zeros((shards, len(_LOADS)))
-    np.add.at(used, heavy["shard"].to_numpy(), _load_matrix(heavy))
+    def place_heavy(items: pa.Table) -> pa.Table:
+        return _packed(items, np.tile(totals / shards, (shards, 1)))
+
+    heavy = groups.where(is_heavy).groupBy(F.lit("all")).applyInArrow(place_heavy, _PLACED)
+    heavy, used = materialize_as_table(heavy), np.zeros((shards, len(_LOADS)))
+    for shard, *loads in heavy.groupBy("shard").sum(*_LOADS).collect():
+        used[shard] = loads
     shares = np.column_stack([_free_shares(*load) for load in zip(used.T, totals)])
 
     def fill_lane(key: tuple, lane: pa.Table) -> pa.Table:
         capacity = shares * _load_matrix(lane).sum(axis=0)
         sweeps = math.ceil(len(lane) / (_SWEEP_ITEMS_PER_SHARD * shards))
-        return _packed(lane, capacity, sweeps, key[0].as_py()).select(["group", "rows", "shard"])
+        return _packed(lane, capacity, sweeps, key[0].as_py())
 
     # At most one item in 64 can be 64 times as heavy as the average, so those need fewer lanes.
     size_class = F.floor(F.log(_SIZE_CLASS_RATIO, F.greatest(weight * count, F.lit(1))))
@@ -98,8 +102,7 @@ def _place_groups(groups: DataFrame, shards: int, groups_per_lane: int) -> DataF
         {"lane": F.pmod(F.xxhash64("group"), lanes), "size_class": size_class}
     )
     filled = light.groupBy("lane", "size_class").applyInArrow(fill_lane, _PLACED)
-    placed = groups.sparkSession.createDataFrame(heavy.select(["group", "rows", "shard"]), _PLACED)
-    return materialize_as_table(filled.union(placed))
+    return materialize_as_table(filled.union(heavy))
 
 
 def _load_matrix(items: pa.Table) -> np.ndarray:
@@ -112,6 +115,7 @@ def _packed(items: pa.Table, capacity: np.ndarray, sweeps: int = 1, first: int =
     Each sweep runs from large items to small ones. Several let a shard that lacks rows, but not
     bytes, catch up on small items before its bytes run out.
     """
+    items = items.select(["group", *_LOADS])
     items = items.sort_by([("bytes", "descending"), ("group", "ascending")])
     items = items.take(np.argsort(np.arange(len(items)) % sweeps, kind="stable"))
     chosen = place_by_dot_product(_load_matrix(items), np.roll(capacity, -first, axis=0))
