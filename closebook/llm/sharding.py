@@ -102,7 +102,7 @@ def _place_groups(groups: DataFrame, shards: int, groups_per_lane: int) -> DataF
         {"lane": F.pmod(F.xxhash64("group"), lanes), "size_class": size_class}
     )
     filled = light.groupBy("lane", "size_class").applyInArrow(fill_lane, _PLACED)
-    return materialize_as_table(filled.union(heavy))
+    return materialize_as_table(filled.union(heavy).select("group", "rows", "shard"))
 
 
 def _load_matrix(items: pa.Table) -> np.ndarray:
