@@ -67,6 +67,7 @@ _OPTION_KINDS = {
     str: {},
     str | None: {},
     int: {"type": int},
+    int | None: {"type": int},
     bool: {"action": argparse.BooleanOptionalAction},
     date: {"type": date.fromisoformat},
     datetime | None: {"type": instant},
