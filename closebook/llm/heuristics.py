@@ -74,11 +74,11 @@ class TextProfile:
 
     def count_of(self, listed: Collection[str]) -> np.ndarray:
         """How many of each text's runs of letters are in ``listed``, which is in lower case."""
-        wanted, data = Texts.of(pa.array(list(listed), pa.string())), self._texts.data
-        runs = self._texts.runs(is_ascii_letter(data) | (data >= 0x80))
-        known = wanted.hashes(wanted.bounds[:-1], wanted.bounds[1:])
-        hits = np.isin(self._texts.hashes(runs.starts, runs.ends), known)
-        return np.bincount(owners(runs.bounds)[hits], minlength=len(self.word_counts))
+        if not listed:
+            return np.zeros_like(self.word_counts)
+        wanted, (row, hashes) = Texts.of(pa.array(list(listed), pa.string())), self._letter_runs
+        hits = np.isin(hashes, wanted.hashes(wanted.bounds[:-1], wanted.bounds[1:]))
+        return np.bincount(row[hits], minlength=len(self.word_counts))
 
     def features(self) -> tuple[np.ndarray, np.ndarray]:
         """Each word's text, and its features: itself, its shape, and that shape after the last."""
@@ -95,6 +95,12 @@ class TextProfile:
         hashes = np.column_stack([self._hashes, scramble(shape), scramble(pair)])
         return self._row, (hashes & (FEATURES - 1)).astype(np.int32)
 
+    @cached_property
+    def _letter_runs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The text and the hash of each run of letters."""
+        runs = self._texts.runs(is_ascii_letter(self._texts.data) | (self._texts.data >= 0x80))
+        return owners(runs.bounds), self._texts.hashes(runs.starts, runs.ends)
+
     @cached_property
     def _small(self) -> np.ndarray:
         return np.add.reduceat(self._kinds == _SMALL, self._starts, dtype=np.int32)

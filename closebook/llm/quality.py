@@ -4,6 +4,8 @@ Overlapping heuristics vote on every distinct text. Expectation-maximisation est
 each one is from the counts of their vote patterns alone (Dawid and Skene, 1979), which gives every
 text a posterior probability of being good. These soft labels train a linear scorer on hashed words
 and word shapes (Ratner et al., 2016), which also judges texts on which the heuristics abstain.
+
+Abuse is judged apart, by a word list that documents marked toxic can extend.
 """
 
 import math
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 
 from closebook.llm import frames
 from closebook.llm.heuristics import BAD, FEATURES, GOOD, INSULTS, LABELLERS, TextProfile, votes
+from closebook.llm.insults import learn_insults
 from closebook.llm.texts import Texts, bounds_of, owners
 from closebook.runtime import materialize_as_table
 
@@ -30,6 +33,8 @@ _PRIOR_GOOD_SHARE, _PRIOR_ON_GOOD, _PRIOR_ON_BAD, _PRIOR_TEXTS = 0.8, 0.99, 0.4,
 _DAMPING_WORDS = 8
 _STEPS, _RIDGE = 100, 1e-5
 _LEAST_INSULTS, _WORDS_PER_INSULT = 2, 2_000
+# A learned word may have innocent uses, so such words must be denser to count.
+_WORDS_PER_LEARNED_INSULT = 100
 _VOTED = "variant long, votes binary, features array<int>, shares array<float>"
 
 
@@ -55,13 +60,19 @@ class QualityModel:
 
     labels: LabelModel
     weights: np.ndarray
+    learned_insults: tuple[str, ...] = ()
 
 
-def fit_quality_model(docs: DataFrame, max_training_docs: int = MAX_TRAINING_DOCS) -> QualityModel:
+def fit_quality_model(
+    docs: DataFrame,
+    max_training_docs: int = MAX_TRAINING_DOCS,
+    toxic_labels: DataFrame | None = None,
+) -> QualityModel:
     """Fit the label model on all distinct texts, and the scorer on ``max_training_docs`` of them.
 
     The sample is drawn by a hash of the text. Parts of it are learned by separate tasks, whose
     weights are averaged (Mann et al., 2009). Without any text, the scorer accepts everything.
+    At most as many ``toxic_labels`` go to ``learn_insults``; the score does not depend on them.
     """
     share = max_training_docs / max(docs.count(), max_training_docs)
     is_drawn = F.pmod("variant", F.lit(1 << 40)) < share * (1 << 40)
@@ -82,7 +93,8 @@ def fit_quality_model(docs: DataFrame, max_training_docs: int = MAX_TRAINING_DOC
     learned = sample.groupBy("learner").applyInArrow(learn, "feature long, weight double")
     features, sums = learned.groupBy("feature").sum("weight").toArrow().columns
     weights = np.bincount(features.to_numpy(), sums.to_numpy(), FEATURES + 1) / learners
-    return QualityModel(labels, weights)
+    insults = () if toxic_labels is None else learn_insults(docs, toxic_labels, max_training_docs)
+    return QualityModel(labels, weights, insults)
 
 
 def score_quality(
@@ -92,7 +104,8 @@ def score_quality(
 
     Only ``text`` is read, so equal texts get equal results. A null or blank text scores 0. Abuse
     can be well written, so it is judged apart: a text is toxic if two or more of its words, and at
-    least one in 2,000, are ``insults``. A row is kept if it is neither toxic nor of low quality.
+    least one in 2,000, are ``insults``, or two or more and one in 100 are learned ones. A row is
+    kept if it is neither toxic nor of low quality.
     """
     return frames.with_fields(docs, _verdict(docs.sparkSession, model, threshold, insults))
 
@@ -108,14 +121,16 @@ def _verdict(
     spark: SparkSession, model: QualityModel, threshold: float, insults: Collection[str]
 ) -> Column:
     weights = spark.sparkContext.broadcast(model.weights)
+    word_lists = (insults, _WORDS_PER_INSULT), (model.learned_insults, _WORDS_PER_LEARNED_INSULT)
 
     def score(batch: pa.RecordBatch) -> dict:
         profile = TextProfile(Texts.of(batch["text"]))
         (row, features), words = profile.features(), profile.word_counts
         total = np.bincount(row, weights.value[features].sum(axis=1), len(batch))
         quality = _logistic(weights.value[-1] + total / (words + _DAMPING_WORDS)) * (words > 0)
-        too_many = np.maximum(_LEAST_INSULTS, words / _WORDS_PER_INSULT)
-        is_toxic = profile.count_of(insults) >= too_many
+        is_toxic = np.zeros(len(batch), bool)
+        for listed, spacing in word_lists:
+            is_toxic |= profile.count_of(listed) >= np.maximum(_LEAST_INSULTS, words / spacing)
         return {
             "quality_score": quality,
             "is_low_quality": quality < threshold,

@@ -1,7 +1,8 @@
 """Each corpus operator with its production settings, as a function of ``(spark, data_dir)``.
 
-The data folder holds ``documents.parquet`` and ``embeddings.parquet``. Texts and token ids are
-reported as digests, so that the results of two runs are cheap to keep and to compare.
+The data folder holds ``documents.parquet``, ``embeddings.parquet`` and, if there are any labels,
+``labels.parquet``. Texts and token ids are reported as digests, so that the results of two runs are
+cheap to keep and to compare.
 """
 
 import os
@@ -20,6 +21,7 @@ from closebook.llm.quality import fit_quality_model, score_quality
 from closebook.llm.sharding import assign_shards
 from closebook.llm.substring_dedup import remove_repeated_passages
 from closebook.llm.suffix_dedup import remove_repeated_bytes
+from closebook.sources import filesystem
 from closebook.sources.tables import table_location
 
 SEQUENCE_TOKENS = 2048
@@ -34,6 +36,14 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_location(data_dir, "documents"))
 
 
+def read_toxic_labels(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """``doc_id`` and ``toxic`` of the labelled documents, or None if the folder has no labels."""
+    location = table_location(data_dir, "labels")
+    if not filesystem.exists(spark, location):
+        return None
+    return spark.read.parquet(location).select("doc_id", "toxic")
+
+
 def tokenizer_file(name: str) -> str:
     """The path of a vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     if "TOKENIZER_DIR" not in os.environ:
@@ -52,7 +62,8 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, as learned from the corpus itself, and whether it should stay."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
-    return score_quality(docs, fit_quality_model(docs)).drop("text")
+    model = fit_quality_model(docs, toxic_labels=read_toxic_labels(spark, data_dir))
+    return score_quality(docs, model).drop("text")
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

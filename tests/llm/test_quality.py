@@ -18,7 +18,7 @@ def test_accuracies_are_recovered_from_votes_alone():
     assert model.accuracy_on_bad == pytest.approx(accuracy, abs=0.02)
 
 
-def test_verdicts_agree_with_labels_that_were_never_seen(spark, data_dir):
+def test_verdicts_agree_with_quality_labels_that_were_never_seen(spark, data_dir):
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     rows = queries.quality_classifier(spark, data_dir).join(labels, "doc_id").collect()
     assert np.mean([row.kept for row in rows if row.quality and not row.toxic]) >= 0.99
