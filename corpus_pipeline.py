@@ -25,7 +25,8 @@ from closebook.runtime import build_session, frees_tables, materialize_as_table
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop junk, abuse and empty texts, by a classifier learned from these documents."""
-    return drop_rejected(docs, fit_quality_model(docs))
+    model = fit_quality_model(docs, toxic_labels=queries.read_toxic_labels(spark, sf_dir))
+    return drop_rejected(docs, model)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
