@@ -4,7 +4,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from closebook.llm.queries import PACKING_TOKENIZER, tokenizer_file
+from closebook.llm.queries import PACKING_TOKENIZER, read_documents, tokenizer_file
 from closebook.runtime import materialize_as_table
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -41,6 +41,19 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark):
     assert Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER)).decode(ids[:-1]) == left[103][0]
 
 
+def test_the_quality_stage_drops_unlabelled_texts_with_a_learned_insult(spark, tmp_path):
+    # The term of abuse is made up for the test.
+    clean = [(i, prose(i, 40)) for i in range(100)] + [(100, prose(100, 40) + " grözzle")]
+    rude = [(i, f"{prose(i, 20)} grözzle {prose(-i, 20)} grözzle") for i in range(200, 210)]
+    marks = [(i, int(i >= 200)) for i in (*range(100), *range(200, 206))]
+    documents(spark, clean + rude).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = spark.createDataFrame(marks, "doc_id long, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    docs = read_documents(spark, str(tmp_path))
+    kept = corpus_pipeline.filter_by_quality(spark, docs, str(tmp_path)).collect()
+    assert sorted(row.doc_id for row in kept) == list(range(101))
+
+
 def test_no_documents(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
