@@ -1,9 +1,9 @@
 """Exact best matches among daily series, by Pearson correlation over their common days.
 
 No pair ever becomes a row. Series are hashed into tiles of bounded size, one task scores a tile
-against another with a few matrix products, and only each series' best matches leave the task.
-The arithmetic is quadratic in the size of a pool, as an exact answer must be, but it is spread
-evenly however large one pool is.
+against another, strip by strip with a few matrix products, and keeps only each series' best
+matches. The arithmetic is quadratic in the size of a pool, as an exact answer must be, but it is
+spread evenly however large one pool is.
 """
 
 from collections.abc import Iterator
@@ -22,6 +22,8 @@ from closebook.runtime import materialize
 MIN_COMMON_DAYS = 60
 TILE_SIZE = 2048
 
+# Scoring takes a dozen matrices with a cell per pair, so only this many series a side go at once.
+_STRIP_SIZE = 256
 # A variance this small against the sum of squares has lost digits and is computed afresh.
 _CANCELLATION = 1e-5
 _NO_MATCH = -np.inf
@@ -65,8 +67,7 @@ def best_matches(
         tasks = _pair_tiles(series, candidates, tile_size)
 
     def match(tiles: pa.Table) -> pa.Table:
-        found = _match_tiles(tiles, mutual, limit, min_days)
-        return pa.concat_tables([_MATCHES.empty_table(), *found])
+        return _match_tiles(tiles, mutual, limit, min_days)
 
     best = tasks.groupBy("pool", "left_tile", "right_tile").applyInArrow(
         match, "pool string, name string, match string, common_days bigint, correlation double"
@@ -118,54 +119,72 @@ def _pair_tiles(series: DataFrame, candidates: DataFrame, tile_size: int) -> Dat
     return side(left, right_counts, True).unionByName(side(right, left_counts, False))
 
 
-class _Tile(NamedTuple):
-    """Series in order of name, laid out by day. Where ``known`` is zero, so is the value."""
+class _Strip(NamedTuple):
+    """Some ``rows`` of a task's series, laid out by day. Where ``known`` is 0, so is the value."""
 
-    labels: pa.Table
+    rows: np.ndarray
     values: np.ndarray
     known: np.ndarray
 
 
-def _as_tile(series: pa.Table, calendar: np.ndarray) -> _Tile:
-    series = series.sort_by("name").combine_chunks()
-    rows = pc.list_parent_indices(series["days"]).to_numpy()
-    columns = np.searchsorted(calendar, pc.list_flatten(series["days"]).to_numpy())
-    values, known = np.zeros((2, series.num_rows, calendar.size))
-    values[rows, columns] = pc.list_flatten(series["values"]).to_numpy()
-    known[rows, columns] = 1
-    return _Tile(series.select(["pool", "name"]), values, known)
-
-
-def _match_tiles(tiles: pa.Table, mutual: bool, limit: int, min_days: int) -> Iterator[pa.Table]:
+def _strips(tiles: pa.Table, is_left: bool, calendar: np.ndarray) -> Iterator[_Strip]:
+    """One side's series, in order of name."""
+    by_name = pc.sort_indices(tiles["name"]).to_numpy().astype(np.int64)
+    side = by_name[tiles["is_left"].to_numpy()[by_name] == is_left]
+    for start in range(0, side.size, _STRIP_SIZE):
+        rows = side[start : start + _STRIP_SIZE]
+        series = tiles.take(rows)
+        owners = pc.list_parent_indices(series["days"]).to_numpy()
+        columns = np.searchsorted(calendar, pc.list_flatten(series["days"]).to_numpy())
+        values, known = np.zeros((2, rows.size, calendar.size))
+        values[owners, columns] = pc.list_flatten(series["values"]).to_numpy()
+        known[owners, columns] = 1
+        yield _Strip(rows, values, known)
+
+
+class _Leaders:
+    """Each series' best matches so far, best first. Of equal ones, the first offered leads."""
+
+    def __init__(self, series: int, limit: int) -> None:
+        self._scores = np.full((series, limit), _NO_MATCH)
+        self._days, self._matches = np.zeros((2, series, limit), np.int64)
+
+    def offer(self, askers: _Strip, offered: _Strip, scores: np.ndarray, days: np.ndarray) -> None:
+        kept = self._scores, self._days, self._matches
+        new = scores, days, np.broadcast_to(offered.rows, scores.shape)
+        rivals = [np.hstack([old[askers.rows], more]) for old, more in zip(kept, new)]
+        remaining = rivals[0]
+        for rank in range(self._scores.shape[1]):
+            best = np.arange(askers.rows.size), remaining.argmax(axis=1)
+            for figures, choices in zip(kept, rivals):
+                figures[askers.rows, rank] = choices[best]
+            remaining[best] = _NO_MATCH
+
+    def as_matches(self, tiles: pa.Table) -> pa.Table:
+        found = np.nonzero(self._scores > _NO_MATCH)
+        askers = tiles.select(["pool", "name"]).take(found[0]).columns
+        matches = [tiles["name"].take(self._matches[found]), self._days[found], self._scores[found]]
+        return pa.table([*askers, *matches], _MATCHES.names).cast(_MATCHES)
+
+
+def _match_tiles(tiles: pa.Table, mutual: bool, limit: int, min_days: int) -> pa.Table:
     calendar = np.sort(pc.unique(pc.list_flatten(tiles["days"])))
-    is_left = pc.field("is_left")
-    left, right = (_as_tile(tiles.filter(side), calendar) for side in (is_left, ~is_left))
-    if mutual and tiles["left_tile"][0] == tiles["right_tile"][0]:
-        scores, days = _correlate(left, left, min_days)
-        np.fill_diagonal(scores, _NO_MATCH)
-        yield from _best(left, left, scores, days, limit)
-    elif left.values.size and right.values.size:
-        scores, days = _correlate(left, right, min_days)
-        yield from _best(left, right, scores, days, limit)
-        if mutual:
-            yield from _best(right, left, scores.T, days.T, limit)
-
-
-def _best(
-    askers: _Tile, offered: _Tile, scores: np.ndarray, days: np.ndarray, limit: int
-) -> Iterator[pa.Table]:
-    """Every asker's best match, then its second best, and so on."""
-    remaining = scores.copy()
-    for _ in range(limit):
-        rows = np.flatnonzero(remaining.max(axis=1) > _NO_MATCH)
-        columns = remaining.argmax(axis=1)[rows]
-        names = [*askers.labels.take(rows).columns, offered.labels["name"].take(columns)]
-        figures = [days[rows, columns], remaining[rows, columns]]
-        yield pa.table([*names, *figures], _MATCHES.names).cast(_MATCHES)
-        remaining[rows, columns] = _NO_MATCH
-
-
-def _correlate(left: _Tile, right: _Tile, min_days: int) -> tuple[np.ndarray, np.ndarray]:
+    with_itself = mutual and tiles["left_tile"][0] == tiles["right_tile"][0]
+    rights = list(_strips(tiles, with_itself, calendar))
+    lefts = rights if with_itself else _strips(tiles, True, calendar)
+    leaders = _Leaders(tiles.num_rows, limit)
+    for number, left in enumerate(lefts):
+        for right in rights[number:] if with_itself else rights:
+            scores, days = _correlate(left, right, min_days)
+            if left is right:
+                np.fill_diagonal(scores, _NO_MATCH)
+            elif mutual:
+                leaders.offer(right, left, scores.T, days.T)
+            leaders.offer(left, right, scores, days)
+    return leaders.as_matches(tiles)
+
+
+def _correlate(left: _Strip, right: _Strip, min_days: int) -> tuple[np.ndarray, np.ndarray]:
     """The correlation and the number of common days of every left series with every right one."""
     x, y = left.values, right.values
     days = left.known @ right.known.T

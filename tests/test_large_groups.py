@@ -1,17 +1,19 @@
 """The operators that split large groups give exact results, and plans keep their shape."""
 
 import random
+import tracemalloc
 from collections import Counter
 from itertools import permutations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from closebook.operators.components import connected_components
-from closebook.operators.correlation import as_series, best_matches
+from closebook.operators.correlation import TILE_SIZE, _match_tiles, as_series, best_matches
 from closebook.operators.joins import (
     BROADCAST_BYTES_SETTING,
     ROWS_PER_SALT_SETTING,
@@ -142,6 +144,36 @@ def test_matches_among_other_candidates_are_exact(spark, returns):
     assert_same_rows(matches, best_by_brute_force(returns, pairs, 2))
 
 
+@pytest.mark.parametrize("tiles", [1, 2])
+def test_full_tiles_are_matched_exactly_without_a_cell_for_every_pair(tiles):
+    count, days = tiles * TILE_SIZE, 30
+    patterns = np.random.default_rng(0).integers(-500, 500, (700, days)).astype(float)
+    pattern, is_left = np.arange(count) % len(patterns), np.arange(count) < TILE_SIZE
+    series = {
+        "pool": ["all"] * count,
+        "left_tile": [0] * count,
+        "right_tile": [tiles - 1] * count,
+        "is_left": is_left,
+        "name": [f"{number:04d}" for number in range(count)],
+        "days": [list(range(days))] * count,
+        "values": list(patterns[pattern]),
+    }
+    task = pa.table(series).sort_by([("name", "descending")])
+    tracemalloc.start()
+    try:
+        found = _match_tiles(task, True, 4, days)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 * TILE_SIZE**2
+
+    scores = np.corrcoef(patterns)[np.ix_(pattern, pattern)]
+    scores[is_left[:, None] == is_left if tiles == 2 else np.diag_indices(count)] = -np.inf
+    expected = np.argsort(-scores, kind="stable")[:, :4]
+    matches = found.sort_by("name")["match"].to_pylist()
+    assert list(map(int, matches)) == expected.ravel().tolist()
+
+
 def test_an_indicator_scans_only_its_columns_and_stays_in_the_jvm(spark, data_dir):
     plan = physical_plan(indicators.macd(spark, data_dir))
     assert plan.count("Exchange") == 2
