@@ -3,17 +3,20 @@
 import os
 from contextlib import suppress
 from pathlib import Path
+from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
 
 from closebook import commands
 from closebook.operators.bars import bars_by_symbol, latest_bars, with_clean_values
+from closebook.plans.indicators import IndicatorTable
 from closebook.runtime import checkpoint_root
 from closebook.schema import BAR_COLUMNS, CLEAN_COLUMNS
+from closebook.sources import partitioned
 from closebook.sources.clean_csv import read_clean_csv, write_clean_csv
 from tests.builders import bar, day, frame, walk
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 
 def market(symbols: int, days: int) -> list[dict]:
@@ -30,6 +33,15 @@ def file_sizes(folder: str) -> dict[Path, int]:
     return sizes
 
 
+def watched(owner: object, step: str):
+    return mock.patch.object(owner, step, wraps=getattr(owner, step))
+
+
+def shuffles_of_the_bulk(rows) -> int:
+    """The shuffles between a plan's first scan and its result."""
+    return physical_plan(rows).partition("Scan")[0].count("- Exchange")
+
+
 def test_a_rebuild_keeps_far_less_working_data_than_it_reads(spark, tmp_path):
     csv, *stores = (f"{tmp_path}/{name}" for name in ("csv", "rows", "ledger", "table", "rejects"))
     write_clean_csv(with_clean_values(frame(spark, "stock_bars", market(2000, 5))), csv)
@@ -58,3 +70,10 @@ def test_bars_by_symbol_are_the_latest_bars(spark, crowded_rows):
     stored = frame(spark, "stock_bars", rows)
     expected = latest_bars(stored)
     assert_same_rows(bars_by_symbol(stored, crowded_rows).select(expected.columns), expected)
+
+
+def test_the_indicator_table_is_written_after_one_shuffle(spark, tmp_path):
+    with watched(partitioned, "overwrite_partitions") as write:
+        built = IndicatorTable(spark, str(tmp_path)).build(frame(spark, "stock_bars", market(3, 9)))
+    assert built.count() == 27
+    assert shuffles_of_the_bulk(write.call_args_list[0].args[0]) == 1
