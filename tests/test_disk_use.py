@@ -2,21 +2,23 @@
 
 import os
 from contextlib import suppress
+from datetime import timedelta
 from pathlib import Path
 from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from closebook import commands
 from closebook.operators.bars import bars_by_symbol, latest_bars, with_clean_values
 from closebook.plans.indicators import IndicatorTable
 from closebook.runtime import checkpoint_root
 from closebook.schema import BAR_COLUMNS, CLEAN_COLUMNS
-from closebook.sources import partitioned
+from closebook.sources import filesystem, partitioned
 from closebook.sources.clean_csv import read_clean_csv, write_clean_csv
-from tests.builders import bar, day, frame, walk
-from tests.support import assert_same_rows, physical_plan
+from tests.builders import NOON, bar, day, frame, walk
+from tests.support import Stopped, assert_same_rows, column, physical_plan
 
 
 def market(symbols: int, days: int) -> list[dict]:
@@ -77,3 +79,36 @@ def test_the_indicator_table_is_written_after_one_shuffle(spark, tmp_path):
         built = IndicatorTable(spark, str(tmp_path)).build(frame(spark, "stock_bars", market(3, 9)))
     assert built.count() == 27
     assert shuffles_of_the_bulk(write.call_args_list[0].args[0]) == 1
+
+
+def test_a_late_bar_neither_shuffles_its_months_nor_writes_them_twice(spark, tmp_path):
+    rows, table = market(20, 9), IndicatorTable(spark, str(tmp_path))
+    table.build(frame(spark, "stock_bars", rows))
+    rows.append(bar("S0", day(-8), loaded_at=NOON + timedelta(1)))
+    write, written = partitioned.overwrite_partitions, []
+
+    def count_and_write(content, location, partition, **options):
+        if partition == "month":
+            written.append((content.count(), shuffles_of_the_bulk(content)))
+        write(content, location, partition, **options)
+
+    with mock.patch.object(partitioned, "overwrite_partitions", count_and_write):
+        assert table.refresh(frame(spark, "stock_bars", rows)).count() == 8
+    row_count, shuffles = map(sum, zip(*written))
+    assert (table.read().count(), shuffles) == (180, 0)
+    assert row_count <= 188
+
+
+@pytest.mark.parametrize(
+    "step, calls", [("write_marker", 1), ("move_files", 1), ("write_marker", 2)]
+)
+def test_a_rewrite_stopped_at_any_step_is_finished_exactly(spark, tmp_path, step, calls):
+    table = partitioned.PartitionedTable(spark, str(tmp_path), "id bigint, part string", "part")
+    part = F.concat(F.lit("a=[b]*"), F.col("id") % 2)
+    table.overwrite(spark.range(10).withColumn("part", part))
+    new = spark.range(5, 25, numPartitions=4).withColumn("part", part)
+    with watched(filesystem, step) as watch, pytest.raises(Stopped):
+        watch.side_effect = [mock.DEFAULT] * calls + [Stopped]
+        table.rewrite(table.stored_partitions(), new, task_order=["id"])
+    table.recover()
+    assert column(table.read(), "id") == list(range(5, 25))
