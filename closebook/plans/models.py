@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from closebook.functions.metrics import win_or_loss
 from closebook.models import returns, selection, walk_forward
 from closebook.models.features import FEATURES, LABEL_COLUMNS, after, feature_rows, fit, known_by
-from closebook.operators.bars import latest_bars
+from closebook.operators.bars import bars_by_symbol, latest_bars
 from closebook.operators.picks import PICKS_PER_DAY
 from closebook.operators.ranking import number_rows
 from closebook.operators.scorecards import compounded_returns, overall_scorecard
@@ -51,7 +51,9 @@ def train_model(
     spark: SparkSession, history_location: str, model_location: str, cutoff: date
 ) -> None:
     """Save a least-squares model of the labels known by ``cutoff``, if there are any."""
-    _train(materialize_as_table(_features(spark, history_location)), model_location, cutoff)
+    features = feature_rows(bars_by_symbol(read_as(spark, history_location, "stock_bars")))
+    training = known_by(features, cutoff).select(*FEATURES, *LABEL_COLUMNS)
+    _train(materialize_as_table(training), model_location, cutoff)
 
 
 def _features_and_model(

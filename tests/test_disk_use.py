@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from closebook import commands
 from closebook.operators.bars import bars_by_symbol, latest_bars, with_clean_values
+from closebook.plans import models
 from closebook.plans.indicators import IndicatorTable
 from closebook.runtime import checkpoint_root
 from closebook.schema import BAR_COLUMNS, CLEAN_COLUMNS
 from closebook.sources import filesystem, partitioned
 from closebook.sources.clean_csv import read_clean_csv, write_clean_csv
-from tests.builders import NOON, bar, day, frame, walk
+from tests.builders import NOON, add_rows, bar, day, frame, walk
 from tests.support import Stopped, assert_same_rows, column, physical_plan
 
 
@@ -112,3 +113,11 @@ def test_a_rewrite_stopped_at_any_step_is_finished_exactly(spark, tmp_path, step
         table.rewrite(table.stored_partitions(), new, task_order=["id"])
     table.recover()
     assert column(table.read(), "id") == list(range(5, 25))
+
+
+def test_training_shuffles_once_and_stores_only_the_rows_it_learns_from(spark, tmp_path):
+    history = add_rows(tmp_path, "stock_bars", market(2, 240))
+    with watched(models, "materialize_as_table") as store:
+        models.train_model(spark, history, f"{tmp_path}/model", day(-11))
+    (stored,) = store.call_args.args
+    assert (stored.count(), shuffles_of_the_bulk(stored)) == (60, 1)
