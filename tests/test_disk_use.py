@@ -10,11 +10,10 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from closebook import commands
+from closebook import commands, runtime
 from closebook.operators.bars import bars_by_symbol, latest_bars, with_clean_values
 from closebook.plans import models
 from closebook.plans.indicators import IndicatorTable
-from closebook.runtime import checkpoint_root
 from closebook.schema import BAR_COLUMNS, CLEAN_COLUMNS
 from closebook.sources import filesystem, partitioned
 from closebook.sources.clean_csv import read_clean_csv, write_clean_csv
@@ -45,20 +44,23 @@ def shuffles_of_the_bulk(rows) -> int:
     return physical_plan(rows).partition("Scan")[0].count("- Exchange")
 
 
-def test_a_rebuild_keeps_far_less_working_data_than_it_reads(spark, tmp_path):
+def test_a_rebuild_keeps_far_less_working_data_than_it_reads(spark, tmp_path, monkeypatch):
+    # Other applications may write to the shared folder, so working tables get one of their own.
+    monkeypatch.setattr(runtime, "checkpoint_root", lambda _: f"{tmp_path}/work")
+    checkpoints = spark.sparkContext.getCheckpointDir()
     csv, *stores = (f"{tmp_path}/{name}" for name in ("csv", "rows", "ledger", "table", "rejects"))
     write_clean_csv(with_clean_values(frame(spark, "stock_bars", market(2000, 5))), csv)
-    before = file_sizes(checkpoint_root(spark))
+    before = file_sizes(checkpoints)
     rebuilt = commands.rebuild_from_csv(spark, csv, *stores)
-    after = file_sizes(checkpoint_root(spark))
+    after = file_sizes(checkpoints) | file_sizes(f"{tmp_path}/work")
     assert rebuilt.count() == 10_000
     assert sum(after[path] for path in after.keys() - before) < sum(file_sizes(csv).values()) / 2
 
 
 def test_clean_files_in_another_column_order_read_back_unchanged(spark, tmp_path):
     # Deliberately awkward text, made up for the test.
-    names = [" PAD\t", 'A "B", C', '"', "#\\", "A\nB", "A\r\nB", "A\r", "A\0B", "NA", "उद्योग", None]
-    rows = [bar(name, day(0), company=name) for name in names]
+    names = [" PAD\t", 'A "B", C', '"', "#\\", "A\nB", "A\r\nB", "A\r", "A\0B", "NA", "उद्योग"]
+    rows = [bar(name, day(0), company=name) for name in [*names, None]]
     clean = with_clean_values(frame(spark, "stock_bars", rows))
     write_clean_csv(clean, str(tmp_path), CLEAN_COLUMNS[::-1])
     assert next(tmp_path.glob("*/part-*")).read_text().startswith("Trades,TradedValue,")
